@@ -13,10 +13,14 @@ LAST_SECOND = 253_402_300_799
 SECONDS_PER_DAY = 86_400
 
 
+def as_utc(time: datetime) -> datetime:
+    """The time in UTC, without a zone. One that has none is taken to be UTC already."""
+    return time.replace(tzinfo=None) - (time.utcoffset() or timedelta())
+
+
 def moment(time: datetime) -> Column:
-    """A point in time as a literal. One without a zone is taken to be UTC already."""
-    utc = time.replace(tzinfo=None) - (time.utcoffset() or timedelta())
-    return F.expr(f"TIMESTAMP_NTZ '{utc.isoformat(sep=' ')}'")
+    """A point in time as a literal."""
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(time).isoformat(sep=' ')}'")
 
 
 def in_calendar(seconds: Column | str) -> Column:

@@ -1,31 +1,37 @@
 """Arithmetic on array columns of a known width.
 
-Narrow vectors are spelled out element by element, which keeps them inside generated code. Wider
-ones would overflow a generated method, so they use Spark's general array and vector functions.
+Narrow vectors are spelled out element by element, which keeps them inside generated code. For wider
+ones that code would be too long for the JVM to compile, so they use Spark's general functions.
 """
 
+from collections.abc import Iterable
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NARROW = 64
+_WIDEST_SPELLED_DOT = 12
+_WIDEST_SPELLED_SUM = 64
+
+
+def array_sql(values: Iterable[float]) -> str:
+    """Finite numbers as an SQL array, which is far quicker to hand to Spark than a list of literals."""
+    return f"cast(array({', '.join(f'{float(value)!r}D' for value in values)}) AS ARRAY<DOUBLE>)"
 
 
 def dot(left: str, right: str, width: int) -> Column:
-    if 0 < width <= NARROW:
-        return F.expr(" + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(width)))
+    if 0 < width <= _WIDEST_SPELLED_DOT:
+        return F.expr(" + ".join(f"get({left}, {index}) * get({right}, {index})" for index in range(width)))
     return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (sum, x) -> sum + x)")
 
 
-def scaled(vector: str, factor: str, width: int) -> Column:
-    if 0 < width <= NARROW:
-        return F.expr(f"array({', '.join(f'{vector}[{index}] * {factor}' for index in range(width))})")
+def scaled(vector: str, factor: str) -> Column:
     return F.expr(f"transform({vector}, x -> x * {factor})")
 
 
 def weighted_sum(vector: str, weight: str, width: int) -> Column:
-    """The aggregate sum of ``weight`` times ``vector``, combined within tasks before the shuffle."""
-    if 0 < width <= NARROW:
-        return F.expr(f"array({', '.join(f'sum({vector}[{index}] * {weight})' for index in range(width))})")
-    return vector_to_array(Summarizer.sum(array_to_vector(scaled(vector, weight, width))))
+    """Per group, the sum of ``weight`` times ``vector``, combined within tasks before the shuffle."""
+    if 0 < width <= _WIDEST_SPELLED_SUM:
+        return F.expr(f"array({', '.join(f'sum(get({vector}, {index}) * {weight})' for index in range(width))})")
+    return vector_to_array(Summarizer.sum(array_to_vector(scaled(vector, weight))))

@@ -12,7 +12,7 @@ from ratingloop.errors import JobError
 from ratingloop.execution import concurrently, materialize
 from ratingloop.functions.columns import computed_once
 from ratingloop.functions.ratings import clip_to_scale
-from ratingloop.functions.vectors import dot
+from ratingloop.functions.vectors import array_sql, dot
 from ratingloop.models.biases import Biases
 from ratingloop.models.collaborative import RatingModel, Trainer
 from ratingloop.models.content import tag_vectors
@@ -53,7 +53,7 @@ class HybridModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``cold_start`` and three predictions, of which only ``cf_rating`` can be null."""
         mean = (MIN_RATING + MAX_RATING) / 2 if self.collaborative.mean is None else self.collaborative.mean
-        appeal = F.expr(" + ".join(f"{weight!r}D * traits[{trait}]" for trait, weight in enumerate(self.appeal)))
+        appeal = dot(array_sql(self.appeal), "traits", TRAITS)
         terms = [F.coalesce(term, F.lit(0.0)) for term in (F.col("bias"), appeal, dot("liking", "traits", TRAITS))]
         described = lookup_both(self.collaborative.predict(rows, "cf_rating"), self.users, self.items, keys_like=rows)
         both = described.withColumn("_raw", computed_once(sum(terms, F.lit(mean)))).select(

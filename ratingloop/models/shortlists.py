@@ -1,0 +1,99 @@
+"""Nearly each user's best unseen movies, at a cost per user that does not grow with the catalogue.
+
+Similar users form a *cohort* and share one shortlist: the movies that suit its centre best (after
+Abuzaid and others, 2019). The shortlists are lengthened until they pass an audit, in which a sample
+of users is also given the exact search. So the accuracy holds whatever the vectors look like.
+"""
+
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ratingloop.execution import local_frame, materialize
+from ratingloop.models.content import Vectors
+from ratingloop.models.search import ExactSearch
+from ratingloop.models.tiles import SCORE_PLACES, SHELF_SIZE, best_per_user, score_shelves
+from ratingloop.operators.joins import lookup
+from ratingloop.tables import LONG, PAIR, VECTOR, schema_of
+
+# Below this many movies the exact search is the cheaper one.
+APPROXIMATE_FROM = 16 * SHELF_SIZE
+
+_MAX_COHORTS = 4_096
+_SAMPLED_USERS_PER_COHORT = 50
+
+# This many users measure the recall to within about 0.005.
+_AUDITED_USERS = 2_000
+
+# Shortlists start at this multiple of the list length, and grow by this factor when an audit fails.
+_FIRST_MULTIPLE = 32
+_GROWTH = 4
+
+
+def approximate_best(
+    users: Vectors,
+    movies: Vectors,
+    seen: DataFrame,
+    k: int,
+    recall: float = 0.95,
+    approximate_from: int = APPROXIMATE_FROM,
+) -> DataFrame:
+    """Like ``ExactSearch.best``, but only ``recall`` of the rows need to be among the true best.
+
+    Scores are true ones and lists are full: whoever exhausts a shortlist gets the exact search.
+    """
+    exact = ExactSearch(users, movies)
+    if exact.n_movies < approximate_from or exact.n_users < 2 * _SAMPLED_USERS_PER_COHORT:
+        return exact.best(users.table, seen, k)
+
+    seen = seen.select(*PAIR)
+    members, centres = _cohorts(users.table, exact.n_users)
+    audited = materialize(members.where(_sampled(_AUDITED_USERS / exact.n_users, "audit")))
+    audited_seen = materialize(lookup(seen, audited.select("user_id"), ["user_id"], "semi"))
+    bars = materialize(exact.best(audited, audited_seen, k).groupBy("user_id").agg(F.min("score").alias("bar")))
+    hit_rate = F.expr(f"coalesce(avg(int(score >= bar - 1e-{SCORE_PLACES})), 0)")
+
+    length = _FIRST_MULTIPLE * k
+    while length < exact.n_movies:
+        listed = exact.best(centres, seen.where("false"), length).selectExpr("user_id AS cohort", "item_id", "rank")
+        shortlists = materialize(listed.join(movies.table, "item_id"))
+        trial = _search_shortlists(audited, shortlists, length, audited_seen, k)
+        if trial.join(bars, "user_id").agg(hit_rate).first()[0] >= recall:
+            found = materialize(_search_shortlists(members, shortlists, length, seen, k))
+            served = found.where(F.col("rank") == k).select("user_id")
+            unserved = materialize(users.table.join(served, "user_id", "anti"))
+            return found.join(served, "user_id", "semi").unionByName(exact.best(unserved, seen, k))
+        length *= _GROWTH
+    return exact.best(users.table, seen, k)
+
+
+def _cohorts(users: DataFrame, n_users: int) -> tuple[DataFrame, DataFrame]:
+    """The users with their ``cohort``, and each cohort's centre in the shape of a user."""
+    n_cohorts = min(_MAX_COHORTS, math.isqrt(n_users), n_users // _SAMPLED_USERS_PER_COHORT)
+    points = users.withColumn("features", array_to_vector(F.col("vector")))
+    sample = points.where(_sampled(n_cohorts * _SAMPLED_USERS_PER_COHORT / n_users, "cohorts"))
+    model = KMeans(k=n_cohorts, maxIter=5, initMode="random", seed=0, predictionCol="cohort").fit(sample)
+    centres = [{"user_id": cohort, "vector": centre} for cohort, centre in enumerate(model.clusterCenters())]
+    return (
+        materialize(model.transform(points).selectExpr("user_id", "vector", "bigint(cohort) AS cohort")),
+        local_frame(users.sparkSession, centres, schema_of(user_id=LONG, vector=VECTOR)),
+    )
+
+
+def _search_shortlists(members: DataFrame, shortlists: DataFrame, length: int, seen: DataFrame, k: int) -> DataFrame:
+    """Each user's best among their cohort's shortlist, which is laid out on shelves of its own."""
+    per_cohort = math.ceil(length / SHELF_SIZE)
+    shelves = shortlists.selectExpr("*", f"cohort * {per_cohort} + (rank - 1) DIV {SHELF_SIZE} AS shelf")
+    own_shelves = f"sequence(cohort * {per_cohort}, (cohort + 1) * {per_cohort} - 1)"
+    visits = members.selectExpr("user_id", "vector", "double(NULL) AS to_beat", f"explode({own_shelves}) AS shelf")
+    in_cohort = lookup(seen, members.select("user_id", "cohort"), ["user_id"], "inner")
+    on_shelf = lookup(in_cohort, shelves.select("item_id", "cohort", "shelf"), ["item_id", "cohort"], "inner")
+    return best_per_user(score_shelves(visits, shelves, on_shelf, k), k)
+
+
+def _sampled(fraction: float, purpose: str) -> Column:
+    """Picks about ``fraction`` of the users, the same ones on every run."""
+    return F.pmod(F.xxhash64("user_id", F.lit(purpose)), 2**52) < fraction * 2**52

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingloop.errors import JobError
 from ratingloop.functions.numbers import finite, percent, total
 from ratingloop.functions.text import NOT_AVAILABLE
 from ratingloop.functions.times import moment, seconds_between
@@ -18,6 +19,13 @@ _SKETCH_BITS = 14
 _SKETCH_MERGERS = 256
 
 
+def select_batch(buffer: DataFrame, batch_id: str) -> DataFrame:
+    """The rows of one batch; none if it is unknown. An empty name is an error."""
+    if not batch_id:
+        raise JobError("the name of the batch is empty")
+    return buffer.where(F.col("batch_id") == batch_id)
+
+
 def batch_sizes(buffer: DataFrame, name: str = "records") -> DataFrame:
     return buffer.groupBy("batch_id").agg(F.count("*").alias(name))
 

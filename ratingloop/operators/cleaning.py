@@ -1,9 +1,13 @@
 """Selecting and cleaning rating rows."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.config import TEST, TRAIN
+from ratingloop.functions.columns import holds
 from ratingloop.functions.ratings import batch_label, faults, is_valid
 from ratingloop.functions.text import names_that_apply
 from ratingloop.functions.times import event_day, event_time
@@ -24,39 +28,39 @@ def training_rows(ratings: DataFrame, buffer: DataFrame) -> DataFrame:
     return of_split(ratings, TRAIN).select(*RATING_COLUMNS).union(buffer.select(*RATING_COLUMNS))
 
 
-def with_reasons(ratings: DataFrame) -> DataFrame:
-    """Add ``reasons``, the rules that a row breaks, which is empty for a good row.
+def _verdict(rules: dict[str, Column]) -> dict[str, Column]:
+    """Filtering on ``broken`` first spares the good rows, which are nearly all, from building text."""
+    return {"broken": holds(reduce(or_, rules.values())), "reasons": names_that_apply(rules)}
+
+
+def screen(ratings: DataFrame) -> DataFrame:
+    """Mark the rows that break a rule, for ``accepted`` and ``rejected`` to pick from.
 
     Rows that have a split label must also be labelled train or test.
     """
     rules = faults()
     if "data_split" in ratings.columns:
         rules["bad_split"] = F.isnull("data_split") | ~F.col("data_split").isin(TRAIN, TEST)
-    return ratings.withColumn("reasons", names_that_apply(rules))
+    return ratings.withColumns(_verdict(rules))
 
 
 def screen_feed(feed: DataFrame) -> DataFrame:
-    """Label the rows of batch files by their file's number and add ``reasons`` to reject them.
+    """Label the rows of batch files by their file's number, and ``screen`` them.
 
     A row may come without a label, but not with that of another batch. The label it came with is
     kept as ``claimed_batch_id``.
     """
-    label = batch_label()
-    return feed.select(
-        "file_no",
-        *RATING_COLUMNS,
-        label.alias("batch_id"),
-        F.col("batch_id").alias("claimed_batch_id"),
-        names_that_apply(faults() | {"wrong_batch": F.col("batch_id") != label}).alias("reasons"),
-    )
+    labelled = feed.withColumnRenamed("batch_id", "claimed_batch_id").withColumn("batch_id", batch_label())
+    return labelled.withColumns(_verdict(faults() | {"wrong_batch": F.expr("claimed_batch_id != batch_id")}))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
-    return screened.where("reasons = ''").drop("reasons", "claimed_batch_id")
+    return screened.where("NOT broken").drop("broken", "reasons", "claimed_batch_id")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    return screened.where("reasons != ''")
+    """The rows that break a rule, with all the rules they break as ``reasons``."""
+    return screened.where("broken").drop("broken")
 
 
 def deduplicate(ratings: DataFrame) -> DataFrame:

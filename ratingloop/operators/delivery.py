@@ -1,12 +1,10 @@
 """Turning the lines of a raw CSV delivery into typed rows.
 
 Spark's CSV reader forgives unclosed quotes and reads words like ``NaN`` as numbers. A delivery is
-held to RFC 4180 instead, so each line is matched against a pattern built from its file's schema.
+held to RFC 4180 instead, so each line must first match a pattern built from its file's schema.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,23 +64,16 @@ def parse_records(lines: DataFrame, file: CsvFile) -> DataFrame:
     Empty fields are null, and so are all fields of a malformed line. Nothing is trimmed.
     """
     shape = ",".join(f"(?:{_FIELD_PATTERNS[column.dataType]})" for column in file.schema)
-    pieces = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_FIELD_PATTERNS[STRING]}),"))
-    fields = F.when(F.col("line").rlike(rf"\A{shape}\z"), pieces)
-    split = lines.where(file.is_record()).withColumn("_fields", computed_once(fields))
-    values, checks = {}, [F.isnotnull("_fields")]
-    for index, column in enumerate(file.schema):
-        text = F.nullif(_unquote(F.get("_fields", index)), F.lit(""))
-        values[column.name] = text.try_cast(column.dataType)
-        if column.dataType == LONG:
-            checks.append(text.isNull() | values[column.name].isNotNull())
-    well_formed = reduce(and_, checks)
-    return split.select(
+    fields = F.from_csv(
+        "line", f"{file.schema.toDDL()}, _unreadable STRING", {"escape": '"', "columnNameOfCorruptRecord": "_unreadable"}
+    )
+    records = lines.where(file.is_record()).withColumn(
+        "_fields", computed_once(F.when(F.col("line").rlike(rf"\A{shape}\z"), fields))
+    )
+    # A line of the right shape is still unreadable if an integer in it exceeds 64 bits.
+    well_formed = "_fields IS NOT NULL AND _fields._unreadable IS NULL"
+    return records.selectExpr(
         *lines.columns,
-        well_formed.alias("well_formed"),
-        *[F.when(well_formed, value).alias(name) for name, value in values.items()],
+        f"{well_formed} AS well_formed",
+        *[f"if({well_formed}, _fields.{name}, NULL) AS {name}" for name in file.schema.names],
     )
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)

@@ -10,6 +10,7 @@ from ratingloop.execution import pin
 from ratingloop.functions.columns import holds
 from ratingloop.functions.numbers import finite
 from ratingloop.functions.text import fixed_point, genre_set, names_that_apply
+from ratingloop.functions.vectors import array_sql
 from ratingloop.operators.distributions import both_sides, compare_samples, ks_pvalue, paired_histogram
 from ratingloop.operators.joins import lookup
 from ratingloop.operators.ordering import Running, with_running
@@ -158,19 +159,18 @@ def approximate_ks_test(
     Each side's distribution function is known to within 0.0015, so ``approx_ks`` is within 0.003 of
     the exact statistic. Only sketches are shuffled, and they are of a fixed size.
     """
-    shares = ", ".join(f"{(index + 0.5) / _QUANTILES}D" for index in range(_QUANTILES))
+    shares = array_sql((index + 0.5) / _QUANTILES for index in range(_QUANTILES))
     summary = [
         F.count("*").alias("n_new"),
-        F.expr(f"percentile_approx({value}, array({shares}), {_QUANTILE_ACCURACY}) AS quantiles"),
+        F.expr(f"percentile_approx({value}, {shares}, {_QUANTILE_ACCURACY}) AS quantiles"),
     ]
     is_finite = finite(value).isNotNull()
     n_base, base_quantiles = base.where(is_finite).agg(*summary).first()
     # Walk both quantile lists in value order, stepping up for one and down for the other. Equal values
     # step together, so the height is only looked at on reaching a new value.
-    baseline = ", ".join(f"{quantile!r}D" for quantile in base_quantiles or [])
     widest_gap = f"""aggregate(
         sort_array(concat(
-            transform(cast(array({baseline}) AS ARRAY<DOUBLE>), x -> named_struct('x', x, 'step', 1)),
+            transform({array_sql(base_quantiles or [])}, x -> named_struct('x', x, 'step', 1)),
             transform(quantiles, x -> named_struct('x', x, 'step', -1)))),
         named_struct('x', double(NULL), 'height', 0, 'widest', 0),
         (walk, next) -> named_struct(

@@ -98,6 +98,11 @@ def top(rows: DataFrame, order: Order, k: int, by: Sequence[str] = ()) -> DataFr
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def newest_first(date: str) -> list[Column]:
+    """The order in which a log is read: undated rows last, and the higher id first on equal dates."""
+    return [F.desc_nulls_last(date), F.desc("id")]
+
+
 def _in_blocks(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
     """Sort, and name each row's block: the part of its group that lies in its range.
 

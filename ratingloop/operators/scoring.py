@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratingloop.config import LIKED_RATING, ErrorBudget
 from ratingloop.functions.columns import holds
-from ratingloop.functions.numbers import finite
+from ratingloop.functions.numbers import finite, total
 from ratingloop.functions.text import fixed_point
 from ratingloop.functions.times import event_day
 from ratingloop.operators.joins import lookup, lookup_both
@@ -18,7 +18,9 @@ from ratingloop.operators.ordering import Running, top, with_running
 from ratingloop.tables import PAIR
 
 DEGRADED = "degraded"
-REQUEST = ("batch_id", *PAIR)
+
+# What the service was asked. The ids come first because sorting on them settles most comparisons.
+REQUEST = (*PAIR, "batch_id")
 
 
 def latest_predictions(answers: DataFrame) -> DataFrame:
@@ -32,6 +34,12 @@ def attach_predictions(rows: DataFrame, answers: DataFrame) -> DataFrame:
     return lookup(rows, latest_predictions(answers), REQUEST).select(*rows.columns, "prediction")
 
 
+def open_requests(buffer: DataFrame, answers: DataFrame) -> DataFrame:
+    """The distinct requests that the buffer's rows call for and that have no prediction yet."""
+    requests = buffer.select(*REQUEST).dropna().distinct()
+    return requests.join(latest_predictions(answers), list(REQUEST), "anti")
+
+
 def keep_predictions(scored: DataFrame) -> DataFrame:
     """Let each new prediction replace the stored one. Rows without a new one keep what they had."""
     return scored.withColumn("predicted_rating", F.coalesce("prediction", "predicted_rating"))
@@ -136,18 +144,22 @@ def precision_at_k(pairs: DataFrame, k: int = 10, by: Sequence[str] = ()) -> Dat
     ``pairs`` has one row per group, user and movie, with a ``prediction`` and whether it was
     ``liked``. Short and absent lists still count ``k`` places.
     """
-    user = [*by, "user_id"]
-    fans = pairs.where("liked").select(user).distinct()
-    listed = top(pairs.where("prediction IS NOT NULL"), [F.desc("prediction"), "item_id"], k, user)
-    hits = listed.groupBy(user).agg(F.count_if("liked").alias("hits"))
-    return (
-        fans.join(hits, user, "left")
-        .groupBy(*by)
+    user = ["user_id", *by]
+    # A liked pair also enters a second list, of which all that matters is that it is not empty.
+    entries = pairs.selectExpr("*", "stack(2, true, false) AS listed").where("if(listed, prediction IS NOT NULL, liked)")
+    users = (
+        top(entries, [F.desc("prediction"), "item_id"], k, [*user, "listed"])
+        .groupBy(user)
         .agg(
-            F.count("*").alias("n_users"),
-            F.count("hits").alias("n_users_served"),
-            F.expr("coalesce(sum(hits), 0) AS hits"),
+            F.expr("bool_or(NOT listed) AS likes_any"),
+            F.expr("bool_or(listed) AS served"),
+            F.expr("count_if(listed AND liked) AS hits"),
         )
+    )
+    return (
+        users.where("likes_any")
+        .groupBy(*by)
+        .agg(F.count("*").alias("n_users"), F.count_if("served").alias("n_users_served"), total("hits").alias("hits"))
         .withColumn(f"precision_at_{k}", F.expr(f"try_divide(hits, {k:d} * n_users)"))
     )
 

@@ -78,7 +78,7 @@ def _quarantine_lines(parsed: Sequence[DataFrame], target: str) -> Written:
 def prepare_rating_sets(history: DataFrame, target: str, ends: Mapping[str, float] = PORTION_ENDS) -> Outcome:
     """Clean the history and divide it by time into ``target/sets/portion=<name>``."""
     spark = history.sparkSession
-    invalid = cleaning.rejected(cleaning.with_reasons(history))
+    invalid = cleaning.rejected(cleaning.screen(history))
     unique = cleaning.deduplicate(cleaning.valid_rows(history))
     quarantined, cleaned = concurrently(
         spark,

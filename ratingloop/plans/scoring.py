@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.config import ErrorBudget
-from ratingloop.errors import JobError
 from ratingloop.execution import concurrently, local_frame
 from ratingloop.functions.times import moment
 from ratingloop.operators import scoring
+from ratingloop.operators.batches import select_batch
 from ratingloop.plans.audit import append_to_log, last_id
 from ratingloop.plans.ingestion import stored_batches
 from ratingloop.plans.outcome import Outcome, finish, logger
 from ratingloop.plans.scorers import Scorer
+from ratingloop.sources.service import read_requests, write_requests
 from ratingloop.sources.store import Change, Store
 from ratingloop.tables import ALERTS, BUFFER
 
@@ -23,19 +24,23 @@ DEGRADED_BATCHES = "degraded_batches"
 
 def _save_predictions(change: Change, scorer: Scorer, batch_id: str | None) -> DataFrame:
     """Rewrite the batches that have predictions. Returns all the rows in question, scored."""
-    if batch_id == "":
-        raise JobError("the name of the batch to score is empty")
     label = F.col("batch_id")
     rows = change.read(BUFFER)
     if batch_id is None:
         covered = scorer.covered([name for name in stored_batches(change) if name is not None])
     else:
-        rows, covered = rows.where(label == batch_id), scorer.covered([batch_id])
+        rows, covered = select_batch(rows, batch_id), scorer.covered([batch_id])
     scored = scoring.keep_predictions(scorer.score(rows.where(label.isin(covered)), covered))
     rewritten = change.replace_slices(BUFFER, scored, covered).rows
     return rewritten.unionByName(rows.where(label.isNull() | ~label.isin(covered)), allowMissingColumns=True)
 
 
+def request_predictions(store: Store, answers: DataFrame, target: str) -> Outcome:
+    """Write a request for each buffered pair that the scoring service still owes a usable answer."""
+    write_requests(scoring.open_requests(store.read(BUFFER), answers), target)
+    return finish("request_predictions", read_requests(store.spark, target), path=str(target))
+
+
 def write_back_predictions(store: Store, scorer: Scorer, batch_id: str | None = None) -> Outcome:
     """Save new predictions into the buffer, or into one batch. The result flags the ``updated`` rows."""
     with store.change() as change:

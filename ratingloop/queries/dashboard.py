@@ -22,6 +22,11 @@ def alert_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     return alerts.alert_summary(read_table(spark, data_dir, ALERTS), as_of)
 
 
+def recent_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The last week's alert rows, newest first: the evidence for the next retraining decision."""
+    return alerts.recent_alerts(read_table(spark, data_dir, ALERTS), as_of)
+
+
 def latest_drift_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitored feature's newest score, threshold and flag."""
     return alerts.latest_per_feature(read_table(spark, data_dir, ALERTS))

@@ -29,6 +29,11 @@ SELECT count(*) AS total_checks, count(*) FILTER (alert_triggered) AS triggered,
        triggered_last_day > 0 AS retraining_needed
 FROM drift_alerts"""
 
+RECENT_ALERTS = f"""
+SELECT row_number() OVER (ORDER BY alert_date DESC, id DESC) AS position,
+       feature_name, id, alert_date, drift_score, threshold, alert_triggered
+FROM {_ALERTS} WHERE alert_date > TIMESTAMP '2024-01-24'"""
+
 LATEST_DRIFT_PER_FEATURE = f"""
 SELECT feature_name, id, alert_date, drift_score, threshold, alert_triggered
 FROM {_ALERTS} WHERE feature_name IS NOT NULL

@@ -15,6 +15,10 @@ from ratingloop.queries.shared_sql import (
 _SCORED = f"ratings_buffer LEFT JOIN {LATEST_PREDICTIONS} USING (batch_id, user_id, item_id)"
 _STORED_PREDICTION = finite("predicted_rating")
 
+REQUEST_PREDICTIONS = f"""
+SELECT DISTINCT user_id, item_id, batch_id FROM {_SCORED}
+WHERE prediction IS NULL AND user_id IS NOT NULL AND item_id IS NOT NULL AND batch_id IS NOT NULL"""
+
 ATTACH_PREDICTIONS = f"""
 SELECT batch_id, user_id, item_id, ts, rating AS actual_rating, prediction AS predicted_rating FROM {_SCORED}"""
 

@@ -14,6 +14,7 @@ DOUBLE = T.DoubleType()
 STRING = T.StringType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
+VECTOR = T.ArrayType(DOUBLE)
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:
@@ -52,6 +53,8 @@ EVENTS = Table("events", schema_of(event_id=LONG, ts=TIME, event_type=STRING, va
 
 # The store's data.
 MOVIES = Table("movies", schema_of(item_id=LONG, title=STRING, genres=STRING))
+# The same table with its feature vectors, which are null where the loaded file had none.
+MOVIES_WITH_FEATURES = Table(MOVIES.name, T.StructType([*MOVIES.schema, *schema_of(pca_features=VECTOR)]))
 RATINGS = Table("ratings", schema_of(**_RATING, data_split=STRING, loaded_at=TIME))
 BUFFER = Table(
     "ratings_buffer",
@@ -163,3 +166,24 @@ ALERT_STATUS = Table(
         latest_triggered=BOOLEAN,
     ),
 )
+
+STORE_TABLES = (
+    RATINGS,
+    BUFFER,
+    MOVIES_WITH_FEATURES,
+    QUARANTINE,
+    LEDGER,
+    ALERTS,
+    ALERT_ARCHIVE,
+    DRIFT_HISTOGRAMS,
+    MODEL_METRICS,
+    TUNING_TRIALS,
+    VALIDATIONS,
+    DECISIONS,
+    SCORED_RATINGS,
+    BATCH_ERRORS,
+    UNIQUE_RATINGS,
+    DRIFT_STATUS,
+    DAILY_RATINGS,
+    ALERT_STATUS,
+)

@@ -1,0 +1,71 @@
+"""Every query that SQL can state returns what its statement does: on ordinary, odd and empty tables."""
+
+import importlib
+import pkgutil
+
+import pytest
+
+from ratingloop import queries
+from ratingloop.errors import JobError
+from ratingloop.queries import drift, preparation, retraining, streams
+from tests.building import session_settings
+from tests.comparing import assert_matches_sql
+from tests.odd_tables import odd_rows, write_snapshot
+
+
+def _stated_queries() -> list:
+    stated = []
+    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
+            code = importlib.import_module(module.name.removesuffix("_sql"))
+            for name, sql in vars(importlib.import_module(module.name)).items():
+                if name.isupper() and not name.startswith("_") and callable(getattr(code, name.lower(), None)):
+                    stated.append(pytest.param(getattr(code, name.lower()), sql, id=name.lower()))
+    return stated
+
+
+every_query = pytest.mark.parametrize("query, sql", _stated_queries())
+
+# A drift check of nothing still gives its rows, which the grouped SQL does not.
+ON_EMPTY_TABLES = {
+    drift.monitor_drift: [("insufficient_data", 0, 0, None, None, None, None, None)],
+    retraining.monitoring_cycle: [(0, 0, None, None, None, 0, 0, False)],
+    streams.stream_drift_monitor: [
+        ("rating_distribution_ks", 0, None, 0.05, False),
+        ("rating_mean", 0, None, 0.10, False),
+        ("rating_std", 0, None, 0.15, False),
+    ],
+}
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return write_snapshot(tmp_path_factory.mktemp("empty"), {table: [] for table in odd_rows()})
+
+
+@every_query
+def test_on_ordinary_tables(spark, data_root, query, sql):
+    data_dir = str(data_root / "sf0.01")
+    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+
+@every_query
+def test_on_odd_tables_treated_as_huge_in_another_time_zone(spark, as_if_huge, odd_dir, query, sql):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
+@every_query
+def test_on_empty_tables(spark, empty_dir, query, sql):
+    if query is preparation.split_buffer_batches:
+        with pytest.raises(JobError, match="cannot cut 0 rows"):
+            query(spark, empty_dir)
+    elif query in ON_EMPTY_TABLES:
+        assert sorted(map(tuple, query(spark, empty_dir).collect())) == ON_EMPTY_TABLES[query]
+    else:
+        assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
