@@ -21,6 +21,8 @@ from ratingloop.errors import JobError
 from ratingloop.sources import files
 from ratingloop.sources.parquet import write_parquet
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Up to this many rows, one task is faster than any shuffle.
 ONE_TASK_ROWS = 10_000
 
@@ -29,6 +31,10 @@ def is_local_mode(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Also enables ``DataFrame.checkpoint`` in it."""
     context = spark.sparkContext

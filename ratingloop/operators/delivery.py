@@ -64,9 +64,8 @@ def parse_records(lines: DataFrame, file: CsvFile) -> DataFrame:
     Empty fields are null, and so are all fields of a malformed line. Nothing is trimmed.
     """
     shape = ",".join(f"(?:{_FIELD_PATTERNS[column.dataType]})" for column in file.schema)
-    fields = F.from_csv(
-        "line", f"{file.schema.toDDL()}, _unreadable STRING", {"escape": '"', "columnNameOfCorruptRecord": "_unreadable"}
-    )
+    options = {"escape": '"', "columnNameOfCorruptRecord": "_unreadable"}
+    fields = F.from_csv("line", f"{file.schema.toDDL()}, _unreadable STRING", options)
     records = lines.where(file.is_record()).withColumn(
         "_fields", computed_once(F.when(F.col("line").rlike(rf"\A{shape}\z"), fields))
     )

@@ -11,7 +11,7 @@ from ratingloop.functions.columns import holds
 from ratingloop.functions.numbers import finite
 from ratingloop.functions.text import fixed_point, genre_set, names_that_apply
 from ratingloop.functions.vectors import array_sql
-from ratingloop.operators.distributions import both_sides, compare_samples, ks_pvalue, paired_histogram
+from ratingloop.operators.distributions import SIDES, both_sides, compare_samples, ks_pvalue, paired_histogram
 from ratingloop.operators.joins import lookup
 from ratingloop.operators.ordering import Running, with_running
 
@@ -21,6 +21,10 @@ SCORES = ("ks_statistic", "mean_change", "std_change")
 # Each test's flag, by the reason under which it is reported.
 _REASONS = {"Distribution shift": "ks_exceeded", "Mean change": "mean_exceeded", "Variance change": "std_exceeded"}
 
+# The formats of the notes in the alert log.
+_KS_NOTE = "KS test p-value: %s"
+_CHANGE_NOTE = "Baseline: %s, New: %s"
+
 # A sample is summarised by this many evenly spaced quantiles, each off by at most 1 / accuracy in rank.
 _QUANTILES = 500
 _QUANTILE_ACCURACY = 2_000
@@ -70,24 +74,23 @@ def drift_verdict(tests: DataFrame) -> DataFrame:
 def drift_alerts(tests: DataFrame, limits: DriftLimits = DriftLimits()) -> DataFrame:
     """The outcome of ``drift_tests`` as three log rows with ``id`` 1 to 3, triggered or not."""
 
-    def alert(number: int, feature: str, score: str, flag: str, *notes: Column) -> Column:
+    def alert(number: int, feature: str, score: str, flag: str, notes: Column) -> Column:
         return F.struct(
             F.lit(number).alias("id"),
             F.lit(feature).alias("feature_name"),
             F.col(score).alias("drift_score"),
             F.lit(float(getattr(limits, score))).alias("threshold"),
             F.col(flag).alias("alert_triggered"),
-            F.concat(*notes).alias("notes"),
+            notes.alias("notes"),
         )
 
-    def before_and_after(statistic: str) -> list[Column]:
-        before, after = fixed_point(f"base_{statistic}", 3), fixed_point(f"new_{statistic}", 3)
-        return [F.lit("Baseline: "), before, F.lit(", New: "), after]
+    def both_values(statistic: str) -> Column:
+        return F.format_string(_CHANGE_NOTE, *[fixed_point(f"{side}_{statistic}", 3) for side in SIDES])
 
     alerts = F.array(
-        alert(1, KS_FEATURE, "ks_statistic", "ks_exceeded", F.lit("p-value: "), fixed_point("ks_pvalue", 4)),
-        alert(2, MEAN_FEATURE, "mean_change", "mean_exceeded", *before_and_after("mean")),
-        alert(3, STD_FEATURE, "std_change", "std_exceeded", *before_and_after("std")),
+        alert(1, KS_FEATURE, "ks_statistic", "ks_exceeded", F.format_string(_KS_NOTE, fixed_point("ks_pvalue", 4))),
+        alert(2, MEAN_FEATURE, "mean_change", "mean_exceeded", both_values("mean")),
+        alert(3, STD_FEATURE, "std_change", "std_exceeded", both_values("std")),
     )
     return tests.select("new_rows", F.inline(alerts))
 
@@ -126,10 +129,10 @@ def drift_per_genre(
 ) -> DataFrame:
     """``drift_tests`` for each genre. A rating counts once for each genre of its movie."""
     sides = both_sides(baseline.select("item_id", "rating"), buffer.select("item_id", "rating"))
-    # Counting per movie first leaves even the most rated movie with a few rows to join.
-    per_movie = paired_histogram(sides, by=["item_id"]).join(movies.select("item_id", "genres"), "item_id")
+    genres = movies.select("item_id", genre_set().alias("genres"))
     per_genre = (
-        per_movie.withColumn("genre", F.explode(genre_set()))
+        lookup(paired_histogram(sides, by=["item_id"]), genres, ["item_id"], "inner", keys_like=sides)
+        .withColumn("genre", F.explode("genres"))
         .groupBy("genre", "value")
         .agg(F.sum("base_n").alias("base_n"), F.sum("new_n").alias("new_n"))
     )

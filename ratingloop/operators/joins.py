@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloop.execution import local_frame
+from ratingloop.execution import local_frame, shuffle_partitions
 from ratingloop.tables import INT, LONG, schema_of
 
 # Hot keys are spotted in a sample. It affects how evenly a join runs, never its result.
@@ -16,15 +16,15 @@ _SAMPLE_FRACTION = 0.01
 _SALTS_PER_TASK = 4
 
 
-def fits_broadcast(table: DataFrame, n_rows: int | None = None) -> bool:
-    """Whether ``table`` is within the session's broadcast threshold.
+def fits_in_memory(table: DataFrame, n_rows: int | None = None, pieces: int = 1) -> bool:
+    """Whether ``table``, or each of that many ``pieces`` of it, is within the session's broadcast threshold.
 
-    Its size is the optimizer's estimate, or follows from ``n_rows`` where the caller has counted.
+    Its size is the optimizer's estimate, or follows from ``n_rows`` where the caller knows a bound.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if n_rows is not None:
-        return n_rows * table._jdf.schema().defaultSize() <= limit
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+        return n_rows * table._jdf.schema().defaultSize() <= limit * pieces
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit * pieces
 
 
 class _Salting:
@@ -36,7 +36,7 @@ class _Salting:
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
         spark = facts.sparkSession
-        slots = _SALTS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slots = _SALTS_PER_TASK * shuffle_partitions(spark)
         self._hash = F.xxhash64(*keys)
         sample = facts.select(self._hash.alias("_key")).sample(_SAMPLE_FRACTION, seed=0)
         counts = dict(sample.rollup("_key").count().orderBy(F.desc("count")).take(slots + 1))
@@ -77,10 +77,14 @@ def lookup(
     A small table is broadcast. Otherwise the join shuffles, with hot keys salted. Finding them scans
     the key columns of ``facts``, or of ``keys_like`` if that is a cheaper source of the same keys.
     """
-    if fits_broadcast(table, table_rows):
+    if fits_in_memory(table, table_rows):
         return facts.join(F.broadcast(table), list(keys), how)
     salting = _Salting(facts if keys_like is None else keys_like, keys)
-    return salting.scatter(facts).join(salting.replicate(table), salting.keys, how).drop("_salt")
+    spread = salting.replicate(table)
+    if fits_in_memory(table, table_rows, pieces=shuffle_partitions(facts.sparkSession)):
+        # A hash join spares the facts from being sorted.
+        spread = spread.hint("shuffle_hash")
+    return salting.scatter(facts).join(spread, salting.keys, how).drop("_salt")
 
 
 def lookup_both(
@@ -100,7 +104,7 @@ def repeated_lookup(
 
     The facts are shuffled at most once, and stay cached while the ``with`` block lasts.
     """
-    if fits_broadcast(like):
+    if fits_in_memory(like):
         yield lambda table: facts.join(F.broadcast(table), list(keys))
         return
     salting = _Salting(facts, keys)

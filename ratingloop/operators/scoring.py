@@ -146,7 +146,8 @@ def precision_at_k(pairs: DataFrame, k: int = 10, by: Sequence[str] = ()) -> Dat
     """
     user = ["user_id", *by]
     # A liked pair also enters a second list, of which all that matters is that it is not empty.
-    entries = pairs.selectExpr("*", "stack(2, true, false) AS listed").where("if(listed, prediction IS NOT NULL, liked)")
+    doubled = pairs.selectExpr("*", "stack(2, true, false) AS listed")
+    entries = doubled.where("if(listed, prediction IS NOT NULL, liked)")
     users = (
         top(entries, [F.desc("prediction"), "item_id"], k, [*user, "listed"])
         .groupBy(user)

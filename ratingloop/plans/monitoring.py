@@ -1,7 +1,10 @@
 """The drift check, and exporting the log that it fills."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +18,7 @@ from ratingloop.operators.distributions import both_sides, paired_histogram
 from ratingloop.plans.audit import append_to_log, last_id
 from ratingloop.plans.outcome import Outcome, finish
 from ratingloop.sources.csv import read_csv, write_csv
+from ratingloop.sources.parquet import Written
 from ratingloop.sources.store import Change, Store
 from ratingloop.tables import ALERTS, BUFFER, DRIFT_HISTOGRAMS, RATINGS
 
@@ -24,32 +28,63 @@ def rating_histogram(ratings: DataFrame, buffer: DataFrame) -> DataFrame:
     return paired_histogram(both_sides(of_split(ratings, TRAIN).select("rating"), buffer.select("rating")))
 
 
-def log_drift_tests(change: Change, tests: DataFrame, as_of: datetime, limits: DriftLimits) -> None:
-    """Append the three rows of one check to the alert log."""
-    alerts = drift.drift_alerts(tests, limits).withColumn("alert_date", moment(as_of))
-    append_to_log(change, ALERTS, alerts.select(ALERTS.columns), last_id(change, ALERTS))
+@dataclass(frozen=True)
+class DriftCheck:
+    """The one row of ``drift_tests`` over a whole histogram, computed once: as values and as a table."""
+
+    figures: dict[str, Any]
+    tests: DataFrame
+    limits: DriftLimits
+
+    @classmethod
+    def of(cls, histogram: DataFrame, limits: DriftLimits) -> "DriftCheck":
+        tests = drift.drift_tests(histogram, limits)
+        figures = tests.first().asDict()
+        return cls(figures, local_frame(histogram.sparkSession, [figures], tests.schema), limits)
+
+    @property
+    def has_verdict(self) -> bool:
+        return self.figures["status"] != drift.INSUFFICIENT_DATA
+
+    @cached_property
+    def alerts(self) -> DataFrame:
+        return drift.drift_alerts(self.tests, self.limits)
+
+    def log(self, change: Change, as_of: datetime) -> None:
+        """Append the three tests to the alert log."""
+        rows = self.alerts.withColumn("alert_date", moment(as_of)).select(ALERTS.columns)
+        append_to_log(change, ALERTS, rows, last_id(change, ALERTS))
 
 
 def monitor_drift(store: Store, as_of: datetime, limits: DriftLimits = DriftLimits()) -> Outcome:
     """Compare the buffer with the training baseline and log the three tests, once per ``as_of``.
 
-    The report profiles both sides, and their value shares are kept in ``drift_histograms``. Nothing
-    is logged if there is too little data.
+    The report profiles both sides, and their value shares replace the table ``drift_histograms``.
+    Nothing is logged if there is too little data.
     """
     histogram, _ = pin(rating_histogram(store.read(RATINGS), store.read(BUFFER)))
-    planned = drift.drift_tests(histogram, limits)
-    check = planned.first().asDict()
-    tests = local_frame(store.spark, [check], planned.schema)
+    mark = f"drift_check/{as_of.isoformat()}"
 
-    def keep_shares() -> None:
-        change.append(DRIFT_HISTOGRAMS, profiles.value_shares(histogram).withColumn("checked_at", moment(as_of)))
+    def test_and_log() -> DriftCheck:
+        check = DriftCheck.of(histogram, limits)
+        if check.has_verdict and mark not in change.marks:
+            check.log(change, as_of)
+            change.marks[mark] = check.figures["votes"]
+        return check
 
-    mark = f"drift_check/{as_of.isoformat()}"
-    if check["status"] != drift.INSUFFICIENT_DATA and mark not in store.marks:
-        with store.change() as change:
-            concurrently(store.spark, lambda: log_drift_tests(change, tests, as_of, limits), keep_shares)
-            change.marks[mark] = check["votes"]
-    return finish("monitor_drift", drift.drift_verdict(tests), **check, alerts_triggered=store.marks.get(mark, 0))
+    def keep_shares() -> Written:
+        shares = profiles.value_shares(histogram).withColumn("checked_at", moment(as_of))
+        return change.replace(DRIFT_HISTOGRAMS, shares)
+
+    with store.change() as change:
+        check, shares = concurrently(store.spark, test_and_log, keep_shares)
+    return finish(
+        "monitor_drift",
+        drift.drift_verdict(check.tests),
+        **check.figures,
+        value_shares=shares.path,
+        alerts_triggered=store.marks.get(mark, 0),
+    )
 
 
 def export_alert_log(

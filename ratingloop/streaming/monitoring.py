@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingloop.config import DriftLimits
-from ratingloop.execution import local_frame, materialize
+from ratingloop.execution import materialize
 from ratingloop.functions.numbers import finite
 from ratingloop.functions.ratings import is_valid
 from ratingloop.functions.times import event_day
-from ratingloop.operators import drift
 from ratingloop.operators.alerts import feature_status
 from ratingloop.operators.distributions import both_sides, paired_histogram
-from ratingloop.plans.monitoring import log_drift_tests
+from ratingloop.plans.monitoring import DriftCheck
 from ratingloop.sources.store import Change, Store
 from ratingloop.streaming.sink import StreamSettings, upsert, write_to_store
 from ratingloop.tables import ALERT_STATUS, DAILY_RATINGS, DRIFT_STATUS
@@ -37,14 +36,12 @@ def drift_stream(
     baseline_counts = materialize(histogram(baseline))
 
     def apply(change: Change, received: DataFrame) -> None:
-        planned = drift.drift_tests(paired_histogram(both_sides(baseline_counts, received), weight="n"), limits)
-        check = planned.first().asDict()
-        tests = local_frame(store.spark, [check], planned.schema)
-        status = drift.drift_alerts(tests, limits)
-        if check["status"] == drift.INSUFFICIENT_DATA:
-            status = status.withColumns({"drift_score": F.expr("double(NULL)"), "alert_triggered": F.lit(False)})
+        check = DriftCheck.of(paired_histogram(both_sides(baseline_counts, received), weight="n"), limits)
+        status = check.alerts
+        if check.has_verdict:
+            check.log(change, settings.clock())
         else:
-            log_drift_tests(change, tests, settings.clock(), limits)
+            status = status.withColumns({"drift_score": F.expr("double(NULL)"), "alert_triggered": F.lit(False)})
         change.replace(DRIFT_STATUS, status.select(DRIFT_STATUS.columns))
 
     return write_to_store(histogram(ratings), store, "drift", apply, settings, "complete")

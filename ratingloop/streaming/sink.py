@@ -8,13 +8,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ratingloop.execution import pin
+from ratingloop.execution import SHUFFLE_PARTITIONS, pin
 from ratingloop.sources import files
 from ratingloop.sources.store import Change, Store
 from ratingloop.tables import Table
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -76,9 +74,9 @@ def upsert(change: Change, table: Table, rows: DataFrame, key: Sequence[str]) ->
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
     """A stream copies the session's settings as it starts, which fixes its number of state stores."""
-    before = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, number or before)
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, number or before)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        spark.conf.set(SHUFFLE_PARTITIONS, before)

@@ -71,7 +71,7 @@ def test_a_check_is_logged_once_per_date_with_its_notes(drifted):
     assert outcome.result.first().reasons == "Distribution shift, Variance change"
     assert [outcome.report[name] for name in ("base_median", "new_min", "new_max")] == [3.0, 1.0, 5.0]
     assert sorted(bag(drifted.read(ALERTS), "id", "alert_triggered", "notes"))[1:] == [
-        (11, True, "p-value: 0.9762"),
+        (11, True, "KS test p-value: 0.9762"),
         (12, False, "Baseline: 3.000, New: 3.000"),
         (13, True, "Baseline: 1.000, New: 2.000"),
     ]
@@ -79,9 +79,10 @@ def test_a_check_is_logged_once_per_date_with_its_notes(drifted):
 
 
 def test_nothing_is_logged_on_insufficient_data(drifted):
-    version = drifted.version
+    logged = bag(drifted.read(ALERTS))
     assert monitoring.monitor_drift(drifted, NOW).report["status"] == "insufficient_data"
-    assert drifted.version == version
+    assert (bag(drifted.read(ALERTS)), drifted.marks) == (logged, {})
+    assert drifted.read(DRIFT_HISTOGRAMS).count() == 6
 
 
 def test_archived_alerts_move_once_and_their_ids_are_not_given_out_again(drifted):

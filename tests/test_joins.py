@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ratingloop.operators.joins import fits_broadcast, lookup, repeated_lookup, side_by_side
+from ratingloop.operators.joins import fits_in_memory, lookup, repeated_lookup, side_by_side
 from tests.building import bag, plan_of, session_settings
 from tests.comparing import assert_same_table
 
@@ -38,7 +38,7 @@ def test_only_tables_within_the_threshold_are_broadcast(spark, table):
     assert "BroadcastHashJoin" in plan_of(lookup(even, table, ["key"]))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert "Broadcast" not in plan_of(lookup(even, table, ["key"]))
-        assert fits_broadcast(table, n_rows=10)
+        assert fits_in_memory(table, n_rows=10)
 
 
 def test_repeated_lookup_serves_several_tables_and_releases_its_cache(spark, either_size, facts, table):

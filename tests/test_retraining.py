@@ -62,7 +62,8 @@ def test_a_failed_training_is_logged_and_fails_the_run(stocked, tmp_path, monkey
 def test_exported_sets_run_in_time_order_and_replace_earlier_ones(as_if_huge, stocked, tmp_path):
     for _ in range(2):
         report = training.export_training_sets(stocked, tmp_path / "sets").report
-    assert {name: about["rows"] for name, about in report.items()} == {"train": 15, "buffer": 1, "test": 5, "combined": 16}
+    sizes = {name: about["rows"] for name, about in report.items()}
+    assert sizes == {"train": 15, "buffer": 1, "test": 5, "combined": 16}
     paths = sorted((tmp_path / "sets" / "ratings_train.parquet").glob("*.parquet"))
     times = [ts for path in paths for ts in pq.read_table(path)["ts"].to_pylist()]
     assert len(paths) > 1
@@ -74,9 +75,8 @@ def test_a_cycle_resumes_after_a_stop_at_any_step(spark, stocked, tmp_path, stop
     feed = frame(spark, BATCH_FEED, [(2, 1, 1, 5.0, 30), (2, 1, 2, 5.0, 31)])
 
     def cycle():
-        return retraining.monitoring_cycle(
-            Store(spark, stocked.root), feed, NOW, tmp_path / "sets", limits=DriftLimits(min_rows=1), criteria=ANY_BUFFER
-        )
+        reopened, limits = Store(spark, stocked.root), DriftLimits(min_rows=1)
+        return retraining.monitoring_cycle(reopened, feed, NOW, tmp_path / "sets", limits=limits, criteria=ANY_BUFFER)
 
     with stopping_at_publication(stop):
         cycle()
