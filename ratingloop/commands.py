@@ -14,6 +14,7 @@ from ratingloop.config import (
     ErrorBudget,
     RetrainingCriteria,
 )
+from ratingloop.errors import JobError
 from ratingloop.models import evaluation
 from ratingloop.models.hybrid import COLLABORATIVE_WEIGHT
 from ratingloop.operators.cleaning import of_split
@@ -23,8 +24,9 @@ from ratingloop.plans.reports import REPORTS
 from ratingloop.plans.scorers import ModelScorer, Scorer, ServedScorer
 from ratingloop.sources.csv import read_delivery
 from ratingloop.sources.database import Database
+from ratingloop.sources.external import read_external
 from ratingloop.sources.landing import read_landing, stream_landing
-from ratingloop.sources.parquet import read_parquet, stream_parquet, write_parquet
+from ratingloop.sources.parquet import stream_parquet, write_parquet
 from ratingloop.sources.service import read_answers
 from ratingloop.sources.store import Store
 from ratingloop.streaming import ingestion as feed_streams
@@ -32,12 +34,13 @@ from ratingloop.streaming import monitoring as board_streams
 from ratingloop.streaming.sink import StreamSettings
 
 _STORE_TABLES = {table.name: table for table in tables.STORE_TABLES}
+_DATABASE_TABLES = tuple(table.name for table in tables.CORE_TABLES)
 
 
 def _answers(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".json"):
         return read_answers(spark, path)
-    return read_parquet(spark, path, tables.SERVED_PREDICTIONS)
+    return read_external(spark, path, tables.SERVED_PREDICTIONS)
 
 
 def _scorer(store: Store, answers: str | None) -> Scorer:
@@ -51,32 +54,32 @@ def load_delivery(spark: SparkSession, source: str, target: str) -> Outcome:
 
 def prepare_sets(spark: SparkSession, source: str, target: str) -> Outcome:
     """Clean a rating history and divide it by time into train, test and buffer sets."""
-    return preparation.prepare_rating_sets(read_parquet(spark, source, tables.RAW_RATINGS), target)
+    return preparation.prepare_rating_sets(read_external(spark, source, tables.RAW_RATINGS), target)
 
 
 def extract_sample(
     spark: SparkSession, source: str, target: str, size: int = preparation.RECENT_SAMPLE_ROWS
 ) -> Outcome:
     """Keep only the most recent rows of a rating history."""
-    return preparation.extract_recent_sample(read_parquet(spark, source, tables.RAW_RATINGS), target, size)
+    return preparation.extract_recent_sample(read_external(spark, source, tables.RAW_RATINGS), target, size)
 
 
 def split_batches(spark: SparkSession, source: str, target: str, batches: int = 5) -> Outcome:
     """Cut held-back ratings into a landing folder of equally sized batches."""
-    return preparation.split_buffer_batches(read_parquet(spark, source, tables.RAW_RATINGS), target, batches)
+    return preparation.split_buffer_batches(read_external(spark, source, tables.RAW_RATINGS), target, batches)
 
 
 def build_features(spark: SparkSession, source: str, target: str, components: int = 10) -> Outcome:
     """Give each movie a compact vector of its genres."""
-    return preparation.build_movie_features(read_parquet(spark, source, tables.MOVIES), target, components)
+    return preparation.build_movie_features(read_external(spark, source, tables.MOVIES), target, components)
 
 
 def initial_load(
     store: Store, ratings: str, movies: str, as_of: datetime, train_fraction: float = loading.TRAIN_FRACTION
 ) -> Outcome:
     """Set up a store from prepared ratings and movies."""
-    history = read_parquet(store.spark, ratings, tables.RAW_RATINGS)
-    catalogue = read_parquet(store.spark, movies, tables.MOVIES_WITH_FEATURES)
+    history = read_external(store.spark, ratings, tables.RAW_RATINGS)
+    catalogue = read_external(store.spark, movies, tables.MOVIES_WITH_FEATURES)
     return loading.initial_load(store, history, catalogue, as_of, train_fraction)
 
 
@@ -95,6 +98,14 @@ def load_database(store: Store, table: str = tables.RATINGS.name) -> Outcome:
     return loading.load_database(store.read(tables.RATINGS), Database.from_session(store.spark), table)
 
 
+def import_database(store: Store, names: tuple[str, ...] = _DATABASE_TABLES) -> Outcome:
+    """Copy tables into the store from the database that the setting spark.ratingloop.jdbc.url names."""
+    if unknown := set(names) - set(_STORE_TABLES):
+        raise JobError(f"the store has no place for {', '.join(sorted(unknown))}")
+    wanted = [_STORE_TABLES[name] for name in names]
+    return loading.import_database(store, Database.from_session(store.spark), wanted)
+
+
 def ingest_next(store: Store, landing: str, as_of: datetime) -> Outcome:
     """Load the next weekly batch. Fails if its file has not come."""
     return ingestion.ingest_next_batch(store, read_landing(store.spark, landing), as_of)
@@ -168,7 +179,7 @@ def export_sets(store: Store, target: str) -> Outcome:
 
 def retrain(store: Store, training_set: str, test_set: str, as_of: datetime) -> Outcome:
     """Train and evaluate a model, and promote it if it is the best so far."""
-    sets = [read_parquet(store.spark, path, tables.RAW_RATINGS) for path in (training_set, test_set)]
+    sets = [read_external(store.spark, path, tables.RAW_RATINGS) for path in (training_set, test_set)]
     return training.retrain_and_promote(store, *sets, as_of)
 
 
@@ -199,7 +210,7 @@ def recommend(store: Store, target: str, length: int = 10) -> Outcome:
 
 def train_hybrid(store: Store, genome_scores: str, target: str, weight: float = COLLABORATIVE_WEIGHT) -> Outcome:
     """Train the blend of collaborative and content-based prediction, and report its test errors."""
-    scores = read_parquet(store.spark, genome_scores, tables.GENOME_SCORES)
+    scores = read_external(store.spark, genome_scores, tables.GENOME_SCORES)
     return training.build_hybrid_model(store, scores, target, weight)
 
 

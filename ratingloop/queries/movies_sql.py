@@ -1,6 +1,6 @@
 """What the catalogue queries must return, in DuckDB SQL."""
 
-from ratingloop.queries.shared_sql import MOVIE_GENRES, RATING, TRAIN
+from ratingloop.queries.shared_sql import MOVIE_GENRES, RATING, TRAIN, VALID
 
 POPULAR_MOVIES = f"""
 SELECT row_number() OVER (ORDER BY count(*) DESC, item_id)::INT AS rank, item_id, title, genres,
@@ -55,3 +55,10 @@ audience AS (
 reach AS (SELECT user_id, unnest(range(1, n_seen + 11)) AS place FROM audience)
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY place)::INT AS rank, item_id, num_ratings
 FROM reach JOIN chart USING (place) ANTI JOIN seen USING (user_id, item_id) QUALIFY rank <= 10"""
+
+RECOMMENDATION_PLACES = f"""
+WITH rated AS (
+    SELECT user_id, item_id FROM {TRAIN} WHERE {VALID}
+    UNION SELECT user_id, item_id FROM ratings_buffer WHERE {VALID}),
+choices AS (SELECT user_id, (SELECT count(DISTINCT item_id) FROM rated) - count(*) AS n FROM rated GROUP BY user_id)
+SELECT user_id, unnest(range(1, least(n, 10) + 1))::INT AS rank FROM choices"""

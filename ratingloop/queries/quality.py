@@ -9,17 +9,7 @@ from ratingloop.operators.joins import stack
 from ratingloop.plans import loading
 from ratingloop.queries.snapshot import read_by_name, scratch_store
 from ratingloop.sources.parquet import read_table, stored_schema, table_path
-from ratingloop.tables import (
-    ALERTS,
-    BATCH_FEED,
-    BUFFER,
-    LEDGER,
-    MODEL_METRICS,
-    MOVIES,
-    RATING_COLUMNS,
-    RATINGS,
-    RAW_RATINGS,
-)
+from ratingloop.tables import BATCH_FEED, BUFFER, CORE_TABLES, MOVIES, RATING_COLUMNS, RATINGS, RAW_RATINGS
 
 _STAGES = (RAW_RATINGS, BATCH_FEED, RATINGS, BUFFER)
 
@@ -73,5 +63,4 @@ def temporal_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's tables by number of rows."""
-    tables = read_by_name(spark, data_dir, RATINGS, BUFFER, MOVIES, LEDGER, MODEL_METRICS, ALERTS)
-    return quality.table_counts(tables)
+    return quality.table_counts(read_by_name(spark, data_dir, *CORE_TABLES))

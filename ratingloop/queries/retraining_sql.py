@@ -1,4 +1,4 @@
-"""What the retraining queries must return, in DuckDB SQL. Fitted factors cannot be stated in SQL."""
+"""What the retraining queries must return, in DuckDB SQL. For fitted models, only what is counted."""
 
 from ratingloop.queries.shared_sql import (
     AS_OF,
@@ -85,3 +85,55 @@ users_0 AS (SELECT DISTINCT user_id, 0::DOUBLE AS bias FROM centred){_SWEEPS}
 SELECT *, (SELECT avg(rating) FROM centred) AS global_mean FROM (
     SELECT 'user' AS entity, user_id AS entity_id, n_rows, bias FROM users_10
     UNION ALL SELECT 'movie', item_id, n_rows, bias FROM items_10)"""
+
+_VALID_TRAIN = f"(SELECT user_id, item_id, rating, ts FROM {TRAIN} WHERE {VALID})"
+_VALID_BUFFER = f"(SELECT user_id, item_id, rating, ts FROM ratings_buffer WHERE {VALID})"
+_VALID_TEST = f"(SELECT * FROM {_SETS['test']} WHERE {VALID})"
+_VALID_COMBINED = f"({_VALID_TRAIN} UNION ALL {_VALID_BUFFER})"
+
+
+def _known_to(training: str) -> str:
+    both = f"user_id IN (SELECT user_id FROM {training}) AND item_id IN (SELECT item_id FROM {training})"
+    return f"coalesce({both}, false)"
+
+
+def _divided(rows: str, fraction: float) -> list[str]:
+    """The older rows and the newest ones."""
+    place = "row_number() OVER (ORDER BY ts, user_id, item_id, rating)"
+    cut = f"floor({fraction}::DOUBLE * count(*) OVER ())"
+    return [f"(SELECT * FROM {rows} QUALIFY {place} {side} {cut})" for side in ("<=", ">")]
+
+
+TRAINING_RUN_SIZES = f"""
+SELECT (SELECT coalesce(max(id), 0) + 1 FROM model_metrics) AS id,
+       (SELECT count(*) FROM {_VALID_COMBINED}) AS data_size,
+       count(*) AS test_rows, count(*) FILTER ({_known_to(_VALID_COMBINED)}) AS scored_rows
+FROM {_VALID_TEST}"""
+
+_FIT_ROWS, _HOLDOUT = _divided(_VALID_TRAIN, 0.8)
+
+TUNING_SIZES = f"""
+SELECT factors, penalty, (SELECT count(*) FROM {_FIT_ROWS}) AS fit_rows,
+       (SELECT count(*) FROM {_HOLDOUT} WHERE {_known_to(_FIT_ROWS)}) AS scored_rows
+FROM unnest([10, 100]) choices(factors), unnest([0.02, 0.1, 0.3]::DOUBLE[]) strengths(penalty)"""
+
+_OLDER_BUFFER, _NEWEST_BUFFER = _divided(_VALID_BUFFER, 0.7)
+
+COMPARISON_SIZES = " UNION ALL ".join(
+    f"""
+SELECT '{model}' AS model, (SELECT count(*) FROM {training}) AS train_rows,
+       count(*) FILTER ({_known_to(training)}) AS covered_rows,
+       count(*) FILTER ({_known_to(_VALID_TRAIN)}) AS compared_rows
+FROM {_NEWEST_BUFFER}"""
+    for model, training in {"current": _VALID_TRAIN, "retrained": f"({_VALID_TRAIN} UNION ALL {_OLDER_BUFFER})"}.items()
+)
+
+COLD_BUFFER_PAIRS = f"""
+SELECT DISTINCT user_id, item_id, NOT {_known_to(_VALID_TRAIN)} AS cold_start
+FROM ratings_buffer WHERE user_id IS NOT NULL AND item_id IS NOT NULL"""
+
+COLD_TEST_PAIRS = f"SELECT DISTINCT user_id, item_id, NOT {_known_to(_VALID_TRAIN)} AS cold_start FROM {_VALID_TEST}"
+
+MODEL_COVERAGE = f"""
+SELECT batch_id, count(*) AS n_rows, count(*) FILTER ({_known_to(_VALID_TRAIN)}) AS n_predicted
+FROM ratings_buffer WHERE batch_id IS NOT NULL GROUP BY batch_id"""

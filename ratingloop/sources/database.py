@@ -1,20 +1,23 @@
-"""Stored ratings in a relational database, written and read in parallel over JDBC."""
+"""Relational databases, written and read in parallel over JDBC."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloop.errors import JobError
 from ratingloop.execution import is_local_mode, scratch_path
 from ratingloop.functions.numbers import finite
 from ratingloop.sources import files
-from ratingloop.tables import RATING_KEY, RATINGS
+from ratingloop.sources.external import conform
+from ratingloop.tables import RATING_KEY, RATINGS, Table
 
 URL_SETTING = "spark.ratingloop.jdbc.url"
 
+_SHARING_COLUMNS = ("id", "ts", "timestamp", "item_id", "movieId")
+
 
 @dataclass(frozen=True)
 class Database:
@@ -23,7 +26,7 @@ class Database:
     url: str | None = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    rows_per_insert: int = 10_000
+    rows_per_trip: int = 10_000
 
     def __post_init__(self) -> None:
         if not self.url:
@@ -49,17 +52,15 @@ def write_ratings(ratings: DataFrame, database: Database, table: str, *, replace
     Many databases refuse NaN and infinities, so such a rating travels as text in ``odd_rating``.
     ``read_slot`` spreads the rows evenly over the connections that will read them.
     """
-    rating = finite("rating")
     rows = ratings.select(RATINGS.columns).withColumns(
         {
-            "rating": rating,
-            "odd_rating": F.when(rating.isNull() & F.isnotnull("rating"), F.col("rating").cast("string"))
-            .otherwise(""),
+            "rating": finite("rating"),
+            "odd_rating": F.expr("if(abs(rating) >= double('inf'), string(rating), '')"),
             "read_slot": F.hash(*RATING_KEY, F.spark_partition_id()),
         }
     )
     rows.write.options(
-        batchsize=database.rows_per_insert,
+        batchsize=database.rows_per_trip,
         numPartitions=database.connections,
         createTableColumnTypes="data_split VARCHAR(255), odd_rating VARCHAR(9)",
     ).jdbc(database.url, table, "overwrite" if replace else "append", dict(database.properties))
@@ -67,7 +68,7 @@ def write_ratings(ratings: DataFrame, database: Database, table: str, *, replace
 
 def read_ratings(spark: SparkSession, database: Database, table: str) -> DataFrame:
     """The ratings of a table made by ``write_ratings``. Filters on them run in the database."""
-    rows = spark.read.option("preferTimestampNTZ", True).option("fetchsize", database.rows_per_insert).jdbc(
+    rows = _reader(spark, database).jdbc(
         database.url,
         table,
         column="read_slot",
@@ -78,3 +79,21 @@ def read_ratings(spark: SparkSession, database: Database, table: str) -> DataFra
     )
     rating = F.coalesce("rating", F.col("odd_rating").try_cast("double"))
     return rows.withColumn("rating", rating).select(RATINGS.columns)
+
+
+def read_foreign_table(spark: SparkSession, database: Database, table: Table) -> DataFrame:
+    """A table that another application keeps in the database, in its declared schema.
+
+    Connections share the rows out by the remainder of a time or id, which no outlier can unbalance.
+    """
+    reader, properties = _reader(spark, database), dict(database.properties)
+    present = reader.jdbc(database.url, table.name, properties=properties).columns
+    shares = None
+    if key := next((f'"{name}"' for name in _SHARING_COLUMNS if name in present), None):
+        n = database.connections
+        shares = [f"ABS(MOD(COALESCE({key}, 0), {n})) = {remainder}" for remainder in range(n)]
+    return conform(reader.jdbc(database.url, table.name, predicates=shares, properties=properties), table)
+
+
+def _reader(spark: SparkSession, database: Database) -> DataFrameReader:
+    return spark.read.options(preferTimestampNTZ=True, fetchsize=database.rows_per_trip)

@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ratingloop.config import BATCH_PREFIX
-from ratingloop.tables import BATCH_FEED
-
-_FILE_SCHEMA = StructType([column for column in BATCH_FEED.schema if column.name != "file_no"])
+from ratingloop.sources.external import OUR_NAMES
+from ratingloop.tables import BATCH_FEED, schema_of
+
+# Each column of a batch file with the names it may have there. Spark reads an absent one as null.
+_SPELLINGS = {
+    name: [name, *[theirs for theirs, ours in OUR_NAMES.items() if ours == name]]
+    for name in BATCH_FEED.columns
+    if name != "file_no"
+}
+_FILE_SCHEMA = schema_of(
+    **{spelling: BATCH_FEED.schema[name].dataType for name, spellings in _SPELLINGS.items() for spelling in spellings}
+)
 
 # Matches .../batch_w3.parquet, and the files in a folder batch_w3[.parquet] or batch_id=batch_w3.
 _NUMBERED_PATH = rf"[/=]{BATCH_PREFIX}(\d{{1,9}})(?:\.parquet)?(?:/[^/]+)?$"
@@ -27,8 +35,7 @@ def stream_landing(spark: SparkSession, folder: str, files_per_trigger: int | No
 
 
 def _as_feed(reader, folder: str) -> DataFrame:
-    rows = reader.schema(_FILE_SCHEMA).parquet(
-        str(folder), recursiveFileLookup=True, pathGlobFilter="*.parquet"
-    )
+    rows = reader.schema(_FILE_SCHEMA).parquet(str(folder), recursiveFileLookup=True, pathGlobFilter="*.parquet")
     number = F.regexp_extract("_metadata.file_path", _NUMBERED_PATH, 1).try_cast("int")
-    return rows.select(number.alias("file_no"), *_FILE_SCHEMA.fieldNames()).where("file_no IS NOT NULL")
+    columns = [F.coalesce(*spellings).alias(name) for name, spellings in _SPELLINGS.items()]
+    return rows.select(number.alias("file_no"), *columns).where("file_no IS NOT NULL")

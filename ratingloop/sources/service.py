@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratingloop.sources.external import OUR_NAMES
+
 _REQUEST_FIELDS = "userId LONG, movieId LONG, batch_id STRING"
 _ANSWER_FIELDS = "prediction_id LONG, batch_id STRING, userId LONG, movieId LONG, predicted_rating DOUBLE"
-_OUR_NAMES = {"userId": "user_id", "movieId": "item_id"}
 
 
 def write_requests(requests: DataFrame, path: str) -> None:
-    their_names = {ours: theirs for theirs, ours in _OUR_NAMES.items()}
+    their_names = {ours: theirs for theirs, ours in OUR_NAMES.items()}
     requests.withColumnsRenamed(their_names).write.json(str(path), mode="overwrite")
 
 
@@ -23,4 +24,4 @@ def read_answers(spark: SparkSession, path: str) -> DataFrame:
 
 def _read(spark: SparkSession, path: str, fields: str) -> DataFrame:
     """A record that cannot be read is an error, so that a broken service does not pass for a quiet one."""
-    return spark.read.json(str(path), fields, mode="FAILFAST").withColumnsRenamed(_OUR_NAMES)
+    return spark.read.json(str(path), fields, mode="FAILFAST").withColumnsRenamed(OUR_NAMES)

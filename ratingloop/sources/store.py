@@ -154,6 +154,8 @@ class Store(Contents):
 
     def refresh(self) -> None:
         """Catch up with what other jobs have published."""
+        if self.version and not files.exists(self.spark, self._version_path(self.version + 1)):
+            return
         names = files.list_names(self.spark, files.join(self.root, _VERSIONS))
         newest = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
         if newest > self.version:

@@ -60,7 +60,7 @@ def write_to_store(
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
-    with _shuffle_partitions(store.spark, settings.state_partitions if stateful else None):
+    with _shuffle_partitions(stream.sparkSession, settings.state_partitions if stateful else None):
         return writer.start(checkpointLocation=files.join(store.root, "_streams", name))
 
 

@@ -167,16 +167,13 @@ ALERT_STATUS = Table(
     ),
 )
 
+# The tables that every store has from its first load on, and all that it can come to hold.
+CORE_TABLES = (RATINGS, BUFFER, MOVIES_WITH_FEATURES, LEDGER, MODEL_METRICS, ALERTS)
 STORE_TABLES = (
-    RATINGS,
-    BUFFER,
-    MOVIES_WITH_FEATURES,
+    *CORE_TABLES,
     QUARANTINE,
-    LEDGER,
-    ALERTS,
     ALERT_ARCHIVE,
     DRIFT_HISTOGRAMS,
-    MODEL_METRICS,
     TUNING_TRIALS,
     VALIDATIONS,
     DECISIONS,

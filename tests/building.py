@@ -21,6 +21,9 @@ NOW = datetime(2024, 1, 31)
 NAN = float("nan")
 INF = float("inf")
 
+# Settings under which Spark plans small tables as it would big ones.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def _records(table: Table, rows: Iterable[tuple]) -> list[dict]:
     return [dict(zip(table.columns, row)) for row in rows]

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from ratingloop import execution
 from ratingloop.session import build_session
 from ratingloop.sources.store import Store
-from tests.building import session_settings
+from tests.building import AS_IF_HUGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -39,8 +39,7 @@ def store(spark, tmp_path) -> Store:
 def as_if_huge(spark, monkeypatch) -> Iterator[None]:
     """Send small rows down the paths meant for big tables: no broadcasts, many ranges, no shortcuts."""
     monkeypatch.setattr(execution, "ONE_TASK_ROWS", 0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -6,6 +6,7 @@ from ratingloop.operators import catalogue, quality
 from ratingloop.plans import loading, preparation
 from ratingloop.queries import movies as movie_queries
 from ratingloop.sources.database import Database, read_ratings
+from ratingloop.sources.external import read_external
 from ratingloop.sources.landing import read_landing
 from ratingloop.tables import (
     ALERTS,
@@ -14,6 +15,7 @@ from ratingloop.tables import (
     LEDGER,
     MODEL_METRICS,
     MOVIES,
+    MOVIES_WITH_FEATURES,
     RATINGS,
     RAW_CSV_LINES,
     RAW_RATINGS,
@@ -146,3 +148,35 @@ def test_a_database_load_replaces_the_table_and_filters_in_the_database(spark):
 def test_a_missing_database_connection_is_an_error(spark):
     with pytest.raises(JobError, match="no database connection"):
         Database.from_session(spark)
+
+
+def test_another_applications_tables_are_imported_under_our_names_and_types(spark, store):
+    database = Database.embedded(spark)
+    theirs = {
+        "ratings_buffer": spark.range(-2, 3).selectExpr(
+            "1 AS userId",
+            "2 AS movieId",
+            "3.5D AS rating",
+            "nullif(id, 0) AS timestamp",
+            "'batch_w1' AS batch_id",
+            "if(id = 2, 'garbled', '2024-01-31 00:00:00') AS ingested_at",
+        ),
+        "movies": spark.range(1).selectExpr("2 AS movieId", "'t' AS title", "'A' AS genres", "'[0.5]' AS pca_features"),
+    }
+    for name, rows in theirs.items():
+        rows.write.jdbc(database.url, name)
+    outcome = loading.import_database(store, database, [BUFFER, MOVIES_WITH_FEATURES])
+    assert outcome.report == {"rows": {"ratings_buffer": 5, "movies": 1}}
+    assert bag(store.read(MOVIES_WITH_FEATURES).selectExpr("item_id", "pca_features[0]")) == {(2, 0.5): 1}
+    assert bag(store.read(BUFFER)) == {
+        (1, 2, 3.5, ts, "batch_w1", None if ts == 2 else NOW, None): 1 for ts in (-2, -1, None, 1, 2)
+    }
+
+
+def test_files_may_use_outside_column_names_but_not_lack_columns(spark, tmp_path):
+    theirs = spark.range(1).selectExpr("1 AS userId", "2 AS movieId", "float(3.5) AS rating", "4 AS timestamp")
+    theirs.write.parquet(f"{tmp_path}/batch_w3.parquet")
+    assert bag(read_external(spark, tmp_path / "batch_w3.parquet", RAW_RATINGS)) == {(1, 2, 3.5, 4): 1}
+    assert bag(read_landing(spark, tmp_path)) == {(3, 1, 2, 3.5, 4, None): 1}
+    with pytest.raises(JobError, match="lacks the columns title, genres"):
+        read_external(spark, tmp_path / "batch_w3.parquet", MOVIES)
