@@ -235,13 +235,13 @@ def compact(store: Store, table: Literal[*_STORE_TABLES]) -> Outcome:
 
 
 def report(
-    store: Store, name: Literal[*REPORTS], as_of: datetime, target: str | None = None, preview: int = 20
+    store: Store, name: Literal[*REPORTS], as_of: datetime, target: str | None = None, show: int = 20
 ) -> Outcome:
-    """Compute a view of the monitoring board. Prints a preview, and writes all of it to a target."""
+    """Compute a view of the monitoring board. Prints its first rows, and writes all of it to a target."""
     rows = REPORTS[name](store, as_of)
     if target:
         rows = write_parquet(rows, target).rows
-    return finish(name, rows, preview=[row.asDict() for row in rows.take(preview)])
+    return finish(name, rows, first_rows=[row.asDict() for row in rows.take(show)])
 
 
 def stream(
@@ -261,21 +261,20 @@ def stream(
         rows = stream_parquet(store.spark, source, tables.ALERTS, files_per_trigger)
     else:
         rows = stream_landing(store.spark, source, files_per_trigger)
-    start, table = {
-        "ingest": (lambda: feed_streams.ingest_stream(rows, store, settings), tables.LEDGER),
-        "score": (
-            lambda: feed_streams.score_stream(rows, store, _scorer(store, answers), budget, settings),
-            tables.BATCH_ERRORS,
-        ),
-        "unique": (lambda: feed_streams.unique_stream(rows, store, settings), tables.UNIQUE_RATINGS),
-        "daily": (lambda: board_streams.daily_stream(rows, store, settings), tables.DAILY_RATINGS),
-        "drift": (
-            lambda: board_streams.drift_stream(
-                rows, of_split(store.read(tables.RATINGS), TRAIN), store, limits, settings
-            ),
-            tables.DRIFT_STATUS,
-        ),
-        "alert-status": (lambda: board_streams.alert_status_stream(rows, store, settings), tables.ALERT_STATUS),
-    }[job]
-    start().awaitTermination()
+    match job:
+        case "ingest":
+            query, table = feed_streams.ingest_stream(rows, store, settings), tables.LEDGER
+        case "score":
+            scorer = _scorer(store, answers)
+            query, table = feed_streams.score_stream(rows, store, scorer, budget, settings), tables.BATCH_ERRORS
+        case "unique":
+            query, table = feed_streams.unique_stream(rows, store, settings), tables.UNIQUE_RATINGS
+        case "daily":
+            query, table = board_streams.daily_stream(rows, store, settings), tables.DAILY_RATINGS
+        case "drift":
+            baseline = of_split(store.read(tables.RATINGS), TRAIN)
+            query, table = board_streams.drift_stream(rows, baseline, store, limits, settings), tables.DRIFT_STATUS
+        case "alert-status":
+            query, table = board_streams.alert_status_stream(rows, store, settings), tables.ALERT_STATUS
+    query.awaitTermination()
     return finish(f"stream {job}", store.read_or_empty(table), table=table.name, store_version=store.version)

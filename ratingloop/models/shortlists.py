@@ -20,7 +20,7 @@ from ratingloop.operators.joins import lookup
 from ratingloop.tables import LONG, PAIR, VECTOR, schema_of
 
 # Below this many movies the exact search is the cheaper one.
-APPROXIMATE_FROM = 16 * SHELF_SIZE
+APPROXIMATE_FROM = 8 * SHELF_SIZE
 
 _MAX_COHORTS = 4_096
 _SAMPLED_USERS_PER_COHORT = 50

@@ -45,7 +45,7 @@ def keep_predictions(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted_rating", F.coalesce("prediction", "predicted_rating"))
 
 
-def error_measures(prediction: str = "prediction") -> list[Column]:
+def error_measures(prediction: Column | str = "prediction") -> list[Column]:
     """Aggregates of coverage and error. Errors cover rows whose prediction and rating are finite."""
     predicted = finite(prediction)
     error = predicted - finite("rating")

@@ -30,7 +30,7 @@ def _save_predictions(change: Change, scorer: Scorer, batch_id: str | None) -> D
         covered = scorer.covered([name for name in stored_batches(change) if name is not None])
     else:
         rows, covered = select_batch(rows, batch_id), scorer.covered([batch_id])
-    scored = scoring.keep_predictions(scorer.score(rows.where(label.isin(covered)), covered))
+    scored = scoring.keep_predictions(scorer.score(change.read_slices(BUFFER, covered), covered))
     rewritten = change.replace_slices(BUFFER, scored, covered).rows
     return rewritten.unionByName(rows.where(label.isNull() | ~label.isin(covered)), allowMissingColumns=True)
 

@@ -39,11 +39,13 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A throwaway Derby database inside this process, for trying things out in local mode."""
-        home = urlparse(files.qualified(spark, scratch_path(spark, "database")))
-        if not is_local_mode(spark) or home.scheme != "file":
+        if not is_local_mode(spark):
             raise JobError(f"executors cannot reach an embedded database: set {URL_SETTING}")
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{home.path}.log")
-        return cls(f"jdbc:derby:{home.path};create=true", connections=4)
+        home = urlparse(files.qualified(spark, scratch_path(spark, "database")))
+        medium = "directory" if home.scheme == "file" else "memory"
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        return cls(f"jdbc:derby:{medium}:{home.path};create=true", connections=4)
 
 
 def write_ratings(ratings: DataFrame, database: Database, table: str, *, replace: bool) -> None:

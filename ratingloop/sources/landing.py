@@ -10,8 +10,7 @@ from ratingloop.tables import BATCH_FEED, schema_of
 # Each column of a batch file with the names it may have there. Spark reads an absent one as null.
 _SPELLINGS = {
     name: [name, *[theirs for theirs, ours in OUR_NAMES.items() if ours == name]]
-    for name in BATCH_FEED.columns
-    if name != "file_no"
+    for name in BATCH_FEED.without("file_no").names
 }
 _FILE_SCHEMA = schema_of(
     **{spelling: BATCH_FEED.schema[name].dataType for name, spellings in _SPELLINGS.items() for spelling in spellings}

@@ -61,8 +61,17 @@ class Contents:
         return self.read_or_empty(table)
 
     def read_or_empty(self, table: Table) -> DataFrame:
+        return self._read_folders(table, self._tables.get(table.name, []))
+
+    def read_slices(self, table: Table, slices: Collection) -> DataFrame:
+        """The rows of these slices. Folders that are known to hold none of them are not opened."""
+        folders = self._tables.get(table.name, [])
+        relevant = [folder for folder in folders if folder.slices is None or set(folder.slices) & set(slices)]
+        return self._read_folders(table, relevant).where(F.col(table.slice_column).isin(*slices))
+
+    def _read_folders(self, table: Table, folders: list[_Folder]) -> DataFrame:
         scans = defaultdict(list)
-        for folder in self._tables.get(table.name, []):
+        for folder in folders:
             # Spark discovers partitions under one root per scan; plain folders can share a scan.
             scans[folder.partitioned and folder.path, tuple(folder.dropped)].append(self._locate(folder))
         parts = [self._scan(table, paths, dropped) for (_, dropped), paths in scans.items()]
@@ -136,6 +145,9 @@ class Change(Contents):
         if unfit:
             raise JobError(f"rows for {table.name} lack or mistype the columns {', '.join(unfit)}")
         known_slices = None if slices is None else sorted(slices)
+        if len(slices or ()) > 1:
+            # With each slice in one piece, Parquet's statistics let later reads skip the others.
+            rows = rows.sortWithinPartitions(table.slice_column)
         folder = _Folder(f"{table.name}/{uuid.uuid4().hex}", bool(partition_by), known_slices)
         written = write_parquet(rows, self._locate(folder), partition_by, **measures)
         self.create_if_absent(table)

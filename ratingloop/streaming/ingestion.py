@@ -26,7 +26,7 @@ def ingest_stream(feed: DataFrame, store: Store, settings: StreamSettings = Stre
         now = settings.clock()
         pieces = inspect_files(arrival)
         labels = [piece.batch_id for piece in pieces]
-        earlier = change.read_or_empty(BUFFER).where(F.col("batch_id").isin(labels))
+        earlier = change.read_slices(BUFFER, labels)
 
         def update_ledger() -> None:
             stored = dict(earlier.groupBy("batch_id").count().collect())
@@ -85,8 +85,7 @@ def unique_stream(feed: DataFrame, store: Store, settings: StreamSettings = Stre
     def apply(change: Change, arrival: DataFrame) -> None:
         slots = [row.week_slot for row in arrival.select("week_slot").distinct().collect()]
         merged = (
-            change.read_or_empty(UNIQUE_RATINGS)
-            .where(F.col("week_slot").isin(slots))
+            change.read_slices(UNIQUE_RATINGS, slots)
             .unionByName(arrival)
             .groupBy(*RATING_KEY, "week_slot")
             .agg(
@@ -95,7 +94,7 @@ def unique_stream(feed: DataFrame, store: Store, settings: StreamSettings = Stre
                 F.min("first_file_no").alias("first_file_no"),
             )
         )
-        change.replace_slices(UNIQUE_RATINGS, merged.sortWithinPartitions("week_slot"), slots)
+        change.replace_slices(UNIQUE_RATINGS, merged, slots)
 
     copies = cleaning.valid_rows(feed).selectExpr(
         *RATING_KEY,

@@ -34,6 +34,9 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def without(self, name: str) -> T.StructType:
+        return T.StructType([column for column in self.schema if column.name != name])
+
 
 _RATING = {"user_id": LONG, "item_id": LONG, "rating": DOUBLE, "ts": LONG}
 RATING_COLUMNS = tuple(_RATING)

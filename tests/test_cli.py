@@ -51,13 +51,14 @@ def test_from_a_raw_delivery_to_recommendations(spark, run, tmp_path):
     assert run("validate-model --store @store")["failed_checks"] == []
     assert run("score --store @store")["rows_updated"] == 50
     assert run("recommend --store @store --target @lists --length 1")["rows"] > 0
-    [decision] = run(f"report {store} --name decision-history")["preview"]
+    [decision] = run(f"report {store} --name decision-history")["first_rows"]
     assert (decision["decision"], decision["date_text"]) == ("trigger_actual", "2024-01-31 00:00")
     assert run(f"merge-buffer {store}")["rows_moved"] == 50
     assert run("compact --store @store --table ratings")["rows"] == 350
 
     run("stream --store @store --job ingest --source @landing")
-    assert {row["verdict"] for row in run(f"report {store} --name reconciliation")["preview"]} == {"match"}
+    batches = run(f"report {store} --name reconciliation")["first_rows"]
+    assert {batch["verdict"] for batch in batches} == {"match"}
 
 
 def test_every_report_runs_on_adopted_tables(spark, run, data_root, tmp_path):

@@ -44,6 +44,14 @@ def test_replacing_a_slice_keeps_all_other_labels_exactly(spark, store):
     assert len(store.unused_folders()) == 1
 
 
+def test_reading_a_slice_opens_only_the_folders_that_may_hold_it(spark, store):
+    with store.change() as change:
+        wanted, _ = (change.append(BUFFER, frame(spark, BUFFER, buffered(label)), [label]) for label in "ab")
+    rows = store.read_slices(BUFFER, ["a"])
+    assert bag(rows, "batch_id") == {("a",): 1}
+    assert all(wanted.path in path for path in rows.inputFiles())
+
+
 def test_a_table_can_be_replaced_by_rows_computed_from_it(store):
     fill(store, {BUFFER: buffered("a", "b")})
     earlier = store.read(BUFFER)
