@@ -29,7 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         parameters = inspect.signature(command).parameters.values()
         outcome = command(*[_value(parameter, options, spark) for parameter in parameters])
-        print(json.dumps(outcome.report, indent=2, default=str))
+        exported = {"folder": outcome.folder} if outcome.folder else {}
+        print(json.dumps(outcome.report | exported, indent=2, default=str))
         outcome.raise_on_failure()
     except (JobError, AnalysisException) as error:
         print(f"failed: {error}", file=sys.stderr)

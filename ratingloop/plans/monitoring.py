@@ -18,6 +18,7 @@ from ratingloop.operators.distributions import both_sides, paired_histogram
 from ratingloop.plans.audit import append_to_log, last_id
 from ratingloop.plans.outcome import Outcome, finish
 from ratingloop.sources.csv import read_csv, write_csv
+from ratingloop.sources.outputs import Output
 from ratingloop.sources.parquet import Written
 from ratingloop.sources.store import Change, Store
 from ratingloop.tables import ALERTS, BUFFER, DRIFT_HISTOGRAMS, RATINGS
@@ -91,6 +92,8 @@ def export_alert_log(
     alerts: DataFrame, target: str, features: Sequence[str] = DRIFT_FEATURES, include_untriggered: bool = False
 ) -> Outcome:
     """Write alerts as CSV files that run from newest to oldest in name order, and read them back."""
+    output = Output(alerts.sparkSession, target)
     log = readable_log(alerts, features, include_untriggered)
-    write_csv(log, target)
-    return finish("export_alert_log", read_csv(alerts.sparkSession, target, log.schema), path=str(target))
+    write_csv(log, output.folder)
+    exported = read_csv(alerts.sparkSession, output.folder, log.schema)
+    return finish("export_alert_log", exported, features=list(features)).published(output)

@@ -2,23 +2,31 @@
 
 import json
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from ratingloop.errors import JobError
+from ratingloop.sources.outputs import Output
 
 logger = logging.getLogger("ratingloop")
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """A job's result rows, a small report on the run, and why the run counts as failed, if it does."""
+    """A job's result rows and a small report; why it failed, if it did; and the folder it exported to."""
 
     result: DataFrame
     report: dict[str, Any]
     failure: str | None = None
+    folder: str | None = None
+
+    def published(self, output: Output) -> "Outcome":
+        """Make the run's files the latest of their target, unless it failed, and report where they are."""
+        if not self.failure:
+            output.publish(self.report)
+        return replace(self, folder=output.folder)
 
     def raise_on_failure(self) -> "Outcome":
         if self.failure:

@@ -1,6 +1,6 @@
 """From a raw delivery to the files that the first load and later ingestion read.
 
-Each job writes under its ``target`` folder, and a rerun replaces what it wrote there before.
+Each job writes a new run under its ``target``, which replaces the one before as ``target/latest``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +16,7 @@ from ratingloop.functions.ratings import batch_name
 from ratingloop.operators import catalogue, cleaning, splitting
 from ratingloop.operators.delivery import DELIVERY, CsvFile, parse_records
 from ratingloop.plans.outcome import Outcome, finish
-from ratingloop.sources import files
+from ratingloop.sources.outputs import Output
 from ratingloop.sources.parquet import Written, write_parquet
 from ratingloop.tables import BOOLEAN, LONG, RAW_CSV_LINES, STRING, schema_of
 
@@ -35,6 +35,7 @@ def load_delivery(lines: DataFrame, target: str, delivery: Sequence[CsvFile] = D
     The result accounts for every line of every file. The run fails if a required file is absent.
     """
     spark = lines.sparkSession
+    output = Output(spark, target)
     line_counts, record_counts = lines.select(
         F.array(*[F.count_if(F.col("file_name") == file.name) for file in delivery]),
         F.array(*[F.count_if(file.is_record()) for file in delivery]),
@@ -42,16 +43,15 @@ def load_delivery(lines: DataFrame, target: str, delivery: Sequence[CsvFile] = D
     parsed = [parse_records(lines, file) for file in delivery]
 
     def load(file: CsvFile, records: DataFrame, n_lines: int) -> int:
-        path = files.join(target, f"{file.table_name}.parquet")
-        # A file that is no longer delivered must not leave its old rows behind.
-        if not n_lines and not files.exists(spark, path):
+        if not n_lines:
             return 0
-        return write_parquet(records.where("well_formed").select(file.schema.names), path).count
+        typed = records.where("well_formed").select(file.schema.names)
+        return write_parquet(typed, output.path(f"{file.table_name}.parquet")).count
 
     *loaded_counts, _ = concurrently(
         spark,
         *[partial(load, *arguments) for arguments in zip(delivery, parsed, line_counts)],
-        partial(_quarantine_lines, parsed, target),
+        partial(_quarantine_lines, parsed, output),
     )
     counts = [
         dict(zip(_FILE_COUNTS.names, (file.name, file.required, n > 0, loaded, records - loaded, n - records)))
@@ -59,35 +59,37 @@ def load_delivery(lines: DataFrame, target: str, delivery: Sequence[CsvFile] = D
     ]
     absent = [count["file_name"] for count in counts if count["required"] and not count["present"]]
     failure = f"required files are absent: {', '.join(absent)}" if absent else None
-    return finish("load_delivery", local_frame(spark, counts, _FILE_COUNTS), failure, files=counts)
+    return finish("load_delivery", local_frame(spark, counts, _FILE_COUNTS), failure, files=counts).published(output)
 
 
 def read_delivered_file(lines: DataFrame, file: CsvFile, target: str) -> Outcome:
     """Type the records of one file, marking and quarantining those that are malformed."""
+    output = Output(lines.sparkSession, target)
     records = parse_records(lines, file)
-    malformed = _quarantine_lines([records], target)
+    malformed = _quarantine_lines([records], output)
     typed = records.select("line_id", "well_formed", *file.schema.names)
-    return finish("read_delivered_file", typed, file=file.name, malformed_lines=malformed.count)
+    return finish("read_delivered_file", typed, file=file.name, malformed_lines=malformed.count).published(output)
 
 
-def _quarantine_lines(parsed: Sequence[DataFrame], target: str) -> Written:
+def _quarantine_lines(parsed: Sequence[DataFrame], output: Output) -> Written:
     malformed = [records.where("NOT well_formed").select(RAW_CSV_LINES.columns) for records in parsed]
-    return write_parquet(reduce(DataFrame.union, malformed), files.join(target, "quarantined_lines.parquet"))
+    return write_parquet(reduce(DataFrame.union, malformed), output.path("quarantined_lines.parquet"))
 
 
 def prepare_rating_sets(history: DataFrame, target: str, ends: Mapping[str, float] = PORTION_ENDS) -> Outcome:
-    """Clean the history and divide it by time into ``target/sets/portion=<name>``."""
+    """Clean the history and divide it by time into ``sets/portion=<name>``, beside a ``quarantine``."""
     spark = history.sparkSession
+    output = Output(spark, target)
     invalid = cleaning.rejected(cleaning.screen(history))
     unique = cleaning.deduplicate(cleaning.valid_rows(history))
     quarantined, cleaned = concurrently(
         spark,
-        lambda: write_parquet(invalid, files.join(target, "quarantine")),
+        lambda: write_parquet(invalid, output.path("quarantine")),
         lambda: write_parquet(unique, scratch_path(spark, "cleaned"), valid=total("n_copies")),
     )
     portions = splitting.split_by_time(cleaned.rows, ends, "portion", cleaned.count)
     sizes = {name: F.count_if(F.col("portion") == name) for name in ends}
-    sets = write_parquet(portions, files.join(target, "sets"), "portion", **sizes)
+    sets = write_parquet(portions, output.path("sets"), "portion", **sizes)
     return finish(
         "prepare_rating_sets",
         sets.rows,
@@ -95,31 +97,34 @@ def prepare_rating_sets(history: DataFrame, target: str, ends: Mapping[str, floa
         rows_rejected=quarantined.count,
         repeats_dropped=cleaned.measures["valid"] - cleaned.count,
         rows_written=sets.measures,
-    )
+    ).published(output)
 
 
 def extract_recent_sample(history: DataFrame, target: str, size: int = RECENT_SAMPLE_ROWS) -> Outcome:
-    """Write the ``size`` most recent rows of the history to ``target``."""
+    """Write the ``size`` most recent rows of the history."""
+    output = Output(history.sparkSession, target)
     n_rows = history.count()
     recent = splitting.most_recent(history, size, n_rows)
-    sample = write_parquet(recent, target, first_ts=F.min("ts"), last_ts=F.max("ts"))
+    sample = write_parquet(recent, output.folder, first_ts=F.min("ts"), last_ts=F.max("ts"))
     return finish(
         "extract_recent_sample", sample.rows, source_rows=n_rows, sample_rows=sample.count, **sample.measures
-    )
+    ).published(output)
 
 
 def split_buffer_batches(held_back: DataFrame, target: str, batches: int = 5) -> Outcome:
-    """Cut held-back ratings into consecutive batches, which make ``target`` a landing folder."""
+    """Cut held-back ratings into consecutive batches, which together form a landing folder."""
+    output = Output(held_back.sparkSession, target)
     names = [batch_name(number + 1) for number in range(batches)]
     sizes = {name: F.count_if(F.col("batch_id") == name) for name in names}
-    written = write_parquet(splitting.split_into_batches(held_back, batches), target, "batch_id", **sizes)
-    return finish("split_buffer_batches", written.rows, rows_per_batch=written.measures)
+    written = write_parquet(splitting.split_into_batches(held_back, batches), output.folder, "batch_id", **sizes)
+    return finish("split_buffer_batches", written.rows, rows_per_batch=written.measures).published(output)
 
 
 def build_movie_features(movies: DataFrame, target: str, components: int = 10) -> Outcome:
     """Write each movie with the principal components of its genres as ``pca_features``."""
+    output = Output(movies.sparkSession, target)
     features = catalogue.genre_components(movies.select("item_id", "title", "genres"), components)
-    written = write_parquet(features.rows, target)
+    written = write_parquet(features.rows, output.folder)
     return finish(
         "build_movie_features", written.rows, movies=written.count, variance_shares=features.variance_shares
-    )
+    ).published(output)

@@ -14,6 +14,7 @@ from ratingloop.plans.audit import append_to_log, last_id
 from ratingloop.plans.ingestion import stored_batches
 from ratingloop.plans.outcome import Outcome, finish, logger
 from ratingloop.plans.scorers import Scorer
+from ratingloop.sources.outputs import Output
 from ratingloop.sources.service import read_requests, write_requests
 from ratingloop.sources.store import Change, Store
 from ratingloop.tables import ALERTS, BUFFER
@@ -37,8 +38,9 @@ def _save_predictions(change: Change, scorer: Scorer, batch_id: str | None) -> D
 
 def request_predictions(store: Store, answers: DataFrame, target: str) -> Outcome:
     """Write a request for each buffered pair that the scoring service still owes a usable answer."""
-    write_requests(scoring.open_requests(store.read(BUFFER), answers), target)
-    return finish("request_predictions", read_requests(store.spark, target), path=str(target))
+    output = Output(store.spark, target)
+    write_requests(scoring.open_requests(store.read(BUFFER), answers), output.folder)
+    return finish("request_predictions", read_requests(store.spark, output.folder)).published(output)
 
 
 def write_back_predictions(store: Store, scorer: Scorer, batch_id: str | None = None) -> Outcome:

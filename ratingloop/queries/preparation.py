@@ -108,7 +108,7 @@ def initial_load(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 
 def database_load_and_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The train ratings after a trip through the session's database, or else an embedded one."""
+    """The train ratings after a trip through a spare table of the session's database, or of an embedded one."""
     configured = spark.conf.get(URL_SETTING, None)
     database = Database.from_session(spark) if configured else Database.embedded(spark)
-    return loading.load_database(read_table(spark, data_dir, RATINGS), database).result
+    return loading.load_database(read_table(spark, data_dir, RATINGS), database, "ratings_dry_run").result

@@ -24,9 +24,7 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write RFC 4180 files with a header. Null is an empty field, and empty text is ``""``."""
-    rows.write.options(**_DIALECT).csv(
-        str(path), mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    rows.write.options(**_DIALECT).csv(str(path), ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

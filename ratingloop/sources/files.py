@@ -55,10 +55,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a new file. An existing one is an error."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(json.dumps(content, indent=1, default=str).encode())
     finally:
         stream.close()
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingloop.config import BATCH_PREFIX
 from ratingloop.sources.external import OUR_NAMES
+from ratingloop.sources.outputs import resolve
 from ratingloop.tables import BATCH_FEED, schema_of
 
 # Each column of a batch file with the names it may have there. Spark reads an absent one as null.
@@ -22,7 +23,7 @@ _NUMBERED_PATH = rf"[/=]{BATCH_PREFIX}(\d{{1,9}})(?:\.parquet)?(?:/[^/]+)?$"
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all batch files as one feed, with each file's number as ``file_no``."""
-    return _as_feed(spark.read, folder)
+    return _as_feed(spark.read, resolve(spark, folder))
 
 
 def stream_landing(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -30,11 +31,11 @@ def stream_landing(spark: SparkSession, folder: str, files_per_trigger: int | No
     reader = spark.readStream
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return _as_feed(reader, folder)
+    return _as_feed(reader, resolve(spark, folder))
 
 
 def _as_feed(reader, folder: str) -> DataFrame:
-    rows = reader.schema(_FILE_SCHEMA).parquet(str(folder), recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    rows = reader.schema(_FILE_SCHEMA).parquet(folder, recursiveFileLookup=True, pathGlobFilter="*.parquet")
     number = F.regexp_extract("_metadata.file_path", _NUMBERED_PATH, 1).try_cast("int")
     columns = [F.coalesce(*spellings).alias(name) for name, spellings in _SPELLINGS.items()]
     return rows.select(number.alias("file_no"), *columns).where("file_no IS NOT NULL")

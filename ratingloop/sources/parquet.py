@@ -53,16 +53,13 @@ def stream_parquet(
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **measures: Column) -> Written:
-    """Write ``rows`` in place of any earlier output at ``path``.
+    """Write ``rows`` to a new folder. An existing one is an error.
 
     The row count and the aggregates in ``measures`` are taken on the way, without a second scan.
     """
     seen = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    writer = rows.observe(seen, F.count("*").alias("_rows"), *named).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
-    writer.parquet(str(path))
+    rows.observe(seen, F.count("*").alias("_rows"), *named).write.parquet(str(path), partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(str(path))
     measured = dict(seen.get)
     count = measured.pop("_rows")

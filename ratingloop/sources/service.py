@@ -10,7 +10,7 @@ _ANSWER_FIELDS = "prediction_id LONG, batch_id STRING, userId LONG, movieId LONG
 
 def write_requests(requests: DataFrame, path: str) -> None:
     their_names = {ours: theirs for theirs, ours in OUR_NAMES.items()}
-    requests.withColumnsRenamed(their_names).write.json(str(path), mode="overwrite")
+    requests.withColumnsRenamed(their_names).write.json(str(path))
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:

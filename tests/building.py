@@ -1,5 +1,6 @@
 """Building small tables and stores for tests, and reading results back."""
 
+import itertools
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratingloop.execution import local_frame
 from ratingloop.sources import files
+from ratingloop.sources.outputs import resolve
 from ratingloop.sources.store import Store
 from ratingloop.tables import Table
 
@@ -53,6 +55,10 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
 
 
+def read_output(spark: SparkSession, path: Path) -> DataFrame:
+    return spark.read.parquet(resolve(spark, str(path)))
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -70,15 +76,15 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 
 @contextmanager
-def stopping_at_publication(number: int = 1) -> Iterator[None]:
-    """Expect the block to be cut off just before it publishes its ``number``-th change of a store."""
-    publish, calls = files.publish_json, []
+def stopping_at_publication(number: int = 1, of: str = "/_versions/") -> Iterator[None]:
+    """Expect the block to be cut off just before it publishes its ``number``-th change of a store,
+    or of whatever else has ``of`` in its path."""
+    publish, counter = files.publish_json, itertools.count(1)
 
-    def publish_or_stop(*arguments) -> None:
-        calls.append(arguments)
-        if len(calls) == number:
+    def publish_or_stop(spark: SparkSession, path: str, content: dict) -> None:
+        if of in path and next(counter) == number:
             raise OSError("stopped by the test")
-        publish(*arguments)
+        publish(spark, path, content)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(files, "publish_json", publish_or_stop)

@@ -34,19 +34,19 @@ def test_from_a_raw_delivery_to_recommendations(spark, run, tmp_path):
     assert "genome-tags.csv" in run("load-delivery --source @raw --target @typed", status=1)["errors"]
     (tmp_path / "raw" / "genome-tags.csv").write_text("1,slow")
     assert run("load-delivery --source @raw --target @typed")["files"][0]["loaded_lines"] == 500
-    run("prepare-sets --source @typed/ratings.parquet --target @prepared")
-    run("extract-sample --source @prepared/sets/portion=train --target @sample --size 300")
-    run("split-batches --source @prepared/sets/portion=buffer --target @landing --batches 3")
-    run("build-features --source @typed/movies.parquet --target @features")
+    run("prepare-sets --source @typed/latest/ratings.parquet --target @prepared")
+    run("extract-sample --source @prepared/latest/sets/portion=train --target @sample --size 300")
+    run("split-batches --source @prepared/latest/sets/portion=buffer --target @landing --batches 3")
+    run("build-features --source @typed/latest/movies.parquet --target @features")
 
     store = "--store @store --as-of 2024-01-31T01:00+01:00"
-    assert run(f"initial-load {store} --ratings @sample --movies @features")["train"] == 210
+    assert run(f"initial-load {store} --ratings @sample/latest --movies @features/latest")["train"] == 210
     assert len(Store(spark, tmp_path / "store").read(MOVIES_WITH_FEATURES).first().pca_features) == 3
-    assert run(f"ingest-next {store} --landing @landing")["batch_id"] == "batch_w1"
+    assert run(f"ingest-next {store} --landing @landing/latest")["batch_id"] == "batch_w1"
     limits = "--min-rows 50 --ks-statistic 0 --min-buffer-rows 50"
-    cycle = run(f"cycle {store} --landing @landing --export-to @sets {limits} --train")
+    cycle = run(f"cycle {store} --landing @landing/latest --export-to @sets {limits} --train")
     assert (cycle["records_ingested"], cycle["buffer_size"], cycle["retrain"]) == (34, 50, True)
-    assert "no file for batch_w4" in run(f"ingest-next {store} --landing @landing", status=1)["errors"]
+    assert "no file for batch_w4" in run(f"ingest-next {store} --landing @landing/latest", status=1)["errors"]
 
     assert run("validate-model --store @store")["failed_checks"] == []
     assert run("score --store @store")["rows_updated"] == 50
@@ -56,7 +56,7 @@ def test_from_a_raw_delivery_to_recommendations(spark, run, tmp_path):
     assert run(f"merge-buffer {store}")["rows_moved"] == 50
     assert run("compact --store @store --table ratings")["rows"] == 350
 
-    run("stream --store @store --job ingest --source @landing")
+    run("stream --store @store --job ingest --source @landing/latest")
     batches = run(f"report {store} --name reconciliation")["first_rows"]
     assert {batch["verdict"] for batch in batches} == {"match"}
 

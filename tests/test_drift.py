@@ -1,5 +1,6 @@
 import csv
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -98,9 +99,9 @@ def test_the_export_is_plain_csv_from_newest_to_oldest(spark, as_if_huge, tmp_pa
     notes = 'a "quote", a comma\nand a line'
     rows = [(n, NOW - timedelta(seconds=n), "rating_mean", 0.03125, 0.1, [True, None][n % 2], notes) for n in range(20)]
     alerts = frame(spark, ALERTS, reversed(rows))
-    monitoring.export_alert_log(alerts, tmp_path / "log", include_untriggered=True)
+    folder = Path(monitoring.export_alert_log(alerts, tmp_path / "log", include_untriggered=True).folder)
     exported = []
-    for path in sorted((tmp_path / "log").glob("*.csv")):
+    for path in sorted(folder.glob("*.csv")):
         with path.open(newline="") as file:
             exported += csv.DictReader(file)
     assert [(int(row["id"]), row["status"]) for row in exported] == [(n, ["ALERT", "OK"][n % 2]) for n in range(20)]

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from ratingloop.queries import movies as movie_queries
 from ratingloop.sources.database import Database, read_ratings
 from ratingloop.sources.external import read_external
 from ratingloop.sources.landing import read_landing
+from ratingloop.sources.outputs import resolve
 from ratingloop.tables import (
     ALERTS,
     BUFFER,
@@ -22,7 +25,7 @@ from ratingloop.tables import (
     STRING,
     schema_of,
 )
-from tests.building import NAN, NOW, bag, fill, frame, plan_of, stopping_at_publication, write_file
+from tests.building import NAN, NOW, bag, fill, frame, plan_of, read_output, stopping_at_publication, write_file
 
 
 def delivered(spark, files: dict[str, list[str]]):
@@ -30,17 +33,21 @@ def delivered(spark, files: dict[str, list[str]]):
     return frame(spark, RAW_CSV_LINES, [(number, *line) for number, line in enumerate(lines)])
 
 
-def test_a_delivery_is_typed_quarantined_and_replaced_by_the_next(spark, tmp_path):
-    required = {"ratings.csv": ["1,2,3.5,4", "1,2"], "movies.csv": [""], "genome-scores.csv": [""]}
-    complete = required | {"genome-tags.csv": ["1,slow"], "links.csv": ["2,somewhere"]}
-    assert preparation.load_delivery(delivered(spark, complete), tmp_path).failure is None
-    assert bag(spark.read.parquet(f"{tmp_path}/ratings.parquet")) == {(1, 2, 3.5, 4): 1}
-    assert bag(spark.read.parquet(f"{tmp_path}/quarantined_lines.parquet")) == {(1, "ratings.csv", "1,2"): 1}
+def test_a_delivery_is_typed_quarantined_and_replaced_only_by_a_complete_one(spark, tmp_path):
+    def tables() -> set[str]:
+        return {path.stem for path in Path(resolve(spark, tmp_path / "latest")).glob("*.parquet")}
 
+    partial = {"ratings.csv": ["1,2,3.5,4", "1,2"], "movies.csv": [""], "genome-scores.csv": [""]}
+    required = partial | {"genome-tags.csv": ["1,slow"]}
+    preparation.load_delivery(delivered(spark, required | {"links.csv": ["2,somewhere"]}), tmp_path)
     with pytest.raises(JobError, match="absent: genome-tags.csv$"):
-        preparation.load_delivery(delivered(spark, required), tmp_path).raise_on_failure()
-    assert spark.read.parquet(f"{tmp_path}/ratings.parquet").count() == 1
-    assert spark.read.parquet(f"{tmp_path}/links.parquet").isEmpty()
+        preparation.load_delivery(delivered(spark, partial), tmp_path).raise_on_failure()
+    assert "links" in tables()
+
+    assert preparation.load_delivery(delivered(spark, required), tmp_path).failure is None
+    assert tables() == {"ratings", "movies", "genome_scores", "genome_tags", "quarantined_lines"}
+    assert bag(read_output(spark, tmp_path / "latest/ratings.parquet")) == {(1, 2, 3.5, 4): 1}
+    assert bag(read_output(spark, tmp_path / "latest/quarantined_lines.parquet")) == {(1, "ratings.csv", "1,2"): 1}
 
 
 def test_prepared_sets_account_for_every_row(spark, tmp_path):
@@ -55,8 +62,8 @@ def test_prepared_sets_account_for_every_row(spark, tmp_path):
         "rows_written": {"train": 7, "test": 2, "buffer": 1},
     }
     assert bag(outcome.result.where("ts = 0")) == {(1, 0, 4.5, 0, "train"): 1}
-    assert bag(spark.read.parquet(f"{tmp_path}/sets/portion=buffer")) == {good[-1]: 1}
-    reasons = bag(spark.read.parquet(f"{tmp_path}/quarantine"), "reasons")
+    assert bag(read_output(spark, tmp_path / "latest/sets/portion=buffer")) == {good[-1]: 1}
+    reasons = bag(read_output(spark, tmp_path / "latest/quarantine"), "reasons")
     assert reasons == {("null_user_id,rating_out_of_range",): 1, ("null_rating,null_ts",): 1}
 
 
@@ -68,8 +75,8 @@ def test_the_recent_sample_has_its_exact_size_despite_ties(spark, tmp_path):
 
 
 def test_the_landing_folder_takes_batch_files_and_batch_folders(spark, tmp_path):
-    landing = tmp_path / "batch_w9" / "landing"
-    preparation.split_buffer_batches(frame(spark, RAW_RATINGS, [(1, 1, 3.0, ts) for ts in range(5)]), landing, 2)
+    held_back = frame(spark, RAW_RATINGS, [(1, 1, 3.0, ts) for ts in range(5)])
+    landing = Path(preparation.split_buffer_batches(held_back, tmp_path / "batch_w9", 2).folder)
     write_file(landing / "batch_w12.parquet", RAW_RATINGS, [(1, 1, 3.0, 7)])
     write_file(landing / "other.parquet", RAW_RATINGS, [(1, 1, 3.0, 8)])
     assert bag(read_landing(spark, landing), "file_no", "batch_id") == {(1, None): 2, (2, None): 3, (12, None): 1}
@@ -127,7 +134,7 @@ def test_validation_separates_rows_and_counts_broken_rules(spark, store, tmp_pat
         "passed": {"ratings": 1, "ratings_buffer": 0},
         "broken_rules": {"ratings.bad_split": 1, "ratings.rating_out_of_range": 1, "ratings_buffer.null_item_id": 1},
     }
-    assert bag(spark.read.parquet(f"{tmp_path}/ratings.parquet")) == {(1, 1, 3.7, 0, "train", NOW): 1}
+    assert bag(read_output(spark, tmp_path / "latest/ratings.parquet")) == {(1, 1, 3.7, 0, "train", NOW): 1}
 
 
 def test_schemas_are_compared_by_type_family(spark):

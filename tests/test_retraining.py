@@ -1,4 +1,5 @@
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,9 +7,10 @@ import pytest
 from ratingloop.config import DriftLimits, RetrainingCriteria
 from ratingloop.operators.decisions import assess_retraining
 from ratingloop.plans import retraining, training
+from ratingloop.sources.outputs import resolve
 from ratingloop.sources.store import Store
 from ratingloop.tables import ALERTS, BATCH_FEED, BUFFER, DECISIONS, LEDGER, MODEL_METRICS, RATINGS
-from tests.building import NOW, bag, fill, frame, stopping_at_publication
+from tests.building import NOW, bag, fill, frame, read_output, stopping_at_publication
 
 ANY_BUFFER = RetrainingCriteria(min_buffer_rows=1)
 TRIGGERED = (1, NOW, "rating_distribution_ks", 0.0975, 0.05, True)
@@ -64,7 +66,7 @@ def test_exported_sets_run_in_time_order_and_replace_earlier_ones(as_if_huge, st
         report = training.export_training_sets(stocked, tmp_path / "sets").report
     sizes = {name: about["rows"] for name, about in report.items()}
     assert sizes == {"train": 15, "buffer": 1, "test": 5, "combined": 16}
-    paths = sorted((tmp_path / "sets" / "ratings_train.parquet").glob("*.parquet"))
+    paths = sorted(Path(resolve(stocked.spark, tmp_path / "sets/latest/ratings_train.parquet")).glob("*.parquet"))
     times = [ts for path in paths for ts in pq.read_table(path)["ts"].to_pylist()]
     assert len(paths) > 1
     assert times == sorted((n * 7) % 20 for n in range(15))
@@ -83,4 +85,4 @@ def test_a_cycle_resumes_after_a_stop_at_any_step(spark, stocked, tmp_path, stop
     assert tuple(cycle().result.first()) == pytest.approx((2, 3, 0.8, 2 / 3, 1.0, 3, 1, True))
     stocked.refresh()
     assert [stocked.read(table).count() for table in (BUFFER, LEDGER, ALERTS, DECISIONS)] == [3, 1, 4, 1]
-    assert spark.read.parquet(f"{tmp_path}/sets/ratings_combined.parquet").count() == 18
+    assert read_output(spark, tmp_path / "sets/latest/ratings_combined.parquet").count() == 18

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -70,8 +71,8 @@ def test_performance_alerts_are_logged_once_and_name_their_batch(store):
 
 
 def test_requests_and_answers_travel_as_json(spark, store, scorer, tmp_path):
-    scoring.request_predictions(store, scorer.answers, tmp_path / "requests")
-    lines = [line for path in (tmp_path / "requests").glob("*.json") for line in path.read_text().splitlines()]
+    folder = Path(scoring.request_predictions(store, scorer.answers, tmp_path / "requests").folder)
+    lines = [line for path in folder.glob("part-*.json") for line in path.read_text().splitlines()]
     requests = sorted(map(json.loads, lines), key=str)
     assert requests == [{"userId": 1, "movieId": 1, "batch_id": "quiet"}, {"userId": 1, "movieId": 3, "batch_id": "a"}]
 
