@@ -1,5 +1,9 @@
-"""The one exception that jobs raise on purpose."""
+"""The exceptions that jobs raise on purpose."""
 
 
 class JobError(RuntimeError):
     """A job cannot go on; the message says what is wrong with its input or settings."""
+
+
+class Overtaken(JobError):
+    """Another job changed the store first. Nothing was changed, and the work can be done again."""

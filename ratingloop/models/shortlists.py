@@ -45,13 +45,13 @@ def approximate_best(
 
     Scores are true ones and lists are full: whoever exhausts a shortlist gets the exact search.
     """
-    exact = ExactSearch(users, movies)
-    if exact.n_movies < approximate_from or exact.n_users < 2 * _SAMPLED_USERS_PER_COHORT:
+    exact, n_users = ExactSearch(users, movies), users.table.count()
+    if exact.n_movies < approximate_from or n_users < 2 * _SAMPLED_USERS_PER_COHORT:
         return exact.best(users.table, seen, k)
 
     seen = seen.select(*PAIR)
-    members, centres = _cohorts(users.table, exact.n_users)
-    audited = materialize(members.where(_sampled(_AUDITED_USERS / exact.n_users, "audit")))
+    members, centres = _cohorts(users.table, n_users)
+    audited = materialize(members.where(_sampled(_AUDITED_USERS / n_users, "audit")))
     audited_seen = materialize(lookup(seen, audited.select("user_id"), ["user_id"], "semi"))
     bars = materialize(exact.best(audited, audited_seen, k).groupBy("user_id").agg(F.min("score").alias("bar")))
     hit_rate = F.expr(f"coalesce(avg(int(score >= bar - 1e-{SCORE_PLACES})), 0)")

@@ -50,7 +50,8 @@ def compare_samples(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         running[f"{side}_so_far"] = Running("sum", f"{side}_finite")
         running[f"{side}_size"] = Running("sum", f"{side}_finite", "all")
         running[f"{side}_sum"] = Running("sum", F.expr(f"{side}_finite * x"), "all")
-    gap = "abs(try_divide(base_so_far, base_size) - try_divide(new_so_far, new_size))"
+    # With a single division, a gap that equals a limit does not come out a hair above it.
+    gap = "try_divide(abs(1D * base_so_far * new_size - 1D * new_so_far * base_size), 1D * base_size * new_size)"
     measures = [f"max({gap}) AS ks_statistic", *_profile("base"), *_profile("new")]
     return with_running(counted, ["value"], by, **running).groupBy(*by).agg(*map(F.expr, measures))
 

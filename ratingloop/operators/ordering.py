@@ -59,6 +59,8 @@ def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
 def with_position(rows: DataFrame, order: Order, by: Sequence[str] = (), name: str = "position") -> DataFrame:
     """Number the rows of each ``by`` group from 1. Tied rows take neighbouring places."""
     ranged = _in_blocks(rows, order, by)
+    if not by and ranged.rdd.getNumPartitions() == 1:
+        return ranged.select(*rows.columns, F.expr("_serial + 1").alias(name))
     blocks = ranged.groupBy("_block").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
     last_position = Running("sum", "size").over(_across_blocks(by))
     shifts = blocks.select("_block", (last_position - F.col("last_serial")).alias("_shift"))

@@ -1,11 +1,14 @@
 """Small file operations on any file system that Spark can reach."""
 
 import json
+import threading
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_PUBLISHING = threading.Lock()
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -69,5 +72,6 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, content)
     system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(path)
+    with _PUBLISHING:
+        if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+            raise FileExistsError(path)

@@ -8,8 +8,10 @@ numbered JSON file that lists the folders of every table::
 
 A job that stops before publishing has changed nothing. Along with its tables it can publish a
 *mark*, by which a retry sees that the work is done. Nothing is ever overwritten or deleted;
-``Store.unused_folders`` tells a retention policy what may go. The store expects one writer at a
-time, and a writer that finds itself overtaken fails without changing anything.
+``Store.unused_folders`` tells a retention policy what may go.
+
+A writer that finds itself overtaken fails without changing anything. Between applications this relies
+on a rename that refuses to replace a file, as in HDFS; elsewhere, let one application write at a time.
 """
 
 import copy
@@ -24,7 +26,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingloop.errors import JobError
+from ratingloop.errors import JobError, Overtaken
 from ratingloop.execution import local_frame
 from ratingloop.sources import files
 from ratingloop.sources.parquet import Written, write_parquet
@@ -190,12 +192,12 @@ class Store(Contents):
         try:
             files.publish_json(self.spark, path, {"tables": tables, "marks": change.marks})
         except FileExistsError as error:
-            raise JobError(f"another job changed the store at {self.root}; run this one again") from error
+            raise Overtaken(f"another job changed the store at {self.root}; run this one again") from error
         self._tables, self.marks = change._tables, change.marks
         self.version += 1
 
     def unused_folders(self) -> list[str]:
-        """Folders left by replaced data or stopped jobs, which the current version does not read."""
+        """Folders that this version does not read: of replaced data, or of stopped or still running jobs."""
         used = {folder.path for folders in self._tables.values() for folder in folders}
         return [
             files.join(self.root, table, name)

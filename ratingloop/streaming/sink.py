@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ratingloop.errors import Overtaken
 from ratingloop.execution import SHUFFLE_PARTITIONS, pin
 from ratingloop.sources import files
 from ratingloop.sources.store import Change, Store
@@ -43,7 +44,8 @@ def write_to_store(
     """Start a stream that turns each arrival into one change of the store.
 
     The change also records the arrival's number, so one that Spark repeats after a stop is skipped.
-    The checkpoint lives in the store, since neither is of any use without the other.
+    The checkpoint lives in the store, since neither is of any use without the other. Streams that
+    run side by side each need a ``Store`` object of their own, and one that is overtaken tries again.
     """
     mark = f"stream/{name}"
     stateful = output_mode != "append"
@@ -53,10 +55,13 @@ def write_to_store(
             # Spark saves its state as the arrival is computed: do that once, even for a repeated one.
             arrival, _ = pin(arrival)
         store.refresh()
-        if number > store.marks.get(mark, -1):
-            with store.change() as change:
-                apply(change, arrival)
-                change.marks[mark] = number
+        while number > store.marks.get(mark, -1):
+            try:
+                with store.change() as change:
+                    apply(change, arrival)
+                    change.marks[mark] = number
+            except Overtaken:
+                store.refresh()
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)

@@ -5,8 +5,8 @@ import pytest
 from ratingloop.cli import main
 from ratingloop.plans.reports import REPORTS
 from ratingloop.sources.store import Store
-from ratingloop.tables import MOVIES_WITH_FEATURES
-from tests.building import NOW
+from ratingloop.tables import MOVIES_WITH_FEATURES, RAW_RATINGS
+from tests.building import NOW, write_file
 
 
 @pytest.fixture
@@ -67,6 +67,30 @@ def test_every_report_runs_on_adopted_tables(spark, run, data_root, tmp_path):
     assert [name for name, view in REPORTS.items() if view(store, NOW).isEmpty()] == []
 
 
+def test_the_other_commands_run_on_adopted_tables(run, data_root, tmp_path):
+    given = data_root / "sf0.001"
+    write_file(tmp_path / "landing" / "batch_w6.parquet", RAW_RATINGS, [(1, 1, 3.0, 0)])
+    write_file(tmp_path / "landing" / "batch_w8.parquet", RAW_RATINGS, [(1, 1, 3.0, 1)])
+    today, answers = "--as-of 2024-01-31", f"--answers {given}/served_predictions.parquet"
+    for line in (
+        f"adopt-tables --source {given}",
+        "validate-ratings --target @validated",
+        f"reload-failed {today} --landing @landing",
+        f"ingest-and-score {today} {answers} --landing @landing",
+        f"request-predictions {answers} --target @requests",
+        f"log-performance {today} --tolerance 0.2",
+        "export-alerts --target @alerts --features rating_mean --untriggered",
+        f"archive-alerts {today} --days 10",
+        f"trigger-retraining {today} --export-to @sets --no-train",
+        "export-sets --target @sets",
+        "drop-batches --batches batch_w6 batch_w8",
+        f"stream --job score --source @landing {answers}",
+        "stream --job drift --source @landing --files-per-trigger 1",
+        f"stream --job alert-status --source {given}/drift_alerts.parquet",
+    ):
+        run(f"{line} --store @store")
+
+
 def test_missing_options_and_inputs_are_failures(run):
     with pytest.raises(SystemExit):
         run("initial-load --store @store --ratings @ratings --movies @movies")

@@ -25,6 +25,7 @@ def compare(spark, base, new, limits=ANY_SIZE):
     [
         ([1, 2, 2, 3], [2, 3, 3, 4], {"ks_statistic": 0.5}),
         ([1, 2], [2, 1, None, NAN, INF], {"ks_statistic": 0, "ks_pvalue": 1, "new_rows": 5, "status": "no_drift"}),
+        ([1] * 11 + [2] * 9, [1, 2], {"ks_statistic": 0.05, "ks_exceeded": False}),
         ([1, 2], [3, 4], {"ks_statistic": 1, "votes": 2}),
         ([2, 3, 4], [1, 3, 5], {"mean_change": 0, "std_change": 1}),
         ([4, 5, 3.5], [1], {"base_mean": 4.166667, "base_std": 0.763763, "base_median": 4, "std_change": None}),
