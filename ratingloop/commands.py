@@ -1,5 +1,6 @@
 """The command line's jobs. Each public function is one command, and its parameters are its options."""
 
+import inspect
 from datetime import datetime
 from typing import Literal
 
@@ -22,10 +23,12 @@ from ratingloop.plans import ingestion, loading, maintenance, monitoring, prepar
 from ratingloop.plans.outcome import Outcome, finish
 from ratingloop.plans.reports import REPORTS
 from ratingloop.plans.scorers import ModelScorer, Scorer, ServedScorer
+from ratingloop.queries.index import QUERIES
 from ratingloop.sources.csv import read_delivery
 from ratingloop.sources.database import Database
 from ratingloop.sources.external import read_external
 from ratingloop.sources.landing import read_landing, stream_landing
+from ratingloop.sources.outputs import Output, resolve
 from ratingloop.sources.parquet import stream_parquet, write_parquet
 from ratingloop.sources.service import read_answers
 from ratingloop.sources.store import Store
@@ -47,6 +50,14 @@ def _scorer(store: Store, answers: str | None) -> Scorer:
     return ServedScorer(_answers(store.spark, answers)) if answers else ModelScorer(training.load_model(store))
 
 
+def _present(name: str, rows: DataFrame, target: str | None, show: int) -> Outcome:
+    output = Output(rows.sparkSession, target) if target else None
+    if output:
+        rows = write_parquet(rows, output.folder).rows
+    outcome = finish(name, rows, first_rows=[row.asDict() for row in rows.take(show)])
+    return outcome.published(output) if output else outcome
+
+
 def load_delivery(spark: SparkSession, source: str, target: str) -> Outcome:
     """Load a folder of raw CSV files into typed tables. Fails if a required file is absent."""
     return preparation.load_delivery(read_delivery(spark, source), target)
@@ -238,10 +249,20 @@ def report(
     store: Store, name: Literal[*REPORTS], as_of: datetime, target: str | None = None, show: int = 20
 ) -> Outcome:
     """Compute a view of the monitoring board. Prints its first rows, and writes all of it to a target."""
-    rows = REPORTS[name](store, as_of)
-    if target:
-        rows = write_parquet(rows, target).rows
-    return finish(name, rows, first_rows=[row.asDict() for row in rows.take(show)])
+    return _present(name, REPORTS[name](store, as_of), target, show)
+
+
+def query(
+    spark: SparkSession,
+    name: Literal[*QUERIES],
+    source: str,
+    as_of: datetime,
+    target: str | None = None,
+    show: int = 20,
+) -> Outcome:
+    """Run a ready-made query on a folder of tables. Prints its first rows, and writes all of it to a target."""
+    dated = {"as_of": as_of} if "as_of" in inspect.signature(QUERIES[name]).parameters else {}
+    return _present(name, QUERIES[name](spark, resolve(spark, source), **dated), target, show)
 
 
 def stream(
@@ -263,18 +284,18 @@ def stream(
         rows = stream_landing(store.spark, source, files_per_trigger)
     match job:
         case "ingest":
-            query, table = feed_streams.ingest_stream(rows, store, settings), tables.LEDGER
+            running, table = feed_streams.ingest_stream(rows, store, settings), tables.LEDGER
         case "score":
             scorer = _scorer(store, answers)
-            query, table = feed_streams.score_stream(rows, store, scorer, budget, settings), tables.BATCH_ERRORS
+            running, table = feed_streams.score_stream(rows, store, scorer, budget, settings), tables.BATCH_ERRORS
         case "unique":
-            query, table = feed_streams.unique_stream(rows, store, settings), tables.UNIQUE_RATINGS
+            running, table = feed_streams.unique_stream(rows, store, settings), tables.UNIQUE_RATINGS
         case "daily":
-            query, table = board_streams.daily_stream(rows, store, settings), tables.DAILY_RATINGS
+            running, table = board_streams.daily_stream(rows, store, settings), tables.DAILY_RATINGS
         case "drift":
             baseline = of_split(store.read(tables.RATINGS), TRAIN)
-            query, table = board_streams.drift_stream(rows, baseline, store, limits, settings), tables.DRIFT_STATUS
+            running, table = board_streams.drift_stream(rows, baseline, store, limits, settings), tables.DRIFT_STATUS
         case "alert-status":
-            query, table = board_streams.alert_status_stream(rows, store, settings), tables.ALERT_STATUS
-    query.awaitTermination()
+            running, table = board_streams.alert_status_stream(rows, store, settings), tables.ALERT_STATUS
+    running.awaitTermination()
     return finish(f"stream {job}", store.read_or_empty(table), table=table.name, store_version=store.version)

@@ -41,6 +41,7 @@ class Running:
         return _KINDS[self.kind][0](self.value).over(frame)
 
     def of_block(self) -> Column:
+        """The aggregate over a whole block, in a form that does not depend on the order of its rows."""
         if self.kind == "last":
             return F.max_by(self.value, F.when(F.isnotnull(self.value), F.col("_serial")))
         return _KINDS[self.kind][0](self.value)

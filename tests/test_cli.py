@@ -91,6 +91,12 @@ def test_the_other_commands_run_on_adopted_tables(run, data_root, tmp_path):
         run(f"{line} --store @store")
 
 
+def test_a_ready_made_query_runs_for_any_date(spark, run, data_root):
+    report = run(f"query --name alert_summary --source {data_root}/sf0.001 --as-of 2030-01-01 --target @summary")
+    assert [row["triggered_last_day"] for row in report["first_rows"]] == [0]
+    assert spark.read.parquet(report["folder"]).count() == 1
+
+
 def test_missing_options_and_inputs_are_failures(run):
     with pytest.raises(SystemExit):
         run("initial-load --store @store --ratings @ratings --movies @movies")
