@@ -74,14 +74,24 @@ def lookup(
 ) -> DataFrame:
     """Join facts with a table that has one row per key: ``left``, ``inner``, ``semi`` or ``anti``.
 
-    A small table is broadcast. Otherwise the join shuffles, with hot keys salted. Finding them scans
-    the key columns of ``facts``, or of ``keys_like`` if that is a cheaper source of the same keys.
+    A small table is broadcast, and any other goes through ``salted_lookup``.
     """
     if fits_in_memory(table, table_rows):
         return facts.join(F.broadcast(table), list(keys), how)
+    return salted_lookup(facts, table, keys, how, keys_like=keys_like)
+
+
+def salted_lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """A ``lookup`` that shuffles both sides, with hot keys spread over several tasks.
+
+    Finding them scans the key columns of ``facts``, or of ``keys_like`` if that is a cheaper source of
+    the same keys.
+    """
     salting = _Salting(facts if keys_like is None else keys_like, keys)
     spread = salting.replicate(table)
-    if fits_in_memory(table, table_rows, pieces=shuffle_partitions(facts.sparkSession)):
+    if fits_in_memory(table, pieces=shuffle_partitions(facts.sparkSession)):
         # A hash join spares the facts from being sorted.
         spread = spread.hint("shuffle_hash")
     return salting.scatter(facts).join(spread, salting.keys, how).drop("_salt")

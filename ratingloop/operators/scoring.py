@@ -13,7 +13,7 @@ from ratingloop.functions.columns import holds
 from ratingloop.functions.numbers import finite, total
 from ratingloop.functions.text import fixed_point
 from ratingloop.functions.times import event_day
-from ratingloop.operators.joins import lookup, lookup_both
+from ratingloop.operators.joins import lookup_both, salted_lookup
 from ratingloop.operators.ordering import Running, top, with_running
 from ratingloop.tables import PAIR
 
@@ -31,7 +31,8 @@ def latest_predictions(answers: DataFrame) -> DataFrame:
 
 def attach_predictions(rows: DataFrame, answers: DataFrame) -> DataFrame:
     """Score rows with the service's latest answers. No row is lost or multiplied."""
-    return lookup(rows, latest_predictions(answers), REQUEST).select(*rows.columns, "prediction")
+    # There are about as many answers as rows, so broadcasting them would never pay.
+    return salted_lookup(rows, latest_predictions(answers), REQUEST).select(*rows.columns, "prediction")
 
 
 def open_requests(buffer: DataFrame, answers: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job runs more distinct stages than Spark keeps compiled code for by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
