@@ -58,6 +58,21 @@ def test_continuous_samples_equal_a_direct_computation(spark, either_size):
     assert (swapped.ks_statistic, swapped.ks_pvalue) == pytest.approx((gap, result.ks_pvalue))
 
 
+def test_a_batch_is_judged_alone_and_the_last_step_is_the_whole_buffer(spark):
+    base, batches = [1.0, 2.0, 2.0, 4.0], {"b": [2.0, 5.0, 5.0], None: [0.5, 3.0], "a": [1.0, 1.5]}
+    baseline = frame(spark, RAW_RATINGS, [(1, 1, value) for value in base])
+    buffer = frame(spark, BUFFER, [(1, 1, value, 0, label) for label, values in batches.items() for value in values])
+
+    def scores(row) -> list[float]:
+        return [row[name] for name in drift.SCORES]
+
+    alone = drift.drift_per_batch(baseline, buffer).where("batch_id = 'b'").first()
+    last = drift.drift_per_batch(baseline, buffer, cumulative=True).where("step = 3").first()
+    assert scores(alone) == pytest.approx(scores(compare(spark, base, batches["b"])))
+    assert scores(last) == pytest.approx(scores(compare(spark, base, sum(batches.values(), []))))
+    assert last.batch_id is None
+
+
 @pytest.fixture
 def drifted(store):
     ratings = [(1, 1, value, 0, "train", NOW) for value in (2.0, 3.0, 4.0)] + [(1, 1, 0.5, 0, "test", NOW)]
