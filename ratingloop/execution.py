@@ -1,14 +1,14 @@
 """Cutting lineage, fetching small results and overlapping independent Spark jobs.
 
-Intermediate data always goes to the shared folder named by ``spark.checkpoint.dir``, so losing an
-executor never loses it.
+Intermediate data always goes to the shared folder named by ``spark.checkpoint.dir``, or else to the
+session's warehouse, so losing an executor never loses it.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from contextvars import ContextVar, copy_context
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,6 +26,11 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Up to this many rows, one task is faster than any shuffle.
 ONE_TASK_ROWS = 10_000
 
+T = TypeVar("T")
+
+# The scratch folders made so far by the innermost running ``condense``.
+_WORKING_FOLDERS: ContextVar[list[str]] = ContextVar("working_folders")
+
 
 def is_local_mode(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -40,18 +45,20 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not is_local_mode(spark):
-            raise JobError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="ratingloop-")
+        warehouse = files.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+        if warehouse.startswith("file:") and not context.master.startswith("local"):
+            raise JobError("set spark.checkpoint.dir, or a warehouse that all executors can reach")
+        folder = files.make_temporary_folder(spark, warehouse, f"_scratch-{uuid.uuid4().hex}")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in a new temporary folder that lasts as long as the application."""
-    name = f"ratingloop-{uuid.uuid4().hex}"
-    return files.join(files.make_temporary_folder(spark, shared_folder(spark), name), label)
+    """An unused path in a new temporary folder. It lasts until ``condense`` returns or the application ends."""
+    folder = files.make_temporary_folder(spark, shared_folder(spark), f"ratingloop-{uuid.uuid4().hex}")
+    _WORKING_FOLDERS.get([]).append(folder)
+    return files.join(folder, label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -59,6 +66,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, scratch_path(rows.sparkSession, "rows")).rows
 
 
+def condense(spark: SparkSession, build: Callable[[], Any], keep: Callable[[Any], T] = materialize) -> T:
+    """``keep(build())``, after which the scratch folders that ``build`` made are removed."""
+    made: list[str] = []
+    outer = _WORKING_FOLDERS.set(made)
+    try:
+        built = build()
+    finally:
+        _WORKING_FOLDERS.reset(outer)
+    kept = keep(built)
+    for folder in made:
+        files.remove_temporary_folder(spark, folder)
+    return kept
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint that keeps their partitions as they are."""
     shared_folder(rows.sparkSession)
@@ -92,5 +113,5 @@ def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]
