@@ -36,18 +36,21 @@ def stage(rows: DataFrame) -> Staged:
     return Staged(written.rows, written.count, written.measures["size"] or 0)
 
 
-def attach(facts: DataFrame, table: Staged, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    facts: DataFrame, table: Staged, keys: Sequence[str], how: str = "left", *, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Look up ``facts`` in a table with about one row per key: ``left``, ``inner``, ``semi`` or ``anti``.
 
     The table's other columns are appended, and replace those of the same name. A table beyond
-    ``BROADCAST_BYTES`` is joined by shuffle, with hot keys salted.
+    ``BROADCAST_BYTES`` is joined by shuffle, with hot keys salted; ``keys_like`` may be a cheaper place to
+    find them than ``facts``.
     """
     brought = [] if how in ("semi", "anti") else [name for name in table.rows.columns if name not in keys]
     packed = facts.drop(*brought).select(*keys, F.struct("*").alias("_fact"))
     if table.size <= BROADCAST_BYTES:
         joined = packed.join(F.broadcast(table.rows), list(keys), how)
     else:
-        joined = salted_lookup(packed, table.rows, keys, how)
+        joined = salted_lookup(packed, table.rows, keys, how, keys_like=keys_like)
     return joined.select("_fact.*", *brought)
 
 
