@@ -9,9 +9,12 @@ from pyspark.sql.types import StructType
 from ratingloop.execution import collect_at_most, local_frame, scratch_path
 from ratingloop.llm import bpe
 from ratingloop.llm.expressions import or_empty, word_count
+from ratingloop.llm.language import fit_text_model, identify_languages, page_evidence
+from ratingloop.llm.minhash import Likeness, near_duplicates
 from ratingloop.llm.mixing import MAX_POOLS, MixPlan, plan_mix
 from ratingloop.llm.pieces import read_tokenizer
 from ratingloop.llm.quality import fit_quality_rules, judge_quality
+from ratingloop.llm.repeats import remove_repeats
 from ratingloop.llm.sharding import Records, SlotMap, plan_shards
 from ratingloop.llm.staging import attach, stage
 from ratingloop.llm.token_store import TokenStore
@@ -76,6 +79,28 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.selectExpr("doc_id", "size", "text_crc32", *layout)
 
 
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``language`` of every web page (``page_id``) and every document (``doc_id``), with its evidence.
+
+    The text model is fitted on a sample of the documents. They have no markup, and their source is their host.
+    """
+    docs = read_corpus(spark, data_dir)
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", *page_evidence())
+    evidence = pages.unionByName(docs.selectExpr("doc_id", "text", "source as host"), allowMissingColumns=True)
+    return identify_languages(evidence, fit_text_model(docs), ["doc_id", "page_id"])
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's ``text`` without the long lines and passages seen before, and the bytes ``removed``."""
+    removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text")).withColumn("removed_bytes", removed_bytes)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of documents whose four-word shingles are at least 0.8 alike."""
+    return near_duplicates(read_corpus(spark, data_dir), Likeness(shingle_words=4))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = read_tokenizer(WORD_TOKENIZER, tokenizer_dir)
