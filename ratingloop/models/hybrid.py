@@ -12,11 +12,11 @@ from ratingloop.errors import JobError
 from ratingloop.execution import concurrently, materialize
 from ratingloop.functions.columns import computed_once
 from ratingloop.functions.ratings import clip_to_scale
+from ratingloop.functions.text import genre_set
 from ratingloop.functions.vectors import array_sql, dot
 from ratingloop.models.biases import Biases
 from ratingloop.models.collaborative import RatingModel, Trainer
-from ratingloop.models.content import tag_vectors
-from ratingloop.operators.catalogue import encode_genres
+from ratingloop.models.content import tag_relevance
 from ratingloop.operators.components import principal_components
 from ratingloop.operators.joins import lookup, lookup_both
 from ratingloop.sources import files
@@ -95,13 +95,12 @@ def train_hybrid(
 
 def movie_traits(movies: DataFrame, genome_scores: DataFrame) -> DataFrame:
     """Each movie's ``traits``: the principal components of its genres and tags, at unit variance."""
-    genres, tags = concurrently(
-        movies.sparkSession, partial(encode_genres, movies), partial(tag_vectors, genome_scores)
-    )
-    widths = {"genre_vector": len(genres.vocabulary), "vector": tags.width}
-    blocks = [F.coalesce(name, F.array_repeat(F.lit(0.0), width)) for name, width in widths.items()]
-    features = genres.movies.join(tags.table, "item_id", "full").select("item_id", F.concat(*blocks).alias("traits"))
-    projection = principal_components(materialize(features), "traits", sum(widths.values()), TRAITS)
+    genres = movies.select("item_id", F.explode(genre_set()).alias("feature"), F.lit(1.0).alias("value"))
+    # No genre has a "|" in its name.
+    tags = tag_relevance(genome_scores)[0].selectExpr("item_id", "'|' || place", "relevance")
+    cells = materialize(genres.union(tags).withColumn("copies", F.lit(1)))
+    ids = materialize(movies.select("item_id").union(cells.select("item_id")).distinct())
+    projection = principal_components(ids, cells, "item_id", "traits", TRAITS)
     traits = ["0D"] * TRAITS
     for trait, share in enumerate(projection.variance_shares):
         if share and share > 1e-9:

@@ -1,28 +1,29 @@
 """The movie catalogue: what is popular, searching it, and genres as numeric features."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingloop.execution import collect_at_most
-from ratingloop.functions.columns import computed_once
+from ratingloop.execution import materialize, scratch_path
 from ratingloop.functions.numbers import finite
 from ratingloop.functions.text import genre_set, listed_genres
 from ratingloop.operators.components import Projection, principal_components
-from ratingloop.operators.ordering import top
-
-# Principal components need a square matrix over the vocabulary in each task: 128 MB at this size.
-MAX_GENRES = 4_096
+from ratingloop.operators.joins import lookup
+from ratingloop.operators.ordering import top, with_position
+from ratingloop.sources.parquet import write_parquet
 
 
 @dataclass(frozen=True)
 class GenreEncoding:
-    """Movies with a 0/1 ``genre_vector``, whose places follow the sorted ``vocabulary``."""
+    """Movies with a 0/1 ``genre_vector``, and with ``genre_positions``: where its ones are, counted from 1.
+
+    The ``vocabulary`` gives each ``genre`` its ``position``, in sorted order.
+    """
 
     movies: DataFrame
-    vocabulary: list[str]
+    vocabulary: DataFrame
 
 
 def popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -58,17 +59,22 @@ def search_movies(movies: DataFrame, text: str | None = None, genres: Sequence[s
 
 def encode_genres(movies: DataFrame) -> GenreEncoding:
     """One 0/1 feature for each genre that any movie has."""
-    genres = movies.select(F.explode(genre_set()).alias("genre")).distinct()
-    vocabulary = sorted(row.genre for row in collect_at_most(genres, MAX_GENRES, "different genres"))
-    flags = F.transform(
-        F.lit(vocabulary).cast("array<string>"), lambda genre: F.array_contains("_genres", genre).cast("double")
-    )
-    encoded = movies.withColumn("_genres", computed_once(genre_set())).withColumn("genre_vector", flags)
-    return GenreEncoding(encoded.drop("_genres"), vocabulary)
+    listings = movies.select("item_id", F.explode(genre_set()).alias("genre"))
+    ordered = with_position(listings.select("genre").distinct(), ["genre"])
+    vocabulary = write_parquet(ordered, scratch_path(movies.sparkSession, "genres"))
+    placed = lookup(listings, vocabulary.rows, ["genre"]).groupBy("item_id").agg(F.collect_set("position").alias("_ones"))
+    flags = f"transform(array_repeat(0, {vocabulary.count}), (_, n) -> double(array_contains(genre_positions, n + 1)))"
+    encoded = movies.join(placed, "item_id", "left").withColumn("genre_positions", F.expr("sort_array(nvl(_ones, array()))"))
+    return GenreEncoding(encoded.drop("_ones").withColumn("genre_vector", F.expr(flags)), vocabulary.rows)
 
 
 def genre_components(movies: DataFrame, components: int = 10) -> Projection:
-    """The movies with the principal components of their genre vectors as ``pca_features``."""
-    encoding = encode_genres(movies)
-    vectors = encoding.movies.withColumnRenamed("genre_vector", "pca_features")
-    return principal_components(vectors, "pca_features", len(encoding.vocabulary), components)
+    """The movies with the principal components of their genre vectors as ``pca_features``.
+
+    Movies with the same genres are worked out once.
+    """
+    keyed = movies.withColumn("_genres", F.array_join(F.sort_array(genre_set()), "|"))
+    combinations = keyed.groupBy("_genres").agg(F.count("*").alias("copies"))
+    cells = combinations.select("*", F.explode(genre_set("_genres")).alias("feature"), F.lit(1.0).alias("value"))
+    projection = principal_components(keyed, materialize(cells), "_genres", "pca_features", components)
+    return replace(projection, rows=projection.rows.drop("_genres"))

@@ -1,51 +1,126 @@
-"""Principal components of an array column."""
+"""Principal components of a sparse matrix with any number of features.
 
+The covariance matrix is never formed. A few hundred directions are kept as a table with one row per feature,
+and improved by the locally optimal block method (Knyazev, 2001) until the wanted ones are eigenvectors. Only
+their small matrix of inner products is fetched. Where they span all features, the first round is exact.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingloop.errors import JobError
+from ratingloop.execution import materialize, scratch_path
+from ratingloop.functions.vectors import array_sql, weighted_sum
+from ratingloop.operators.joins import lookup
+from ratingloop.operators.ordering import with_position
+from ratingloop.sources.parquet import write_parquet
+
+_DIRECTIONS = 128
+_MAX_ROUNDS = 200
+
+# A residual below this share of the largest variance counts as none.
+_TOLERANCE = 1e-10
+
+# Unit directions that are this close to depending on each other add nothing but rounding error.
+_DEPENDENT = 1e-8
+
 
 @dataclass(frozen=True)
 class Projection:
-    """Rows whose vector is replaced by its components, and how the variance is spread over these."""
+    """Rows with their components, and how the variance is spread over these."""
 
     rows: DataFrame
     variance_shares: list[float | None]
     total_variance: float
 
 
-def principal_components(rows: DataFrame, column: str, width: int, components: int) -> Projection:
-    """Project centred, unscaled vectors on their leading components, of which there are at most ``width``.
+def principal_components(rows: DataFrame, cells: DataFrame, key: str, column: str, components: int) -> Projection:
+    """Add ``column`` to ``rows``: their centred, unscaled vectors projected on the leading components.
 
-    Each component is signed so that its loading of largest magnitude is positive. Vectors that do
-    not vary project to zeros, and have no variance shares.
+    ``cells`` holds the vectors as ``key``, ``feature``, ``value`` and ``copies``, the number of rows with that
+    key; what it lacks is 0. There are no more components than features, and each is signed so that its loading
+    of largest magnitude is positive. Vectors that do not vary project to zeros, and have no variance shares.
     """
-    components = min(components, width)
-    vectors = rows.withColumn(column, array_to_vector(F.col(column)))
-    variance = 0.0
-    if components and not rows.isEmpty():
-        centre, variances = vectors.agg(Summarizer.metrics("mean", "variance").summary(F.col(column))).first()[0]
-        variance = float(variances.toArray().sum())
-    if variance == 0:
+    n_rows = rows.count()
+    moments = [F.expr(f"sum(copies * {term}) / {n_rows}") for term in ("value", "value * value")]
+    measured = cells.groupBy("feature").agg(moments[0].alias("mean"), (moments[1] - moments[0] ** 2).alias("variance"))
+    ranked = with_position(measured, [F.desc("variance"), "feature"])
+    features = write_parquet(ranked, scratch_path(rows.sparkSession, "features"), variance=F.sum("variance"))
+    components, variance = min(components, features.count), features.measures["variance"]
+    if not variance or variance < np.finfo(float).eps:
         return Projection(rows.withColumn(column, F.array_repeat(F.lit(0.0), components)), [None] * components, 0.0)
 
-    model = PCA(k=components, inputCol=column, outputCol="_projected").fit(vectors)
-    loadings = model.pc.toArray()
-    signs = np.sign(loadings[np.abs(loadings).argmax(axis=0), np.arange(components)])
-    # Spark projects the vectors as they are, so the projection of their centre is taken off here.
-    values = ", ".join(
-        f"{sign}D * (_projected[{index}] - {offset!r}D)"
-        for index, (sign, offset) in enumerate(zip(signs.tolist(), (centre.toArray() @ loadings).tolist()))
-    )
-    projected = (
-        model.transform(vectors)
-        .withColumn("_projected", vector_to_array(F.col("_projected")))
-        .withColumn(column, F.expr(f"array({values})"))
-        .drop("_projected")
-    )
-    return Projection(projected, model.explainedVariance.toArray().tolist(), variance)
+    loadings, variances = _eigenvectors(cells, key, features.rows, features.count, n_rows, components)
+    signs = ", ".join(f"sign(max_by(vector[{number}], abs(vector[{number}])))" for number in range(components))
+    signs, centre = loadings.agg(F.expr(f"array({signs})"), weighted_sum("vector", "mean", components)).first()
+    sums = materialize(_times(cells, key, loadings, components).withColumnRenamed("vector", "_sums"))
+    centred = f"transform({array_sql(centre)}, (mean, n) -> {array_sql(signs)}[n] * (coalesce(_sums[n], 0D) - mean))"
+    projected = lookup(rows, sums, [key]).select(*rows.columns, F.expr(centred).alias(column))
+    return Projection(projected, (variances.clip(0) / variance).tolist(), variance)
+
+
+def _eigenvectors(
+    cells: DataFrame, key: str, features: DataFrame, n_features: int, n_rows: int, wanted: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each feature's loadings as ``vector``, and the components' variances."""
+    block = width = min(n_features, max(_DIRECTIONS, 2 * wanted))
+    start = f"if(position <= {block}, double(position = n), xxhash64(feature, n) / {2.0**63 * n_features**0.5!r}D)"
+    basis = features.selectExpr("feature", "mean", f"transform(sequence(1, {block}), n -> {start}) AS vector")
+    for _ in range(_MAX_ROUNDS):
+        scores = lookup(cells, materialize(_times(cells, key, basis, width)), [key], "inner")
+        images = scores.groupBy("feature").agg(weighted_sum("vector", f"(value * copies / {n_rows})", width).alias("image"))
+        stacked = "concat(vector, image, array(mean)) AS vector"
+        state = materialize(basis.join(images, "feature").selectExpr("feature", "mean", stacked))
+        inner, moments, means = np.split(_inner_products(state, width), [width, 2 * width], axis=1)
+        variances, mixes = _best_mixes(inner, moments - means @ means.T, block)
+        unused = np.zeros((width + 1, block))
+        residuals = np.sqrt(inner.diagonal()[block : block + wanted])
+        if block == n_features or width > block and residuals.max() <= _TOLERANCE * variances[0]:
+            return materialize(_mixed(state, np.vstack([mixes, unused])[:, :wanted])), variances[:wanted]
+        latest_step = mixes * (np.arange(width) >= block)[:, None]
+        directions = [[mixes, unused], [-mixes * variances, mixes, -means.T @ mixes], [latest_step, unused]]
+        basis, width = materialize(_mixed(state, np.hstack([np.vstack(parts) for parts in directions]))), 3 * block
+    raise JobError(f"the principal components did not settle within {_MAX_ROUNDS} rounds")
+
+
+def _best_mixes(inner: np.ndarray, covariance: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The highest variances within the span of some directions, and the orthonormal mixes that have them."""
+    lengths = np.sqrt(inner.diagonal())
+    scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)[:, None]
+    strengths, turned = np.linalg.eigh(inner * scale * scale.T)
+    orthonormal = scale * turned[:, strengths > _DEPENDENT] / np.sqrt(strengths[strengths > _DEPENDENT])
+    variances, mixes = np.linalg.eigh(orthonormal.T @ (covariance + covariance.T) @ orthonormal / 2)
+    return variances[::-1][:number], orthonormal @ mixes[:, ::-1][:, :number]
+
+
+def _times(cells: DataFrame, key: str, basis: DataFrame, width: int) -> DataFrame:
+    """For each key, the sum of its values times their features' vectors."""
+    joined = lookup(cells, basis.select("feature", "vector"), ["feature"], "inner")
+    return joined.groupBy(key).agg(weighted_sum("vector", "value", width).alias("vector"))
+
+
+def _inner_products(state: DataFrame, width: int) -> np.ndarray:
+    """The products of the first ``width`` columns with all ``2 * width + 1``, summed over the features."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+            yield pa.record_batch({"row": np.arange(width), "products": list(matrix[:, :width].T @ matrix)})
+
+    shares = state.mapInArrow(multiply, "row LONG, products ARRAY<DOUBLE>")
+    sums = shares.groupBy("row").agg(weighted_sum("products", "1", 2 * width + 1)).collect()
+    return np.array([products for _, products in sorted(sums)])
+
+
+def _mixed(state: DataFrame, mixes: np.ndarray) -> DataFrame:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+            yield batch.drop_columns(["vector"]).append_column("vector", pa.array(list(matrix @ mixes)))
+
+    return state.mapInArrow(multiply, state.schema)
