@@ -22,6 +22,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def unpack(row: str, names: Iterable[str], **changed: Column) -> list[Column]:
+    """The fields ``names`` of the struct ``row`` as columns, with the ``changed`` ones replaced or appended.
+
+    Operators carry a caller's columns in one struct, so that these cannot clash with their own.
+    """
+    return [value.alias(name) for name, value in ({name: F.col(row)[name] for name in names} | changed).items()]
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from ratingloop.errors import JobError
 from ratingloop.execution import collect_at_most, local_frame
+from ratingloop.llm.expressions import unpack
 from ratingloop.llm.flow import Pattern, Source, capped_shares, route
 from ratingloop.llm.staging import Staged, attach, stage
 from ratingloop.operators.ordering import Running, with_running
@@ -44,8 +45,7 @@ class MixPlan:
         placed = attach(keyed.withColumn("pool", F.to_json("sources")), self._stretches, ["pool"])
         holding = F.filter("stretches", lambda stretch: F.col("draw").between(stretch.lowest, stretch.highest))
         draws = F.transform(holding, lambda s: F.struct(F.col("sources")[s.source].alias("source"), s.epoch.alias("epoch")))
-        whole = F.col("doc").withField("draws", F.coalesce(draws, F.array()))
-        return placed.select(whole.alias("doc")).select("doc.*")
+        return placed.select(unpack("doc", docs.columns, draws=F.coalesce(draws, F.array())))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix: each row of ``docs``, unchanged, as often as it is drawn."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ratingloop.execution import condense
 from ratingloop.llm.arrays import Words, chunks, list_array, sorted_sets
-from ratingloop.llm.expressions import let
+from ratingloop.llm.expressions import let, unpack
 from ratingloop.llm.staging import Staged, attach, stage
 
 _KEYS = ["rank", "version"]
@@ -53,8 +53,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str =
     original = F.col("doc.text").cast("binary")
     removed = F.when(F.isnull("cuts"), F.array()).otherwise(let(original, _with_emptied_lines))
     text = F.when(F.size("removed") == 0, F.col("doc.text")).otherwise(let(original, _without_removed))
-    edited = F.col("doc").withField("text", text).withField("removed", F.col("removed"))
-    return marked.withColumn("removed", removed).select(F.inline(F.array(edited)))
+    return marked.withColumn("removed", removed).select(unpack("doc", docs.columns, text=text, removed=F.col("removed")))
 
 
 def _find_cuts(texts: DataFrame, units: Units) -> DataFrame:
