@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from ratingloop.errors import JobError
 from ratingloop.llm.arrays import binary_array, chunks, flat_bytes, per_worker
-from ratingloop.llm.pieces import ID, PieceEncoder, is_literal
+from ratingloop.llm.pieces import ID, PieceEncoder, byte_alphabet, is_literal
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _TEXT, _TOKEN_IDS = StructField("text", StringType()), StructField("token_ids", BinaryType())
@@ -92,7 +92,7 @@ class _Encoder:
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         steps = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
         self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
-        self._pieces = PieceEncoder(spec, lambda pieces: list(map(self._encode_piece, pieces)))
+        self._pieces = PieceEncoder(spec, self._encode_piece)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         return binary_array(*self._pieces(texts))
@@ -123,7 +123,7 @@ class _Decoder:
         names |= {token["id"]: token["content"] for token in spec["added_tokens"]}
         strings = [names.get(number, "") for number in range(max(names) + 1)]
         if spec["decoder"]:
-            byte_of = _byte_alphabet()
+            byte_of = byte_alphabet()
             spelt = [bytes(map(byte_of.get, s)) if byte_of.keys() >= set(s) else s.encode() for s in strings]
         else:
             spelt = [b" " + name.encode() for name in strings]
@@ -138,13 +138,6 @@ class _Decoder:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """The byte behind each character of a byte-level vocabulary: invisible bytes are moved up to U+0100."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    moved = sorted(set(range(0x100)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {chr(0x100 + place): byte for place, byte in enumerate(moved)}
-
-
 def _convert(
     rows: DataFrame, tokenizer: str, steps: Sequence[tuple[str, type, StructField]], dropped: Sequence[str] = ()
 ) -> DataFrame:

@@ -39,14 +39,21 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The byte behind each character of a byte-level vocabulary: invisible bytes are moved up to U+0100."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    moved = sorted(set(range(0x100)) - set(visible))
+    return {chr(byte): byte for byte in visible} | {chr(0x100 + place): byte for place, byte in enumerate(moved)}
+
+
 class PieceEncoder:
     """Cuts texts at word ends that no token can span, and has only unseen pieces encoded.
 
-    ``encode`` turns a list of pieces into the packed ids of each. Where ``spec`` describes a tokenizer
-    for which such cuts are not known to be safe, each text is one piece.
+    ``encode`` turns a piece into its packed ids. Where ``spec`` describes a tokenizer for which
+    such cuts are not known to be safe, each text is one piece.
     """
 
-    def __init__(self, spec: dict, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, spec: dict, encode: Callable[[str], bytes]):
         self._encode = encode
         self._known: dict[bytes, bytes] = {}
         self._cut_between = _cut_table(spec)
@@ -73,11 +80,11 @@ class PieceEncoder:
 
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, pieces))
-        unseen = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(unseen, self._encode([pieces[place].decode(errors="replace") for place in unseen])):
-            found[place] = ids
-            if len(pieces[place]) <= _LONGEST_REMEMBERED:
-                self._known[pieces[place]] = ids
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            piece = pieces[place]
+            found[place] = self._encode(piece.decode(errors="replace"))
+            if len(piece) <= _LONGEST_REMEMBERED:
+                self._known[piece] = found[place]
         if len(self._known) > _REMEMBERED_PIECES:
             # Frequent pieces turn up early, so the newest make room.
             for _ in range(len(self._known) - _REMEMBERED_PIECES * 3 // 4):

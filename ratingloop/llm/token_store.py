@@ -6,7 +6,10 @@ retried task leaves nothing half written. A shard knows its ``offset`` in the ``
 its task wrote, and the table ``parts``, which is written last, says where each part starts.
 """
 
+import codecs
 import json
+import re
+import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratingloop.llm.arrays import binary_array, chunks, list_array, offsets_of, per_worker
-from ratingloop.llm.pieces import ID, PieceEncoder
+from ratingloop.llm.pieces import ID, PieceEncoder, byte_alphabet
 from ratingloop.llm.wavelet import WaveletMatrix
 from ratingloop.operators.ordering import sort_evenly
 from ratingloop.sources import files
@@ -28,7 +31,7 @@ _SHARDS = (
     "planes binary, ranks binary"
 )
 _PARTS = "part int, part_start bigint"
-_PIECES_PER_CALL = 256
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 @dataclass(frozen=True)
@@ -133,20 +136,25 @@ class TokenStore:
 
 
 def _library_encoder(tokenizer: str) -> PieceEncoder:
-    library = Tokenizer.from_str(tokenizer)
+    """A byte-level tokenizer never splits a plain word, so that goes straight to the library's model."""
+    spec, library = json.loads(tokenizer), Tokenizer.from_str(tokenizer)
     library.no_truncation()
     library.no_padding()
-
-    def encode(pieces: list[str]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL]
-            encoding = library.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            packed.extend(binary_array(np.array(encoding.ids, ID), offsets).to_numpy(zero_copy_only=False))
-        return packed
-
-    return PieceEncoder(json.loads(tokenizer), encode)
+    keeps_words = (
+        not spec["normalizer"]
+        and {"type": "ByteLevel", "add_prefix_space": False}.items() <= (spec["pre_tokenizer"] or {}).items()
+        and all(re.search(r"[<\[]", token["content"]) for token in spec["added_tokens"])
+    )
+    merge, spelling = library.model.tokenize, "".join(sorted(byte_alphabet(), key=byte_alphabet().get))
+
+    def encode(piece: str) -> bytes:
+        if keeps_words and _PLAIN_WORD.fullmatch(piece):
+            ids = [token.id for token in merge(codecs.charmap_decode(piece.encode(), "strict", spelling)[0])]
+        else:
+            ids = library.encode(piece, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return PieceEncoder(spec, encode)
 
 
 def _shard_rows(shards: Iterator[list[tuple]]) -> Iterator[pa.RecordBatch]:
