@@ -144,17 +144,18 @@ def _convert(
     """Run each (source column, converter, target column) in turn. The targets become the last columns."""
     _check_supported(json.loads(tokenizer))
     work = [(source, per_worker(rows.sparkSession, kind, tokenizer), target.name) for source, kind, target in steps]
-    targets = [target for _, _, target in steps]
+    names, targets = rows.columns, [target for _, _, target in steps]
     result = StructType([*rows.drop(*dropped, *(target.name for target in targets)).schema, *targets])
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, work[0][0]):
-            columns = dict(zip(chunk.column_names, chunk.columns))
+        for chunk in chunks((batch.rename_columns(names) for batch in batches), work[0][0]):
+            columns = dict(zip(names, chunk.columns))
             for source, converter, target in work:
                 columns[target] = converter()(columns[source])
             yield pa.record_batch({name: columns[name] for name in result.names})
 
-    return rows.mapInArrow(convert, result)
+    # ``mapInArrow`` would take a dot in a name for a nested field.
+    return rows.toDF(*map(str, range(len(names)))).mapInArrow(convert, result)
 
 
 def _check_supported(spec: dict) -> None:
