@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, contract: Callable[[DataFrame], DataF
         forest = stage(contract(edges)).rows
         smallest = stage(forest.groupBy("id").agg(F.min("parent").alias("component")))
         of_parents = smallest.renamed(id="parent", component="above")
-        hooked = attach(attach(forest, smallest, ["id"]), of_parents, ["parent"], keys_like=forest)
+        hooked = attach(attach(forest, smallest, ["id"]), of_parents, ["parent"])
         if hooked.where("parent != component or above is not null").isEmpty():
             return smallest
         edges = hooked.selectExpr(

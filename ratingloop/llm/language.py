@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from ratingloop.execution import collect_at_most
 from ratingloop.llm.arrays import chunks, flat_bytes, list_array, owners
 from ratingloop.llm.expressions import let
-from ratingloop.llm.staging import Staged, attach, stage
+from ratingloop.llm.staging import Staged, attach, attach_to_texts, stage
 from ratingloop.operators.ordering import top
 
 UNDETERMINED = "und"
@@ -87,7 +87,7 @@ def fit_text_model(docs: DataFrame, *, max_examples: int = 1_000, seed: int = 0)
             cells = chunk["number"].to_numpy()[owners(offsets)] << _FEATURE_BITS | features
             yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "n"])
 
-    examples = attach(labelled, chosen, ["draw", "lang"], "semi").select(_number(languages, "lang"), "text")
+    examples = attach_to_texts(labelled, chosen, ["draw", "lang"], "semi").select(_number(languages, "lang"), "text")
     totals = examples.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((len(languages), 1 << _FEATURE_BITS), _TRIGRAM_SMOOTHING)
     counts.ravel()[totals["cell"].to_numpy()] += totals["n"].to_numpy()
@@ -183,7 +183,7 @@ def _neighbours(votes: DataFrame, languages: list[str]) -> Staged:
     placed = hosts
     for level in ("domain", "suffix"):
         totals = stage(hosts.groupBy(level).agg(_summed("host_votes", languages).alias(f"{level}_total")))
-        placed = attach(placed, totals, [level], keys_like=hosts)
+        placed = attach(placed, totals, [level])
     rests = {"domain_votes": ("domain_total", "host_votes"), "suffix_votes": ("suffix_total", "domain_total")}
     others = [F.zip_with(*sides, lambda whole, part: whole - part).alias(name) for name, sides in rests.items()]
     return stage(placed.select("host", "suffix", "host_votes", *others))

@@ -19,7 +19,7 @@ from ratingloop.execution import condense
 from ratingloop.llm.arrays import GOLDEN, Words, chunks, list_array, owners, scramble, sorted_sets
 from ratingloop.llm.components import as_links, connected_components, union_find, with_component
 from ratingloop.llm.overlap import Buckets, collapse_copies, confirmed_links, links_between_components
-from ratingloop.llm.staging import attach, stage
+from ratingloop.llm.staging import attach, attach_to_texts, stage
 
 # A signature value is a rank followed by this many random bits; the other bits of a draw pick the position.
 _FRACTION_BITS = 40
@@ -52,11 +52,11 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """The rows that ``near_duplicates`` keeps, unchanged; of several with the same ``doc_id``, always the same one."""
     per_id = near_duplicates(docs, likeness).groupBy("doc_id", "kept").count()
     exceptions = stage(per_id.where("not kept or count > 1").select("doc_id", "kept"))
-    single = attach(docs, exceptions, ["doc_id"], "anti")
+    single = attach_to_texts(docs, exceptions, ["doc_id"], "anti")
     repeated = stage(exceptions.rows.where("kept"))
     if not repeated.count:
         return single
-    rows = attach(docs, repeated, ["doc_id"], "semi").select("doc_id", F.struct("*").alias("doc"))
+    rows = attach_to_texts(docs, repeated, ["doc_id"], "semi").select("doc_id", F.struct("*").alias("doc"))
     return single.union(rows.groupBy("doc_id").agg(F.min_by("doc", F.to_json("doc")).alias("doc")).select("doc.*"))
 
 
@@ -107,7 +107,7 @@ def _verdicts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     sketches = stage(_sketches(texts, likeness)).rows
     originals, copy_links = collapse_copies(sketches.where("n_shingles > 0 and id is not null"))
     buckets = Buckets(originals.select("id", F.explode("bands").alias("bucket")))
-    sets = stage(_full_sets(attach(texts, buckets.ids, ["id"], "semi"), likeness).distinct())
+    sets = stage(_full_sets(attach_to_texts(texts, buckets.ids, ["id"], "semi"), likeness).distinct())
     around_leaders = connected_components(confirmed_links(buckets.leader_pairs(), sets, likeness.threshold), union_find)
     unsettled = attach(sets.rows, buckets.unsettled(around_leaders), ["id"], "inner")
     links = links_between_components(unsettled, likeness.threshold).union(as_links(around_leaders)).union(copy_links)

@@ -19,7 +19,7 @@ from ratingloop.errors import JobError
 from ratingloop.execution import collect_at_most, local_frame
 from ratingloop.llm.expressions import unpack
 from ratingloop.llm.flow import Pattern, Source, capped_shares, route
-from ratingloop.llm.staging import Staged, attach, stage
+from ratingloop.llm.staging import Staged, attach, attach_to_texts, stage
 from ratingloop.operators.ordering import Running, with_running
 
 # The flow network is solved in one process. A larger one fails rather than run out of memory.
@@ -42,7 +42,7 @@ class MixPlan:
     def with_draws(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``draws``: a (source, epoch) for each time that the mix takes the document."""
         keyed = docs.select(F.struct("*").alias("doc"), self._sources.alias("sources"), self._draw.alias("draw"))
-        placed = attach(keyed.withColumn("pool", F.to_json("sources")), self._stretches, ["pool"])
+        placed = attach_to_texts(keyed.withColumn("pool", F.to_json("sources")), self._stretches, ["pool"])
         holding = F.filter("stretches", lambda stretch: F.col("draw").between(stretch.lowest, stretch.highest))
         draws = F.transform(holding, lambda s: F.struct(F.col("sources")[s.source].alias("source"), s.epoch.alias("epoch")))
         return placed.select(unpack("doc", docs.columns, draws=F.coalesce(draws, F.array())))
@@ -50,7 +50,7 @@ class MixPlan:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix: each row of ``docs``, unchanged, as often as it is drawn."""
         keyed = docs.select(F.struct("*").alias("doc"), F.to_json(self._sources).alias("pool"), self._draw.alias("draw"))
-        placed = attach(keyed, self._stretches, ["pool"], "inner").select("doc", "draw", F.inline("stretches"))
+        placed = attach_to_texts(keyed, self._stretches, ["pool"], "inner").select("doc", "draw", F.inline("stretches"))
         return placed.where("draw between lowest and highest").select("doc.*")
 
 

@@ -61,7 +61,7 @@ def confirmed_links(pairs: DataFrame, sets: Staged, threshold: float) -> DataFra
     least = _exact(threshold)
     both = pairs
     for side in ("left", "right"):
-        both = attach(both, sets.renamed(id=side, members=f"{side}_set"), [side], "inner", keys_like=pairs)
+        both = attach(both, sets.renamed(id=side, members=f"{side}_set"), [side], "inner")
     common = F.size(F.array_intersect("left_set", "right_set"))
     return both.where(_suffices(common, F.size("left_set"), F.size("right_set"), least)).select("left", "right")
 

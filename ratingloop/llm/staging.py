@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from ratingloop.execution import scratch_path
-from ratingloop.operators.joins import salted_lookup
 from ratingloop.sources.parquet import write_parquet
 
-# A table of at most this measured size is broadcast. The bound decides a join's plan, never its result.
-BROADCAST_BYTES = 32 << 20
+# To spare a corpus from being shuffled, a table of up to this measured size is broadcast to it.
+# The bound decides a join's plan, never its result.
+BROADCAST_BYTES = 64 << 20
 
 _ROW_OVERHEAD = 48
 
@@ -36,22 +36,24 @@ def stage(rows: DataFrame) -> Staged:
     return Staged(written.rows, written.count, written.measures["size"] or 0)
 
 
-def attach(
-    facts: DataFrame, table: Staged, keys: Sequence[str], how: str = "left", *, keys_like: DataFrame | None = None
-) -> DataFrame:
+def attach(facts: DataFrame, table: Staged, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Look up ``facts`` in a table with about one row per key: ``left``, ``inner``, ``semi`` or ``anti``.
 
-    The table's other columns are appended, and replace those of the same name. A table beyond
-    ``BROADCAST_BYTES`` is joined by shuffle, with hot keys salted; ``keys_like`` may be a cheaper place to
-    find them than ``facts``.
+    The table's other columns are appended, and replace those of the same name. Because it is a written table,
+    Spark knows its size, and broadcasts it only within the session's threshold. Otherwise both sides get a
+    shuffle of their own, and that lets the adaptive skew join split the rows of a hot key over many tasks,
+    which it cannot do for a join straight onto an aggregate.
     """
     brought = [] if how in ("semi", "anti") else [name for name in table.rows.columns if name not in keys]
-    packed = facts.drop(*brought).select(*keys, F.struct("*").alias("_fact"))
-    if table.size <= BROADCAST_BYTES:
-        joined = packed.join(F.broadcast(table.rows), list(keys), how)
-    else:
-        joined = salted_lookup(packed, table.rows, keys, how, keys_like=keys_like)
-    return joined.select("_fact.*", *brought)
+    given = facts.drop(*brought)
+    columns = [f"`{name.replace('`', '``')}`" for name in given.columns]
+    return given.join(table.rows, list(keys), how).select(*columns, *brought)
+
+
+def attach_to_texts(docs: DataFrame, table: Staged, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``attach`` for rows that carry whole texts, which stay where they are if the table is small enough."""
+    fits = table.size <= BROADCAST_BYTES
+    return attach(docs, replace(table, rows=F.broadcast(table.rows)) if fits else table, keys, how)
 
 
 def _field_bytes(field: StructField) -> Column:
