@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratingloop.execution import condense
 from ratingloop.llm import bpe
-from ratingloop.llm.expressions import WORD, word_count
+from ratingloop.llm.expressions import WORD, unpack, word_count
 from ratingloop.llm.minhash import drop_near_duplicates
 from ratingloop.llm.pieces import read_tokenizer
 from ratingloop.llm.quality import fit_quality_rules, keep_good
@@ -34,8 +34,7 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
     untouched = F.size("removed") == 0
     n_chars = F.when(untouched, F.col("rest.n_chars")).otherwise(F.length("text"))
-    changed = {"text": F.col("text"), "n_chars": n_chars}
-    columns = [changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns]
+    columns = unpack("rest", docs.columns, text=F.col("text"), n_chars=n_chars)
     return cleaned.where(untouched | F.col("text").rlike(WORD)).select(*columns)
 
 
