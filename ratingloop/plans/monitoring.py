@@ -1,7 +1,7 @@
 """The drift check, and exporting the log that it fills."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 from typing import Any
@@ -91,9 +91,9 @@ def monitor_drift(store: Store, as_of: datetime, limits: DriftLimits = DriftLimi
 def export_alert_log(
     alerts: DataFrame, target: str, features: Sequence[str] = DRIFT_FEATURES, include_untriggered: bool = False
 ) -> Outcome:
-    """Write alerts as CSV files that run from newest to oldest in name order, and read them back."""
-    output = Output(alerts.sparkSession, target)
+    """Write ``alerts``: CSV files that run from newest to oldest in name order. The result is read from them."""
+    output = Output(alerts.sparkSession, target, "alerts")
     log = readable_log(alerts, features, include_untriggered)
-    write_csv(log, output.folder)
-    exported = read_csv(alerts.sparkSession, output.folder, log.schema)
-    return finish("export_alert_log", exported, features=list(features)).published(output)
+    write_csv(log, output.draft())
+    outcome = finish("export_alert_log", log, features=list(features)).published(output)
+    return replace(outcome, result=read_csv(alerts.sparkSession, output.folder, log.schema))

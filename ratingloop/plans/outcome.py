@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame
 
 from ratingloop.errors import JobError
 from ratingloop.sources.outputs import Output
+from ratingloop.sources.parquet import Written
 
 logger = logging.getLogger("ratingloop")
 
+# A report names at most this many batches. The job's result and its tables have all of them.
+REPORTED_BATCHES = 100
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -22,11 +26,12 @@ class Outcome:
     failure: str | None = None
     folder: str | None = None
 
-    def published(self, output: Output) -> "Outcome":
-        """Make the run's files the latest of their target, unless it failed, and report where they are."""
-        if not self.failure:
-            output.publish(self.report)
-        return replace(self, folder=output.folder)
+    def published(self, output: Output, result: Written | None = None) -> "Outcome":
+        """Let the run's files replace the earlier ones, unless it failed. A ``result`` among them is read anew."""
+        if self.failure:
+            return replace(self, folder=output.draft())
+        output.publish(self.report)
+        return replace(self, result=output.published(result).rows if result else self.result, folder=output.folder)
 
     def raise_on_failure(self) -> "Outcome":
         if self.failure:

@@ -1,6 +1,6 @@
 """From a raw delivery to the files that the first load and later ingestion read.
 
-Each job writes a new run under its ``target``, which replaces the one before as ``target/latest``.
+Each job writes a folder of a fixed name under its ``target``, which a rerun replaces.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,6 +23,7 @@ from ratingloop.tables import BOOLEAN, LONG, RAW_CSV_LINES, STRING, schema_of
 # Where each portion of the cleaned history ends: 70% train, 20% test and 10% held back.
 PORTION_ENDS = {TRAIN: 0.7, TEST: 0.9, "buffer": 1.0}
 RECENT_SAMPLE_ROWS = 1_000_000
+HELD_BACK_BATCHES = 5
 
 _FILE_COUNTS = schema_of(
     file_name=STRING, required=BOOLEAN, present=BOOLEAN, loaded_lines=LONG, rejected_lines=LONG, skipped_lines=LONG
@@ -30,12 +31,12 @@ _FILE_COUNTS = schema_of(
 
 
 def load_delivery(lines: DataFrame, target: str, delivery: Sequence[CsvFile] = DELIVERY) -> Outcome:
-    """Write one typed table per delivered file and quarantine the malformed lines.
+    """Write one typed table per delivered file into ``delivery``, and quarantine the malformed lines.
 
     The result accounts for every line of every file. The run fails if a required file is absent.
     """
     spark = lines.sparkSession
-    output = Output(spark, target)
+    output = Output(spark, target, "delivery")
     line_counts, record_counts = lines.select(
         F.array(*[F.count_if(F.col("file_name") == file.name) for file in delivery]),
         F.array(*[F.count_if(file.is_record()) for file in delivery]),
@@ -46,7 +47,7 @@ def load_delivery(lines: DataFrame, target: str, delivery: Sequence[CsvFile] = D
         if not n_lines:
             return 0
         typed = records.where("well_formed").select(file.schema.names)
-        return write_parquet(typed, output.path(f"{file.table_name}.parquet")).count
+        return write_parquet(typed, output.draft(f"{file.table_name}.parquet")).count
 
     *loaded_counts, _ = concurrently(
         spark,
@@ -64,7 +65,7 @@ def load_delivery(lines: DataFrame, target: str, delivery: Sequence[CsvFile] = D
 
 def read_delivered_file(lines: DataFrame, file: CsvFile, target: str) -> Outcome:
     """Type the records of one file, marking and quarantining those that are malformed."""
-    output = Output(lines.sparkSession, target)
+    output = Output(lines.sparkSession, target, f"{file.table_name}_check")
     records = parse_records(lines, file)
     malformed = _quarantine_lines([records], output)
     typed = records.select("line_id", "well_formed", *file.schema.names)
@@ -73,23 +74,23 @@ def read_delivered_file(lines: DataFrame, file: CsvFile, target: str) -> Outcome
 
 def _quarantine_lines(parsed: Sequence[DataFrame], output: Output) -> Written:
     malformed = [records.where("NOT well_formed").select(RAW_CSV_LINES.columns) for records in parsed]
-    return write_parquet(reduce(DataFrame.union, malformed), output.path("quarantined_lines.parquet"))
+    return write_parquet(reduce(DataFrame.union, malformed), output.draft("quarantined_lines.parquet"))
 
 
 def prepare_rating_sets(history: DataFrame, target: str, ends: Mapping[str, float] = PORTION_ENDS) -> Outcome:
-    """Clean the history and divide it by time into ``sets/portion=<name>``, beside a ``quarantine``."""
+    """Clean the history and divide it by time into ``prepared/sets/portion=<name>`` and ``prepared/quarantine``."""
     spark = history.sparkSession
-    output = Output(spark, target)
+    output = Output(spark, target, "prepared")
     invalid = cleaning.rejected(cleaning.screen(history))
     unique = cleaning.deduplicate(cleaning.valid_rows(history))
     quarantined, cleaned = concurrently(
         spark,
-        lambda: write_parquet(invalid, output.path("quarantine")),
+        lambda: write_parquet(invalid, output.draft("quarantine")),
         lambda: write_parquet(unique, scratch_path(spark, "cleaned"), valid=total("n_copies")),
     )
     portions = splitting.split_by_time(cleaned.rows, ends, "portion", cleaned.count)
     sizes = {name: F.count_if(F.col("portion") == name) for name in ends}
-    sets = write_parquet(portions, output.path("sets"), "portion", **sizes)
+    sets = write_parquet(portions, output.draft("sets"), "portion", **sizes)
     return finish(
         "prepare_rating_sets",
         sets.rows,
@@ -97,34 +98,39 @@ def prepare_rating_sets(history: DataFrame, target: str, ends: Mapping[str, floa
         rows_rejected=quarantined.count,
         repeats_dropped=cleaned.measures["valid"] - cleaned.count,
         rows_written=sets.measures,
-    ).published(output)
+    ).published(output, sets)
 
 
 def extract_recent_sample(history: DataFrame, target: str, size: int = RECENT_SAMPLE_ROWS) -> Outcome:
-    """Write the ``size`` most recent rows of the history."""
-    output = Output(history.sparkSession, target)
+    """Write the ``size`` most recent rows of the history as ``sample``."""
+    output = Output(history.sparkSession, target, "sample")
     n_rows = history.count()
     recent = splitting.most_recent(history, size, n_rows)
-    sample = write_parquet(recent, output.folder, first_ts=F.min("ts"), last_ts=F.max("ts"))
+    sample = write_parquet(recent, output.draft(), first_ts=F.min("ts"), last_ts=F.max("ts"))
     return finish(
         "extract_recent_sample", sample.rows, source_rows=n_rows, sample_rows=sample.count, **sample.measures
-    ).published(output)
+    ).published(output, sample)
 
 
-def split_buffer_batches(held_back: DataFrame, target: str, batches: int = 5) -> Outcome:
-    """Cut held-back ratings into consecutive batches, which together form a landing folder."""
-    output = Output(held_back.sparkSession, target)
+def split_buffer_batches(held_back: DataFrame, target: str, batches: int = HELD_BACK_BATCHES) -> Outcome:
+    """Cut held-back ratings into consecutive ``batches``, which makes ``target`` a landing folder."""
+    output, written = draft_batches(held_back, target, batches)
+    return finish("split_buffer_batches", written.rows, rows_per_batch=written.measures).published(output, written)
+
+
+def draft_batches(held_back: DataFrame, target: str, batches: int = HELD_BACK_BATCHES) -> tuple[Output, Written]:
+    """Write the batches, measuring their sizes, but leave it to the caller to publish them."""
+    output = Output(held_back.sparkSession, target, "batches")
     names = [batch_name(number + 1) for number in range(batches)]
     sizes = {name: F.count_if(F.col("batch_id") == name) for name in names}
-    written = write_parquet(splitting.split_into_batches(held_back, batches), output.folder, "batch_id", **sizes)
-    return finish("split_buffer_batches", written.rows, rows_per_batch=written.measures).published(output)
+    return output, write_parquet(splitting.split_into_batches(held_back, batches), output.draft(), "batch_id", **sizes)
 
 
 def build_movie_features(movies: DataFrame, target: str, components: int = 10) -> Outcome:
-    """Write each movie with the principal components of its genres as ``pca_features``."""
-    output = Output(movies.sparkSession, target)
+    """Write ``features``: each movie with the principal components of its genres as ``pca_features``."""
+    output = Output(movies.sparkSession, target, "features")
     features = catalogue.genre_components(movies.select("item_id", "title", "genres"), components)
-    written = write_parquet(features.rows, output.folder)
+    written = write_parquet(features.rows, output.draft())
     return finish(
         "build_movie_features", written.rows, movies=written.count, variance_shares=features.variance_shares
-    ).published(output)
+    ).published(output, written)

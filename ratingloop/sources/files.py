@@ -55,6 +55,16 @@ def remove_temporary_folder(spark: SparkSession, path: str) -> None:
         system.delete(location, True)
 
 
+def swap_in(spark: SparkSession, new: str, path: str, keep_at: str) -> None:
+    """Move the folder ``new`` to ``path``. What was there before moves to ``keep_at``."""
+    with _PUBLISHING:
+        for source, target in [(path, keep_at)] * exists(spark, path) + [(new, path)]:
+            system, location = _locate(spark, target)
+            system.mkdirs(location.getParent())
+            if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+                raise FileExistsError(target)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)

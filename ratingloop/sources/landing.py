@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ratingloop.config import BATCH_PREFIX
 from ratingloop.sources.external import OUR_NAMES
-from ratingloop.sources.outputs import resolve
 from ratingloop.tables import BATCH_FEED, schema_of
 
 # Each column of a batch file with the names it may have there. Spark reads an absent one as null.
@@ -23,7 +22,7 @@ _NUMBERED_PATH = rf"[/=]{BATCH_PREFIX}(\d{{1,9}})(?:\.parquet)?(?:/[^/]+)?$"
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all batch files as one feed, with each file's number as ``file_no``."""
-    return _as_feed(spark.read, resolve(spark, folder))
+    return _as_feed(spark.read, str(folder))
 
 
 def stream_landing(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -31,7 +30,7 @@ def stream_landing(spark: SparkSession, folder: str, files_per_trigger: int | No
     reader = spark.readStream
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return _as_feed(reader, resolve(spark, folder))
+    return _as_feed(reader, str(folder))
 
 
 def _as_feed(reader, folder: str) -> DataFrame:

@@ -1,57 +1,49 @@
-"""Output folders that a rerun replaces without deleting anything.
+"""Output folders that a rerun replaces, without anything being deleted.
 
-Each run writes into a new numbered folder under its target and, last of all, leaves its report there::
+A job's output is the folder ``<target>/<name>``, which any reader can open as it is. A run writes a draft and,
+last of all, puts it in that place. So a run that stops changes nothing, and a job may read the output that it
+replaces. Drafts and replaced outputs lie in folders that Spark's readers skip::
 
-    target/run-000002/...
-    target/run-000002/_report.json
-
-The output of a target is that of its newest run with a report, which paths can name as
-``target/latest``. So readers never see half a run, and a mistyped target destroys nothing.
+    target/batches/...
+    target/batches/_report.json
+    target/_drafts/batches-<run>/...
+    target/_replaced/batches-<run>/...
 """
 
-import re
+import uuid
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from ratingloop.errors import JobError
 from ratingloop.sources import files
+from ratingloop.sources.parquet import Written
 
 _REPORT = "_report.json"
-_RUN_NAME = re.compile(r"run-(\d+)")
-_THROUGH_LATEST = re.compile(r"(.+)/latest(/.*)?")
 
 
 class Output:
-    """The folder of a new run under ``target``."""
+    """A new run of the job whose output is ``folder``. A folder there that no run made is refused."""
 
-    def __init__(self, spark: SparkSession, target: str):
-        self._spark = spark
-        self.folder = _run_folder(target, max(_run_numbers(spark, target), default=0) + 1)
+    def __init__(self, spark: SparkSession, target: str, name: str):
+        self._spark, run = spark, f"{name}-{uuid.uuid4().hex}"
+        self.folder = files.join(target, name)
+        self._draft, self._replaced = files.join(target, "_drafts", run), files.join(target, "_replaced", run)
+        if files.exists(spark, self.folder) and not files.exists(spark, files.join(self.folder, _REPORT)):
+            raise JobError(f"{self.folder} exists and is not the output of an earlier run")
 
-    def path(self, name: str) -> str:
-        return files.join(self.folder, name)
+    def draft(self, *names: str) -> str:
+        """Where to write what shall become ``folder/<names>``."""
+        return files.join(self._draft, *names)
 
     def publish(self, report: dict[str, Any]) -> None:
-        """Let this run take the place of the earlier ones."""
-        files.publish_json(self._spark, self.path(_REPORT), report)
-
-
-def resolve(spark: SparkSession, path: str) -> str:
-    """The path with ``latest`` replaced by the newest finished run, unless a folder has that very name."""
-    named = _THROUGH_LATEST.fullmatch(str(path))
-    if not named or files.exists(spark, files.join(named[1], "latest")):
-        return str(path)
-    for number in sorted(_run_numbers(spark, named[1]), reverse=True):
-        folder = _run_folder(named[1], number)
-        if files.exists(spark, files.join(folder, _REPORT)):
-            return folder + (named[2] or "")
-    raise JobError(f"no run has finished in {named[1]}")
-
-
-def _run_numbers(spark: SparkSession, target: str) -> list[int]:
-    return [int(run[1]) for run in map(_RUN_NAME.fullmatch, files.list_names(spark, target)) if run]
-
-
-def _run_folder(target: str, number: int) -> str:
-    return files.join(target, f"run-{number:06d}")
+        """Let this run take the place of the one before."""
+        files.publish_json(self._spark, self.draft(_REPORT), report)
+        files.swap_in(self._spark, self._draft, self.folder, self._replaced)
+
+    def published(self, written: Written) -> Written:
+        """Parquet files of the draft, as they are found after ``publish``."""
+        path = self.folder + written.path.removeprefix(self._draft)
+        rows = self._spark.read.schema(written.rows.schema).parquet(path).select(written.rows.columns)
+        return replace(written, path=path, rows=rows)

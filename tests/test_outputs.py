@@ -1,30 +1,56 @@
+"""After a rerun, a plain read of a job's folder finds the second result and nothing of the first."""
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from ratingloop.errors import JobError
+from ratingloop.plans import ingestion, preparation, training
 from ratingloop.plans.preparation import extract_recent_sample
-from ratingloop.sources.outputs import resolve
+from ratingloop.sources.landing import read_landing
 from ratingloop.sources.parquet import write_parquet
-from ratingloop.tables import RAW_RATINGS
-from tests.building import frame, read_output, stopping_at_publication
+from ratingloop.tables import BUFFER, MOVIES, RATINGS, RAW_CSV_LINES, RAW_RATINGS
+from tests.building import NOW, bag, fill, frame, read_output, stopping_at_publication
+
+
+def test_each_export_is_replaced_by_its_rerun(spark, store, tmp_path):
+    target, others = tmp_path / "target", ("movies.csv", "genome-scores.csv", "genome-tags.csv")
+    for movie in (1, 2):
+        rows = [(1, movie, 3.0, ts) for ts in range(10)]
+        lines = [(ts, "ratings.csv", f"1,{movie},3,{ts}") for ts in range(10)] + [(-1, name, "") for name in others]
+        preparation.load_delivery(frame(spark, RAW_CSV_LINES, lines), target)
+        for job in (preparation.prepare_rating_sets, extract_recent_sample, preparation.split_buffer_batches):
+            job(frame(spark, RAW_RATINGS, rows), target)
+        preparation.build_movie_features(frame(spark, MOVIES, [(movie, "t")] * 10), target)
+        training.export_training_sets(fill(store, {RATINGS: [], BUFFER: rows}), target)
+    sets = ("training_sets/ratings_buffer.parquet", "training_sets/ratings_combined.parquet")
+    for path in ("delivery/ratings.parquet", "prepared/sets", "sample", "batches", "features", *sets):
+        assert bag(spark.read.parquet(f"{target}/{path}"), "item_id") == {(2,): 10}
+
+
+def test_batches_that_were_split_twice_are_ingested_once(spark, store, tmp_path):
+    rows = [(1, 1, 3.0, ts) for ts in range(10)]
+    for _ in range(2):
+        preparation.split_buffer_batches(frame(spark, RAW_RATINGS, rows), tmp_path / "landing")
+    ingestion.ingest_outstanding(fill(store, {BUFFER: []}), read_landing(spark, tmp_path / "landing"), NOW)
+    assert bag(store.read(BUFFER), *RAW_RATINGS.columns) == dict.fromkeys(rows, 1)
 
 
 def test_a_finished_run_replaces_the_last_and_a_stopped_one_does_not(spark, tmp_path):
     (tmp_path / "unrelated.txt").write_text("kept")
-    with pytest.raises(JobError, match="no run has finished"):
-        resolve(spark, tmp_path / "latest")
     extract_recent_sample(frame(spark, RAW_RATINGS, [(1, 1, 3.0, ts) for ts in range(3)]), tmp_path)
     with stopping_at_publication(of="_report.json"):
-        extract_recent_sample(read_output(spark, tmp_path / "latest"), tmp_path, size=0)
-    assert read_output(spark, tmp_path / "latest").count() == 3
-    extract_recent_sample(read_output(spark, tmp_path / "latest"), tmp_path, size=2)
-    assert read_output(spark, tmp_path / "latest").count() == 2
+        extract_recent_sample(read_output(spark, tmp_path / "sample"), tmp_path, size=0)
+    assert read_output(spark, tmp_path / "sample").count() == 3
+    assert extract_recent_sample(read_output(spark, tmp_path / "sample"), tmp_path, size=2).result.count() == 2
+    assert read_output(spark, tmp_path / "sample").count() == 2
+    assert [read_output(spark, kept).count() for kept in (tmp_path / "_replaced").iterdir()] == [3]
     assert (tmp_path / "unrelated.txt").read_text() == "kept"
 
 
-def test_a_folder_that_is_really_called_latest_is_left_as_it_is(spark, tmp_path):
-    (tmp_path / "latest").mkdir()
-    assert resolve(spark, tmp_path / "latest/x") == f"{tmp_path}/latest/x"
+def test_a_folder_that_no_run_made_is_left_alone(spark, tmp_path):
+    (tmp_path / "sample").mkdir()
+    with pytest.raises(JobError, match="not the output of an earlier run"):
+        extract_recent_sample(frame(spark, RAW_RATINGS, []), tmp_path)
 
 
 def test_nothing_is_written_over(spark, tmp_path):
