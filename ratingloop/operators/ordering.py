@@ -68,9 +68,14 @@ def with_position(rows: DataFrame, order: Order, by: Sequence[str] = (), name: s
     return _join_blocks(ranged, shifts, by).select(*rows.columns, F.expr("_serial + _shift").alias(name))
 
 
-def with_running(rows: DataFrame, order: Order, by: Sequence[str] = (), **columns: Running) -> DataFrame:
-    """Add running aggregates along ``order``, which must be unique within each ``by`` group."""
-    pinned, tiny = pin(rows)
+def with_running(
+    rows: DataFrame, order: Order, by: Sequence[str] = (), *, few_rows: bool = False, **columns: Running
+) -> DataFrame:
+    """Add running aggregates along ``order``, which must be unique within each ``by`` group.
+
+    A caller that has checked that there are ``few_rows`` spares them from being written and counted.
+    """
+    pinned, tiny = (rows, True) if few_rows else pin(rows)
     if tiny:
         window = Window.partitionBy(*by).orderBy(*order)
         return pinned.withColumns({name: running.over(window) for name, running in columns.items()})

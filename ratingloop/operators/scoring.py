@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from ratingloop.config import LIKED_RATING, ErrorBudget
 from ratingloop.functions.columns import holds
-from ratingloop.functions.numbers import finite, total
+from ratingloop.functions.numbers import finite, nan_to_null, total
 from ratingloop.functions.text import fixed_point
 from ratingloop.functions.times import event_day
 from ratingloop.operators.joins import lookup_both, salted_lookup
-from ratingloop.operators.ordering import Running, top, with_running
+from ratingloop.operators.ordering import Running, top, with_position, with_running
 from ratingloop.tables import PAIR
 
 DEGRADED = "degraded"
@@ -46,6 +46,19 @@ def keep_predictions(scored: DataFrame) -> DataFrame:
     return scored.withColumn("predicted_rating", F.coalesce("prediction", "predicted_rating"))
 
 
+def errors_in_time_order(scored: DataFrame) -> DataFrame:
+    """Each row's ``position`` in time, with its actual and predicted rating and the distance between them."""
+    rows = scored.select(
+        *PAIR,
+        "ts",
+        nan_to_null("rating").alias("actual_rating"),
+        F.col("prediction").alias("predicted_rating"),
+        F.abs(F.col("prediction") - finite("rating")).alias("abs_error"),
+    )
+    order = [F.asc_nulls_last(name) for name in ("ts", *PAIR, "actual_rating")]
+    return with_position(rows, order).select("position", *rows.columns)
+
+
 def error_measures(prediction: Column | str = "prediction") -> list[Column]:
     """Aggregates of coverage and error. Errors cover rows whose prediction and rating are finite."""
     predicted = finite(prediction)

@@ -1,24 +1,29 @@
 """Where predictions come from: a scoring service's answers, or a saved model."""
 
-from collections.abc import Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ratingloop.execution import materialize
 from ratingloop.functions.numbers import finite
 from ratingloop.models.collaborative import RatingModel
-from ratingloop.operators.scoring import attach_predictions
+from ratingloop.operators.joins import lookup
+from ratingloop.operators.scoring import REQUEST, attach_predictions, latest_predictions
+from ratingloop.sources.slices import Labels
 
 
 class Scorer(Protocol):
-    def covered(self, batch_ids: Collection[str]) -> list[str]:
-        """Those of the batches for which there may be predictions."""
+    def covered(self, rows: DataFrame) -> Labels:
+        """The batches in which ``rows`` may get predictions."""
 
-    def score(self, rows: DataFrame, batch_ids: Collection[str]) -> DataFrame:
+    def score(self, rows: DataFrame, labels: Labels) -> DataFrame:
         """Add ``prediction`` to rows that all belong to the given batches."""
 
+    def for_arrivals(self) -> Callable[[DataFrame], DataFrame]:
+        """Like ``score``, prepared for a long series of small sets of rows."""
+
 
 @dataclass(frozen=True)
 class ServedScorer:
@@ -26,15 +31,22 @@ class ServedScorer:
 
     answers: DataFrame
 
-    def covered(self, batch_ids: Collection[str]) -> list[str]:
-        usable = self._about(batch_ids).where(finite("predicted_rating").isNotNull())
-        return sorted(row.batch_id for row in usable.select("batch_id").distinct().collect())
+    def covered(self, rows: DataFrame) -> Labels:
+        return Labels.of(self.answers.where(finite("predicted_rating").isNotNull()))
+
+    def score(self, rows: DataFrame, labels: Labels) -> DataFrame:
+        return attach_predictions(rows, labels.among(self.answers))
 
-    def score(self, rows: DataFrame, batch_ids: Collection[str]) -> DataFrame:
-        return attach_predictions(rows, self._about(batch_ids))
+    def for_arrivals(self) -> Callable[[DataFrame], DataFrame]:
+        """The answers are reduced once. An arrival's requests then pick theirs out while these are scanned."""
+        latest = materialize(latest_predictions(self.answers).sortWithinPartitions("batch_id"))
 
-    def _about(self, batch_ids: Collection[str]) -> DataFrame:
-        return self.answers.where(F.col("batch_id").isin(*batch_ids))
+        def score(rows: DataFrame) -> DataFrame:
+            requests = materialize(rows.select(*REQUEST).distinct())
+            found = materialize(lookup(Labels.of(requests).among(latest), requests, REQUEST, "semi"))
+            return lookup(rows, found, REQUEST).select(*rows.columns, "prediction")
+
+        return score
 
 
 @dataclass(frozen=True)
@@ -43,8 +55,11 @@ class ModelScorer:
 
     model: RatingModel
 
-    def covered(self, batch_ids: Collection[str]) -> list[str]:
-        return sorted(batch_ids)
+    def covered(self, rows: DataFrame) -> Labels:
+        return Labels.of(rows)
 
-    def score(self, rows: DataFrame, batch_ids: Collection[str]) -> DataFrame:
+    def score(self, rows: DataFrame, labels: Labels) -> DataFrame:
         return self.model.predict(rows)
+
+    def for_arrivals(self) -> Callable[[DataFrame], DataFrame]:
+        return self.model.predict

@@ -1,55 +1,59 @@
 """Saving predictions into the buffer and watching how well they match the ratings."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.config import ErrorBudget
-from ratingloop.execution import concurrently, local_frame
+from ratingloop.execution import concurrently, materialize
+from ratingloop.functions.numbers import finite, total
 from ratingloop.functions.times import moment
 from ratingloop.operators import scoring
 from ratingloop.operators.batches import select_batch
 from ratingloop.plans.audit import append_to_log, last_id
-from ratingloop.plans.ingestion import stored_batches
-from ratingloop.plans.outcome import Outcome, finish, logger
+from ratingloop.plans.outcome import REPORTED_BATCHES, Outcome, finish, logger
 from ratingloop.plans.scorers import Scorer
 from ratingloop.sources.outputs import Output
 from ratingloop.sources.service import read_requests, write_requests
+from ratingloop.sources.slices import Labels
 from ratingloop.sources.store import Change, Store
-from ratingloop.tables import ALERTS, BUFFER
+from ratingloop.tables import ALERTS, BATCH_STATUS, BUFFER
 
-# The store's mark that lists the batches whose errors call for retraining.
-DEGRADED_BATCHES = "degraded_batches"
 
+class _Scoring:
+    """The buffer, or one batch of it, as scored ``rows``."""
 
-def _save_predictions(change: Change, scorer: Scorer, batch_id: str | None) -> DataFrame:
-    """Rewrite the batches that have predictions. Returns all the rows in question, scored."""
-    label = F.col("batch_id")
-    rows = change.read(BUFFER)
-    if batch_id is None:
-        covered = scorer.covered([name for name in stored_batches(change) if name is not None])
-    else:
-        rows, covered = select_batch(rows, batch_id), scorer.covered([batch_id])
-    scored = scoring.keep_predictions(scorer.score(change.read_slices(BUFFER, covered), covered))
-    rewritten = change.replace_slices(BUFFER, scored, covered).rows
-    return rewritten.unionByName(rows.where(label.isNull() | ~label.isin(covered)), allowMissingColumns=True)
+    def __init__(self, store: Store, scorer: Scorer, batch_id: str | None):
+        rows = store.read(BUFFER) if batch_id is None else select_batch(store.read(BUFFER), batch_id)
+        self._covered = scorer.covered(rows) if batch_id is None else Labels([batch_id])
+        predicted = scorer.score(self._covered.read(store, BUFFER), self._covered)
+        self._scored = materialize(scoring.keep_predictions(predicted))
+        self.rows = self._scored.unionByName(self._covered.outside(rows), allowMissingColumns=True)
+
+    def save(self, change: Change) -> None:
+        """Rewrite the batches that may have predictions."""
+        self._covered.replace(change, BUFFER, self._scored.select(BUFFER.columns))
 
 
 def request_predictions(store: Store, answers: DataFrame, target: str) -> Outcome:
-    """Write a request for each buffered pair that the scoring service still owes a usable answer."""
-    output = Output(store.spark, target)
-    write_requests(scoring.open_requests(store.read(BUFFER), answers), output.folder)
-    return finish("request_predictions", read_requests(store.spark, output.folder)).published(output)
+    """Write ``requests`` for the buffered pairs that the scoring service still owes a usable answer."""
+    output = Output(store.spark, target, "requests")
+    requests = scoring.open_requests(store.read(BUFFER), answers)
+    write_requests(requests, output.draft())
+    outcome = finish("request_predictions", requests).published(output)
+    return replace(outcome, result=read_requests(store.spark, output.folder))
 
 
 def write_back_predictions(store: Store, scorer: Scorer, batch_id: str | None = None) -> Outcome:
     """Save new predictions into the buffer, or into one batch. The result flags the ``updated`` rows."""
+    scored = _Scoring(store, scorer, batch_id)
     with store.change() as change:
-        scored = _save_predictions(change, scorer, batch_id)
-    rows = scored.select(*BUFFER.columns, F.isnotnull("prediction").alias("updated"))
-    updated = dict(rows.where("updated").groupBy("batch_id").count().collect())
-    return finish("write_back_predictions", rows, rows_updated=updated)
+        scored.save(change)
+    rows = scored.rows.select(*BUFFER.columns, F.isnotnull("prediction").alias("updated"))
+    updated = rows.where("updated").groupBy("batch_id").count().orderBy(F.desc("count"), "batch_id")
+    return finish("write_back_predictions", rows, rows_updated=dict(updated.take(REPORTED_BATCHES)))
 
 
 def score_batches(
@@ -57,23 +61,42 @@ def score_batches(
 ) -> Outcome:
     """Score every labelled batch, or one: save the predictions and judge their errors.
 
-    Degraded batches signal retraining, in the report and in the store's ``DEGRADED_BATCHES`` mark.
+    Degraded batches signal retraining, in the report and in the store's table ``batch_status``.
+    """
+    return _save_and_judge(store, _Scoring(store, scorer, batch_id), batch_id, budget)
+
+
+def score_named_batch(store: Store, scorer: Scorer, batch_id: str, budget: ErrorBudget = ErrorBudget()) -> Outcome:
+    """Score one batch like ``score_batches``, and list its ratings in time order with their errors.
+
+    A batch that the buffer lacks has no rows, and a missing or empty name is an error.
     """
+    scored = _Scoring(store, scorer, batch_id or "")
+    judged = _save_and_judge(store, scored, batch_id, budget)
+    figures = judged.result.first()
+    report = (figures.asDict() if figures else {"batch_id": batch_id, "n_rows": 0}) | judged.report
+    report["mean_rating"] = scored.rows.agg(F.avg(finite("rating"))).first()[0]
+    return finish("score_named_batch", scoring.errors_in_time_order(scored.rows), **report)
+
+
+def _save_and_judge(store: Store, scored: _Scoring, batch_id: str | None, budget: ErrorBudget) -> Outcome:
+    def judge() -> DataFrame:
+        performance = materialize(scoring.batch_performance(scored.rows.where("batch_id IS NOT NULL"), budget))
+        if batch_id is None:
+            change.replace(BATCH_STATUS, performance.select(BATCH_STATUS.columns))
+        else:
+            change.replace_slices(BATCH_STATUS, performance.select(BATCH_STATUS.columns), [batch_id])
+        return performance
+
     with store.change() as change:
-        scored = _save_predictions(change, scorer, batch_id)
-        performance = scoring.batch_performance(scored.where("batch_id IS NOT NULL"), budget)
-        batches = [row.asDict() for row in performance.collect()]
-        degraded = sorted(batch["batch_id"] for batch in batches if batch["status"] == scoring.DEGRADED)
-        others = [name for name in change.marks.get(DEGRADED_BATCHES, []) if batch_id not in (None, name)]
-        change.marks[DEGRADED_BATCHES] = sorted(others + degraded)
+        batches, _ = concurrently(store.spark, judge, lambda: scored.save(change))
+    failing = batches.where(F.col("status") == scoring.DEGRADED).orderBy("batch_id")
+    degraded = [batch.batch_id for batch in failing.take(REPORTED_BATCHES)]
     if degraded:
         logger.warning("retraining is needed: the model has degraded on %s", ", ".join(degraded))
+    updated = batches.agg(total("n_predicted")).first()[0]
     return finish(
-        "score_batches",
-        local_frame(store.spark, batches, performance.schema),
-        rows_updated=sum(batch["n_predicted"] for batch in batches),
-        degraded_batches=degraded,
-        retraining_needed=bool(degraded),
+        "score_batches", batches, rows_updated=updated, degraded_batches=degraded, retraining_needed=bool(degraded)
     )
 
 

@@ -15,6 +15,7 @@ on a rename that refuses to replace a file, as in HDFS; elsewhere, let one appli
 """
 
 import copy
+import hashlib
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterator
@@ -34,6 +35,9 @@ from ratingloop.tables import Table
 
 _VERSIONS = "_versions"
 
+# Of the marks named "<kind>/<date>", this many of each kind are kept. Older runs are no longer known to be done.
+MARKS_PER_KIND = 400
+
 
 @dataclass
 class _Folder:
@@ -71,6 +75,10 @@ class Contents:
         relevant = [folder for folder in folders if folder.slices is None or set(folder.slices) & set(slices)]
         return self._read_folders(table, relevant).where(F.col(table.slice_column).isin(*slices))
 
+    def revision(self, table: Table) -> str:
+        """A name for the table's present contents, which changes whenever they do."""
+        return hashlib.sha256(repr(self._tables.get(table.name, [])).encode()).hexdigest()
+
     def _read_folders(self, table: Table, folders: list[_Folder]) -> DataFrame:
         scans = defaultdict(list)
         for folder in folders:
@@ -187,6 +195,9 @@ class Store(Contents):
         yield change
         if (change._tables, change.marks) == (self._tables, self.marks):
             return
+        for kind in {name.partition("/")[0] for name in change.marks}:
+            for expired in [name for name in change.marks if name.startswith(f"{kind}/")][:-MARKS_PER_KIND]:
+                del change.marks[expired]
         tables = {name: [asdict(folder) for folder in folders] for name, folders in change._tables.items()}
         path = self._version_path(self.version + 1)
         try:

@@ -69,6 +69,7 @@ QUARANTINE = Table(
     schema_of(**_RATING, batch_id=STRING, claimed_batch_id=STRING, ingested_at=TIME, reasons=STRING),
     slice_column="batch_id",
 )
+QUARANTINED_LINES = Table("quarantined_lines", T.StructType([*RAW_CSV_LINES.schema, *schema_of(reasons=STRING)]))
 
 # The store's audit trail.
 LEDGER = Table(
@@ -93,6 +94,11 @@ DRIFT_HISTOGRAMS = Table(
     "drift_histograms",
     schema_of(checked_at=TIME, source=STRING, rating=DOUBLE, n_rows=LONG, share=DOUBLE, pct_of_rows=DOUBLE),
 )
+BATCH_STATUS = Table(
+    "batch_status",
+    schema_of(batch_id=STRING, n_predicted=LONG, mae=DOUBLE, rmse=DOUBLE, status=STRING),
+    slice_column="batch_id",
+)
 MODEL_METRICS = Table(
     "model_metrics",
     schema_of(
@@ -141,6 +147,7 @@ DECISIONS = Table(
 )
 
 # What the streaming jobs keep current.
+BUFFER_SIZES = Table("buffer_sizes", schema_of(batch_id=STRING, records=LONG))
 SCORED_RATINGS = Table("scored_ratings", schema_of(**_RATING, batch_id=STRING, predicted_rating=DOUBLE))
 BATCH_ERRORS = Table(
     "batch_errors",
@@ -151,6 +158,7 @@ UNIQUE_RATINGS = Table(
     schema_of(**_RATING, n_copies=LONG, first_file_no=INT, week_slot=LONG),
     slice_column="week_slot",
 )
+UNIQUE_ARRIVALS = Table("unique_rating_arrivals", UNIQUE_RATINGS.schema)
 DRIFT_STATUS = Table(
     "drift_status",
     schema_of(feature_name=STRING, new_rows=LONG, drift_score=DOUBLE, threshold=DOUBLE, alert_triggered=BOOLEAN),
@@ -175,14 +183,18 @@ CORE_TABLES = (RATINGS, BUFFER, MOVIES_WITH_FEATURES, LEDGER, MODEL_METRICS, ALE
 STORE_TABLES = (
     *CORE_TABLES,
     QUARANTINE,
+    QUARANTINED_LINES,
     ALERT_ARCHIVE,
     DRIFT_HISTOGRAMS,
+    BATCH_STATUS,
     TUNING_TRIALS,
     VALIDATIONS,
     DECISIONS,
+    BUFFER_SIZES,
     SCORED_RATINGS,
     BATCH_ERRORS,
     UNIQUE_RATINGS,
+    UNIQUE_ARRIVALS,
     DRIFT_STATUS,
     DAILY_RATINGS,
     ALERT_STATUS,

@@ -8,7 +8,7 @@ from ratingloop.operators import scoring as operators
 from ratingloop.plans import scoring
 from ratingloop.plans.scorers import ServedScorer
 from ratingloop.sources.service import read_answers
-from ratingloop.tables import ALERTS, BUFFER, SERVED_PREDICTIONS
+from ratingloop.tables import ALERTS, BATCH_STATUS, BUFFER, SERVED_PREDICTIONS
 from tests.building import NAN, NOW, bag, fill, frame, stopping_at_publication
 
 BUFFERED = [
@@ -33,7 +33,7 @@ def test_errors_cover_the_predicted_rows_and_degradation_signals_retraining(stor
     assert (a.n_predicted, a.n_missing, a.mae, a.rmse) == (2, 1, 0.75, pytest.approx(0.790569))
     assert [batch.status for batch in (a, b, quiet)] == ["stable", "degraded", "no_predictions"]
     assert outcome.report == {"rows_updated": 3, "degraded_batches": ["b"], "retraining_needed": True}
-    assert store.marks[scoring.DEGRADED_BATCHES] == ["b"]
+    assert bag(store.read(BATCH_STATUS).where("status = 'degraded'"), "batch_id") == {("b",): 1}
 
 
 def test_saving_keeps_old_values_and_does_not_rewrite_unanswered_batches(store, scorer):
@@ -51,11 +51,26 @@ def test_one_named_batch_can_be_scored_alone(store, scorer):
     assert bag(scoring.score_batches(store, scorer, "b").result, "batch_id") == {("b",): 1}
     assert bag(store.read(BUFFER).where("batch_id = 'a'")) == dict.fromkeys(BUFFERED[:3], 1)
     assert scoring.score_batches(store, scorer, "unknown").result.isEmpty()
-    assert store.marks[scoring.DEGRADED_BATCHES] == ["b"]
+    assert bag(store.read(BATCH_STATUS).where("status = 'degraded'"), "batch_id") == {("b",): 1}
     with pytest.raises(JobError, match="empty"):
         scoring.score_batches(store, scorer, "")
 
 
+def test_a_named_batch_is_listed_in_time_order_and_reported_on(store, scorer):
+    for _ in range(2):
+        outcome = scoring.score_named_batch(store, scorer, "a")
+    listed = [(1, 1, 1, 0, 4.0, 3.5, 0.5), (2, 1, 2, 0, 5.0, 4.0, 1.0), (3, 1, 3, 0, 3.5, None, None)]
+    assert sorted(outcome.result.collect()) == listed
+    names = ("n_rows", "n_users", "n_items", "mean_rating", "mae", "retraining_needed")
+    figures = [outcome.report[name] for name in names]
+    assert figures == [3, 1, 3, 12.5 / 3, 0.75, False]
+    assert bag(store.read(BUFFER), "predicted_rating") == {(value,): 1 for value in (3.5, 4.0, 3.0, None, 2.0)}
+    assert store.spark.read.parquet(f"{store.root}/{BUFFER.name}/*").columns == BUFFER.columns
+    assert scoring.score_named_batch(store, scorer, "unknown").result.isEmpty()
+    with pytest.raises(JobError, match="empty"):
+        scoring.score_named_batch(store, scorer, None)
+
+
 def test_the_error_budget_is_ten_percent(spark):
     rows = frame(spark, BUFFER, [(1, 1, 3.0, 0, "a", NOW, 3.86), (1, 1, 3.0, 86_400, "a", NOW, 2.13)])
     assert [day.degraded for day in sorted(operators.daily_error(rows).collect())] == [False, True]

@@ -3,7 +3,7 @@ import shutil
 import pytest
 
 from ratingloop.errors import JobError
-from ratingloop.sources.store import Store
+from ratingloop.sources.store import MARKS_PER_KIND, Store
 from ratingloop.tables import BUFFER, LEDGER, MOVIES
 from tests.building import bag, fill, frame, stopping_at_publication
 
@@ -80,3 +80,9 @@ def test_a_store_can_be_copied_elsewhere(spark, store, tmp_path):
         change.append(BUFFER, frame(spark, BUFFER, buffered("a")))
     shutil.copytree(store.root, tmp_path / "copy")
     assert all("/copy/" in path for path in Store(spark, tmp_path / "copy").read(BUFFER).inputFiles())
+
+
+def test_the_oldest_marks_of_a_kind_expire(store):
+    with store.change() as change:
+        change.marks |= {"current": 1, "other/0": 1} | {f"run/{number}": 1 for number in range(MARKS_PER_KIND + 2)}
+    assert list(store.marks)[:3] == ["current", "other/0", "run/2"]
