@@ -7,7 +7,7 @@ from ratingloop.plans.scorers import ServedScorer
 from ratingloop.queries.snapshot import AS_OF, read_train, scratch_store
 from ratingloop.sources.parquet import read_table, stream_parquet, table_path
 from ratingloop.streaming import ingestion, monitoring
-from ratingloop.streaming.sink import StreamSettings
+from ratingloop.streaming.sink import StreamSettings, state_session
 from ratingloop.tables import (
     ALERT_STATUS,
     ALERTS,
@@ -62,13 +62,13 @@ def stream_unique_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's valid ratings without repeats, as kept up while they stream in."""
     store = scratch_store(spark, data_dir)
     ingestion.unique_stream(_stream(spark, data_dir, BATCH_FEED), store, _CATCH_UP).awaitTermination()
-    return store.read_or_empty(UNIQUE_RATINGS).drop(UNIQUE_RATINGS.slice_column)
+    return ingestion.fold_unique_ratings(store).result.drop(UNIQUE_RATINGS.slice_column)
 
 
 def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest drift check after the buffer has streamed in."""
     store = scratch_store(spark, data_dir)
-    ratings, baseline = _stream(spark, data_dir, BUFFER), read_train(spark, data_dir)
+    ratings, baseline = _stream(state_session(spark), data_dir, BUFFER), read_train(spark, data_dir)
     monitoring.drift_stream(ratings, baseline, store, settings=_CATCH_UP).awaitTermination()
     return store.read_or_empty(DRIFT_STATUS)
 
@@ -76,12 +76,12 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live daily figures after the feed has streamed in."""
     store = scratch_store(spark, data_dir)
-    monitoring.daily_stream(_stream(spark, data_dir, BATCH_FEED), store, _CATCH_UP).awaitTermination()
+    monitoring.daily_stream(_stream(state_session(spark), data_dir, BATCH_FEED), store, _CATCH_UP).awaitTermination()
     return store.read_or_empty(DAILY_RATINGS)
 
 
 def stream_alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's status on the monitoring board after the alert log has streamed in."""
     store = scratch_store(spark, data_dir)
-    monitoring.alert_status_stream(_stream(spark, data_dir, ALERTS), store, _CATCH_UP).awaitTermination()
+    monitoring.alert_status_stream(_stream(state_session(spark), data_dir, ALERTS), store, _CATCH_UP).awaitTermination()
     return store.read_or_empty(ALERT_STATUS)

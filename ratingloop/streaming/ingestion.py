@@ -1,45 +1,68 @@
-"""Streams over the batch feed. A batch may arrive in any number of pieces and in any order."""
+"""Streams over the batch feed. A batch may arrive in any number of pieces and in any order.
+
+What an arrival shuffles and writes follows from its own size, however much the store already holds.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingloop.config import ErrorBudget
-from ratingloop.execution import concurrently
+from ratingloop.execution import concurrently, materialize
 from ratingloop.functions.times import SECONDS_PER_DAY
 from ratingloop.operators import cleaning, scoring
-from ratingloop.plans.ingestion import inspect_files, record_loads, stamp_rows
+from ratingloop.operators.batches import batch_sizes
+from ratingloop.plans.ingestion import count_files, record_loads, stamp_rows
+from ratingloop.plans.outcome import Outcome, finish
 from ratingloop.plans.scorers import Scorer
-from ratingloop.sources.store import Change, Store
+from ratingloop.sources.slices import Labels
+from ratingloop.sources.store import Change, Contents, Store
 from ratingloop.streaming.sink import StreamSettings, write_to_store
-from ratingloop.tables import BATCH_ERRORS, BUFFER, QUARANTINE, RATING_KEY, SCORED_RATINGS, UNIQUE_RATINGS
+from ratingloop.tables import (
+    BATCH_ERRORS,
+    BUFFER,
+    BUFFER_SIZES,
+    QUARANTINE,
+    RATING_KEY,
+    SCORED_RATINGS,
+    UNIQUE_ARRIVALS,
+    UNIQUE_RATINGS,
+)
 
 # Unique ratings are rewritten by the week. Weeks share this many slots, which bounds their number
 # whatever times arrive.
 _WEEK_SLOTS = 1_024
 
+# The store's mark for the state of the buffer that ``buffer_sizes`` describes.
+_COUNTED_BUFFER = "counted_buffer"
+
 
 def ingest_stream(feed: DataFrame, store: Store, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
-    """Add arriving rows to the buffer or the quarantine, and keep each batch's ledger count true."""
+    """Add arriving rows to the buffer or the quarantine, and keep each batch's ledger count true.
+
+    An arrival adds to the known sizes. The buffer is counted again only after another job has changed it.
+    """
 
     def apply(change: Change, arrival: DataFrame) -> None:
         now = settings.clock()
-        pieces = inspect_files(arrival)
-        labels = [piece.batch_id for piece in pieces]
-        earlier = change.read_slices(BUFFER, labels)
+        pieces = materialize(count_files(arrival))
+        labels = Labels.of(pieces)
+        counted = change.marks.get(_COUNTED_BUFFER) == change.revision(BUFFER)
+        before = change.read_or_empty(BUFFER_SIZES) if counted else batch_sizes(change.read_or_empty(BUFFER))
 
         def update_ledger() -> None:
-            stored = dict(earlier.groupBy("batch_id").count().collect())
-            counts = {piece.file_no: stored.get(piece.batch_id, 0) + piece.accepted for piece in pieces}
-            record_loads(change, counts, now)
+            grown = before.union(pieces.select("batch_id", "accepted")).groupBy("batch_id")
+            sizes = change.replace(BUFFER_SIZES, grown.agg(F.sum("records").alias("records"))).rows
+            record_loads(change, pieces.join(sizes, "batch_id").selectExpr("file_no", "records AS record_count"), now)
 
         rows, rejects = stamp_rows(arrival, now)
         concurrently(
             store.spark,
-            lambda: change.append(BUFFER, rows, labels),
-            lambda: change.append(QUARANTINE, rejects, labels),
+            lambda: change.append(BUFFER, rows, labels.listed),
+            lambda: change.append(QUARANTINE, rejects, labels.listed),
             update_ledger,
         )
+        change.marks[_COUNTED_BUFFER] = change.revision(BUFFER)
 
     return write_to_store(feed, store, "ingest", apply, settings)
 
@@ -52,10 +75,10 @@ def score_stream(
     settings: StreamSettings = StreamSettings(),
 ) -> StreamingQuery:
     """Store each accepted row with its prediction, and fold its error into its batch's metrics."""
+    score = scorer.for_arrivals()
 
     def apply(change: Change, arrival: DataFrame) -> None:
-        labels = [piece.batch_id for piece in inspect_files(arrival)]
-        scored = scorer.score(cleaning.accepted(cleaning.screen_feed(arrival)), labels)
+        scored = score(cleaning.accepted(cleaning.screen_feed(arrival)))
         rows = scored.withColumnRenamed("prediction", "predicted_rating").select(SCORED_RATINGS.columns)
         stored = change.append(SCORED_RATINGS, rows).rows
         piece = stored.groupBy("batch_id").agg(*scoring.error_measures("predicted_rating"))
@@ -78,23 +101,13 @@ def score_stream(
 def unique_stream(feed: DataFrame, store: Store, settings: StreamSettings = StreamSettings()) -> StreamingQuery:
     """Keep one row per user, movie and time, with its highest rating, however far apart copies arrive.
 
-    Streaming state would have to hold every key for ever. The stored table holds them anyway, so an
-    arrival is merged into it, and only the weeks that the arrival touches are rewritten.
+    Streaming state would have to hold every key for ever, and merging each late row into the stored table
+    would rewrite its whole week. So an arrival is only reduced and appended. ``current_unique_ratings`` shows
+    the merged rows at any moment, and ``fold_unique_ratings`` merges many arrivals into the table at once.
     """
 
     def apply(change: Change, arrival: DataFrame) -> None:
-        slots = [row.week_slot for row in arrival.select("week_slot").distinct().collect()]
-        merged = (
-            change.read_slices(UNIQUE_RATINGS, slots)
-            .unionByName(arrival)
-            .groupBy(*RATING_KEY, "week_slot")
-            .agg(
-                F.max("rating").alias("rating"),
-                F.sum("n_copies").alias("n_copies"),
-                F.min("first_file_no").alias("first_file_no"),
-            )
-        )
-        change.replace_slices(UNIQUE_RATINGS, merged, slots)
+        change.append(UNIQUE_ARRIVALS, _merge_copies(arrival))
 
     copies = cleaning.valid_rows(feed).selectExpr(
         *RATING_KEY,
@@ -104,3 +117,33 @@ def unique_stream(feed: DataFrame, store: Store, settings: StreamSettings = Stre
         f"pmod(ts DIV {7 * SECONDS_PER_DAY}, {_WEEK_SLOTS}) AS week_slot",
     )
     return write_to_store(copies, store, "unique", apply, settings)
+
+
+def current_unique_ratings(store: Contents) -> DataFrame:
+    """One row per key over everything that ``unique_stream`` has received, folded or not."""
+    slots, merged = _touched_weeks(store)
+    return store.read_or_empty(UNIQUE_RATINGS).where(~F.col("week_slot").isin(slots)).unionByName(merged)
+
+
+def fold_unique_ratings(store: Store) -> Outcome:
+    """Merge the waiting arrivals into ``unique_ratings``. Only the weeks that they touch are rewritten."""
+    store.refresh()
+    slots, merged = _touched_weeks(store)
+    with store.change() as change:
+        written = change.replace_slices(UNIQUE_RATINGS, merged, slots)
+        change.clear(UNIQUE_ARRIVALS)
+    return finish("fold_unique_ratings", store.read(UNIQUE_RATINGS), weeks=len(slots), rows_written=written.count)
+
+
+def _touched_weeks(store: Contents) -> tuple[list[int], DataFrame]:
+    waiting = store.read_or_empty(UNIQUE_ARRIVALS)
+    slots = [row.week_slot for row in waiting.select("week_slot").distinct().collect()]
+    return slots, _merge_copies(store.read_slices(UNIQUE_RATINGS, slots).unionByName(waiting))
+
+
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*RATING_KEY, "week_slot").agg(
+        F.max("rating").alias("rating"),
+        F.sum("n_copies").alias("n_copies"),
+        F.min("first_file_no").alias("first_file_no"),
+    )

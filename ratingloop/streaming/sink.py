@@ -1,7 +1,6 @@
 """Writing a stream into the store exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -9,12 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingloop.errors import Overtaken
-from ratingloop.execution import SHUFFLE_PARTITIONS, pin
+from ratingloop.execution import SHUFFLE_PARTITIONS, condense, pin
 from ratingloop.sources import files
 from ratingloop.sources.store import Change, Store
 from ratingloop.tables import Table
 
 
+def state_session(spark: SparkSession, partitions: int = 4) -> SparkSession:
+    """A session with the settings of ``spark``, from which to read a stream that keeps a running aggregate.
+
+    Such state is one row per day, feature or rating value, already combined in the reading tasks, so a few
+    ``partitions`` serve any volume. A stream takes that number from its session when it first starts.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set(SHUFFLE_PARTITIONS, partitions)
+    return session
+
+
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
@@ -24,13 +37,11 @@ class StreamSettings:
     """How a stream runs.
 
     With an ``interval`` such as ``"1 minute"`` it keeps running; without, it stops once it has caught
-    up. ``clock`` dates what it writes. The jobs' state is one row per day, feature or rating value,
-    already combined in the reading tasks, so a few ``state_partitions`` serve any volume.
+    up. ``clock`` dates what it writes.
     """
 
     interval: str | None = None
     clock: Callable[[], datetime] = utc_now
-    state_partitions: int = 4
 
 
 def write_to_store(
@@ -50,10 +61,7 @@ def write_to_store(
     mark = f"stream/{name}"
     stateful = output_mode != "append"
 
-    def process(arrival: DataFrame, number: int) -> None:
-        if stateful:
-            # Spark saves its state as the arrival is computed: do that once, even for a repeated one.
-            arrival, _ = pin(arrival)
+    def publish(arrival: DataFrame, number: int) -> None:
         store.refresh()
         while number > store.marks.get(mark, -1):
             try:
@@ -63,10 +71,17 @@ def write_to_store(
             except Overtaken:
                 store.refresh()
 
+    def process(arrival: DataFrame, number: int) -> None:
+        # Spark saves its state as the arrival is computed: do that once, even for a repeated one.
+        held = pin(arrival)[0] if stateful else arrival.persist()
+        try:
+            condense(store.spark, lambda: publish(held, number), keep=lambda _: None)
+        finally:
+            held.unpersist()
+
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(process).trigger(**trigger)
-    with _shuffle_partitions(stream.sparkSession, settings.state_partitions if stateful else None):
-        return writer.start(checkpointLocation=files.join(store.root, "_streams", name))
+    return writer.start(checkpointLocation=files.join(store.root, "_streams", name))
 
 
 def upsert(change: Change, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -74,14 +89,3 @@ def upsert(change: Change, table: Table, rows: DataFrame, key: Sequence[str]) ->
     old = change.read_or_empty(table)
     kept = old.join(rows, [old[name].eqNullSafe(rows[name]) for name in key], "anti")
     change.replace(table, kept.unionByName(rows.select(table.columns)).hint("rebalance"))
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, number: int | None) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, which fixes its number of state stores."""
-    before = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, number or before)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)

@@ -1,6 +1,7 @@
 """Building small tables and stores for tests, and reading results back."""
 
 import itertools
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -15,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratingloop.execution import local_frame
 from ratingloop.sources import files
-from ratingloop.sources.outputs import resolve
 from ratingloop.sources.store import Store
 from ratingloop.tables import Table
 
@@ -56,13 +56,38 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 
 
 def read_output(spark: SparkSession, path: Path) -> DataFrame:
-    return spark.read.parquet(resolve(spark, str(path)))
+    return spark.read.parquet(str(path))
 
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_moved_per_arrival(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """After the block, the rows that each arrival of a stream shuffled or wrote, from an event log in ``folder``."""
+    folder.mkdir()
+    jvm, context, moved = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), location, plain)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield moved
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    arrivals = {}
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if event["Event"] == "SparkListenerJobStart" and "streaming.sql.batchId" in event["Properties"]:
+            arrivals |= dict.fromkeys(event["Stage IDs"], int(event["Properties"]["streaming.sql.batchId"]))
+        elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in arrivals:
+            shuffled, written = event["Task Metrics"]["Shuffle Write Metrics"], event["Task Metrics"]["Output Metrics"]
+            moved[arrivals[event["Stage ID"]]] += shuffled["Shuffle Records Written"] + written["Records Written"]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
