@@ -4,6 +4,7 @@ import pytest
 
 from ratingloop import execution
 from ratingloop.errors import JobError
+from ratingloop.sources import files
 from tests.building import session_settings
 
 SHARED = "spark.checkpoint.dir"
@@ -25,6 +26,19 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
             execution.scratch_path(spark, "rows")
 
 
+def test_working_tables_are_removed_once_their_result_is_kept(spark, tmp_path):
+    working = []
+
+    def build():
+        working.extend(execution.concurrently(spark, lambda: execution.materialize(spark.range(3))))
+        return working[0].where("id > 0")
+
+    assert execution.condense(spark, build).count() == 2
+    assert not any(files.exists(spark, path) for path in working[0].inputFiles())
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_only_tiny_results_are_pinned_to_one_partition(spark):
     for n_rows, partitions in ((execution.ONE_TASK_ROWS, 1), (execution.ONE_TASK_ROWS + 1, 4)):
         pinned, tiny = execution.pin(spark.range(n_rows, numPartitions=4))

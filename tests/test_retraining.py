@@ -1,15 +1,27 @@
 from datetime import timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from ratingloop.config import DriftLimits, RetrainingCriteria
+from ratingloop.errors import JobError
 from ratingloop.operators.decisions import assess_retraining
-from ratingloop.plans import retraining, training
-from ratingloop.sources.outputs import resolve
+from ratingloop.plans import replay, retraining, training
+from ratingloop.plans.scorers import ServedScorer
+from ratingloop.queries import retraining as queries
 from ratingloop.sources.store import Store
-from ratingloop.tables import ALERTS, BATCH_FEED, BUFFER, DECISIONS, LEDGER, MODEL_METRICS, RATINGS
+from ratingloop.tables import (
+    ALERTS,
+    BATCH_FEED,
+    BUFFER,
+    DECISIONS,
+    LEDGER,
+    MODEL_METRICS,
+    QUARANTINE,
+    RATINGS,
+    SERVED_PREDICTIONS,
+    VALIDATIONS,
+)
 from tests.building import NOW, bag, fill, frame, read_output, stopping_at_publication
 
 ANY_BUFFER = RetrainingCriteria(min_buffer_rows=1)
@@ -61,12 +73,68 @@ def test_a_failed_training_is_logged_and_fails_the_run(stocked, tmp_path, monkey
     assert bag(stocked.read(DECISIONS), "decision", "reason") == {("trigger_failed", "drift_detected"): 1}
 
 
+def test_a_failed_export_is_logged_and_fails_the_run(stocked, tmp_path):
+    (tmp_path / "sets").write_text("a file where the folder should be")
+    outcome = retraining.retrain_and_release(stocked, NOW, tmp_path / "sets", ANY_BUFFER)
+    assert (outcome.report["outcome"], outcome.failure[:13]) == ("failed", "Export failed")
+    assert bag(stocked.read(DECISIONS), "decision") == {("trigger_failed",): 1}
+
+
+def test_the_query_fails_with_its_job(spark, data_root, monkeypatch):
+    monkeypatch.setattr(retraining, "write_training_sets", lambda *_: 1 / 0)
+    with pytest.raises(JobError, match="Export failed"):
+        queries.trigger_retraining(spark, str(data_root / "sf0.1"))
+
+
+@pytest.mark.parametrize(
+    "test_offset, logged, expected",
+    [(0.0, [], "released"), (0.0, [(1, "old", NOW, 0.0)], "not_better"), (1.0, [], "rejected")],
+)
+def test_only_a_model_that_passes_and_improves_is_released(store, tmp_path, test_offset, logged, expected):
+    train = [(user, movie, 1.0 + 3 * (movie % 2), 0, "train", NOW) for user in range(30) for movie in range(6)]
+    test = [(0, movie, 1.0 + 3 * movie + test_offset, 1, "test", NOW) for movie in (0, 1)]
+    fill(store, {RATINGS: train + test, BUFFER: [(1, 1, 4.0, 2), (1,)], ALERTS: [TRIGGERED], MODEL_METRICS: logged})
+    released = expected == "released"
+    with stopping_at_publication(2 + released):
+        retraining.retrain_and_release(store, NOW, tmp_path / "sets", ANY_BUFFER)
+    for _ in range(2):
+        row = retraining.retrain_and_release(store, NOW, tmp_path / "sets", ANY_BUFFER).result.first()
+        assert (row.due, row.outcome, *row[-2:]) == (True, expected, *((182, 0) if released else (180, 2)))
+    assert (training.CURRENT_MODEL in store.marks) == released
+    assert store.read(VALIDATIONS).where("NOT passed").isEmpty() == (expected != "rejected")
+    assert (store.read(DECISIONS).count(), store.read(MODEL_METRICS).count()) == (1, len(logged) + 1)
+
+
+def test_a_replay_merges_the_buffer_when_due_and_resumes_without_loading_it_again(spark, store):
+    fill(store, {RATINGS: [(1, 1, rating, 0, "train", NOW) for rating in (2.0, 4.0, None)]})
+    feed = frame(spark, BATCH_FEED, [(2, 1, 1, 5.0, 0), (2, 1, 2, 5.0, 0), (2, 1, 3, 7.0, 0), (9, 1, 1, 1.0, 0)])
+    buffer = frame(spark, BUFFER, [(1, 1, 2.0, 0, "batch_w1"), (1, 1, 4.0, 0, "batch_w1"), (1, 1, 1.0, 0, "batch_w2")])
+    scorer = ServedScorer(frame(spark, SERVED_PREDICTIONS, [(1, "batch_w2", 1, 1, 3.0)]))
+
+    def run():
+        offers = replay.weekly_offers(feed, buffer, 3)
+        return replay.replay_weeks(store, offers, scorer, NOW, DriftLimits(min_rows=2), ANY_BUFFER, weeks=3)
+
+    with stopping_at_publication(9):
+        run()
+    outcome = run()
+    assert sorted(outcome.result.collect()) == [
+        (1, 2, None, None, 2, 2, 0.0, False, False),
+        (2, 2, 2.0, 2.0, 4, 2, 0.5, True, True),
+        (3, 0, None, None, 0, 6, None, False, False),
+    ]
+    assert [week["degraded"] for week in outcome.report["weeks"]] == [False, True, False]
+    decided = [row.decision for row in sorted(store.read(DECISIONS).collect())]
+    assert decided == ["no_action", "trigger_mock", "no_action"]
+    assert [store.read(table).count() for table in (RATINGS, LEDGER, QUARANTINE, ALERTS)] == [7, 2, 1, 6]
+
+
 def test_exported_sets_run_in_time_order_and_replace_earlier_ones(as_if_huge, stocked, tmp_path):
     for _ in range(2):
         report = training.export_training_sets(stocked, tmp_path / "sets").report
     sizes = {name: about["rows"] for name, about in report.items()}
     assert sizes == {"train": 15, "buffer": 1, "test": 5, "combined": 16}
-    paths = sorted(Path(resolve(stocked.spark, tmp_path / "sets/latest/ratings_train.parquet")).glob("*.parquet"))
+    paths = sorted((tmp_path / "sets/training_sets/ratings_train.parquet").glob("*.parquet"))
     times = [ts for path in paths for ts in pq.read_table(path)["ts"].to_pylist()]
     assert len(paths) > 1
     assert times == sorted((n * 7) % 20 for n in range(15))
@@ -85,4 +153,4 @@ def test_a_cycle_resumes_after_a_stop_at_any_step(spark, stocked, tmp_path, stop
     assert tuple(cycle().result.first()) == pytest.approx((2, 3, 0.8, 2 / 3, 1.0, 3, 1, True))
     stocked.refresh()
     assert [stocked.read(table).count() for table in (BUFFER, LEDGER, ALERTS, DECISIONS)] == [3, 1, 4, 1]
-    assert read_output(spark, tmp_path / "sets/latest/ratings_combined.parquet").count() == 18
+    assert read_output(spark, tmp_path / "sets/training_sets/ratings_combined.parquet").count() == 18
