@@ -1,6 +1,6 @@
 """Relational databases, written and read in parallel over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
@@ -12,10 +12,11 @@ from ratingloop.execution import is_local_mode, scratch_path
 from ratingloop.functions.numbers import finite
 from ratingloop.sources import files
 from ratingloop.sources.external import conform
-from ratingloop.tables import RATING_KEY, RATINGS, Table
+from ratingloop.tables import DOUBLE, VECTOR, Table
 
 URL_SETTING = "spark.ratingloop.jdbc.url"
 
+_SLOT = "read_slot"
 _SHARING_COLUMNS = ("id", "ts", "timestamp", "item_id", "movieId")
 
 
@@ -48,39 +49,66 @@ class Database:
         return cls(f"jdbc:derby:{medium}:{home.path};create=true", connections=4)
 
 
-def write_ratings(ratings: DataFrame, database: Database, table: str, *, replace: bool) -> None:
-    """Replace the database table with these ratings, or append them to it.
+@dataclass(frozen=True)
+class DatabaseTable:
+    """The copy of any declared ``table`` that a database keeps under ``name``.
+
+    Many databases refuse NaN and infinities. They become null, except in the columns of ``exact_numbers``, where
+    they travel as text in a column beside. ``labels`` are text columns that are short and never null, so that the
+    database can filter and group by them; other text may have any length. Vectors are stored as JSON.
 
-    Many databases refuse NaN and infinities, so such a rating travels as text in ``odd_rating``.
-    ``read_slot`` spreads the rows evenly over the connections that will read them.
+    Each row also has the indexed ``read_slot`` of the connection that wrote it, so a connection that reads the
+    table fetches its share without scanning the others'.
     """
-    rows = ratings.select(RATINGS.columns).withColumns(
-        {
-            "rating": finite("rating"),
-            "odd_rating": F.expr("if(abs(rating) >= double('inf'), string(rating), '')"),
-            "read_slot": F.hash(*RATING_KEY, F.spark_partition_id()),
-        }
-    )
-    rows.write.options(
-        batchsize=database.rows_per_trip,
-        numPartitions=database.connections,
-        createTableColumnTypes="data_split VARCHAR(255), odd_rating VARCHAR(9)",
-    ).jdbc(database.url, table, "overwrite" if replace else "append", dict(database.properties))
-
-
-def read_ratings(spark: SparkSession, database: Database, table: str) -> DataFrame:
-    """The ratings of a table made by ``write_ratings``. Filters on them run in the database."""
-    rows = _reader(spark, database).jdbc(
-        database.url,
-        table,
-        column="read_slot",
-        lowerBound=-(2**31),
-        upperBound=2**31 - 1,
-        numPartitions=database.connections,
-        properties=dict(database.properties),
-    )
-    rating = F.coalesce("rating", F.col("odd_rating").try_cast("double"))
-    return rows.withColumn("rating", rating).select(RATINGS.columns)
+
+    spark: SparkSession
+    database: Database
+    table: Table
+    name: str
+    exact_numbers: Collection[str] = ()
+    labels: Collection[str] = ()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Create the table anew with its full schema, holding ``rows``."""
+        self._write(rows, "overwrite")
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        properties.putAll(dict(self.database.properties))
+        connection = jvm.java.sql.DriverManager.getConnection(self.database.url, properties)
+        try:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            index = f"{self.name.rpartition('.')[2]}_by_slot"
+            connection.createStatement().execute(f"CREATE INDEX {index} ON {self.name} ({quote}{_SLOT}{quote})")
+        finally:
+            connection.close()
+
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows, "append")
+
+    def read(self) -> DataFrame:
+        """The rows in the declared schema. Filters on them run in the database."""
+        n, properties = self.database.connections, dict(self.database.properties)
+        reader = _reader(self.spark, self.database)
+        rows = reader.jdbc(self.database.url, self.name, _SLOT, 0, n, numPartitions=n, properties=properties)
+        restored = {name: F.coalesce(name, F.col(f"odd_{name}").try_cast("double")) for name in self.exact_numbers}
+        return conform(rows.withColumns(restored), self.table)
+
+    def count_by(self, label: str) -> dict[str, int]:
+        """The number of rows for each value of one of the ``labels``, as counted by the database."""
+        counted = f'(SELECT "{label}", COUNT(*) AS n FROM {self.name} GROUP BY "{label}") counted'
+        counts = self.spark.read.jdbc(self.database.url, counted, properties=dict(self.database.properties))
+        return dict(counts.collect())
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        portable = {DOUBLE: finite, VECTOR: F.to_json}
+        columns = [portable.get(column.dataType, F.col)(column.name).alias(column.name) for column in self.table.schema]
+        odd = {f"odd_{name}": f"if(abs({name}) >= double('inf'), string({name}), '')" for name in self.exact_numbers}
+        columns += [F.expr(text).alias(name) for name, text in odd.items()]
+        slotted = rows.repartition(self.database.connections).select(*columns, F.spark_partition_id().alias(_SLOT))
+        writer = slotted.write.option("batchsize", self.database.rows_per_trip)
+        if short := [*self.labels, *odd]:
+            writer = writer.option("createTableColumnTypes", ", ".join(f"{name} VARCHAR(255)" for name in short))
+        writer.jdbc(self.database.url, self.name, mode, dict(self.database.properties))
 
 
 def read_foreign_table(spark: SparkSession, database: Database, table: Table) -> DataFrame:

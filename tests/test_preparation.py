@@ -5,12 +5,11 @@ import pytest
 
 from ratingloop.errors import JobError
 from ratingloop.operators import catalogue, quality
-from ratingloop.plans import loading, preparation
+from ratingloop.plans import ingestion, loading, preparation
 from ratingloop.queries import movies as movie_queries
-from ratingloop.sources.database import Database, read_ratings
+from ratingloop.sources.database import Database, DatabaseTable
 from ratingloop.sources.external import read_external
 from ratingloop.sources.landing import read_landing
-from ratingloop.sources.outputs import resolve
 from ratingloop.tables import (
     ALERTS,
     BUFFER,
@@ -19,6 +18,7 @@ from ratingloop.tables import (
     MODEL_METRICS,
     MOVIES,
     MOVIES_WITH_FEATURES,
+    QUARANTINED_LINES,
     RATINGS,
     RAW_CSV_LINES,
     RAW_RATINGS,
@@ -35,7 +35,7 @@ def delivered(spark, files: dict[str, list[str]]):
 
 def test_a_delivery_is_typed_quarantined_and_replaced_only_by_a_complete_one(spark, tmp_path):
     def tables() -> set[str]:
-        return {path.stem for path in Path(resolve(spark, tmp_path / "latest")).glob("*.parquet")}
+        return {path.stem for path in (tmp_path / "delivery").glob("*.parquet")}
 
     partial = {"ratings.csv": ["1,2,3.5,4", "1,2"], "movies.csv": [""], "genome-scores.csv": [""]}
     required = partial | {"genome-tags.csv": ["1,slow"]}
@@ -46,8 +46,8 @@ def test_a_delivery_is_typed_quarantined_and_replaced_only_by_a_complete_one(spa
 
     assert preparation.load_delivery(delivered(spark, required), tmp_path).failure is None
     assert tables() == {"ratings", "movies", "genome_scores", "genome_tags", "quarantined_lines"}
-    assert bag(read_output(spark, tmp_path / "latest/ratings.parquet")) == {(1, 2, 3.5, 4): 1}
-    assert bag(read_output(spark, tmp_path / "latest/quarantined_lines.parquet")) == {(1, "ratings.csv", "1,2"): 1}
+    assert bag(read_output(spark, tmp_path / "delivery/ratings.parquet")) == {(1, 2, 3.5, 4): 1}
+    assert bag(read_output(spark, tmp_path / "delivery/quarantined_lines.parquet")) == {(1, "ratings.csv", "1,2"): 1}
 
 
 def test_prepared_sets_account_for_every_row(spark, tmp_path):
@@ -62,8 +62,8 @@ def test_prepared_sets_account_for_every_row(spark, tmp_path):
         "rows_written": {"train": 7, "test": 2, "buffer": 1},
     }
     assert bag(outcome.result.where("ts = 0")) == {(1, 0, 4.5, 0, "train"): 1}
-    assert bag(read_output(spark, tmp_path / "latest/sets/portion=buffer")) == {good[-1]: 1}
-    reasons = bag(read_output(spark, tmp_path / "latest/quarantine"), "reasons")
+    assert bag(read_output(spark, tmp_path / "prepared/sets/portion=buffer")) == {good[-1]: 1}
+    reasons = bag(read_output(spark, tmp_path / "prepared/quarantine"), "reasons")
     assert reasons == {("null_user_id,rating_out_of_range",): 1, ("null_rating,null_ts",): 1}
 
 
@@ -114,6 +114,44 @@ def test_genre_components_of_catalogues_with_little_to_tell_apart(spark, genres,
     assert projection.variance_shares == shares
 
 
+def test_five_thousand_genres_are_all_encoded_and_give_true_components(spark):
+    chance = np.random.default_rng(3)
+    vectors = np.zeros((400, 5_020))
+    vectors[:, :20] = chance.random((400, 20)) < np.linspace(0.05, 0.5, 20)
+    vectors[chance.integers(0, 400, (2, 5_000)), np.arange(20, 5_020)] = 1
+    genres = ["|".join(f"{genre:04d}" for genre in np.flatnonzero(vector)) for vector in vectors]
+    movies = frame(spark, MOVIES, [(number, "t", listed) for number, listed in enumerate(genres)])
+    encoding = catalogue.encode_genres(movies)
+    assert sorted(encoding.vocabulary.collect()) == [(f"{genre:04d}", genre + 1) for genre in range(5_020)]
+    assert [row.genre_vector for row in sorted(encoding.movies.collect())] == vectors.tolist()
+
+    centred = vectors - vectors.mean(axis=0)
+    _, spreads, loadings = np.linalg.svd(centred, full_matrices=False)
+    leading = loadings[:10].T * np.sign(loadings[range(10), np.abs(loadings[:10]).argmax(axis=1)])
+    projection = catalogue.genre_components(movies)
+    features = np.array([row.pca_features for row in sorted(projection.rows.collect())])
+    assert features == pytest.approx(centred @ leading, abs=1e-7)
+    assert projection.variance_shares == pytest.approx(spreads[:10] ** 2 / (spreads**2).sum())
+
+
+def test_a_store_built_twice_from_a_delivery_has_each_rating_once(spark, store, tmp_path):
+    ratings = [f"1,{n},3.5,{n}" for n in range(50)] + ["1,0,4.5,0", "1,1,9,1", "1,1"]
+    lines = {"ratings.csv": ratings, "movies.csv": ["1,One,A|B", "1,One,A|B", "2,Two,", ",No id,C"]}
+    landing = tmp_path / "landing"
+    with pytest.raises(JobError, match="absent: movies.csv$"):
+        loading.build_store(store, delivered(spark, {"ratings.csv": ratings}), landing, NOW)
+    for _ in range(2):
+        placed = loading.build_store(store, delivered(spark, lines), landing, NOW).result
+        assert store.read(BUFFER).isEmpty()
+        assert ingestion.ingest_next_batch(store, read_landing(spark, landing), NOW).report["records_ingested"] == 1
+    assert bag(placed, "destination") == {("train",): 31, ("test",): 14} | {(f"batch_w{n}",): 1 for n in range(1, 6)}
+    assert bag(placed.where("ts = 0"), "rating") == {(4.5,): 1}
+    reasons = bag(store.read(QUARANTINED_LINES), "reasons")
+    assert reasons == {("rating_out_of_range",): 1, ("malformed",): 1, ("null_item_id",): 1}
+    movies = store.read(MOVIES_WITH_FEATURES).selectExpr("title", "size(pca_features)")
+    assert bag(movies) == {("One", 2): 1, ("Two", 2): 1}
+
+
 def test_a_new_load_replaces_the_data_and_keeps_the_logs(spark, store):
     fill(store, {BUFFER: [(1, 1, 3.0, 0, "batch_w1")], LEDGER: [(1, "batch_w1")]})
     ratings = frame(spark, RAW_RATINGS, [(1, 1, 3.0, ts) for ts in range(10)])
@@ -134,7 +172,7 @@ def test_validation_separates_rows_and_counts_broken_rules(spark, store, tmp_pat
         "passed": {"ratings": 1, "ratings_buffer": 0},
         "broken_rules": {"ratings.bad_split": 1, "ratings.rating_out_of_range": 1, "ratings_buffer.null_item_id": 1},
     }
-    assert bag(read_output(spark, tmp_path / "latest/ratings.parquet")) == {(1, 1, 3.7, 0, "train", NOW): 1}
+    assert bag(read_output(spark, tmp_path / "validated/ratings.parquet")) == {(1, 1, 3.7, 0, "train", NOW): 1}
 
 
 def test_schemas_are_compared_by_type_family(spark):
@@ -148,10 +186,27 @@ def test_a_database_load_replaces_the_table_and_filters_in_the_database(spark):
     for _ in range(2):
         outcome = loading.load_database(frame(spark, RATINGS, rows), database)
     assert bag(outcome.result) == {rows[0]: 2}
-    assert read_ratings(spark, database, "ratings").count() == 3
+    assert DatabaseTable(spark, database, RATINGS, "ratings").read().count() == 3
     assert "*EqualTo(data_split,train)" in plan_of(outcome.result)
 
 
+def test_any_declared_table_survives_the_database(spark, monkeypatch):
+    database = Database.embedded(spark)
+    movies = [(1, " É" * 40_000 + " ", "", [0.1, -2.0]), (2**62, "", None, None)]
+    copy = DatabaseTable(spark, database, MOVIES_WITH_FEATURES, "features")
+    copy.replace(frame(spark, MOVIES_WITH_FEATURES, movies))
+    assert sorted(copy.read().collect()) == movies
+
+    buffered = [(1, 1, NAN, 0, label, NOW) for label in (None, "a", "a ")]
+    tables = frame(spark, MOVIES, movies), frame(spark, BUFFER, buffered)
+    for _ in range(2):
+        outcome = loading.load_movies_and_buffer(*tables, database)
+    assert outcome.report == {"movies": 2, "buffer_rows": 3}
+    monkeypatch.setattr(DatabaseTable, "append", lambda *_: None)
+    with pytest.raises(JobError, match="batches differ"):
+        loading.load_movies_and_buffer(*tables, database)
+
+
 def test_a_missing_database_connection_is_an_error(spark):
     with pytest.raises(JobError, match="no database connection"):
         Database.from_session(spark)
