@@ -21,6 +21,11 @@ def fixed_point(value: Column | str, places: int) -> Column:
     return F.coalesce(digits, F.lit(NOT_AVAILABLE))
 
 
+def as_printed(value: Column | str, places: int) -> Column:
+    """The number that ``fixed_point`` shows. Unlike ``bround``, it takes only true halves for halves."""
+    return F.coalesce(fixed_point(value, places).try_cast("double"), value)
+
+
 def with_thousands(value: Column | str) -> Column:
     """A whole number like ``52,300``; ``N/A`` for null."""
     return F.coalesce(F.format_number(value, 0), F.lit(NOT_AVAILABLE))

@@ -1,6 +1,6 @@
 """How active users and movies are, and filters that drop the rarely seen ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.config import MinimumActivity
@@ -10,6 +10,9 @@ from ratingloop.operators.ordering import Running, with_running
 from ratingloop.sources.parquet import write_parquet
 from ratingloop.tables import PAIR
 
+# An id with fewer than this many times the minimum of rows may soon fall short.
+_WATCHED_MULTIPLE = 2
+
 
 def rows_per_id(ratings: DataFrame) -> DataFrame:
     """``is_user``, ``id`` and ``n_rows`` for every user and every movie, from one scan."""
@@ -52,29 +55,37 @@ def filter_low_activity(ratings: DataFrame, minimum: MinimumActivity = MinimumAc
 def activity_core(ratings: DataFrame, minimum: MinimumActivity = MinimumActivity()) -> DataFrame:
     """The largest subset of the rows within which every user and movie is active enough.
 
-    Ids that fall short are peeled off until none is left. Each pass rewrites only the counts per id:
-    the ids that leave subtract their rows from their partners, and the links stay where they are.
+    Ids that fall short are peeled off until none is left, and subtract their rows from their partners' counts.
+    A pass reads only the links of the *watched* ids, those near the minimum, and these links shrink as ids
+    leave. All links are read again only when an id falls short that was not watched.
     """
     pairs = materialize(ratings.dropna(subset=PAIR).groupBy(*PAIR).agg(F.count("*").alias("n_rows")))
-    links = pairs.selectExpr("true AS is_user", "user_id AS id", "item_id AS partner", "n_rows").union(
+    all_links = pairs.selectExpr("true AS is_user", "user_id AS id", "item_id AS partner", "n_rows").union(
         pairs.selectExpr("false", "item_id", "user_id", "n_rows")
     )
-    too_quiet = _too_quiet(minimum)
-    changes = links.drop("partner")
+    key, too_quiet, watched = ["is_user", "id"], _too_quiet(minimum), F.col("watched")
+    tallies = {"leaving": too_quiet, "unwatched": too_quiet & ~watched, "watched": watched}
+    links, n_watched, changes = all_links, 0, all_links.selectExpr(*key, "n_rows", "false AS watched")
     while True:
         # An id without rows left has no partners left either, so it needs no pass of its own.
-        remaining = changes.groupBy("is_user", "id").agg(F.sum("n_rows").alias("n_rows")).where("n_rows > 0")
+        summed = changes.groupBy(key).agg(F.sum("n_rows").alias("n_rows"), F.bool_or(watched).alias("watched"))
         path = scratch_path(ratings.sparkSession, "counts")
-        counts = write_parquet(remaining, path, leaving=F.count_if(too_quiet))
-        if not counts.measures["leaving"]:
-            return _rows_of(ratings, counts.rows)
-        leaving = counts.rows.where(too_quiet).drop("n_rows")
-        cut = lookup(links, leaving, ["is_user", "id"], "semi", table_rows=counts.measures["leaving"])
-        changes = counts.rows.where(~too_quiet).union(cut.selectExpr("NOT is_user", "partner", "-n_rows"))
+        measures = {name: F.count_if(condition) for name, condition in tallies.items()}
+        written = write_parquet(summed.where("n_rows > 0"), path, **measures)
+        counts, tally = written.rows, written.measures
+        if not tally["leaving"]:
+            return _rows_of(ratings, counts)
+        n_watched = max(n_watched, tally["watched"])
+        if tally["unwatched"]:
+            links, counts = all_links, counts.withColumn("watched", _too_quiet(minimum, _WATCHED_MULTIPLE))
+        if tally["unwatched"] or 2 * tally["watched"] < n_watched:
+            links, n_watched = materialize(lookup(links, counts.where(watched).select(key), key, "semi")), 0
+        cut = lookup(links, counts.where(too_quiet).select(key), key, "semi", table_rows=tally["leaving"])
+        changes = counts.where(~too_quiet).union(cut.selectExpr("NOT is_user", "partner", "-n_rows", "false"))
 
 
-def _too_quiet(minimum: MinimumActivity):
-    return F.col("n_rows") < F.when(F.col("is_user"), minimum.min_user_rows).otherwise(minimum.min_item_rows)
+def _too_quiet(minimum: MinimumActivity, multiple: int = 1) -> Column:
+    return F.col("n_rows") < multiple * F.when(F.col("is_user"), minimum.min_user_rows).otherwise(minimum.min_item_rows)
 
 
 def _rows_of(ratings: DataFrame, counts: DataFrame) -> DataFrame:

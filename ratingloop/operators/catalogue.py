@@ -62,9 +62,10 @@ def encode_genres(movies: DataFrame) -> GenreEncoding:
     listings = movies.select("item_id", F.explode(genre_set()).alias("genre"))
     ordered = with_position(listings.select("genre").distinct(), ["genre"])
     vocabulary = write_parquet(ordered, scratch_path(movies.sparkSession, "genres"))
-    placed = lookup(listings, vocabulary.rows, ["genre"]).groupBy("item_id").agg(F.collect_set("position").alias("_ones"))
+    numbered = lookup(listings, vocabulary.rows, ["genre"])
+    placed = movies.join(numbered.groupBy("item_id").agg(F.collect_set("position").alias("_ones")), "item_id", "left")
     flags = f"transform(array_repeat(0, {vocabulary.count}), (_, n) -> double(array_contains(genre_positions, n + 1)))"
-    encoded = movies.join(placed, "item_id", "left").withColumn("genre_positions", F.expr("sort_array(nvl(_ones, array()))"))
+    encoded = placed.withColumn("genre_positions", F.expr("sort_array(coalesce(_ones, array()))"))
     return GenreEncoding(encoded.drop("_ones").withColumn("genre_vector", F.expr(flags)), vocabulary.rows)
 
 

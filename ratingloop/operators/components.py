@@ -73,7 +73,8 @@ def _eigenvectors(
     basis = features.selectExpr("feature", "mean", f"transform(sequence(1, {block}), n -> {start}) AS vector")
     for _ in range(_MAX_ROUNDS):
         scores = lookup(cells, materialize(_times(cells, key, basis, width)), [key], "inner")
-        images = scores.groupBy("feature").agg(weighted_sum("vector", f"(value * copies / {n_rows})", width).alias("image"))
+        image = weighted_sum("vector", f"(value * copies / {n_rows})", width)
+        images = scores.groupBy("feature").agg(image.alias("image"))
         stacked = "concat(vector, image, array(mean)) AS vector"
         state = materialize(basis.join(images, "feature").selectExpr("feature", "mean", stacked))
         inner, moments, means = np.split(_inner_products(state, width), [width, 2 * width], axis=1)

@@ -1,6 +1,7 @@
 """Joins of big fact tables, in which one key may hold a large share of the rows."""
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -15,6 +16,10 @@ from ratingloop.tables import INT, LONG, schema_of
 _SAMPLE_FRACTION = 0.01
 _SALTS_PER_TASK = 4
 
+# The hot keys of the tables joined last, by the hash of their plan, so that a job samples each table once.
+_REMEMBERED_TABLES = 32
+_hot_keys: deque[tuple[tuple, list[dict]]] = deque(maxlen=_REMEMBERED_TABLES)
+
 
 def fits_in_memory(table: DataFrame, n_rows: int | None = None, pieces: int = 1) -> bool:
     """Whether ``table``, or each of that many ``pieces`` of it, is within the session's broadcast threshold.
@@ -27,6 +32,18 @@ def fits_in_memory(table: DataFrame, n_rows: int | None = None, pieces: int = 1)
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit * pieces
 
 
+def _find_hot_keys(hashes: DataFrame, slots: int) -> list[dict]:
+    identity = (hashes.semanticHash(), slots)
+    if (hot := dict(_hot_keys.copy()).get(identity)) is not None:
+        return hot
+    sample = hashes.sample(_SAMPLE_FRACTION, seed=0)
+    counts = dict(sample.rollup("_key").count().orderBy(F.desc("count")).take(slots + 1))
+    rows_per_salt = max(counts.pop(None, 0) / slots, 1)
+    hot = [{"_key": key, "_salts": math.ceil(n / rows_per_salt)} for key, n in counts.items() if n > rows_per_salt]
+    _hot_keys.append((identity, hot))
+    return hot
+
+
 class _Salting:
     """Spreads each hot key of a fact table over a number of salts that suits its share of rows.
 
@@ -36,16 +53,8 @@ class _Salting:
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
         spark = facts.sparkSession
-        slots = _SALTS_PER_TASK * shuffle_partitions(spark)
         self._hash = F.xxhash64(*keys)
-        sample = facts.select(self._hash.alias("_key")).sample(_SAMPLE_FRACTION, seed=0)
-        counts = dict(sample.rollup("_key").count().orderBy(F.desc("count")).take(slots + 1))
-        rows_per_salt = max(counts.pop(None, 0) / slots, 1)
-        hot = [
-            {"_key": key, "_salts": math.ceil(count / rows_per_salt)}
-            for key, count in counts.items()
-            if count > rows_per_salt
-        ]
+        hot = _find_hot_keys(facts.select(self._hash.alias("_key")), _SALTS_PER_TASK * shuffle_partitions(spark))
         self._hot = F.broadcast(local_frame(spark, hot, schema_of(_key=LONG, _salts=INT))) if hot else None
         self.keys = [*keys, "_salt"] if hot else list(keys)
 

@@ -18,3 +18,8 @@ def test_the_core_peels_a_chain_that_one_pass_only_shortens(spark):
 def test_repeated_rows_count_towards_the_core(spark):
     ratings = frame(spark, RAW_RATINGS, [(1, 1, 3.0, 0), (1, 1, 3.0, 0), (2, 2, 3.0, 0)])
     assert bag(activity_core(ratings, TWO_EACH)) == {(1, 1, 3.0, 0, 2, 2): 2}
+
+
+def test_an_id_far_above_the_minimum_still_leaves_with_its_partners(spark):
+    pairs = [(1, item) for item in range(10)] + [(2, 0), (2, 20), (3, 20), (3, 20)]
+    assert bag(activity_core(frame(spark, RAW_RATINGS, pairs), TWO_EACH)) == {(3, 20, None, None, 2, 2): 2}
