@@ -1,6 +1,7 @@
 """The command line's jobs. Each public function is one command, and its parameters are its options."""
 
 import inspect
+from dataclasses import replace
 from datetime import datetime
 from typing import Literal
 
@@ -21,6 +22,7 @@ from ratingloop.models.hybrid import COLLABORATIVE_WEIGHT
 from ratingloop.operators.cleaning import of_split
 from ratingloop.plans import ingestion, loading, maintenance, monitoring, preparation, retraining, scoring, training
 from ratingloop.plans.outcome import Outcome, finish
+from ratingloop.plans.replay import replay_weeks
 from ratingloop.plans.reports import REPORTS
 from ratingloop.plans.scorers import ModelScorer, Scorer, ServedScorer
 from ratingloop.queries.index import QUERIES
@@ -28,13 +30,13 @@ from ratingloop.sources.csv import read_delivery
 from ratingloop.sources.database import Database
 from ratingloop.sources.external import read_external
 from ratingloop.sources.landing import read_landing, stream_landing
-from ratingloop.sources.outputs import Output, resolve
+from ratingloop.sources.outputs import Output
 from ratingloop.sources.parquet import stream_parquet, write_parquet
 from ratingloop.sources.service import read_answers
 from ratingloop.sources.store import Store
 from ratingloop.streaming import ingestion as feed_streams
 from ratingloop.streaming import monitoring as board_streams
-from ratingloop.streaming.sink import StreamSettings
+from ratingloop.streaming.sink import StreamSettings, state_session
 
 _STORE_TABLES = {table.name: table for table in tables.STORE_TABLES}
 _DATABASE_TABLES = tuple(table.name for table in tables.CORE_TABLES)
@@ -51,11 +53,16 @@ def _scorer(store: Store, answers: str | None) -> Scorer:
 
 
 def _present(name: str, rows: DataFrame, target: str | None, show: int) -> Outcome:
-    output = Output(rows.sparkSession, target) if target else None
-    if output:
-        rows = write_parquet(rows, output.folder).rows
-    outcome = finish(name, rows, first_rows=[row.asDict() for row in rows.take(show)])
-    return outcome.published(output) if output else outcome
+    if not target:
+        return finish(name, rows, first_rows=[row.asDict() for row in rows.take(show)])
+    output = Output(rows.sparkSession, target, name)
+    written = write_parquet(rows, output.draft())
+    return _present(name, written.rows, None, show).published(output, written)
+
+
+def build_store(store: Store, source: str, landing: str, as_of: datetime) -> Outcome:
+    """Go from a folder of raw CSV files to a loaded store and a landing folder with five batches."""
+    return loading.build_store(store, read_delivery(store.spark, source), landing, as_of)
 
 
 def load_delivery(spark: SparkSession, source: str, target: str) -> Outcome:
@@ -109,6 +116,12 @@ def load_database(store: Store, table: str = tables.RATINGS.name) -> Outcome:
     return loading.load_database(store.read(tables.RATINGS), Database.from_session(store.spark), table)
 
 
+def load_movies_and_buffer(store: Store, suffix: str = "") -> Outcome:
+    """Copy the movies and the buffer into the database that the setting spark.ratingloop.jdbc.url names."""
+    movies, buffer = store.read(tables.MOVIES), store.read(tables.BUFFER)
+    return loading.load_movies_and_buffer(movies, buffer, Database.from_session(store.spark), suffix)
+
+
 def import_database(store: Store, names: tuple[str, ...] = _DATABASE_TABLES) -> Outcome:
     """Copy tables into the store from the database that the setting spark.ratingloop.jdbc.url names."""
     if unknown := set(names) - set(_STORE_TABLES):
@@ -145,6 +158,15 @@ def score(store: Store, budget: ErrorBudget, answers: str | None = None, batch:
     return scoring.score_batches(store, _scorer(store, answers), batch, budget)
 
 
+def score_batch(
+    store: Store, batch: str, budget: ErrorBudget, answers: str | None = None, target: str | None = None, show: int = 20
+) -> Outcome:
+    """Score one batch and list its ratings in time order. Prints the first, and writes all to a target."""
+    scored = scoring.score_named_batch(store, _scorer(store, answers), batch, budget)
+    listed = _present("scored_batch", scored.result, target, show)
+    return replace(listed, report=scored.report | listed.report)
+
+
 def log_performance(store: Store, as_of: datetime, budget: ErrorBudget) -> Outcome:
     """Log each batch's prediction error as alerts."""
     return scoring.log_performance_alerts(store, as_of, budget)
@@ -176,11 +198,36 @@ def cycle(
     export_to: str,
     limits: DriftLimits,
     criteria: RetrainingCriteria,
+    budget: ErrorBudget,
+    answers: str | None = None,
     train: bool = False,
 ) -> Outcome:
-    """Load outstanding batches, check for drift and decide on retraining."""
+    """Load outstanding batches, check for drift and decide on retraining. Batches are scored by the service's
+    answers, or else by the current model if there is one."""
+    feed = read_landing(store.spark, landing)
+    scorer = _scorer(store, answers) if answers or training.CURRENT_MODEL in store.marks else None
+    return retraining.monitoring_cycle(store, feed, as_of, export_to, scorer, limits, criteria, train, budget)
+
+
+def release(
+    store: Store, as_of: datetime, export_to: str, criteria: RetrainingCriteria, budget: ErrorBudget
+) -> Outcome:
+    """Retrain if that is due. If the model passes and improves, serve it and merge the buffer into train."""
+    return retraining.retrain_and_release(store, as_of, export_to, criteria, budget=budget)
+
+
+def replay(
+    store: Store,
+    landing: str,
+    answers: str,
+    as_of: datetime,
+    limits: DriftLimits,
+    criteria: RetrainingCriteria,
+    budget: ErrorBudget,
+) -> Outcome:
+    """Replay the eight weeks up to a date in a spare store, to see when retraining would have been due."""
     feed = read_landing(store.spark, landing)
-    return retraining.monitoring_cycle(store, feed, as_of, export_to, limits=limits, criteria=criteria, train=train)
+    return replay_weeks(store, feed, _scorer(store, answers), as_of, limits, criteria, budget)
 
 
 def export_sets(store: Store, target: str) -> Outcome:
@@ -189,7 +236,7 @@ def export_sets(store: Store, target: str) -> Outcome:
 
 
 def retrain(store: Store, training_set: str, test_set: str, as_of: datetime) -> Outcome:
-    """Train and evaluate a model, and promote it if it is the best so far."""
+    """Train and evaluate a model, and serve it if it is the best so far and passes validation."""
     sets = [read_external(store.spark, path, tables.RAW_RATINGS) for path in (training_set, test_set)]
     return training.retrain_and_promote(store, *sets, as_of)
 
@@ -219,6 +266,11 @@ def recommend(store: Store, target: str, length: int = 10) -> Outcome:
     return training.write_recommendations(store, target, length, training.load_model(store))
 
 
+def recommend_to_newcomers(store: Store, target: str, length: int = 50) -> Outcome:
+    """Write lists for the buffer's users whom the current model has never seen, without retraining it."""
+    return training.recommend_to_newcomers(training.load_model(store), store.read(tables.BUFFER), target, length)
+
+
 def train_hybrid(store: Store, genome_scores: str, target: str, weight: float = COLLABORATIVE_WEIGHT) -> Outcome:
     """Train the blend of collaborative and content-based prediction, and report its test errors."""
     scores = read_external(store.spark, genome_scores, tables.GENOME_SCORES)
@@ -230,6 +282,16 @@ def merge_buffer(store: Store, as_of: datetime) -> Outcome:
     return maintenance.merge_buffer(store, as_of)
 
 
+def clear_buffer(store: Store) -> Outcome:
+    """Discard the buffered ratings, without merging them, to begin a new cycle."""
+    return maintenance.clear_buffer(store)
+
+
+def fold_unique_ratings(store: Store) -> Outcome:
+    """Merge what a running stream of unique ratings has received into their table."""
+    return feed_streams.fold_unique_ratings(store)
+
+
 def drop_batches(store: Store, batches: tuple[str, ...]) -> Outcome:
     """Remove batches from buffer and ledger so that they can be loaded again."""
     return maintenance.drop_batches(store, list(batches))
@@ -262,7 +324,7 @@ def query(
 ) -> Outcome:
     """Run a ready-made query on a folder of tables. Prints its first rows, and writes all of it to a target."""
     dated = {"as_of": as_of} if "as_of" in inspect.signature(QUERIES[name]).parameters else {}
-    return _present(name, QUERIES[name](spark, resolve(spark, source), **dated), target, show)
+    return _present(name, QUERIES[name](spark, source, **dated), target, show)
 
 
 def stream(
@@ -278,10 +340,11 @@ def stream(
     """Follow a landing folder, or for alert-status a folder of alert rows. Stops once caught up,
     unless an interval such as "1 minute" is given."""
     settings = StreamSettings(interval)
+    session = state_session(store.spark) if job in ("daily", "drift", "alert-status") else store.spark
     if job == "alert-status":
-        rows = stream_parquet(store.spark, source, tables.ALERTS, files_per_trigger)
+        rows = stream_parquet(session, source, tables.ALERTS, files_per_trigger)
     else:
-        rows = stream_landing(store.spark, source, files_per_trigger)
+        rows = stream_landing(session, source, files_per_trigger)
     match job:
         case "ingest":
             running, table = feed_streams.ingest_stream(rows, store, settings), tables.LEDGER
@@ -298,4 +361,6 @@ def stream(
         case "alert-status":
             running, table = board_streams.alert_status_stream(rows, store, settings), tables.ALERT_STATUS
     running.awaitTermination()
+    if job == "unique":
+        feed_streams.fold_unique_ratings(store)
     return finish(f"stream {job}", store.read_or_empty(table), table=table.name, store_version=store.version)

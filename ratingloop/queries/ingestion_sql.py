@@ -109,3 +109,9 @@ SELECT is_total, batch_id, latest_ingestion,
 FROM (SELECT grouping(batch_id) = 1 AS is_total, batch_id, max(ingested_at) AS latest_ingestion,
              (epoch_us({AS_OF}) - epoch_us(latest_ingestion)) // 1000000 AS age
       FROM ratings_buffer GROUP BY ROLLUP (batch_id))"""
+
+CLEAR_BUFFER = """
+SELECT batch_id, count(*) AS rows_removed,
+       coalesce(batch_id IN (SELECT batch_id FROM ingestion_metadata), false) AS in_ledger,
+       0::BIGINT AS buffer_rows_after, (SELECT count(*) FROM ratings) AS ratings_rows_after
+FROM ratings_buffer GROUP BY batch_id"""

@@ -62,3 +62,12 @@ WITH rated AS (
     UNION SELECT user_id, item_id FROM ratings_buffer WHERE {VALID}),
 choices AS (SELECT user_id, (SELECT count(DISTINCT item_id) FROM rated) - count(*) AS n FROM rated GROUP BY user_id)
 SELECT user_id, unnest(range(1, least(n, 10) + 1))::INT AS rank FROM choices"""
+
+NEWCOMER_PLACES = f"""
+WITH known AS (SELECT * FROM {TRAIN} WHERE {VALID}),
+newcomers AS (
+    SELECT user_id, count(DISTINCT item_id) AS rated FROM ratings_buffer
+    WHERE {VALID} AND item_id IN (SELECT item_id FROM known) AND user_id NOT IN (SELECT user_id FROM known)
+    GROUP BY user_id)
+SELECT user_id, unnest(range(1, least(50, (SELECT count(DISTINCT item_id) FROM known) - rated) + 1))::INT AS rank
+FROM newcomers"""

@@ -1,6 +1,6 @@
 """What the preparation queries must return, in DuckDB SQL."""
 
-from ratingloop.queries.shared_sql import AS_OF, EVENT_TIME, RATING, TRAIN, VALID, drift_tests, not_nan
+from ratingloop.queries.shared_sql import AS_OF, EVENT_TIME, RATING, TRAIN, VALID, drift_tests, finite, not_nan
 
 _HISTORY = f"(SELECT user_id, item_id, {not_nan('rating')} AS rating, ts FROM raw_ratings)"
 _VALID_HISTORY = f"(SELECT * FROM raw_ratings WHERE {VALID})"
@@ -139,3 +139,22 @@ SELECT user_id, item_id, rating, ts,
 FROM {_NUMBERED_HISTORY}"""
 
 DATABASE_LOAD_AND_READ = f"SELECT * FROM {TRAIN}"
+
+BUILD_STORE_FROM_CSV = f"""
+WITH cleaned AS (
+    SELECT user_id, item_id, max(rating) AS rating, ts FROM ({READ_RATINGS_CSV}) WHERE {VALID} GROUP BY ALL),
+numbered AS (
+    SELECT *, row_number() OVER (ORDER BY ts, user_id, item_id) AS place, count(*) OVER () AS n,
+           floor(0.9::DOUBLE * n)::BIGINT AS n_stored
+    FROM cleaned)
+SELECT user_id, item_id, rating, ts,
+       CASE WHEN place <= floor(0.7::DOUBLE * n_stored) THEN 'train' WHEN place <= n_stored THEN 'test'
+            ELSE 'batch_w' || least((place - n_stored - 1) // ((n - n_stored) // 5) + 1, 5) END AS destination
+FROM numbered"""
+
+DATABASE_LOAD_MOVIES_AND_BUFFER = f"""
+SELECT 'movies' AS table_name, item_id, title, genres FROM movies
+UNION ALL BY NAME
+SELECT 'ratings_buffer' AS table_name,
+       * REPLACE ({RATING} AS rating, {finite("predicted_rating")} AS predicted_rating)
+FROM ratings_buffer"""

@@ -2,12 +2,14 @@
 
 from ratingloop.queries.shared_sql import (
     AS_OF,
+    LATEST_PREDICTIONS,
     OUTSTANDING_FILES,
     RATING,
     SCREENED_FEED,
     TRAIN,
     VALID,
     buffer_drift,
+    errors,
     not_nan,
 )
 
@@ -137,3 +139,14 @@ COLD_TEST_PAIRS = f"SELECT DISTINCT user_id, item_id, NOT {_known_to(_VALID_TRAI
 MODEL_COVERAGE = f"""
 SELECT batch_id, count(*) AS n_rows, count(*) FILTER ({_known_to(_VALID_TRAIN)}) AS n_predicted
 FROM ratings_buffer WHERE batch_id IS NOT NULL GROUP BY batch_id"""
+
+WEEKLY_LOADS = f"""
+WITH weeks AS (SELECT week::INT AS week, 'batch_w' || week AS batch_id FROM range(1, 9) numbers(week)),
+offered AS (
+    SELECT batch_id, user_id, item_id, rating FROM {SCREENED_FEED} WHERE ok
+    UNION ALL
+    SELECT batch_id, user_id, item_id, rating FROM ratings_buffer
+    WHERE {VALID} AND batch_id NOT IN (SELECT batch_id FROM {SCREENED_FEED}))
+SELECT week, count(rating) AS records_ingested, {errors("prediction")}
+FROM weeks LEFT JOIN offered USING (batch_id) LEFT JOIN {LATEST_PREDICTIONS} USING (batch_id, user_id, item_id)
+GROUP BY week"""

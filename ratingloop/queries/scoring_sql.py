@@ -10,6 +10,7 @@ from ratingloop.queries.shared_sql import (
     TRAIN,
     errors,
     finite,
+    not_nan,
 )
 
 _SCORED = f"ratings_buffer LEFT JOIN {LATEST_PREDICTIONS} USING (batch_id, user_id, item_id)"
@@ -70,3 +71,8 @@ SELECT batch_id, count(DISTINCT user_id) AS n_users, count(DISTINCT user_id) FIL
        count(prediction) AS hits, hits / (10 * n_users) AS precision_at_10
 FROM liked LEFT JOIN served USING (batch_id, user_id) LEFT JOIN listed USING (batch_id, user_id, item_id)
 GROUP BY batch_id"""
+
+SCORE_NAMED_BATCH = f"""
+SELECT row_number() OVER (ORDER BY ts, user_id, item_id, {not_nan("rating")}) AS position, user_id, item_id, ts,
+       {not_nan("rating")} AS actual_rating, prediction AS predicted_rating, abs(prediction - {RATING}) AS abs_error
+FROM {_SCORED} WHERE batch_id = 'batch_w7'"""

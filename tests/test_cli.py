@@ -5,7 +5,7 @@ import pytest
 from ratingloop.cli import main
 from ratingloop.plans.reports import REPORTS
 from ratingloop.sources.store import Store
-from ratingloop.tables import MOVIES_WITH_FEATURES, RAW_RATINGS
+from ratingloop.tables import BUFFER, MOVIES_WITH_FEATURES, RAW_RATINGS
 from tests.building import NOW, write_file
 
 
@@ -34,32 +34,38 @@ def test_from_a_raw_delivery_to_recommendations(spark, run, tmp_path):
     assert "genome-tags.csv" in run("load-delivery --source @raw --target @typed", status=1)["errors"]
     (tmp_path / "raw" / "genome-tags.csv").write_text("1,slow")
     assert run("load-delivery --source @raw --target @typed")["files"][0]["loaded_lines"] == 500
-    run("prepare-sets --source @typed/latest/ratings.parquet --target @prepared")
-    run("extract-sample --source @prepared/latest/sets/portion=train --target @sample --size 300")
-    run("split-batches --source @prepared/latest/sets/portion=buffer --target @landing --batches 3")
-    run("build-features --source @typed/latest/movies.parquet --target @features")
+    run("prepare-sets --source @typed/delivery/ratings.parquet --target @work")
+    run("extract-sample --source @work/prepared/sets/portion=train --target @work --size 300")
+    run("split-batches --source @work/prepared/sets/portion=buffer --target @landing --batches 3")
+    run("build-features --source @typed/delivery/movies.parquet --target @work")
 
     store = "--store @store --as-of 2024-01-31T01:00+01:00"
-    assert run(f"initial-load {store} --ratings @sample/latest --movies @features/latest")["train"] == 210
+    assert run(f"initial-load {store} --ratings @work/sample --movies @work/features")["train"] == 210
     assert len(Store(spark, tmp_path / "store").read(MOVIES_WITH_FEATURES).first().pca_features) == 3
-    assert run(f"ingest-next {store} --landing @landing/latest")["batch_id"] == "batch_w1"
+    assert run(f"ingest-next {store} --landing @landing")["batch_id"] == "batch_w1"
     limits = "--min-rows 50 --ks-statistic 0 --min-buffer-rows 50"
-    cycle = run(f"cycle {store} --landing @landing/latest --export-to @sets {limits} --train")
+    cycle = run(f"cycle {store} --landing @landing --export-to @sets {limits} --train")
     assert (cycle["records_ingested"], cycle["buffer_size"], cycle["retrain"]) == (34, 50, True)
-    assert "no file for batch_w4" in run(f"ingest-next {store} --landing @landing/latest", status=1)["errors"]
+    assert "no file for batch_w4" in run(f"ingest-next {store} --landing @landing", status=1)["errors"]
 
     assert run("validate-model --store @store")["failed_checks"] == []
     assert run("score --store @store")["rows_updated"] == 50
     assert run("recommend --store @store --target @lists --length 1")["rows"] > 0
+    assert run("recommend-to-newcomers --store @store --target @lists")["rows"] == 0
     [decision] = run(f"report {store} --name decision-history")["first_rows"]
     assert (decision["decision"], decision["date_text"]) == ("trigger_actual", "2024-01-31 00:00")
     assert run(f"merge-buffer {store}")["rows_moved"] == 50
     assert run("compact --store @store --table ratings")["rows"] == 350
 
-    run("stream --store @store --job ingest --source @landing/latest")
+    run("stream --store @store --job ingest --source @landing")
     batches = run(f"report {store} --name reconciliation")["first_rows"]
     assert {batch["verdict"] for batch in batches} == {"match"}
 
+    assert run("clear-buffer --store @store")["rows_removed"] == 50
+    run("cycle --store @store --as-of 2024-03-01 --landing @landing --export-to @sets")
+    assert Store(spark, tmp_path / "store").read(BUFFER).where("predicted_rating IS NOT NULL").count() == 50
+    assert run(f"build-store {store} --source @raw --landing @landing")["train"] == 315
+
 
 def test_every_report_runs_on_adopted_tables(spark, run, data_root, tmp_path):
     assert "ratings_buffer" in run(f"adopt-tables --store @store --source {data_root}/sf0.001")["adopted"]
@@ -82,7 +88,11 @@ def test_the_other_commands_run_on_adopted_tables(run, data_root, tmp_path):
         "export-alerts --target @alerts --features rating_mean --untriggered",
         f"archive-alerts {today} --days 10",
         f"trigger-retraining {today} --export-to @sets --no-train",
+        "release --as-of 2024-02-01 --export-to @sets",
+        f"score-batch {answers} --batch batch_w7 --target @listed",
         "export-sets --target @sets",
+        "stream --job unique --source @landing",
+        "fold-unique-ratings",
         "drop-batches --batches batch_w6 batch_w8",
         f"stream --job score --source @landing {answers}",
         "stream --job drift --source @landing --files-per-trigger 1",
