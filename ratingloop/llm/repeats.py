@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ratingloop.execution import condense
 from ratingloop.llm.arrays import Words, chunks, list_array, sorted_sets
 from ratingloop.llm.expressions import let, unpack
-from ratingloop.llm.staging import Staged, attach, stage
+from ratingloop.llm.staging import Staged, attach, attach_to_texts, stage
 
 _KEYS = ["rank", "version"]
 _LAST_RANK = 2**63 - 1
@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str =
     """
     keys = [F.coalesce(rank, F.lit(_LAST_RANK)).cast("long").alias("rank"), F.hash("text").alias("version")]
     cuts = condense(docs.sparkSession, lambda: _find_cuts(docs.select(*keys, "text"), units), stage)
-    marked = attach(docs.select(*keys, F.struct("*").alias("doc")), cuts, _KEYS)
+    marked = attach_to_texts(docs.select(*keys, F.struct("*").alias("doc")), cuts, _KEYS)
     original = F.col("doc.text").cast("binary")
     removed = F.when(F.isnull("cuts"), F.array()).otherwise(let(original, _with_emptied_lines))
     text = F.when(F.size("removed") == 0, F.col("doc.text")).otherwise(let(original, _without_removed))
@@ -60,7 +60,7 @@ def _find_cuts(texts: DataFrame, units: Units) -> DataFrame:
     outlines = stage(_outlines(texts, units)).rows
     lines = outlines.select(*_KEYS, F.inline("lines"))
     line_cuts = stage(_merged(_later_occurrences(lines, F.struct(*_KEYS, "start"))))
-    runs = stage(_runs(attach(texts, _suspects(outlines, line_cuts), _KEYS, "inner"), units)).rows
+    runs = stage(_runs(attach_to_texts(texts, _suspects(outlines, line_cuts), _KEYS, "inner"), units)).rows
     return _merged(_later_occurrences(runs, F.col("rank")).union(line_cuts.rows.select(*_KEYS, F.inline("cuts"))))
 
 
