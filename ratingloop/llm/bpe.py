@@ -90,7 +90,8 @@ class _Encoder:
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        steps = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
+        without_vocabulary = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        steps = Tokenizer.from_str(json.dumps(without_vocabulary))
         self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
         self._pieces = PieceEncoder(spec, self._encode_piece)
 

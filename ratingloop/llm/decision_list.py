@@ -92,7 +92,8 @@ def _best_cuts(name: str, values: np.ndarray, wanted: np.ndarray) -> list[tuple[
         return []
     below, wanted_below = (np.bincount(level_of, weights).cumsum()[:-1] for weights in (None, wanted))
     cuts = []
-    for above, right, matched in ((False, wanted_below, below), (True, wanted.sum() - wanted_below, len(values) - below)):
+    sides = {False: (wanted_below, below), True: (wanted.sum() - wanted_below, len(values) - below)}
+    for above, (right, matched) in sides.items():
         gains = right * np.log2(np.maximum(right, 1) / matched / wanted.mean())
         best = gains.argmax()
         if gains[best] > 0:

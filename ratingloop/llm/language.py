@@ -122,7 +122,7 @@ def identify_languages(evidence: DataFrame, model: TextModel, keys: Sequence[str
     corpus = sum(map(np.array, by_declared.values()), np.ones(len(languages)))
 
     placed = attach(votes, _neighbours(votes, languages), ["host"])
-    host_votes = F.zip_with("host_votes", F.coalesce("own", F.array()), lambda all_, own: all_ - F.coalesce(own, F.lit(0)))
+    host_votes = F.transform("host_votes", lambda total, number: total - F.coalesce(F.get("own", number), F.lit(0)))
     levels = [_country_votes(languages), F.col("suffix_votes"), F.col("domain_votes"), host_votes]
     prior = F.lit(corpus / corpus.sum())
     for level in levels:
@@ -202,7 +202,9 @@ def _country_votes(languages: list[str]) -> Column:
 
 def _smoothed(votes: Column, parent: Column) -> Column:
     """The mean of a Dirichlet posterior; ``parent`` itself if ``votes`` is null."""
-    weighted = F.zip_with(parent, F.coalesce(votes, F.array()), lambda share, n: _PARENT_WEIGHT * share + F.greatest(n, F.lit(0)))
+    weighted = F.zip_with(
+        parent, F.coalesce(votes, F.array()), lambda share, count: _PARENT_WEIGHT * share + F.greatest(count, F.lit(0))
+    )
     return _normalised(weighted)
 
 

@@ -53,7 +53,10 @@ _BSD_THIRD_CLAUSE = (
 
 # The standard file headers of the licences, and the openings of their texts.
 _WORDINGS = {
-    "AGPL-3.0": [_GNU_HEADER.format("Affero General", 3), "GNU Affero General Public License Version 3, 19 November 2007"],
+    "AGPL-3.0": [
+        _GNU_HEADER.format("Affero General", 3),
+        "GNU Affero General Public License Version 3, 19 November 2007",
+    ],
     "Apache-2.0": [
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
@@ -67,7 +70,10 @@ _WORDINGS = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ],
-    "LGPL-2.1": [_GNU_HEADER.format("Lesser General", 2.1), "GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-2.1": [
+        _GNU_HEADER.format("Lesser General", 2.1),
+        "GNU Lesser General Public License Version 2.1, February 1999",
+    ],
     "LGPL-3.0": [_GNU_HEADER.format("Lesser General", 3), "GNU Lesser General Public License Version 3, 29 June 2007"],
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "

@@ -115,7 +115,8 @@ def _cosines(passages: DataFrame, index: _TemplateIndex) -> DataFrame:
     """
     terms = F.filter(words_of("text", _TERM), lambda term: ~term.isin(_FILLER_WORDS))
     listed = passages.select("passage", F.explode(terms).alias("term"))
-    counts = listed.groupBy("passage", F.when(F.col("term").isin(list(index.entries)), F.col("term")).alias("term")).count()
+    known = F.when(F.col("term").isin(list(index.entries)), F.col("term"))
+    counts = listed.groupBy("passage", known.alias("term")).count()
     # The index is as large as the templates that the caller holds in memory.
     weighed = counts.join(F.broadcast(index.frame(passages.sparkSession)), "term", "left")
     weighed = weighed.withColumn("value", F.sqrt("count") * F.coalesce("rarity", F.lit(index.unknown_rarity)))

@@ -44,12 +44,15 @@ class MixPlan:
         keyed = docs.select(F.struct("*").alias("doc"), self._sources.alias("sources"), self._draw.alias("draw"))
         placed = attach_to_texts(keyed.withColumn("pool", F.to_json("sources")), self._stretches, ["pool"])
         holding = F.filter("stretches", lambda stretch: F.col("draw").between(stretch.lowest, stretch.highest))
-        draws = F.transform(holding, lambda s: F.struct(F.col("sources")[s.source].alias("source"), s.epoch.alias("epoch")))
+        draws = F.transform(
+            holding, lambda held: F.struct(F.col("sources")[held.source].alias("source"), held.epoch.alias("epoch"))
+        )
         return placed.select(unpack("doc", docs.columns, draws=F.coalesce(draws, F.array())))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix: each row of ``docs``, unchanged, as often as it is drawn."""
-        keyed = docs.select(F.struct("*").alias("doc"), F.to_json(self._sources).alias("pool"), self._draw.alias("draw"))
+        pool = F.to_json(self._sources).alias("pool")
+        keyed = docs.select(F.struct("*").alias("doc"), pool, self._draw.alias("draw"))
         placed = attach_to_texts(keyed, self._stretches, ["pool"], "inner").select("doc", "draw", F.inline("stretches"))
         return placed.where("draw between lowest and highest").select("doc.*")
 

@@ -112,7 +112,8 @@ def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
 
 def _suffices(common: Column, size: Column, other_size: Column, least: Fraction) -> Column:
     """Whether sets of these sizes are alike enough with ``common`` shared members, in whole numbers."""
-    return common.cast("long") * (least.numerator + least.denominator) >= (size.cast("long") + other_size) * least.numerator
+    union = size.cast("long") + other_size - common
+    return common.cast("long") * least.denominator >= union * least.numerator
 
 
 def _length_partition(size: Column) -> Column:

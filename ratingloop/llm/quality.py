@@ -106,7 +106,9 @@ def _verdict(statistics: Column, rules: list[Rule]) -> dict[str, Column]:
 
 
 def _features(statistics: Column) -> Column:
-    shares = {name: statistics[part] / F.greatest(statistics[whole], F.lit(1)) for name, (part, whole) in _FEATURES.items()}
+    shares = {
+        name: statistics[part] / F.greatest(statistics[whole], F.lit(1)) for name, (part, whole) in _FEATURES.items()
+    }
     return F.struct(*(share.alias(name) for name, share in shares.items()))
 
 

@@ -37,7 +37,8 @@ def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") ->
 
 def plan_source_mix(docs: DataFrame, size: Column) -> MixPlan:
     """The standard mix: the sources, in order and with null last, take ``SOURCE_WEIGHTS`` in turn."""
-    sources = collect_at_most(docs.select("source").distinct().orderBy(F.asc_nulls_last("source")), MAX_POOLS, "sources")
+    in_order = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    sources = collect_at_most(in_order, MAX_POOLS, "sources")
     weights = {row.source: weight for row, weight in zip(sources, cycle(SOURCE_WEIGHTS))}
     return plan_mix(docs, F.array("source"), size, weights, volume=MIX_VOLUME, max_epochs=MAX_EPOCHS)
 
@@ -93,7 +94,8 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ``text`` without the long lines and passages seen before, and the bytes ``removed``."""
     removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
-    return remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text")).withColumn("removed_bytes", removed_bytes)
+    cleaned = remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text"))
+    return cleaned.withColumn("removed_bytes", removed_bytes)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

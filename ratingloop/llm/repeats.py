@@ -53,7 +53,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str =
     original = F.col("doc.text").cast("binary")
     removed = F.when(F.isnull("cuts"), F.array()).otherwise(let(original, _with_emptied_lines))
     text = F.when(F.size("removed") == 0, F.col("doc.text")).otherwise(let(original, _without_removed))
-    return marked.withColumn("removed", removed).select(unpack("doc", docs.columns, text=text, removed=F.col("removed")))
+    columns = unpack("doc", docs.columns, text=text, removed=F.col("removed"))
+    return marked.withColumn("removed", removed).select(columns)
 
 
 def _find_cuts(texts: DataFrame, units: Units) -> DataFrame:
@@ -149,7 +150,8 @@ class _Layout(Words):
         """For each word, whether it lies outside its text's ``cuts``."""
         text_starts = np.repeat(self.byte_offsets[:-1], cuts.value_lengths().fill_null(0).to_numpy())
         begun, ended = (
-            np.searchsorted(text_starts + side.to_numpy(), self.starts, side="right") for side in cuts.flatten().flatten()
+            np.searchsorted(text_starts + side.to_numpy(), self.starts, side="right")
+            for side in cuts.flatten().flatten()
         )
         return begun == ended
 

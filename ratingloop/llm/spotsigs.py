@@ -5,7 +5,7 @@ the chain of content words after it, and a text's set of signatures stands for i
 built from DataFrame functions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ratingloop.execution import condense
 from ratingloop.llm.components import as_links, connected_components, with_component
-from ratingloop.llm.expressions import COMMON_WORDS, let, or_empty, words_of
-from ratingloop.llm.overlap import Buckets, collapse_copies, confirmed_links, links_between_components
+from ratingloop.llm.expressions import COMMON_WORDS, let, or_empty, unpack, words_of
+from ratingloop.llm.overlap import Buckets, collapse_copies, confirmed_links, jaccard, links_between_components
 from ratingloop.llm.staging import attach, stage
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -68,6 +68,23 @@ def fingerprint(signatures: Column | str) -> Column:
     return F.md5(F.to_json(signatures))
 
 
+def compare_texts(rows: DataFrame, others: Mapping[str, Column | str], spots: Spots = Spots()) -> DataFrame:
+    """``rows`` with the ``fingerprint`` and ``n_signatures`` of ``text``, and for each name of ``others`` with that
+    text's ``<name>_fingerprint`` and its likeness ``near_<name>``, from 0 to 1.
+
+    Null texts are empty, and equal texts have the likeness 1. Other columns stay unless they bear these names.
+    """
+    signed = rows.select(
+        F.struct("*").alias("row"),
+        spot_signatures("text", spots).alias("own"),
+        *(spot_signatures(text, spots).alias(f"of_{name}") for name, text in others.items()),
+    )
+    added = {"fingerprint": fingerprint("own"), "n_signatures": F.size("own")}
+    for name in others:
+        added |= {f"{name}_fingerprint": fingerprint(f"of_{name}"), f"near_{name}": jaccard("own", f"of_{name}")}
+    return signed.select(unpack("row", rows.columns, **added))
+
+
 def matching_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:
     """For each row: its ``fingerprint``, ``n_signatures`` and ``class_id``, the smallest ``doc_id`` that it reaches
     over pairs whose signatures have a Jaccard similarity of at least ``threshold``.

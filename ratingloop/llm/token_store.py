@@ -55,7 +55,9 @@ class TokenStore:
     path: str
 
     @classmethod
-    def write(cls, docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_tokens: int = 1 << 22) -> "TokenStore":
+    def write(
+        cls, docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_tokens: int = 1 << 22
+    ) -> "TokenStore":
         """Encode ``docs`` with the tokenizer of that JSON text, end each with ``end_id``, and write a new store.
 
         A shard closes soon after ``shard_tokens``, and never inside a document. A null text is empty, null
