@@ -30,7 +30,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long lines and passages that occurred before. A cut text gets a new ``n_chars``, or goes if no word is left."""
+    """Cut long lines and passages seen before. A cut text gets a new ``n_chars``, or goes if no word is left."""
     cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
     untouched = F.size("removed") == 0
     n_chars = F.when(untouched, F.col("rest.n_chars")).otherwise(F.length("text"))
