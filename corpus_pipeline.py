@@ -4,6 +4,7 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of tables
 with the columns of ``docs``, whatever further columns that has. An empty table stays empty throughout.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from ratingloop.llm.pieces import read_tokenizer
 from ratingloop.llm.quality import fit_quality_rules, keep_good
 from ratingloop.llm.queries import WORD_TOKENIZER, plan_source_mix, read_corpus
 from ratingloop.llm.repeats import remove_repeats
+from ratingloop.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = condense(spark, partial(apply_stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.target)
