@@ -9,6 +9,7 @@ from ratingloop.tables import Table
 from tests.building import INF, NAN, NOW, write_file
 
 USERS = [None, -3, 0, 1, 2, 2**32 + 1, 2**32 + 2, 2**62, *range(10, 30)]
+NEWCOMER = -(2**63)
 MOVIES = [-1, 0, 5, 2**32 + 5, 2**63 - 1, *range(100, 125)]
 RATINGS = [None, NAN, INF, -INF, -1.0, 0.0, 0.49, 3.7, 5.5, *[step / 2 for step in range(1, 11)] * 4]
 TIMES = [None, -(2**63), -62135596801, -62135596800, -86401, -1, 0, 253402300799, 1_700_000_000_000, 2**63 - 1]
@@ -93,7 +94,7 @@ def odd_rows() -> dict[Table, list[tuple]]:
         tables.RAW_CSV_LINES: numbered([(name, line) for name, lines in CSV_LINES.items() for line in lines]),
         tables.RAW_RATINGS: rated(900),
         tables.RATINGS: rated(500, ["train", "train", "train", "test", "test", "Train", ""], DATES[1:]),
-        tables.BUFFER: [*buffer, (10, 5, NAN, 0, "unrated"), (10, 5, 3.0, 0, "single")],
+        tables.BUFFER: [*buffer, (10, 5, NAN, 0, "unrated"), (10, 5, 3.0, 0, "single"), (NEWCOMER, 5, 0.5, 0)],
         tables.BATCH_FEED: [*feed, (4, None, 5, 3.0, 0)],
         tables.SERVED_PREDICTIONS: numbered(draw(2_500, [*LABELS[1:5], "batch_w3"], USERS[1:], MOVIES, RATINGS)),
         tables.MOVIES: [(movie, *draw(1, TITLES, GENRES)[0]) for movie in MOVIES],
