@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -16,6 +17,9 @@ T = TypeVar("T")
 _CHUNK_BYTES = 1 << 20
 _ROW_BYTES = 128
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -34,11 +38,26 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Call
     return get
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def map_texts(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that carry texts.
+
+    Spark's default batches would hold up to 64 MB of text, several times over in the JVM and in each worker.
+    So a session that has no limit of its own is given a smaller one, which changes no result.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = _CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in small, non-empty batches. No row is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-        firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // _CHUNK_BYTES, prepend=-1))
+        n_chunks = max(round(sizes.sum() / size), 1)
+        firsts = np.flatnonzero(np.diff((sizes.cumsum() - 1) * n_chunks // sizes.sum(), prepend=-1))
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
 

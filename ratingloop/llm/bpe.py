@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from ratingloop.errors import JobError
-from ratingloop.llm.arrays import binary_array, chunks, flat_bytes, per_worker
+from ratingloop.llm.arrays import binary_array, chunks, flat_bytes, map_texts, per_worker
 from ratingloop.llm.pieces import ID, PieceEncoder, byte_alphabet, is_literal
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -156,7 +156,7 @@ def _convert(
             yield pa.record_batch({name: columns[name] for name in result.names})
 
     # ``mapInArrow`` would take a dot in a name for a nested field.
-    return rows.toDF(*map(str, range(len(names)))).mapInArrow(convert, result)
+    return map_texts(rows.toDF(*map(str, range(len(names)))), convert, result)
 
 
 def _check_supported(spec: dict) -> None:

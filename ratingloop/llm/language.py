@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from ratingloop.execution import collect_at_most
-from ratingloop.llm.arrays import chunks, flat_bytes, list_array, owners
+from ratingloop.llm.arrays import chunks, flat_bytes, list_array, map_texts, owners
 from ratingloop.llm.expressions import let
 from ratingloop.llm.staging import Staged, attach, attach_to_texts, stage
 from ratingloop.operators.ordering import top
@@ -88,7 +88,7 @@ def fit_text_model(docs: DataFrame, *, max_examples: int = 1_000, seed: int = 0)
             yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "n"])
 
     examples = attach_to_texts(labelled, chosen, ["draw", "lang"], "semi").select(_number(languages, "lang"), "text")
-    totals = examples.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    totals = map_texts(examples, count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((len(languages), 1 << _FEATURE_BITS), _TRIGRAM_SMOOTHING)
     counts.ravel()[totals["cell"].to_numpy()] += totals["n"].to_numpy()
     counts[:, 0] = _TRIGRAM_SMOOTHING
@@ -172,7 +172,7 @@ def _score_texts(rows: DataFrame, model: TextModel) -> DataFrame:
             known = pa.array(np.arange(len(chunk)), mask=~sums.any(axis=1))
             yield chunk.drop_columns(["text"]).append_column("fit", listed.take(known))
 
-    return rows.mapInArrow(score, rows.drop("text").schema.add("fit", ArrayType(DoubleType())))
+    return map_texts(rows, score, rows.drop("text").schema.add("fit", ArrayType(DoubleType())))
 
 
 def _neighbours(votes: DataFrame, languages: list[str]) -> Staged:

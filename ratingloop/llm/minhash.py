@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.execution import condense
-from ratingloop.llm.arrays import GOLDEN, Words, chunks, list_array, owners, scramble, sorted_sets
+from ratingloop.llm.arrays import GOLDEN, Words, chunks, list_array, map_texts, owners, scramble, sorted_sets
 from ratingloop.llm.components import as_links, connected_components, union_find, with_component
 from ratingloop.llm.overlap import Buckets, collapse_copies, confirmed_links, links_between_components
 from ratingloop.llm.staging import attach, attach_to_texts, stage
@@ -131,7 +131,7 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(sketch, "id bigint, n_shingles bigint, digest binary, bands array<bigint>")
+    return map_texts(texts, sketch, "id bigint, n_shingles bigint, digest binary, bands array<bigint>")
 
 
 def _full_sets(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -142,4 +142,4 @@ def _full_sets(texts: DataFrame, likeness: Likeness) -> DataFrame:
             members, offsets = shingle_sets(chunk["text"], likeness.shingle_words)
             yield pa.record_batch({"id": chunk["id"], "members": list_array(members.view(np.int64), offsets)})
 
-    return texts.mapInArrow(shingle, "id bigint, members array<bigint>")
+    return map_texts(texts, shingle, "id bigint, members array<bigint>")

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ratingloop.errors import JobError
 from ratingloop.llm.arrays import binary_array, flat_bytes
@@ -26,8 +27,11 @@ _WORD_BY_WORD_STEPS = [
     {"type": "Split", "pattern": {"Regex": _WORD_END_SPLIT}, "behavior": "Removed", "invert": True},
 ]
 
-_REMEMBERED_PIECES = 600_000
-_LONGEST_REMEMBERED = 48
+# Pieces and their ids are remembered in two flat arrays of at most this size: about 750,000 words.
+_REMEMBERED_BYTES = 28 << 20
+
+# Each call scans what is remembered, so it pays to pass about this much text at a time.
+BYTES_PER_CALL = 3 << 20
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -55,7 +59,7 @@ class PieceEncoder:
 
     def __init__(self, spec: dict, encode: Callable[[str], bytes]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch({name: pa.array([], pa.binary()) for name in ("piece", "ids")})
         self._cut_between = _cut_table(spec)
         self._may_begin = self._cut_between.any(axis=0)
 
@@ -64,12 +68,11 @@ class PieceEncoder:
         data, text_offsets = flat_bytes(texts)
         borders = self._borders(data, text_offsets)
         pieces = binary_array(data, borders).dictionary_encode()
-        encoded = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
+        packed, offsets = flat_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
         return packed.view(ID), offsets[np.searchsorted(borders, text_offsets)] // ID.itemsize
 
     def _borders(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        places = np.flatnonzero(self._may_begin.take(data[2:])) + 2
+        places = np.flatnonzero(self._may_begin[data[2:]]) + 2
         # Characters from U+00C0 to U+07FF are never white space, and count like any visible sign.
         lead = data[places - 2]
         before = np.where((lead >= 0xC3) & (lead <= 0xDF), np.uint8(ord("!")), data[places - 1])
@@ -78,18 +81,20 @@ class PieceEncoder:
         border[text_offsets] = True
         return np.flatnonzero(border)
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            piece = pieces[place]
-            found[place] = self._encode(piece.decode(errors="replace"))
-            if len(piece) <= _LONGEST_REMEMBERED:
-                self._known[piece] = found[place]
-        if len(self._known) > _REMEMBERED_PIECES:
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct ``pieces``."""
+        places = pc.index_in(self._known["piece"], pieces)
+        rows = np.full(len(pieces), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        unseen = pieces.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(unseen))
+        encoded = (self._encode(piece.decode(errors="replace")) for piece in unseen.to_numpy(zero_copy_only=False))
+        added = pa.record_batch({"piece": unseen, "ids": pa.array(encoded, pa.binary())})
+        known = self._known = pa.concat_batches([self._known, added])
+        while self._known.nbytes > _REMEMBERED_BYTES:
             # Frequent pieces turn up early, so the newest make room.
-            for _ in range(len(self._known) - _REMEMBERED_PIECES * 3 // 4):
-                self._known.popitem()
-        return found
+            self._known = known.slice(0, len(self._known) * 7 // 8)
+        return known["ids"].take(rows)
 
 
 def _cut_table(spec: dict) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.execution import condense
-from ratingloop.llm.arrays import Words, chunks, list_array, sorted_sets
+from ratingloop.llm.arrays import Words, chunks, list_array, map_texts, sorted_sets
 from ratingloop.llm.expressions import let, unpack
 from ratingloop.llm.staging import Staged, attach, attach_to_texts, stage
 
@@ -171,7 +171,7 @@ def _outlines(texts: DataFrame, units: Units) -> DataFrame:
             listed = list_array(pa.record_batch(lines).to_struct_array(), line_offsets)
             yield chunk.select(_KEYS).append_column("lines", listed).append_column("anchors", list_array(*anchors))
 
-    return texts.mapInArrow(outline, f"rank bigint, version int, lines array<struct<{_UNIT}>>, anchors array<bigint>")
+    return map_texts(texts, outline, f"rank bigint, version int, lines array<struct<{_UNIT}>>, anchors array<bigint>")
 
 
 def _runs(suspects: DataFrame, units: Units) -> DataFrame:
@@ -188,4 +188,4 @@ def _runs(suspects: DataFrame, units: Units) -> DataFrame:
             keys = {name: chunk[name].take(layout.owner[firsts]) for name in _KEYS}
             yield pa.record_batch(keys | layout.units(layout.run_digests(length)[firsts], firsts, firsts + length - 1))
 
-    return suspects.mapInArrow(find, f"rank bigint, version int, {_UNIT}")
+    return map_texts(suspects, find, f"rank bigint, version int, {_UNIT}")

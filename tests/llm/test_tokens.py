@@ -38,7 +38,7 @@ def tokenizer(request) -> str:
 
 
 def test_any_text_gets_the_librarys_ids_even_when_few_pieces_are_remembered(tokenizer, monkeypatch):
-    monkeypatch.setattr(pieces, "_REMEMBERED_PIECES", 50)
+    monkeypatch.setattr(pieces, "_REMEMBERED_BYTES", 2_000)
     library = Tokenizer.from_str(tokenizer)
     ours, cached = bpe._Encoder(tokenizer), token_store._library_encoder(tokenizer)
 
