@@ -8,7 +8,7 @@ exact join then looks for links between the components found so far, never insid
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.errors import JobError
@@ -18,6 +18,9 @@ from ratingloop.llm.staging import Staged, attach, stage
 # The longest set of a length partition is at most this many times as long as the shortest.
 _PARTITION_RATIO = 1.06
 
+# Each of a set's shared members flips one bit in this many 64-bit words.
+_BITMAP_WORDS = 8
+
 
 def jaccard(left: Column | str, right: Column | str) -> Column:
     """The similarity of two sets, from 0 to 1. Two empty sets are equal."""
@@ -72,7 +75,8 @@ def links_between_components(sets: DataFrame, threshold: float) -> DataFrame:
     With all members ordered rarest first, the first member that two similar sets share leaves enough after
     it in both. So only the beginning of each set is indexed, by member and length partition, and a set probes
     only the partitions that it can still match (Xiao et al., 2008). Shared boilerplate is frequent, comes
-    last, and pairs nothing.
+    last, and pairs nothing. Sets that meet but differ in too many bits of their bitmaps form no pair either,
+    since each such bit stands for a member that only one of them has.
     """
     least = _exact(threshold)
     size, rest = F.col("size"), F.col("rest")
@@ -80,9 +84,9 @@ def links_between_components(sets: DataFrame, threshold: float) -> DataFrame:
     index = prefixes.where(_suffices(rest, size, size, least)).select(
         "member",
         _length_partition(size).alias("partition"),
-        *(F.col(name).alias(f"their_{name}") for name in ("id", "component", "size", "rest")),
+        *(F.col(name).alias(f"their_{name}") for name in ("id", "component", "size", "rest", "outline")),
     )
-    shortest = F.expr(f"(size * {least.numerator} + {least.denominator - 1}) div {least.denominator}")
+    shortest = _least_overlap(least)
     longest = F.least(size, F.expr(f"rest * {least.numerator + least.denominator} div {least.numerator} - size"))
     partitions = F.explode(F.sequence(_length_partition(shortest), _length_partition(longest))).alias("partition")
     probes = prefixes.where(shortest <= longest).select("*", partitions, longest.alias("longest"))
@@ -90,9 +94,11 @@ def links_between_components(sets: DataFrame, threshold: float) -> DataFrame:
     cell = ["member", "partition", "their_component"]
     cells = stage(index.groupBy(*cell).agg(F.min("their_size").alias("smallest")))
     reached = attach(probes, cells, cell[:2], "inner").where("component != their_component and smallest <= longest")
+    differing = " + ".join(f"bit_count(outline.bits{n} ^ their_outline.bits{n})" for n in range(_BITMAP_WORDS))
+    by_bitmaps = F.expr(f"(outline.n_shared + their_outline.n_shared - ({differing})) div 2")
     met = attach(reached, stage(index), cell, "inner").where(
         F.expr("their_size < size or their_size = size and their_id < id")
-        & _suffices(F.least(rest, "their_rest"), size, F.col("their_size"), least)
+        & _suffices(F.least(rest, "their_rest", by_bitmaps), size, F.col("their_size"), least)
     )
     pairs = stage(met.selectExpr("id as left", "their_id as right").distinct()).rows
     paired = stage(pairs.select(F.explode(F.array("left", "right")).alias("id")).distinct())
@@ -100,14 +106,28 @@ def links_between_components(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
-    """The shared members with which a match can begin; ``rest`` counts the set's members from each on."""
-    size = F.size("members").cast("long").alias("size")
-    entries = sets.select("id", F.explode("members").alias("member"))
+    """The shared members with which a match can begin. ``rest`` counts the set's members from each on, and
+    ``outline`` has the number and the bitmap of all its shared members."""
+    named, key = sets.withColumn("version", F.hash("members")), ["id", "version"]
+    entries = named.select(*key, F.explode("members").alias("member"))
     shared = stage(entries.groupBy("member").agg(F.count("*").alias("frequency")).where("frequency > 1"))
-    rest = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("frequency"), "member")).cast("long")
-    ranked = attach(entries, shared, ["member"], "inner").select("id", "member", rest.alias("rest"))
-    sized = ranked.join(sets.select("id", "component", size), "id")
-    return stage(sized.where(F.col("rest") * least.denominator >= F.col("size") * least.numerator)).rows
+    word, bit = f"pmod(shiftright(member, 6), {_BITMAP_WORDS})", "shiftleft(1L, int(member & 63))"
+    bitmap = ", ".join(f"bit_xor(if({word} = {n}, {bit}, 0L)) as bits{n}" for n in range(_BITMAP_WORDS))
+    per_set = attach(entries, shared, ["member"], "inner").groupBy(key)
+    listed = per_set.agg(
+        F.expr("sort_array(collect_list(struct(frequency, member))).member as rarest_first"),
+        F.expr(f"struct(count(*) as n_shared, {bitmap}) as outline"),
+    )
+    sized = listed.join(named.selectExpr(*key, "component", "bigint(size(members)) as size"), key)
+    length = F.greatest(F.col("outline.n_shared") - _least_overlap(least) + 1, F.lit(0)).cast("int")
+    prefixes = sized.select("*", F.posexplode(F.slice("rarest_first", 1, length)).alias("place", "member"))
+    rest = "outline.n_shared - place as rest"
+    return stage(prefixes.selectExpr("id", "component", "size", "outline", "member", rest)).rows
+
+
+def _least_overlap(least: Fraction) -> Column:
+    """The fewest members that a set of this ``size`` has in common with any that is alike enough."""
+    return F.expr(f"(size * {least.numerator} + {least.denominator - 1}) div {least.denominator}")
 
 
 def _suffices(common: Column, size: Column, other_size: Column, least: Fraction) -> Column:
