@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 import numpy as np
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 Features = Mapping[str, np.ndarray]
 
+# What one rule misses a later one can still match, but a wrong match is final. So it counts this many times more.
+_WRONG_MATCH_COST = 8
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -51,8 +54,10 @@ def learn_rules(
 ) -> list[Rule]:
     """Rules that match the ``wanted`` examples, strongest first.
 
-    Each is grown on two thirds of the examples that no earlier rule matched, and pruned on the other third.
-    Learning ends at the first rule that is right less often than ``min_support`` or ``min_precision`` ask.
+    From each feature's best threshold a rule is grown on two thirds of the examples that no earlier rule
+    matched, and pruned on the other third; the one whose errors cost least joins the list.
+    Learning ends at the first rule that is right less often than ``min_support`` or ``min_precision`` ask,
+    or that matches none of several wanted examples that it was not grown on.
     """
     random = np.random.default_rng(seed)
     rules, left = [], np.ones(len(wanted), bool)
@@ -60,10 +65,14 @@ def learn_rules(
         held_out = np.zeros(len(wanted), bool)
         for kind in (wanted, ~wanted):
             held_out[random.permutation(np.flatnonzero(kind & left))[2::3]] = True
-        conditions = _prune(_grow(features, wanted, left & ~held_out), features, wanted, held_out)
+        growing = left & ~held_out
+        grown = [_grow(first, features, wanted, growing) for first in _promising(features, wanted, growing)]
+        pruned = [_prune(rule, features, wanted, held_out) for rule in grown]
+        conditions = min(pruned, key=partial(_cost, features=features, wanted=wanted, rows=left), default=())
         matched = _matches(conditions, features, left)
         imprecise = any((wanted & rows).sum() < min_precision * rows.sum() for rows in (matched, matched & held_out))
-        if not conditions or imprecise or (wanted & matched).sum() < min_support:
+        unconfirmed = (wanted & held_out).sum() > min_support and not (matched & held_out).any()
+        if not conditions or imprecise or unconfirmed or (wanted & matched).sum() < min_support:
             break
         rules.append(Rule(conditions, int(matched.sum()), int((wanted & matched).sum())))
         left &= ~matched
@@ -74,17 +83,25 @@ def _matches(conditions: tuple[Condition, ...], features: Features, rows: np.nda
     return reduce(and_, (condition.holds(features[condition.feature]) for condition in conditions), rows)
 
 
-def _grow(features: Features, wanted: np.ndarray, rows: np.ndarray) -> tuple[Condition, ...]:
-    conditions = ()
-    while (rows & ~wanted).any():
-        cuts = [cut for name in features for cut in _best_cuts(name, features[name][rows], wanted[rows])]
-        if not cuts:
-            break
-        conditions += (max(cuts, key=lambda cut: cut[0])[1],)
-        rows = _matches(conditions[-1:], features, rows)
+def _cost(conditions: tuple[Condition, ...], features: Features, wanted: np.ndarray, rows: np.ndarray) -> int:
+    """Negative if the rule is of use. Each condition after the first must earn its place with two examples."""
+    matched = _matches(conditions, features, rows)
+    return _WRONG_MATCH_COST * (matched & ~wanted).sum() - (matched & wanted).sum() + 2 * (len(conditions) - 1)
+
+
+def _grow(first: Condition, features: Features, wanted: np.ndarray, rows: np.ndarray) -> tuple[Condition, ...]:
+    conditions = (first,)
+    while further := _promising(features, wanted, _matches(conditions, features, rows)):
+        conditions += (further[0],)
     return conditions
 
 
+def _promising(features: Features, wanted: np.ndarray, rows: np.ndarray) -> list[Condition]:
+    """Conditions that raise the share of wanted examples among ``rows``, best first."""
+    cuts = [cut for name in features for cut in _best_cuts(name, features[name][rows], wanted[rows])]
+    return [condition for _, condition in sorted(cuts, key=lambda cut: cut[0], reverse=True)]
+
+
 def _best_cuts(name: str, values: np.ndarray, wanted: np.ndarray) -> list[tuple[tuple[float, float], Condition]]:
     """A feature's best upper and lower bound, each with its information gain and its distance to the examples."""
     levels, level_of = np.unique(values, return_inverse=True)
@@ -105,8 +122,8 @@ def _best_cuts(name: str, values: np.ndarray, wanted: np.ndarray) -> list[tuple[
 def _prune(
     conditions: tuple[Condition, ...], features: Features, wanted: np.ndarray, rows: np.ndarray
 ) -> tuple[Condition, ...]:
-    """The shortest beginning of the rule that makes the fewest errors on ``rows``, if they can judge it."""
+    """The shortest beginning of the rule whose errors on ``rows`` cost least, if these can judge it."""
     if not (wanted & rows).any():
         return conditions
     beginnings = [conditions[:length] for length in range(1, len(conditions) + 1)]
-    return min(beginnings, key=lambda kept: (_matches(kept, features, rows) != (wanted & rows)).sum(), default=())
+    return min(beginnings, key=partial(_cost, features=features, wanted=wanted, rows=rows))

@@ -50,7 +50,7 @@ def test_rules_learned_on_half_the_labels_judge_the_other_half(spark, data_root)
     rules = fit_quality_rules(docs, labels.where("doc_id < 5000"), max_examples=1_500)
     held_out = judge_quality(docs.join(labels.where("doc_id >= 5000"), "doc_id"), rules).join(labels, "doc_id")
     outcomes = bag(held_out.where("n_words >= 20"), "quality", "kept")
-    assert outcomes[1, False] < 0.01 * outcomes[1, True]
+    assert outcomes[1, False] < 0.003 * outcomes[1, True]
     assert outcomes[0, True] < 0.05 * outcomes[0, False]
 
 
