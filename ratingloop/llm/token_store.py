@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ratingloop.llm.arrays import binary_array, chunks, list_array, offsets_of, per_worker
-from ratingloop.llm.pieces import ID, PieceEncoder, byte_alphabet
+from ratingloop.llm.arrays import binary_array, chunks, list_array, map_texts, offsets_of, per_worker
+from ratingloop.llm.pieces import BYTES_PER_CALL, ID, PieceEncoder, byte_alphabet
 from ratingloop.llm.wavelet import WaveletMatrix
 from ratingloop.operators.ordering import sort_evenly
 from ratingloop.sources import files
@@ -67,7 +67,7 @@ class TokenStore:
 
         def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
             waiting, n_tokens = [], 0
-            for chunk in chunks(batches):
+            for chunk in chunks(batches, size=BYTES_PER_CALL):
                 ids, offsets = encoder()(chunk["text"])
                 doc_ids = pa.array(chunk["doc_id"].to_pylist(), pa.int64())
                 waiting.append((doc_ids, np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
@@ -79,7 +79,7 @@ class TokenStore:
                 yield waiting
 
         ordered = sort_evenly(docs.select("doc_id", "text"), ["doc_id", F.xxhash64("text")])
-        shards = ordered.mapInArrow(lambda batches: _shard_rows(to_shards(batches)), _SHARDS)
+        shards = map_texts(ordered, lambda batches: _shard_rows(to_shards(batches)), _SHARDS)
         options = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
         shards.write.options(**options).parquet(files.join(path, "shards"))
 
