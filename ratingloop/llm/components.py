@@ -13,20 +13,24 @@ from ratingloop.llm.staging import Staged, attach, stage
 _FOREST_NODES = 1_000_000
 
 
-def connected_components(links: DataFrame, contract: Callable[[DataFrame], DataFrame] = DataFrame.distinct) -> Staged:
+def connected_components(
+    links: DataFrame, contract: Callable[[DataFrame], DataFrame] = DataFrame.distinct, like: Staged | None = None
+) -> Staged:
     """For ``links`` of (``left``, ``right``): each ``id`` that can reach a smaller one, with the smallest.
 
     Every edge points from an id to a smaller parent. In a round, each id moves on to its smallest parent's
     parent, and its other parents are hooked to that smallest one. So edges never multiply, and paths halve.
-    ``contract`` may replace the edges of a round by any others that connect the same ids.
+
+    ``contract`` may replace the edges of a round by any others that connect the same ids. For it, edges with the
+    same parent meet in one task, unless there are so many that Spark splits them. ``like`` is as for ``stage``.
     """
     ends = links.where("left != right")
     edges = ends.select(F.greatest("left", "right").alias("id"), F.least("left", "right").alias("parent"))
     while True:
-        forest = stage(contract(edges)).rows
-        smallest = stage(forest.groupBy("id").agg(F.min("parent").alias("component")))
+        forest = stage(contract(edges.repartition(1) if like and like.is_small else edges.hint("rebalance", "parent")))
+        smallest = stage(forest.rows.groupBy("id").agg(F.min("parent").alias("component")), forest)
         of_parents = smallest.renamed(id="parent", component="above")
-        hooked = attach(attach(forest, smallest, ["id"]), of_parents, ["parent"])
+        hooked = attach(attach(forest.rows, smallest, ["id"]), of_parents, ["parent"])
         if hooked.where("parent != component or above is not null").isEmpty():
             return smallest
         edges = hooked.selectExpr(
@@ -45,11 +49,8 @@ def with_component(rows: DataFrame, components: Staged) -> DataFrame:
 
 
 def union_find(edges: DataFrame) -> DataFrame:
-    """A contraction: each task points the ids of its edges straight at the smallest one they reach there.
-
-    Edges with the same parent meet in one task, unless there are so many that Spark splits them.
-    """
-    return edges.hint("rebalance", "parent").mapInArrow(_local_roots, "id bigint, parent bigint")
+    """A contraction: each task points the ids of its edges straight at the smallest one they reach there."""
+    return edges.mapInArrow(_local_roots, "id bigint, parent bigint")
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

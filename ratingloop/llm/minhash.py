@@ -104,14 +104,16 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
 
 def _verdicts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    sketches = stage(_sketches(texts, likeness)).rows
-    originals, copy_links = collapse_copies(sketches.where("n_shingles > 0 and id is not null"))
-    buckets = Buckets(originals.select("id", F.explode("bands").alias("bucket")))
+    sketches = stage(_sketches(texts, likeness))
+    originals, copy_links = collapse_copies(sketches.rows.where("n_shingles > 0 and id is not null"), sketches)
+    buckets = Buckets(originals.select("id", F.explode("bands").alias("bucket")), sketches)
     sets = stage(_full_sets(attach_to_texts(texts, buckets.ids, ["id"], "semi"), likeness).distinct())
-    around_leaders = connected_components(confirmed_links(buckets.leader_pairs(), sets, likeness.threshold), union_find)
+    to_leaders = confirmed_links(buckets.leader_pairs(), sets, likeness.threshold)
+    around_leaders = connected_components(to_leaders, union_find, sketches)
     unsettled = attach(sets.rows, buckets.unsettled(around_leaders), ["id"], "inner")
-    links = links_between_components(unsettled, likeness.threshold).union(as_links(around_leaders)).union(copy_links)
-    placed = with_component(sketches.select("id", "n_shingles"), connected_components(links, union_find))
+    others = links_between_components(unsettled, likeness.threshold, sets)
+    components = connected_components(others.union(as_links(around_leaders)).union(copy_links), union_find, sketches)
+    placed = with_component(sketches.rows.select("id", "n_shingles"), components)
     return placed.selectExpr("id as doc_id", "n_shingles", "component as component_id", "id <=> component as kept")
 
 

@@ -2,7 +2,8 @@
 
 A set is a row of ``id`` and ``members``, an array of distinct digests. Three steps keep groups of copies
 cheap: equal sets collapse to one, each member of a bucket is compared with the bucket's leader only, and an
-exact join then looks for links between the components found so far, never inside one.
+exact join then looks for links between the components found so far, never inside one. Each step is
+told a table whose size its input is ``like``.
 """
 
 import math
@@ -28,10 +29,10 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(F.try_divide(common, F.size(left) + F.size(right) - common), F.lit(1.0))
 
 
-def collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def collapse_copies(sets: DataFrame, like: Staged) -> tuple[DataFrame, DataFrame]:
     """Of the rows with the same ``digest``, the one with the smallest ``id``; and links to it from the others."""
     classes = sets.groupBy("digest").agg(F.min("id").alias("original"), F.max("id").alias("latest"))
-    placed = attach(sets, stage(classes.where("original != latest").drop("latest")), ["digest"])
+    placed = attach(sets, stage(classes.where("original != latest").drop("latest"), like), ["digest"])
     originals = placed.where("original is null or original = id").drop("original")
     return originals, placed.where("original != id").selectExpr("id as left", "original as right")
 
@@ -39,24 +40,28 @@ def collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 class Buckets:
     """The rows of (``id``, ``bucket``) whose bucket has more than one member; ``ids`` lists their ids."""
 
-    def __init__(self, memberships: DataFrame):
-        crowded = stage(memberships.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
-        self._members = stage(attach(memberships, crowded, ["bucket"], "inner")).rows
-        self.ids = stage(self._members.groupBy("id").agg(F.sum("crowd").alias("company")))
+    def __init__(self, memberships: DataFrame, like: Staged):
+        crowded = stage(memberships.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), like)
+        self._members = stage(attach(memberships, crowded, ["bucket"], "inner"), like)
+        self.ids = self._stage(self._members.rows.groupBy("id").agg(F.sum("crowd").alias("company")))
 
     def leader_pairs(self) -> DataFrame:
         """Each member with its bucket's leader: the one with the most company, which in a group of edited
         copies is the text they were made from."""
-        ranked = attach(self._members, self.ids, ["id"]).groupBy("bucket")
-        leaders = stage(ranked.agg(F.max(F.struct("company", "id"))["id"].alias("right")))
-        pairs = attach(self._members, leaders, ["bucket"]).selectExpr("id as left", "right")
-        return stage(pairs.where("left != right").distinct()).rows
+        ranked = attach(self._members.rows, self.ids, ["id"]).groupBy("bucket")
+        leaders = self._stage(ranked.agg(F.max(F.struct("company", "id"))["id"].alias("right")))
+        pairs = attach(self._members.rows, leaders, ["bucket"]).selectExpr("id as left", "right")
+        return self._stage(pairs.where("left != right").distinct()).rows
 
     def unsettled(self, components: Staged) -> Staged:
         """The ids, with their ``component``, of buckets whose members were not all compared or connected."""
-        placed = with_component(self._members.where("crowd > 2"), components)
+        placed = with_component(self._members.rows.where("crowd > 2"), components)
         mixed = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-        return stage(attach(placed, stage(mixed), ["bucket"], "semi").select("id", "component").distinct())
+        in_mixed = attach(placed, self._stage(mixed), ["bucket"], "semi")
+        return self._stage(in_mixed.select("id", "component").distinct())
+
+    def _stage(self, rows: DataFrame) -> Staged:
+        return stage(rows, self._members)
 
 
 def confirmed_links(pairs: DataFrame, sets: Staged, threshold: float) -> DataFrame:
@@ -69,7 +74,7 @@ def confirmed_links(pairs: DataFrame, sets: Staged, threshold: float) -> DataFra
     return both.where(_suffices(common, F.size("left_set"), F.size("right_set"), least)).select("left", "right")
 
 
-def links_between_components(sets: DataFrame, threshold: float) -> DataFrame:
+def links_between_components(sets: DataFrame, threshold: float, like: Staged) -> DataFrame:
     """Every link between ``sets`` that lie in different ``component``s.
 
     With all members ordered rarest first, the first member that two similar sets share leaves enough after
@@ -80,7 +85,7 @@ def links_between_components(sets: DataFrame, threshold: float) -> DataFrame:
     """
     least = _exact(threshold)
     size, rest = F.col("size"), F.col("rest")
-    prefixes = _prefixes(sets, least)
+    prefixes = _prefixes(sets, least, like)
     index = prefixes.where(_suffices(rest, size, size, least)).select(
         "member",
         _length_partition(size).alias("partition"),
@@ -92,25 +97,26 @@ def links_between_components(sets: DataFrame, threshold: float) -> DataFrame:
     probes = prefixes.where(shortest <= longest).select("*", partitions, longest.alias("longest"))
 
     cell = ["member", "partition", "their_component"]
-    cells = stage(index.groupBy(*cell).agg(F.min("their_size").alias("smallest")))
+    cells = stage(index.groupBy(*cell).agg(F.min("their_size").alias("smallest")), like)
     reached = attach(probes, cells, cell[:2], "inner").where("component != their_component and smallest <= longest")
     differing = " + ".join(f"bit_count(outline.bits{n} ^ their_outline.bits{n})" for n in range(_BITMAP_WORDS))
     by_bitmaps = F.expr(f"(outline.n_shared + their_outline.n_shared - ({differing})) div 2")
-    met = attach(reached, stage(index), cell, "inner").where(
+    met = reached.join(index, cell).where(
         F.expr("their_size < size or their_size = size and their_id < id")
         & _suffices(F.least(rest, "their_rest", by_bitmaps), size, F.col("their_size"), least)
     )
-    pairs = stage(met.selectExpr("id as left", "their_id as right").distinct()).rows
-    paired = stage(pairs.select(F.explode(F.array("left", "right")).alias("id")).distinct())
-    return confirmed_links(pairs, stage(attach(sets.select("id", "members"), paired, ["id"], "semi")), threshold)
+    pairs = stage(met.selectExpr("id as left", "their_id as right").distinct())
+    paired = stage(pairs.rows.select(F.explode(F.array("left", "right")).alias("id")).distinct(), pairs)
+    needed = stage(attach(sets.select("id", "members"), paired, ["id"], "semi"), like)
+    return confirmed_links(pairs.rows, needed, threshold)
 
 
-def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
+def _prefixes(sets: DataFrame, least: Fraction, like: Staged) -> DataFrame:
     """The shared members with which a match can begin. ``rest`` counts the set's members from each on, and
     ``outline`` has the number and the bitmap of all its shared members."""
     named, key = sets.withColumn("version", F.hash("members")), ["id", "version"]
     entries = named.select(*key, F.explode("members").alias("member"))
-    shared = stage(entries.groupBy("member").agg(F.count("*").alias("frequency")).where("frequency > 1"))
+    shared = stage(entries.groupBy("member").agg(F.count("*").alias("frequency")).where("frequency > 1"), like)
     word, bit = f"pmod(shiftright(member, 6), {_BITMAP_WORDS})", "shiftleft(1L, int(member & 63))"
     bitmap = ", ".join(f"bit_xor(if({word} = {n}, {bit}, 0L)) as bits{n}" for n in range(_BITMAP_WORDS))
     per_set = attach(entries, shared, ["member"], "inner").groupBy(key)
@@ -122,7 +128,7 @@ def _prefixes(sets: DataFrame, least: Fraction) -> DataFrame:
     length = F.greatest(F.col("outline.n_shared") - _least_overlap(least) + 1, F.lit(0)).cast("int")
     prefixes = sized.select("*", F.posexplode(F.slice("rarest_first", 1, length)).alias("place", "member"))
     rest = "outline.n_shared - place as rest"
-    return stage(prefixes.selectExpr("id", "component", "size", "outline", "member", rest)).rows
+    return stage(prefixes.selectExpr("id", "component", "size", "outline", "member", rest), like).rows
 
 
 def _least_overlap(least: Fraction) -> Column:

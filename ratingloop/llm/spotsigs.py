@@ -96,15 +96,16 @@ def matching_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spo
 
     def classify() -> DataFrame:
         signed = docs.select(F.col("doc_id").alias("id"), spot_signatures("text", spots).alias("members"))
-        named = stage(signed.withColumn("digest", fingerprint("members"))).rows
-        originals, copy_links = collapse_copies(named.where("id is not null"))
+        named = stage(signed.withColumn("digest", fingerprint("members")))
+        originals, copy_links = collapse_copies(named.rows.where("id is not null"), named)
         sets = originals.select("id", "members")
-        buckets = Buckets(sets.select("id", F.explode(F.slice("members", 1, _BUCKETS_PER_SET)).alias("bucket")))
-        bucketed = stage(attach(sets, buckets.ids, ["id"], "semi").distinct())
-        around_leaders = connected_components(confirmed_links(buckets.leader_pairs(), bucketed, threshold))
-        others = links_between_components(stage(with_component(sets, around_leaders).distinct()).rows, threshold)
-        classes = connected_components(others.union(as_links(around_leaders)).union(copy_links))
-        placed = with_component(named.select("id", "digest", F.size("members").alias("n_signatures")), classes)
+        buckets = Buckets(sets.select("id", F.explode(F.slice("members", 1, _BUCKETS_PER_SET)).alias("bucket")), named)
+        bucketed = stage(attach(sets, buckets.ids, ["id"], "semi").distinct(), named)
+        around_leaders = connected_components(confirmed_links(buckets.leader_pairs(), bucketed, threshold), like=named)
+        grouped = stage(with_component(sets, around_leaders).distinct(), named)
+        others = links_between_components(grouped.rows, threshold, grouped)
+        classes = connected_components(others.union(as_links(around_leaders)).union(copy_links), like=named)
+        placed = with_component(named.rows.select("id", "digest", F.size("members").alias("n_signatures")), classes)
         return placed.selectExpr("id as doc_id", "digest as fingerprint", "n_signatures", "component as class_id")
 
     return condense(docs.sparkSession, classify)

@@ -14,6 +14,9 @@ from ratingloop.sources.parquet import write_parquet
 # The bound decides a join's plan, never its result.
 BROADCAST_BYTES = 64 << 20
 
+# Up to this size, one task and one file are faster than one for each shuffle partition.
+ONE_TASK_BYTES = 32 << 20
+
 _ROW_OVERHEAD = 48
 
 
@@ -25,12 +28,21 @@ class Staged:
     count: int
     size: int
 
+    @property
+    def is_small(self) -> bool:
+        return self.size <= ONE_TASK_BYTES
+
     def renamed(self, **names: str) -> "Staged":
         return replace(self, rows=self.rows.withColumnsRenamed(names))
 
 
-def stage(rows: DataFrame) -> Staged:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+def stage(rows: DataFrame, like: Staged | None = None) -> Staged:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    ``like`` is a table that is about as large at least. If that is small, the rows are gathered in one file.
+    """
+    if like and like.is_small:
+        rows = rows.repartition(1)
     size = sum(map(_field_bytes, rows.schema), F.lit(_ROW_OVERHEAD).cast("long"))
     written = write_parquet(rows, scratch_path(rows.sparkSession, "rows"), size=F.sum(size))
     return Staged(written.rows, written.count, written.measures["size"] or 0)

@@ -12,6 +12,7 @@ from tests.building import AS_IF_HUGE, session_settings
 def never_broadcast(spark, monkeypatch) -> Iterator[None]:
     """Send small rows down the paths meant for a huge corpus, over three partitions."""
     monkeypatch.setattr(staging, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(staging, "ONE_TASK_BYTES", -1)
     monkeypatch.setattr(execution, "ONE_TASK_ROWS", 0)
     with session_settings(spark, AS_IF_HUGE | {execution.SHUFFLE_PARTITIONS: "3"}):
         yield
