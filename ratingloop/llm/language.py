@@ -76,11 +76,16 @@ def fit_text_model(docs: DataFrame, *, max_examples: int = 1_000, seed: int = 0)
     Rows whose ``lang`` is null are ignored. Without any others, the model knows only ``und``.
     """
     labelled = docs.where("lang is not null").select(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), "lang", "text")
-    chosen = stage(top(labelled.select("draw", "lang").distinct(), ["draw"], max_examples, ["lang"]))
-    languages = sorted(row.lang for row in collect_at_most(chosen.rows.where("rank = 1"), MAX_LANGUAGES, "languages"))
+    draws = labelled.select("draw", "lang").distinct()
+    sizes = stage(draws.groupBy("lang").count())
+    languages = sorted(row.lang for row in collect_at_most(sizes.rows, MAX_LANGUAGES, "languages"))
     if not languages:
         return TextModel([UNDETERMINED], np.zeros((1, 1 << _FEATURE_BITS), np.float32))
 
+    # Thinning first keeps a language's ranking small, however many documents it has.
+    thinned = attach(draws, sizes, ["lang"]).where(F.pmod("draw", "count") < max_examples * 5 // 4 + 10)
+    chosen = stage(top(thinned, ["draw"], max_examples, ["lang"]))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             features, offsets = _trigrams(chunk["text"])
