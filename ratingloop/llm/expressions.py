@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,12 +22,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def unpack(row: str, names: Iterable[str], **changed: Column) -> list[Column]:
-    """The fields ``names`` of the struct ``row`` as columns, with the ``changed`` ones replaced or appended.
+def unpack(rows: DataFrame, packed: str, **changed: Column) -> DataFrame:
+    """The fields of the struct ``packed`` as columns, with the ``changed`` ones replaced or appended.
 
     Operators carry a caller's columns in one struct, so that these cannot clash with their own.
     """
-    return [value.alias(name) for name, value in ({name: F.col(row)[name] for name in names} | changed).items()]
+    computed = rows.select(packed, *(value.alias(name) for name, value in changed.items()))
+    fields = {name: F.col(packed)[name].alias(name) for name in rows.schema[packed].dataType.names}
+    return computed.select(*(fields | {name: F.col(name) for name in changed}).values())
 
 
 def or_empty(text: Column | str) -> Column:

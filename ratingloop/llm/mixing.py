@@ -47,7 +47,7 @@ class MixPlan:
         draws = F.transform(
             holding, lambda held: F.struct(F.col("sources")[held.source].alias("source"), held.epoch.alias("epoch"))
         )
-        return placed.select(unpack("doc", docs.columns, draws=F.coalesce(draws, F.array())))
+        return unpack(placed, "doc", draws=F.coalesce(draws, F.array()))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The mix: each row of ``docs``, unchanged, as often as it is drawn."""

@@ -53,8 +53,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str =
     original = F.col("doc.text").cast("binary")
     removed = F.when(F.isnull("cuts"), F.array()).otherwise(let(original, _with_emptied_lines))
     text = F.when(F.size("removed") == 0, F.col("doc.text")).otherwise(let(original, _without_removed))
-    columns = unpack("doc", docs.columns, text=text, removed=F.col("removed"))
-    return marked.withColumn("removed", removed).select(columns)
+    return unpack(marked.withColumn("removed", removed), "doc", text=text, removed=F.col("removed"))
 
 
 def _find_cuts(texts: DataFrame, units: Units) -> DataFrame:

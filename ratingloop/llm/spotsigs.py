@@ -82,7 +82,7 @@ def compare_texts(rows: DataFrame, others: Mapping[str, Column | str], spots: Sp
     added = {"fingerprint": fingerprint("own"), "n_signatures": F.size("own")}
     for name in others:
         added |= {f"{name}_fingerprint": fingerprint(f"of_{name}"), f"near_{name}": jaccard("own", f"of_{name}")}
-    return signed.select(unpack("row", rows.columns, **added))
+    return unpack(signed, "row", **added)
 
 
 def matching_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:

@@ -67,7 +67,7 @@ class TokenStore:
 
         def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
             waiting, n_tokens = [], 0
-            for chunk in chunks(batches, size=BYTES_PER_CALL):
+            for chunk in chunks(batches, size=min(BYTES_PER_CALL, shard_tokens)):
                 ids, offsets = encoder()(chunk["text"])
                 doc_ids = pa.array(chunk["doc_id"].to_pylist(), pa.int64())
                 waiting.append((doc_ids, np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))
