@@ -1,6 +1,6 @@
 """Principal components of a sparse matrix with any number of features.
 
-The covariance matrix is never formed. A few hundred directions are kept as a table with one row per feature,
+The covariance matrix is never formed. A few dozen directions are kept as a table with one row per feature,
 and improved by the locally optimal block method (Knyazev, 2001) until the wanted ones are eigenvectors. Only
 their small matrix of inner products is fetched. Where they span all features, the first round is exact.
 """
@@ -20,14 +20,16 @@ from ratingloop.operators.joins import lookup
 from ratingloop.operators.ordering import with_position
 from ratingloop.sources.parquet import write_parquet
 
-_DIRECTIONS = 128
+# Up to this many features are spanned at once. With more, each round improves this many directions.
+_SPANNED_FEATURES = 128
+_DIRECTIONS = 21
 _MAX_ROUNDS = 200
 
-# A residual below this share of the largest variance counts as none.
-_TOLERANCE = 1e-10
+# A residual below this share of the largest variance counts as none. Rounding can leave a tenth of that.
+_TOLERANCE = 1e-8
 
 # Unit directions that are this close to depending on each other add nothing but rounding error.
-_DEPENDENT = 1e-8
+_DEPENDENT = 1e-6
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ def _eigenvectors(
     cells: DataFrame, key: str, features: DataFrame, n_features: int, n_rows: int, wanted: int
 ) -> tuple[DataFrame, np.ndarray]:
     """Each feature's loadings as ``vector``, and the components' variances."""
-    block = width = min(n_features, max(_DIRECTIONS, 2 * wanted))
+    block = width = n_features if n_features <= _SPANNED_FEATURES else min(n_features, max(_DIRECTIONS, 2 * wanted))
     start = f"if(position <= {block}, double(position = n), xxhash64(feature, n) / {2.0**63 * n_features**0.5!r}D)"
     basis = features.selectExpr("feature", "mean", f"transform(sequence(1, {block}), n -> {start}) AS vector")
     for _ in range(_MAX_ROUNDS):

@@ -19,9 +19,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
-            # The tests' many small sessions and plans then share compiled code, and are described briefly.
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
