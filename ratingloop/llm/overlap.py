@@ -82,6 +82,9 @@ def links_between_components(sets: DataFrame, threshold: float, like: Staged) ->
     only the partitions that it can still match (Xiao et al., 2008). Shared boilerplate is frequent, comes
     last, and pairs nothing. Sets that meet but differ in too many bits of their bitmaps form no pair either,
     since each such bit stands for a member that only one of them has.
+
+    A probe first meets each component's cell as a whole, so a large component is never joined with itself. A
+    cell of one set is judged right there, so a crowd of unlinked sets is not paired off on the way.
     """
     least = _exact(threshold)
     size, rest = F.col("size"), F.col("rest")
@@ -89,7 +92,8 @@ def links_between_components(sets: DataFrame, threshold: float, like: Staged) ->
     index = prefixes.where(_suffices(rest, size, size, least)).select(
         "member",
         _length_partition(size).alias("partition"),
-        *(F.col(name).alias(f"their_{name}") for name in ("id", "component", "size", "rest", "outline")),
+        F.col("component").alias("their_component"),
+        F.struct("id", "size", "rest", "outline").alias("theirs"),
     )
     shortest = _least_overlap(least)
     longest = F.least(size, F.expr(f"rest * {least.numerator + least.denominator} div {least.numerator} - size"))
@@ -97,20 +101,25 @@ def links_between_components(sets: DataFrame, threshold: float, like: Staged) ->
     probes = prefixes.where(shortest <= longest).select("*", partitions, longest.alias("longest"))
 
     cell = ["member", "partition", "their_component"]
-    cells = stage(index.groupBy(*cell).agg(F.min("their_size").alias("smallest")), like)
+    alone = F.when(F.count("*") == 1, F.first("theirs")).alias("alone")
+    cells = stage(index.groupBy(*cell).agg(F.min("theirs.size").alias("smallest"), alone), like)
     reached = attach(probes, cells, cell[:2], "inner").where("component != their_component and smallest <= longest")
-    differing = " + ".join(f"bit_count(outline.bits{n} ^ their_outline.bits{n})" for n in range(_BITMAP_WORDS))
-    by_bitmaps = F.expr(f"(outline.n_shared + their_outline.n_shared - ({differing})) div 2")
-    met = reached.join(index, cell).where(
-        F.expr("their_size < size or their_size = size and their_id < id")
-        & _suffices(F.least(rest, "their_rest", by_bitmaps), size, F.col("their_size"), least)
-    )
-    pairs = stage(met.selectExpr("id as left", "their_id as right").distinct())
+    met = reached.where(F.isnull("alone") | _may_match("alone", least)).join(index, cell)
+    pairs = stage(met.where(_may_match("theirs", least)).selectExpr("id as left", "theirs.id as right").distinct())
     paired = stage(pairs.rows.select(F.explode(F.array("left", "right")).alias("id")).distinct(), pairs)
     needed = stage(attach(sets.select("id", "members"), paired, ["id"], "semi"), like)
     return confirmed_links(pairs.rows, needed, threshold)
 
 
+def _may_match(other: str, least: Fraction) -> Column:
+    """Whether the indexed set ``other`` is the smaller of the two, and neither positions nor bitmaps rule it out."""
+    differing = " + ".join(f"bit_count(outline.bits{n} ^ {other}.outline.bits{n})" for n in range(_BITMAP_WORDS))
+    by_bitmaps = f"(outline.n_shared + {other}.outline.n_shared - ({differing})) div 2"
+    most_in_common = F.expr(f"least(rest, {other}.rest, {by_bitmaps})")
+    smaller = F.expr(f"{other}.size < size or {other}.size = size and {other}.id < id")
+    return smaller & _suffices(most_in_common, F.col("size"), F.col(f"{other}.size"), least)
+
+
 def _prefixes(sets: DataFrame, least: Fraction, like: Staged) -> DataFrame:
     """The shared members with which a match can begin. ``rest`` counts the set's members from each on, and
     ``outline`` has the number and the bitmap of all its shared members."""
