@@ -22,6 +22,9 @@ _PARTITION_RATIO = 1.06
 # Each of a set's shared members flips one bit in this many 64-bit words.
 _BITMAP_WORDS = 8
 
+# A set's head has the members that a match could lack, and one more for every this many that the set has.
+_HEAD_STEP = 10
+
 
 def jaccard(left: Column | str, right: Column | str) -> Column:
     """The similarity of two sets, from 0 to 1. Two empty sets are equal."""
@@ -37,6 +40,25 @@ def collapse_copies(sets: DataFrame, like: Staged) -> tuple[DataFrame, DataFrame
     return originals, placed.where("original != id").selectExpr("id as left", "original as right")
 
 
+def head(threshold: float) -> Column:
+    """The lowest of a set's sorted ``members``, of which it has ``size``: enough to tell that it has no match."""
+    length = F.col("size") - _least_overlap(_exact(threshold)) + F.ceil(F.col("size") / _HEAD_STEP)
+    return F.slice("members", 1, length.cast("int"))
+
+
+def possible_matches(heads: DataFrame, threshold: float, like: Staged) -> Staged:
+    """Of rows with ``id``, ``size`` and ``head``, the ids of all sets that may be ``threshold`` alike to another.
+
+    The lowest members that two such sets have in common lie in both heads. A set whose head has fewer members
+    than that in any other heads at all is ruled out, without the rest of it having been stored or shuffled.
+    """
+    entries = heads.select("id", "size", F.explode("head").alias("member"))
+    shared = stage(entries.groupBy("member").count().where("count > 1").select("member"), like)
+    counted = attach(entries, shared, ["member"], "semi").groupBy("id", "size").count()
+    enough = F.col("count") * _HEAD_STEP >= _least_overlap(_exact(threshold))
+    return stage(counted.where(enough).select("id"), like)
+
+
 class Buckets:
     """The rows of (``id``, ``bucket``) whose bucket has more than one member; ``ids`` lists their ids."""
 

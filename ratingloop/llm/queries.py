@@ -16,6 +16,7 @@ from ratingloop.llm.pieces import read_tokenizer
 from ratingloop.llm.quality import fit_quality_rules, judge_quality
 from ratingloop.llm.repeats import remove_repeats
 from ratingloop.llm.sharding import Records, SlotMap, plan_shards
+from ratingloop.llm.spotsigs import matching_classes
 from ratingloop.llm.staging import attach, stage
 from ratingloop.llm.token_store import TokenStore
 from ratingloop.operators.ordering import with_position
@@ -63,6 +64,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and its class of documents whose spot signatures are at least 0.8 alike."""
+    return matching_classes(read_corpus(spark, data_dir))
+
+
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ``shard`` of 40 with near-equal bytes, and its ``slot``: its place there, from 0.
 

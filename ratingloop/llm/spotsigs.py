@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 from ratingloop.execution import condense
 from ratingloop.llm.components import as_links, connected_components, with_component
 from ratingloop.llm.expressions import COMMON_WORDS, let, or_empty, unpack, words_of
-from ratingloop.llm.overlap import Buckets, collapse_copies, confirmed_links, jaccard, links_between_components
-from ratingloop.llm.staging import attach, stage
+from ratingloop.llm.overlap import (
+    Buckets,
+    collapse_copies,
+    confirmed_links,
+    head,
+    jaccard,
+    links_between_components,
+    possible_matches,
+)
+from ratingloop.llm.staging import attach, attach_to_texts, stage
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -93,19 +101,22 @@ def matching_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spo
     texts match each other. Rows with the same ``doc_id`` are one document, and those with a null one have no
     class. Other columns are ignored.
     """
-
-    def classify() -> DataFrame:
-        signed = docs.select(F.col("doc_id").alias("id"), spot_signatures("text", spots).alias("members"))
-        named = stage(signed.withColumn("digest", fingerprint("members")))
-        originals, copy_links = collapse_copies(named.rows.where("id is not null"), named)
-        sets = originals.select("id", "members")
-        buckets = Buckets(sets.select("id", F.explode(F.slice("members", 1, _BUCKETS_PER_SET)).alias("bucket")), named)
-        bucketed = stage(attach(sets, buckets.ids, ["id"], "semi").distinct(), named)
-        around_leaders = connected_components(confirmed_links(buckets.leader_pairs(), bucketed, threshold), like=named)
-        grouped = stage(with_component(sets, around_leaders).distinct(), named)
-        others = links_between_components(grouped.rows, threshold, grouped)
-        classes = connected_components(others.union(as_links(around_leaders)).union(copy_links), like=named)
-        placed = with_component(named.rows.select("id", "digest", F.size("members").alias("n_signatures")), classes)
-        return placed.selectExpr("id as doc_id", "digest as fingerprint", "n_signatures", "component as class_id")
-
-    return condense(docs.sparkSession, classify)
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    return condense(docs.sparkSession, lambda: _classes(texts, threshold, spots))
+
+
+def _classes(texts: DataFrame, threshold: float, spots: Spots) -> DataFrame:
+    """Only the heads of all sets are kept. Full sets are built again for the documents that may have a match."""
+    members = spot_signatures("text", spots).alias("members")
+    sized = texts.select("id", members).withColumn("size", F.size("members").cast("long"))
+    heads = stage(sized.select("id", "size", fingerprint("members").alias("digest"), head(threshold).alias("head")))
+    originals, copy_links = collapse_copies(heads.rows.where("id is not null"), heads)
+    hopeful = stage(attach(originals.select("id"), possible_matches(heads.rows, threshold, heads), ["id"], "semi"))
+    sets = stage(attach_to_texts(texts, hopeful, ["id"], "semi").select("id", members).distinct(), heads)
+
+    buckets = Buckets(sets.rows.select("id", F.explode(F.slice("members", 1, _BUCKETS_PER_SET)).alias("bucket")), sets)
+    around_leaders = connected_components(confirmed_links(buckets.leader_pairs(), sets, threshold), like=sets)
+    others = links_between_components(stage(with_component(sets.rows, around_leaders), sets).rows, threshold, sets)
+    classes = connected_components(others.union(as_links(around_leaders)).union(copy_links), like=heads)
+    placed = with_component(heads.rows.drop("head"), classes)
+    return placed.selectExpr("id as doc_id", "digest as fingerprint", "size as n_signatures", "component as class_id")

@@ -3,9 +3,11 @@ import re
 import pytest
 import regex
 
+from ratingloop.llm import queries
 from ratingloop.llm.expressions import COMMON_WORDS
-from ratingloop.llm.overlap import jaccard
+from ratingloop.llm.overlap import head, jaccard, possible_matches
 from ratingloop.llm.spotsigs import Spots, matching_classes, spot_signatures
+from ratingloop.llm.staging import stage
 from tests.building import bag, plan_of
 from tests.llm.texts import ODD_TEXTS, components_by_brute_force, documents, edited_copies, prose, table
 
@@ -28,6 +30,20 @@ def test_classes_equal_comparing_all_pairs(spark, corpus, never_broadcast):
     assert len(bag(classes.where("doc_id IS NOT NULL"), "fingerprint")) == len(set(map(frozenset, sets.values())))
 
 
+def test_the_corpus_falls_into_the_classes_of_comparing_all_pairs(spark, corpus_dir, corpus):
+    expected = components_by_brute_force({doc["doc_id"]: spots_by_brute_force(doc["text"]) for doc in corpus}, 80)
+    assert {row.doc_id: row.class_id for row in queries.fingerprint_classes(spark, corpus_dir).collect()} == expected
+
+
+def test_heads_rule_out_strangers_but_no_pair_that_differs_in_its_lowest_members(spark):
+    longer = {size: [*range(1_000 * size, 1_001 * size)] for size in range(1, 120)}
+    shorter = {-size: members[size // 5 :] for size, members in longer.items()}
+    strangers = {500: [*range(100)], 501: [0, 1, *range(200, 298)]}
+    rows = [(number, len(members), members) for number, members in (longer | shorter | strangers).items()]
+    heads = stage(table(spark, "id bigint, size bigint, members array<bigint>", rows).withColumn("head", head(0.8)))
+    assert {row.id for row in possible_matches(heads.rows, 0.8, heads).rows.collect()} == {*longer, *shorter}
+
+
 @pytest.mark.parametrize(
     "spots, other, likeness",
     [
