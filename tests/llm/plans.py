@@ -1,0 +1,19 @@
+"""What a query really did, read from the metrics of its executed plan."""
+
+from pyspark.sql import DataFrame
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the query, and count the rows that its shuffles wrote."""
+    rows.collect()
+    waiting, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        waiting += [node.children().apply(number) for number in range(node.children().size())]
+    return total
