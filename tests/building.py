@@ -26,6 +26,9 @@ INF = float("inf")
 # Settings under which Spark plans small tables as it would big ones.
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# The properties by which Spark tells to which arrival of a stream, or to which action, a job belongs.
+ARRIVAL, ACTION = "streaming.sql.batchId", "spark.sql.execution.id"
+
 
 def _records(table: Table, rows: Iterable[tuple]) -> list[dict]:
     return [dict(zip(table.columns, row)) for row in rows]
@@ -64,8 +67,8 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextmanager
-def rows_moved_per_arrival(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """After the block, the rows that each arrival of a stream shuffled or wrote, from an event log in ``folder``."""
+def rows_moved(spark: SparkSession, folder: Path, per: str) -> Iterator[Counter]:
+    """After the block, the rows shuffled or written ``per`` arrival or action, from an event log in ``folder``."""
     folder.mkdir()
     jvm, context, moved = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -79,13 +82,13 @@ def rows_moved_per_arrival(spark: SparkSession, folder: Path) -> Iterator[Counte
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
-    arrivals = {}
+    owners = {}
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
-        if event["Event"] == "SparkListenerJobStart" and "streaming.sql.batchId" in event["Properties"]:
-            arrivals |= dict.fromkeys(event["Stage IDs"], int(event["Properties"]["streaming.sql.batchId"]))
-        elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in arrivals:
+        if event["Event"] == "SparkListenerJobStart" and per in event["Properties"]:
+            owners |= dict.fromkeys(event["Stage IDs"], int(event["Properties"][per]))
+        elif event["Event"] == "SparkListenerTaskEnd" and event["Stage ID"] in owners and "Task Metrics" in event:
             shuffled, written = event["Task Metrics"]["Shuffle Write Metrics"], event["Task Metrics"]["Output Metrics"]
-            moved[arrivals[event["Stage ID"]]] += shuffled["Shuffle Records Written"] + written["Records Written"]
+            moved[owners[event["Stage ID"]]] += shuffled["Shuffle Records Written"] + written["Records Written"]
 
 
 @contextmanager
