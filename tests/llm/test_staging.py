@@ -2,8 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingloop.llm.staging import attach, attach_to_texts, stage
-from tests.building import bag
-from tests.llm.plans import shuffled_rows
+from tests.building import ACTION, bag, rows_moved
 from tests.llm.texts import documents, table
 
 
@@ -17,7 +16,10 @@ def test_sifting_texts_changes_no_join(spark, never_broadcast, how):
     assert bag(sifted) == bag(plain)
 
 
-def test_texts_that_a_large_table_does_not_list_are_not_shuffled(spark, never_broadcast):
+def test_texts_that_a_large_table_does_not_list_are_not_shuffled(spark, never_broadcast, tmp_path):
     docs = spark.range(20_000).selectExpr("id as doc_id", "string(id) as text")
     listed = stage(spark.range(0, 20_000, 20).selectExpr("id as doc_id", "-id as cuts"))
-    assert 2 * listed.count <= shuffled_rows(attach_to_texts(docs, listed, ["doc_id"])) < 2.5 * listed.count
+    joined = attach_to_texts(docs, listed, ["doc_id"])
+    with rows_moved(spark, tmp_path / "log", ACTION) as moved:
+        assert len(joined.collect()) == 20_000
+    assert 2 * listed.count <= moved.total() < 2.5 * listed.count
