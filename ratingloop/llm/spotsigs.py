@@ -112,7 +112,7 @@ def _classes(texts: DataFrame, threshold: float, spots: Spots) -> DataFrame:
     heads = stage(sized.select("id", "size", fingerprint("members").alias("digest"), head(threshold).alias("head")))
     originals, copy_links = collapse_copies(heads.rows.where("id is not null"), heads)
     hopeful = stage(attach(originals.select("id"), possible_matches(heads.rows, threshold, heads), ["id"], "semi"))
-    sets = stage(attach_to_texts(texts, hopeful, ["id"], "semi").select("id", members).distinct(), heads)
+    sets = stage(attach_to_texts(texts, hopeful, ["id"], "semi").select("id", members).distinct())
 
     buckets = Buckets(sets.rows.select("id", F.explode(F.slice("members", 1, _BUCKETS_PER_SET)).alias("bucket")), sets)
     around_leaders = connected_components(confirmed_links(buckets.leader_pairs(), sets, threshold), like=sets)
