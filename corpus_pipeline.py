@@ -33,7 +33,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long lines and passages seen before. A cut text gets a new ``n_chars``, or goes if no word is left."""
-    cleaned = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("given")))
+    without_text = F.struct("*").withField("text", F.lit(""))
+    cleaned = remove_repeats(docs.select("doc_id", "text", without_text.alias("given")))
     untouched = F.size("removed") == 0
     n_chars = F.when(untouched, F.col("given.n_chars")).otherwise(F.length("text"))
     return unpack(cleaned.where(untouched | F.col("text").rlike(WORD)), "given", text=F.col("text"), n_chars=n_chars)
