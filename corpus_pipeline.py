@@ -32,7 +32,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long lines and passages seen before. A cut text gets a new ``n_chars``, or goes if no word is left."""
+    """Cut long or common lines and passages seen before.
+
+    A cut text gets a new ``n_chars``, or goes if no word is left.
+    """
     without_text = F.struct("*").withField("text", F.lit(""))
     cleaned = remove_repeats(docs.select("doc_id", "text", without_text.alias("given")))
     untouched = F.size("removed") == 0

@@ -98,7 +98,7 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's ``text`` without the long lines and passages seen before, and the bytes ``removed``."""
+    """Each document's ``text`` without long or common lines and passages seen before, and the bytes ``removed``."""
     removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     cleaned = remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text"))
     return cleaned.withColumn("removed_bytes", removed_bytes)

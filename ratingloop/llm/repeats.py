@@ -31,12 +31,16 @@ _UNIT = "digest bigint, start int, end int"
 
 @dataclass(frozen=True)
 class Units:
-    """What is removed when it repeats: a ``kind`` of at least ``min_words`` words, and any run of
-    ``passage_words`` words that an earlier document has. Short lines recur by chance, so they are left alone."""
+    """What is removed when it repeats: a ``kind`` that has at least ``min_words`` words or occurs in at least
+    ``min_documents`` documents, and any run of ``passage_words`` words that an earlier document has.
+
+    A short line in few documents may recur by chance, so it is spared. ``min_documents=1`` spares none.
+    """
 
     kind: Literal["line", "paragraph"] = "line"
     min_words: int = 20
     passage_words: int = 50
+    min_documents: int = 10
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str = "doc_id") -> DataFrame:
@@ -44,8 +48,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str =
 
     Units are equal if their words are, ignoring case, Unicode form and white space. The occurrence with the
     lowest whole-number ``rank`` stays, null ranking last, and within a document the first line. Repeated rows
-    tie and are cut alike. Null and empty texts stay as they are, and a text may become empty. Every row and
-    every other column is kept, except that ``removed`` is replaced.
+    count as one document and are cut alike. Null and empty texts stay as they are, and a text may become empty.
+    Every row and every other column is kept, except that ``removed`` is replaced.
     """
     keys = [F.coalesce(rank, F.lit(_LAST_RANK)).cast("long").alias("rank"), F.hash("text").alias("version")]
     cuts = condense(docs.sparkSession, lambda: _find_cuts(docs.select(*keys, "text"), units), stage)
@@ -59,14 +63,17 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str =
 def _find_cuts(texts: DataFrame, units: Units) -> DataFrame:
     outlines = stage(_outlines(texts, units)).rows
     lines = outlines.select(*_KEYS, F.inline("lines"))
-    line_cuts = stage(_merged(_later_occurrences(lines, F.struct(*_KEYS, "start"))))
+    beyond_chance = (F.max("n_words") >= units.min_words) | (F.count_distinct(*_KEYS) >= units.min_documents)
+    line_cuts = stage(_merged(_later_occurrences(lines, F.struct(*_KEYS, "start"), beyond_chance)))
     runs = stage(_runs(attach_to_texts(texts, _suspects(outlines, line_cuts), _KEYS, "inner"), units)).rows
     return _merged(_later_occurrences(runs, F.col("rank")).union(line_cuts.rows.select(*_KEYS, F.inline("cuts"))))
 
 
-def _later_occurrences(found: DataFrame, order: Column) -> DataFrame:
-    ends = found.groupBy("digest").agg(F.min(order).alias("earliest"), F.max(order).alias("latest"))
-    repeated = stage(ends.where("earliest != latest").drop("latest"))
+def _later_occurrences(found: DataFrame, order: Column, having: Column | bool = True) -> DataFrame:
+    """All but the earliest occurrence of each digest for which the aggregate ``having`` holds."""
+    removable = (F.min(order) != F.max(order)) & having
+    groups = found.groupBy("digest").agg(F.min(order).alias("earliest"), removable.alias("removable"))
+    repeated = stage(groups.where("removable").drop("removable"))
     return attach(found, repeated, ["digest"], "inner").where(order > F.col("earliest")).select(*_KEYS, "start", "end")
 
 
@@ -162,15 +169,16 @@ def _outlines(texts: DataFrame, units: Units) -> DataFrame:
         for chunk in chunks(batches):
             layout = _Layout(chunk["text"])
             borders = layout.unit_offsets(units.kind)
-            long = np.flatnonzero(np.diff(borders) >= units.min_words)
-            lines = layout.units(layout.span_digests(borders)[long], borders[long], borders[long + 1] - 1)
-            line_offsets = np.searchsorted(borders[long], layout.offsets)
+            lines = layout.units(layout.span_digests(borders), borders[:-1], borders[1:] - 1)
+            lines["n_words"] = np.diff(borders).astype(np.int32)
+            line_offsets = np.searchsorted(borders, layout.offsets)
             firsts = np.flatnonzero(layout.begins_run(units.passage_words))
             anchors = sorted_sets(layout.anchors(units.passage_words)[firsts], np.searchsorted(firsts, layout.offsets))
             listed = list_array(pa.record_batch(lines).to_struct_array(), line_offsets)
             yield chunk.select(_KEYS).append_column("lines", listed).append_column("anchors", list_array(*anchors))
 
-    return map_texts(texts, outline, f"rank bigint, version int, lines array<struct<{_UNIT}>>, anchors array<bigint>")
+    schema = f"rank bigint, version int, lines array<struct<{_UNIT}, n_words int>>, anchors array<bigint>"
+    return map_texts(texts, outline, schema)
 
 
 def _runs(suspects: DataFrame, units: Units) -> DataFrame:

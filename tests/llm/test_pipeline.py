@@ -43,6 +43,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(np.frombuffer(row.token_ids, ID).tolist() == library.encode(left[row.doc_id]).ids for row in encoded)
 
 
+def test_short_boilerplate_stays_only_in_its_first_document(spark, tmp_path):
+    header = prose(9, 100)
+    texts = [*(f"{header}\n{prose(30, number)}" for number in range(9)), header]
+    docs = documents(spark, [(number, text, None, None, len(text)) for number, text in enumerate(texts)])
+    cut = corpus_pipeline.remove_repeated_text(spark, docs, str(tmp_path)).collect()
+    left = {0: texts[0]} | {number: prose(30, number) for number in range(1, 9)}
+    assert {row.doc_id: (row.text, row.n_chars) for row in cut} == {n: (text, len(text)) for n, text in left.items()}
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     write_labels(spark, tmp_path, [])
     table(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")

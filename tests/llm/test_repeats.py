@@ -1,3 +1,5 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from ratingloop.llm import queries
@@ -10,12 +12,18 @@ def line(n: int, seed: int) -> str:
     return " ".join(words(n, seed))
 
 
+def folded_lines(text: str) -> list[tuple[str, ...]]:
+    return [tuple(split_words(part.casefold())) for part in text.split("\n")]
+
+
 def words_left_by_brute_force(texts: list[str], units: Units) -> list[list[str]]:
+    n_documents = Counter(key for text in texts for key in set(folded_lines(text)))
     lines, runs, left = set(), set(), []
     for text in texts:
         all_words, in_old_line = split_words(text), []
-        for key in (tuple(split_words(part.casefold())) for part in text.split("\n")):
-            in_old_line += [len(key) >= units.min_words and key in lines] * len(key)
+        for key in folded_lines(text):
+            beyond_chance = len(key) >= units.min_words or n_documents[key] >= units.min_documents
+            in_old_line += [beyond_chance and key in lines] * len(key)
             lines.add(key)
         gone, own_runs, folded = list(in_old_line), set(), split_words(text.casefold())
         for first in range(len(all_words) - units.passage_words + 1):
@@ -61,6 +69,25 @@ def test_lines_and_pasted_passages_go_and_everything_else_stays(spark, never_bro
     assert bag(cleaned.drop("removed")) == bag(expected)
 
 
+def test_a_short_line_goes_once_ten_documents_have_it(spark, never_broadcast):
+    footer, rare, refrain = line(19, 1), line(9, 2), line(3, 3)
+    cases = [
+        (f"{footer}\nhome\n{rare}\n{footer}\n{rare}", f"{footer}\nhome\n{rare}\n{rare}"),
+        *((f"Home\nown {number}\n\n{footer}\n{rare}", f"own {number}\n\n{rare}") for number in range(8)),
+        (f"  {footer.upper()} \r\nhome", ""),
+        (f"home {footer}",) * 2,
+        (f"{refrain}\n" * 12,) * 2,
+    ]
+    rows, after = (list(enumerate(texts)) for texts in zip(*cases))
+    cleaned = remove_repeats(documents(spark, [*reversed(rows), rows[1]]))
+    assert bag(cleaned.drop("removed")) == bag(documents(spark, [*after, after[1]]))
+
+
+def test_every_repeated_line_can_be_cut(spark):
+    cleaned = remove_repeats(documents(spark, [(1, "a\nb\na\nc"), (2, "b\nd\nc\ne")]), Units(min_documents=1))
+    assert [row.text for row in sorted(cleaned.collect())] == ["a\nb\nc", "d\ne"]
+
+
 def test_paragraphs_can_be_the_unit_and_any_column_the_rank(spark):
     docs = documents(spark, [(1, "a b\nc\n\nd"), (2, "x\n \nA\nb c")]).withColumn("removed", F.lit(0))
     cleaned = remove_repeats(docs, Units("paragraph", min_words=3), rank=-F.col("doc_id"))
