@@ -1,13 +1,18 @@
 """Tokenizing texts piece by piece, so that a word is worked out once and then looked up."""
 
+import codecs
+import json
 import os
+import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 from ratingloop.errors import JobError
 from ratingloop.llm.arrays import binary_array, flat_bytes
@@ -18,11 +23,14 @@ ID = np.dtype("<u4")
 # The split pattern of tokenizers that drop white space and mark word ends.
 _WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
 # Steps of a tokenizer file that never look across the end of a word.
+_COLLAPSE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _WORD_BY_WORD_STEPS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    _COLLAPSE,
     {"type": "ByteLevel", "add_prefix_space": False},
     {"type": "Split", "pattern": {"Regex": _WORD_END_SPLIT}, "behavior": "Removed", "invert": True},
 ]
@@ -34,15 +42,24 @@ _REMEMBERED_BYTES = 28 << 20
 BYTES_PER_CALL = 3 << 20
 
 
-def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The JSON text of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+def read_tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """The contents of a tokenizer file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise JobError("name the folder of the tokenizer files, or set TOKENIZER_DIR")
-    with open(os.path.join(folder, name), encoding="utf-8") as file:
+    with open(os.path.join(folder, name), "rb") as file:
         return file.read()
 
 
+def read_tokenizer(name: str, folder: str | None = None) -> str:
+    """The JSON text of a file for the tokenizers library."""
+    return read_tokenizer_file(name, folder).decode()
+
+
+def pack_ids(ids: Sequence[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
 def byte_alphabet() -> dict[str, int]:
     """The byte behind each character of a byte-level vocabulary: invisible bytes are moved up to U+0100."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -50,17 +67,39 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(0x100 + place): byte for place, byte in enumerate(moved)}
 
 
+def library_ids(spec: dict, library: Tokenizer) -> Callable[[str], list[int]]:
+    """A function that gives the library's ids of a piece, without added tokens, truncation or padding.
+
+    A byte-level tokenizer never splits a plain word, so that goes straight to the library's model.
+    """
+    library.no_truncation()
+    library.no_padding()
+    keeps_words = (
+        not spec["normalizer"]
+        and {"type": "ByteLevel", "add_prefix_space": False}.items() <= (spec["pre_tokenizer"] or {}).items()
+        and all(re.search(r"[<\[]", token["content"]) for token in spec["added_tokens"])
+    )
+    merge, spelling = library.model.tokenize, "".join(sorted(byte_alphabet(), key=byte_alphabet().get))
+
+    def encode(piece: str) -> list[int]:
+        if keeps_words and _PLAIN_WORD.fullmatch(piece):
+            return [token.id for token in merge(codecs.charmap_decode(piece.encode(), "strict", spelling)[0])]
+        return library.encode(piece, add_special_tokens=False).ids
+
+    return encode
+
+
 class PieceEncoder:
     """Cuts texts at word ends that no token can span, and has only unseen pieces encoded.
 
     ``encode`` turns a piece into its packed ids. Where ``spec`` describes a tokenizer for which
-    such cuts are not known to be safe, each text is one piece.
+    such cuts are not known to be safe, each text is one piece. No cut falls inside any string of ``whole``.
     """
 
-    def __init__(self, spec: dict, encode: Callable[[str], bytes]):
+    def __init__(self, spec: dict, encode: Callable[[str], bytes], whole: Iterable[str] = ()):
         self._encode = encode
         self._known = pa.record_batch({name: pa.array([], pa.binary()) for name in ("piece", "ids")})
-        self._cut_between = _cut_table(spec)
+        self._cut_between = _cut_table(spec, whole)
         self._may_begin = self._cut_between.any(axis=0)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,14 +136,21 @@ class PieceEncoder:
         return known["ids"].take(rows)
 
 
-def _cut_table(spec: dict) -> np.ndarray:
+def library_encoder(tokenizer: str) -> PieceEncoder:
+    """The tokenizers library for that JSON text, behind a memory of the pieces that it has encoded."""
+    spec = json.loads(tokenizer)
+    ids_of = library_ids(spec, Tokenizer.from_str(tokenizer))
+    return PieceEncoder(spec, lambda piece: pack_ids(ids_of(piece)))
+
+
+def _cut_table(spec: dict, whole: Iterable[str]) -> np.ndarray:
     """Whether a text may be cut between two bytes: visible sign and white space, or letter and punctuation."""
     table = np.zeros((256, 256), bool)
     if _works_word_by_word(spec):
         table[np.ix_(range(0x21, 0x7F), list(string.whitespace.encode()))] = True
         table[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-        for token in spec["added_tokens"]:
-            for pair in pairwise(token["content"].encode()):
+        for content in [*(token["content"] for token in spec["added_tokens"]), *whole]:
+            for pair in pairwise(re.sub(r"[\u00c0-\u07ff](?=\s)", "!", content).encode()):
                 table[pair] = False
     return table
 
@@ -118,6 +164,11 @@ def _works_word_by_word(spec: dict) -> bool:
     )
 
 
+def collapses_white_space(spec: dict) -> bool:
+    """Whether a tokenizer is known to treat every run of white space like one space."""
+    return _works_word_by_word(spec) and _COLLAPSE in _steps(spec["normalizer"])
+
+
 def is_literal(added_token: dict) -> bool:
     """Whether an added token stands for exactly its characters, wherever they occur."""
     return not any(added_token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))

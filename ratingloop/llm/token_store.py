@@ -6,10 +6,6 @@ retried task leaves nothing half written. A shard knows its ``offset`` in the ``
 its task wrote, and the table ``parts``, which is written last, says where each part starts.
 """
 
-import codecs
-import json
-import re
-import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,10 +14,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ratingloop.llm.arrays import binary_array, chunks, list_array, map_texts, offsets_of, per_worker
-from ratingloop.llm.pieces import BYTES_PER_CALL, ID, PieceEncoder, byte_alphabet
+from ratingloop.llm.pieces import BYTES_PER_CALL, ID, library_encoder
 from ratingloop.llm.wavelet import WaveletMatrix
 from ratingloop.operators.ordering import sort_evenly
 from ratingloop.sources import files
@@ -31,7 +26,6 @@ _SHARDS = (
     "planes binary, ranks binary"
 )
 _PARTS = "part int, part_start bigint"
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 @dataclass(frozen=True)
@@ -63,7 +57,7 @@ class TokenStore:
         A shard closes soon after ``shard_tokens``, and never inside a document. A null text is empty, null
         ids come first, and rows with the same id are all stored, in a fixed order. Other columns are ignored.
         """
-        encoder = per_worker(docs.sparkSession, _library_encoder, tokenizer)
+        encoder = per_worker(docs.sparkSession, library_encoder, tokenizer)
 
         def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
             waiting, n_tokens = [], 0
@@ -137,28 +131,6 @@ class TokenStore:
         return self.spark.read.schema(schema).parquet(files.join(self.path, table))
 
 
-def _library_encoder(tokenizer: str) -> PieceEncoder:
-    """A byte-level tokenizer never splits a plain word, so that goes straight to the library's model."""
-    spec, library = json.loads(tokenizer), Tokenizer.from_str(tokenizer)
-    library.no_truncation()
-    library.no_padding()
-    keeps_words = (
-        not spec["normalizer"]
-        and {"type": "ByteLevel", "add_prefix_space": False}.items() <= (spec["pre_tokenizer"] or {}).items()
-        and all(re.search(r"[<\[]", token["content"]) for token in spec["added_tokens"])
-    )
-    merge, spelling = library.model.tokenize, "".join(sorted(byte_alphabet(), key=byte_alphabet().get))
-
-    def encode(piece: str) -> bytes:
-        if keeps_words and _PLAIN_WORD.fullmatch(piece):
-            ids = [token.id for token in merge(codecs.charmap_decode(piece.encode(), "strict", spelling)[0])]
-        else:
-            ids = library.encode(piece, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    return PieceEncoder(spec, encode)
-
-
 def _shard_rows(shards: Iterator[list[tuple]]) -> Iterator[pa.RecordBatch]:
     """One row for each list of (document ids, lengths, token ids) of a task."""
     offset = 0

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ratingloop.errors import JobError
-from ratingloop.llm import bpe, pieces, queries, token_store
+from ratingloop.llm import bpe, pieces, queries
 from ratingloop.llm.pieces import ID, read_tokenizer
 from ratingloop.llm.token_store import TokenStore
 from ratingloop.llm.wavelet import WaveletMatrix
@@ -40,7 +40,7 @@ def tokenizer(request) -> str:
 def test_any_text_gets_the_librarys_ids_even_when_few_pieces_are_remembered(tokenizer, monkeypatch):
     monkeypatch.setattr(pieces, "_REMEMBERED_BYTES", 2_000)
     library = Tokenizer.from_str(tokenizer)
-    ours, cached = bpe._Encoder(tokenizer), token_store._library_encoder(tokenizer)
+    ours, cached = bpe._Encoder(tokenizer), pieces.library_encoder(tokenizer)
 
     @settings(max_examples=400, deadline=None, derandomize=True, database=None)
     @given(TEXTS)
