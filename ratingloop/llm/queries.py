@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from ratingloop.execution import collect_at_most, local_frame, scratch_path
 from ratingloop.llm import bpe
+from ratingloop.llm.alignment import TokenizerPair, align_tokens
 from ratingloop.llm.expressions import or_empty, word_count
 from ratingloop.llm.language import fit_text_model, identify_languages, page_evidence
 from ratingloop.llm.minhash import Likeness, near_duplicates
@@ -18,6 +19,7 @@ from ratingloop.llm.repeats import remove_repeats
 from ratingloop.llm.sharding import Records, SlotMap, plan_shards
 from ratingloop.llm.spotsigs import matching_classes
 from ratingloop.llm.staging import attach, stage
+from ratingloop.llm.token_counts import CountCache, TokenizerFile, count_tokens
 from ratingloop.llm.token_store import TokenStore
 from ratingloop.operators.ordering import with_position
 from ratingloop.sources import files
@@ -29,7 +31,9 @@ N_SHARDS = 40
 RECORD_HEADER_BYTES = 16
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 2
+CONTEXT_TOKENS = 512
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -122,3 +126,21 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     tokenizer = read_tokenizer(BYTE_TOKENIZER, tokenizer_dir)
     store = TokenStore.write(read_corpus(spark, data_dir), scratch_path(spark, "tokens"), tokenizer, END_ID)
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, with a digest of its groups (if it has any)."""
+    tokenizers = TokenizerPair.from_files(BYTE_TOKENIZER, PIECE_TOKENIZER, tokenizer_dir)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = align_tokens(read_corpus(spark, data_dir), tokenizers)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, cache_dir: str | None = None
+) -> DataFrame:
+    """Each document's bytes and tokens, and whether it exceeds the context. Without ``cache_dir`` the cache is new."""
+    tokenizer = TokenizerFile.read(BYTE_TOKENIZER, tokenizer_dir)
+    cache = CountCache(spark, cache_dir or scratch_path(spark, "token_counts"), tokenizer)
+    counted = count_tokens(read_corpus(spark, data_dir), cache)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
