@@ -6,25 +6,41 @@ from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratingloop import tables
 from ratingloop.config import (
     DRIFT_FEATURES,
     TRAIN,
     AcceptanceLimits,
+    DescentSettings,
     DriftLimits,
     ErrorBudget,
     RetrainingCriteria,
 )
 from ratingloop.errors import JobError
 from ratingloop.models import evaluation
+from ratingloop.models.collaborative import RatingModel
 from ratingloop.models.hybrid import COLLABORATIVE_WEIGHT
-from ratingloop.operators.cleaning import of_split
-from ratingloop.plans import ingestion, loading, maintenance, monitoring, preparation, retraining, scoring, training
-from ratingloop.plans.outcome import Outcome, finish
+from ratingloop.models.neighbours import MIN_SHARED_FANS
+from ratingloop.operators.cleaning import of_split, training_rows
+from ratingloop.plans import (
+    catalogue,
+    database,
+    ingestion,
+    loading,
+    maintenance,
+    monitoring,
+    preparation,
+    retraining,
+    scoring,
+    summaries,
+    training,
+)
+from ratingloop.plans.outcome import REPORTED_BATCHES, Outcome, finish
 from ratingloop.plans.replay import replay_weeks
 from ratingloop.plans.reports import REPORTS
-from ratingloop.plans.scorers import ModelScorer, Scorer, ServedScorer
+from ratingloop.plans.scorers import ModelScorer, Scorer, ServedScorer, StoredScorer
 from ratingloop.queries.index import QUERIES
 from ratingloop.sources.csv import read_delivery
 from ratingloop.sources.database import Database
@@ -35,12 +51,16 @@ from ratingloop.sources.parquet import stream_parquet, write_parquet
 from ratingloop.sources.service import read_answers
 from ratingloop.sources.store import Store
 from ratingloop.streaming import ingestion as feed_streams
+from ratingloop.streaming import late_answers
 from ratingloop.streaming import monitoring as board_streams
 from ratingloop.streaming.sink import StreamSettings, state_session
 
 _STORE_TABLES = {table.name: table for table in tables.STORE_TABLES}
 _DATABASE_TABLES = tuple(table.name for table in tables.CORE_TABLES)
 
+# Given in place of a path to the service's answers, this means those that the store keeps.
+_STORED_ANSWERS = "stored"
+
 
 def _answers(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".json"):
@@ -49,9 +69,15 @@ def _answers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _scorer(store: Store, answers: str | None) -> Scorer:
+    if answers == _STORED_ANSWERS:
+        return StoredScorer.of(store)
     return ServedScorer(_answers(store.spark, answers)) if answers else ModelScorer(training.load_model(store))
 
 
+def _database_store(spark: SparkSession, suffix: str) -> database.DatabaseStore:
+    return database.DatabaseStore(spark, Database.from_session(spark), suffix)
+
+
 def _present(name: str, rows: DataFrame, target: str | None, show: int) -> Outcome:
     if not target:
         return finish(name, rows, first_rows=[row.asDict() for row in rows.take(show)])
@@ -70,6 +96,11 @@ def load_delivery(spark: SparkSession, source: str, target: str) -> Outcome:
     return preparation.load_delivery(read_delivery(spark, source), target)
 
 
+def load_csv(spark: SparkSession, source: str, columns: str, target: str, name: str = "csv") -> Outcome:
+    """Load CSV files whose quoted fields may hold line breaks, with columns such as "id bigint, notes string"."""
+    return preparation.load_csv(spark, source, StructType.fromDDL(columns), target, name)
+
+
 def prepare_sets(spark: SparkSession, source: str, target: str) -> Outcome:
     """Clean a rating history and divide it by time into train, test and buffer sets."""
     return preparation.prepare_rating_sets(read_external(spark, source, tables.RAW_RATINGS), target)
@@ -130,6 +161,26 @@ def import_database(store: Store, names: tuple[str, ...] = _DATABASE_TABLES) ->
     return loading.import_database(store, Database.from_session(store.spark), wanted)
 
 
+def database_set_up(store: Store, suffix: str = "") -> Outcome:
+    """Copy buffer and ledger into the database that the setting spark.ratingloop.jdbc.url names, to keep them there."""
+    return _database_store(store.spark, suffix).set_up(store.read(tables.BUFFER), store.read_or_empty(tables.LEDGER))
+
+
+def database_ingest(spark: SparkSession, landing: str, as_of: datetime, suffix: str = "") -> Outcome:
+    """Load all delivered batches into that database, each with its ledger row in one transaction."""
+    return database.ingest_batches(_database_store(spark, suffix), read_landing(spark, landing), as_of)
+
+
+def database_write_back(spark: SparkSession, answers: str, suffix: str = "") -> Outcome:
+    """Save the service's latest predictions into that database's buffer, in place."""
+    return database.write_back_predictions(_database_store(spark, suffix), _answers(spark, answers))
+
+
+def ingest_all(store: Store, landing: str, as_of: datetime) -> Outcome:
+    """Load every delivered file in place of what the buffer has of its batch."""
+    return ingestion.ingest_all_files(store, read_landing(store.spark, landing), as_of)
+
+
 def ingest_next(store: Store, landing: str, as_of: datetime) -> Outcome:
     """Load the next weekly batch. Fails if its file has not come."""
     return ingestion.ingest_next_batch(store, read_landing(store.spark, landing), as_of)
@@ -177,6 +228,11 @@ def monitor_drift(store: Store, as_of: datetime, limits: DriftLimits) -> Outcome
     return monitoring.monitor_drift(store, as_of, limits)
 
 
+def summarise(store: Store) -> Outcome:
+    """Keep rating counts of baseline and batches from now on, so that drift checks read no ratings."""
+    return summaries.summarise(store)
+
+
 def export_alerts(
     store: Store, target: str, features: tuple[str, ...] = DRIFT_FEATURES, untriggered: bool = False
 ) -> Outcome:
@@ -235,10 +291,19 @@ def export_sets(store: Store, target: str) -> Outcome:
     return training.export_training_sets(store, target)
 
 
-def retrain(store: Store, training_set: str, test_set: str, as_of: datetime) -> Outcome:
-    """Train and evaluate a model, and serve it if it is the best so far and passes validation."""
+def retrain(store: Store, training_set: str, test_set: str, as_of: datetime, jointly: bool = False) -> Outcome:
+    """Train and evaluate a model, and serve it if it is the best so far and passes validation. Biases and factors
+    are fitted one after the other, or jointly by gradient descent."""
     sets = [read_external(store.spark, path, tables.RAW_RATINGS) for path in (training_set, test_set)]
-    return training.retrain_and_promote(store, *sets, as_of)
+    return training.retrain_and_promote(store, *sets, as_of, DescentSettings() if jointly else None)
+
+
+def train_factor_model(
+    spark: SparkSession, training_set: str, test_set: str, target: str, settings: DescentSettings
+) -> Outcome:
+    """Fit biases and factors together, save the model to a target, and report its training and test errors."""
+    sets = [read_external(spark, path, tables.RAW_RATINGS) for path in (training_set, test_set)]
+    return training.build_biased_factor_model(*sets, target, settings)
 
 
 def validate_model(store: Store, limits: AcceptanceLimits, budget: ErrorBudget) -> Outcome:
@@ -256,9 +321,10 @@ def tune(
     return training.tune_model(store, as_of, factors, penalties)
 
 
-def predict(store: Store, target: str) -> Outcome:
-    """Predict every user-movie pair of the buffer with the current model."""
-    return training.predict_buffer(store, target, training.load_model(store))
+def predict(store: Store, target: str, model: str | None = None) -> Outcome:
+    """Predict every user-movie pair of the buffer with the model saved in a folder, or else the current one."""
+    chosen = RatingModel.load(store.spark, model) if model else training.load_model(store)
+    return training.predict_buffer(store, target, chosen)
 
 
 def recommend(store: Store, target: str, length: int = 10) -> Outcome:
@@ -277,6 +343,22 @@ def train_hybrid(store: Store, genome_scores: str, target: str, weight: float =
     return training.build_hybrid_model(store, scores, target, weight)
 
 
+def similar_movies(store: Store, target: str, length: int = 10, min_shared_fans: int = MIN_SHARED_FANS) -> Outcome:
+    """Write each movie's nearest neighbours by the users who liked both."""
+    ratings = training_rows(store.read(tables.RATINGS), store.read(tables.BUFFER))
+    return catalogue.write_similar_movies(ratings, target, length, min_shared_fans)
+
+
+def build_search_index(store: Store, target: str) -> Outcome:
+    """Index the catalogue's titles and genres."""
+    return catalogue.build_search_index(store.read(tables.MOVIES), target)
+
+
+def search(spark: SparkSession, index: str, phrases: str, target: str | None = None, show: int = 20) -> Outcome:
+    """Look up every line of a text file in a saved index. Prints the first hits, and writes all to a target."""
+    return _present("hits", catalogue.search_phrases(index, spark.read.text(phrases).toDF("phrase")), target, show)
+
+
 def merge_buffer(store: Store, as_of: datetime) -> Outcome:
     """Move the buffer into the train split to begin a new cycle."""
     return maintenance.merge_buffer(store, as_of)
@@ -292,6 +374,16 @@ def fold_unique_ratings(store: Store) -> Outcome:
     return feed_streams.fold_unique_ratings(store)
 
 
+def fold_late_answers(store: Store) -> Outcome:
+    """Write the corrections that a running match-streams has recorded into the stored ratings."""
+    return late_answers.fold_late_answers(store)
+
+
+def drop_unfinished(store: Store) -> Outcome:
+    """Remove the batches whose load failed or never finished from buffer and ledger."""
+    return maintenance.drop_unfinished_batches(store)
+
+
 def drop_batches(store: Store, batches: tuple[str, ...]) -> Outcome:
     """Remove batches from buffer and ledger so that they can be loaded again."""
     return maintenance.drop_batches(store, list(batches))
@@ -307,6 +399,11 @@ def compact(store: Store, table: Literal[*_STORE_TABLES]) -> Outcome:
     return maintenance.compact(store, _STORE_TABLES[table])
 
 
+def maintain(store: Store, rows_per_bucket: int = maintenance.ROWS_PER_BUCKET) -> Outcome:
+    """Compact the big tables, arrange them by user and movie, and refresh their statistics."""
+    return maintenance.maintain_store(store, rows_per_bucket)
+
+
 def report(
     store: Store, name: Literal[*REPORTS], as_of: datetime, target: str | None = None, show: int = 20
 ) -> Outcome:
@@ -364,3 +461,20 @@ def stream(
     if job == "unique":
         feed_streams.fold_unique_ratings(store)
     return finish(f"stream {job}", store.read_or_empty(table), table=table.name, store_version=store.version)
+
+
+def match_streams(
+    store: Store,
+    ratings: str,
+    answers: str,
+    budget: ErrorBudget,
+    interval: str | None = None,
+    files_per_trigger: int | None = None,
+) -> Outcome:
+    """Follow a folder of ratings and one of the service's answers, and keep each batch's error current. Stops once
+    caught up, unless an interval is given."""
+    sources = {tables.BUFFER: ratings, tables.SERVED_PREDICTIONS: answers}
+    streams = [stream_parquet(store.spark, path, table, files_per_trigger) for table, path in sources.items()]
+    late_answers.match_streams(*streams, store, budget, StreamSettings(interval)).awaitTermination()
+    late_answers.fold_late_answers(store)
+    return _present("match_streams", store.read_or_empty(tables.LIVE_ERRORS), None, REPORTED_BATCHES)

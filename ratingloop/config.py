@@ -75,6 +75,16 @@ class ModelSettings:
     seed: int = 7
 
 
+@dataclass(frozen=True)
+class DescentSettings(ModelSettings):
+    """Settings of a model whose biases and factors are fitted together. An iteration visits every rating once."""
+
+    factors: int = 100
+    penalty: float = 0.08
+    iterations: int = 10
+    learning_rate: float = 0.12
+
+
 @dataclass(frozen=True)
 class AcceptanceLimits:
     """What a trained model must achieve on the test ratings before it may be served.

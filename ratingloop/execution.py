@@ -40,6 +40,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A new session with the settings of ``spark`` and these, so that those of ``spark`` can stay as they are."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Also enables ``DataFrame.checkpoint`` in it."""
     context = spark.sparkContext

@@ -23,6 +23,12 @@ DEGRADED = "degraded"
 REQUEST = (*PAIR, "batch_id")
 
 
+def latest_answers(answers: DataFrame, *measures: Column) -> DataFrame:
+    """The service's last answer to each request, whatever its value, with any further aggregates over them all."""
+    latest = F.max_by("predicted_rating", "prediction_id").alias("predicted_rating")
+    return answers.groupBy(*REQUEST).agg(F.max("prediction_id").alias("prediction_id"), latest, *measures)
+
+
 def latest_predictions(answers: DataFrame) -> DataFrame:
     """The service's last answer to each request, unless that answer is not a finite number."""
     latest = answers.groupBy(*REQUEST).agg(F.max_by("predicted_rating", "prediction_id").alias("prediction"))

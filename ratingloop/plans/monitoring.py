@@ -17,6 +17,7 @@ from ratingloop.operators.cleaning import of_split
 from ratingloop.operators.distributions import both_sides, paired_histogram
 from ratingloop.plans.audit import append_to_log, last_id
 from ratingloop.plans.outcome import Outcome, finish
+from ratingloop.plans.summaries import is_summarised, summarise
 from ratingloop.sources.csv import read_csv, write_csv
 from ratingloop.sources.outputs import Output
 from ratingloop.sources.parquet import Written
@@ -61,9 +62,10 @@ def monitor_drift(store: Store, as_of: datetime, limits: DriftLimits = DriftLimi
     """Compare the buffer with the training baseline and log the three tests, once per ``as_of``.
 
     The report profiles both sides, and their value shares replace the table ``drift_histograms``.
-    Nothing is logged if there is too little data.
+    Nothing is logged if there is too little data. A store that keeps summaries is checked from those.
     """
-    histogram, _ = pin(rating_histogram(store.read(RATINGS), store.read(BUFFER)))
+    summarised = is_summarised(store)
+    histogram, _ = pin(summarise(store).result if summarised else rating_histogram(*map(store.read, (RATINGS, BUFFER))))
     mark = f"drift_check/{as_of.isoformat()}"
 
     def test_and_log() -> DriftCheck:

@@ -6,16 +6,18 @@ Each job writes a folder of a fixed name under its ``target``, which a rerun rep
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratingloop.config import TEST, TRAIN
-from ratingloop.execution import concurrently, local_frame, scratch_path
+from ratingloop.execution import concurrently, condense, local_frame, scratch_path
 from ratingloop.functions.numbers import total
 from ratingloop.functions.ratings import batch_name
 from ratingloop.operators import catalogue, cleaning, splitting
 from ratingloop.operators.delivery import DELIVERY, CsvFile, parse_records
 from ratingloop.plans.outcome import Outcome, finish
+from ratingloop.sources.csv_records import CsvRecords, read_records
 from ratingloop.sources.outputs import Output
 from ratingloop.sources.parquet import Written, write_parquet
 from ratingloop.tables import BOOLEAN, LONG, RAW_CSV_LINES, STRING, schema_of
@@ -134,3 +136,19 @@ def build_movie_features(movies: DataFrame, target: str, components: int = 10) -
     return finish(
         "build_movie_features", written.rows, movies=written.count, variance_shares=features.variance_shares
     ).published(output, written)
+
+
+def load_csv(spark: SparkSession, source: str, schema: StructType, target: str, name: str = "csv") -> Outcome:
+    """Load CSV files of any size, whose quoted fields may hold line breaks, into ``<name>/records.parquet``.
+
+    Malformed records go to ``<name>/quarantine.parquet`` with their first line, their text and a reason.
+    """
+    output = Output(spark, target, name)
+
+    def save(read: CsvRecords) -> list[Written]:
+        parts = {"records.parquet": read.records, "quarantine.parquet": read.malformed}
+        return concurrently(spark, *[partial(write_parquet, rows, output.draft(part)) for part, rows in parts.items()])
+
+    records, malformed = condense(spark, partial(read_records, spark, source, schema), save)
+    outcome = finish("load_csv", records.rows, records=records.count, quarantined=malformed.count)
+    return outcome.published(output, records)

@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame
 from ratingloop.execution import materialize
 from ratingloop.functions.numbers import finite
 from ratingloop.models.collaborative import RatingModel
+from ratingloop.operators import arranged
 from ratingloop.operators.joins import lookup
 from ratingloop.operators.scoring import REQUEST, attach_predictions, latest_predictions
 from ratingloop.sources.slices import Labels
+from ratingloop.sources.store import Contents
+from ratingloop.tables import BUFFER, SERVED_PREDICTIONS
 
 
 class Scorer(Protocol):
@@ -24,9 +27,13 @@ class Scorer(Protocol):
     def for_arrivals(self) -> Callable[[DataFrame], DataFrame]:
         """Like ``score``, prepared for a long series of small sets of rows."""
 
+    def score_buffer(self, store: Contents, labels: Labels) -> DataFrame:
+        """``score`` what the store's buffer has of the given batches."""
+        return self.score(labels.read(store, BUFFER), labels)
+
 
 @dataclass(frozen=True)
-class ServedScorer:
+class ServedScorer(Scorer):
     """Looks predictions up in the table of a scoring service's answers."""
 
     answers: DataFrame
@@ -50,7 +57,20 @@ class ServedScorer:
 
 
 @dataclass(frozen=True)
-class ModelScorer:
+class StoredScorer(ServedScorer):
+    """Looks predictions up in the answers that the store keeps itself, bucket by bucket once it is maintained."""
+
+    @classmethod
+    def of(cls, store: Contents) -> "StoredScorer":
+        return cls(store.read(SERVED_PREDICTIONS))
+
+    def score_buffer(self, store: Contents, labels: Labels) -> DataFrame:
+        rows, answers = (store.read_arranged(table).map(labels.among) for table in (BUFFER, SERVED_PREDICTIONS))
+        return arranged.attach_predictions(rows, answers)
+
+
+@dataclass(frozen=True)
+class ModelScorer(Scorer):
     """Computes predictions with a model, for every user and movie that it knows."""
 
     model: RatingModel

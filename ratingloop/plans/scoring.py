@@ -15,6 +15,7 @@ from ratingloop.operators.batches import select_batch
 from ratingloop.plans.audit import append_to_log, last_id
 from ratingloop.plans.outcome import REPORTED_BATCHES, Outcome, finish, logger
 from ratingloop.plans.scorers import Scorer
+from ratingloop.plans.summaries import keeping_summaries
 from ratingloop.sources.outputs import Output
 from ratingloop.sources.service import read_requests, write_requests
 from ratingloop.sources.slices import Labels
@@ -28,13 +29,13 @@ class _Scoring:
     def __init__(self, store: Store, scorer: Scorer, batch_id: str | None):
         rows = store.read(BUFFER) if batch_id is None else select_batch(store.read(BUFFER), batch_id)
         self._covered = scorer.covered(rows) if batch_id is None else Labels([batch_id])
-        predicted = scorer.score(self._covered.read(store, BUFFER), self._covered)
-        self._scored = materialize(scoring.keep_predictions(predicted))
+        self._scored = materialize(scoring.keep_predictions(scorer.score_buffer(store, self._covered)))
         self.rows = self._scored.unionByName(self._covered.outside(rows), allowMissingColumns=True)
 
     def save(self, change: Change) -> None:
         """Rewrite the batches that may have predictions."""
-        self._covered.replace(change, BUFFER, self._scored.select(BUFFER.columns))
+        with keeping_summaries(change):
+            self._covered.replace(change, BUFFER, self._scored.select(BUFFER.columns))
 
 
 def request_predictions(store: Store, answers: DataFrame, target: str) -> Outcome:

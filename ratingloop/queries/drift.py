@@ -1,6 +1,7 @@
 """How far the buffered ratings have moved from the training baseline."""
 
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,13 @@ from ratingloop.config import DriftLimits
 from ratingloop.functions.times import moment
 from ratingloop.operators import drift, profiles
 from ratingloop.operators.alerts import without_nan
-from ratingloop.operators.distributions import compare_samples
-from ratingloop.plans import monitoring
+from ratingloop.operators.distributions import both_sides, compare_samples
+from ratingloop.operators.exact_ks import exact_ks_test
+from ratingloop.plans import ingestion, maintenance, monitoring
+from ratingloop.plans.summaries import summarise
 from ratingloop.queries.snapshot import AS_OF, read_tables, read_train, scratch_store
 from ratingloop.sources.parquet import read_table
-from ratingloop.tables import ALERTS, BUFFER, EVENTS, MOVIES, RATINGS, SERVED_PREDICTIONS
+from ratingloop.tables import ALERTS, BATCH_FEED, BUFFER, EVENTS, LEDGER, MOVIES, RATINGS, SERVED_PREDICTIONS
 
 # Events before this time are the baseline for those from it on.
 EVENTS_BASELINE_END = datetime(2024, 1, 22)
@@ -38,6 +41,26 @@ def log_drift_check(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return without_nan(store.read(ALERTS)).drop("notes")
 
 
+def drift_from_summaries(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The drift check from stored summaries alone: at the start, and after each change of a cycle's turn.
+
+    Unfinished batches are dropped, the buffer is merged into the baseline, and the waiting files are loaded.
+    """
+    store = scratch_store(spark, data_dir, RATINGS, BUFFER, LEDGER)
+    changes = {
+        "start": summarise,
+        "drop": maintenance.drop_unfinished_batches,
+        "merge": partial(maintenance.merge_buffer, as_of=as_of),
+        "load": partial(ingestion.ingest_all_files, feed=read_table(spark, data_dir, BATCH_FEED), as_of=as_of),
+    }
+    checks = []
+    for step, (name, job) in enumerate(changes.items(), 1):
+        job(store)
+        verdict = drift.drift_verdict(drift.drift_tests(summarise(store).result))
+        checks.append(verdict.withColumns({"step": F.lit(step), "change": F.lit(name)}))
+    return reduce(DataFrame.union, checks).select("step", "change", "base_rows", "new_rows", *drift.SCORES, "status")
+
+
 def rating_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, range and median of baseline and buffer."""
     return profiles.rating_profiles(compare_samples(_histogram(spark, data_dir)))
@@ -81,6 +104,12 @@ def continuous_value_drift(
     return drift.ks_test(events.withColumn("is_new", F.col("ts") >= moment(baseline_end)), "value", ["event_type"])
 
 
+def exact_drift_pvalues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's buffered ratings against its training ratings, with a p-value that holds for few ratings too."""
+    sides = both_sides(read_train(spark, data_dir), read_table(spark, data_dir, BUFFER))
+    return exact_ks_test(sides.where("item_id IS NOT NULL"), "rating", ["item_id"])
+
+
 def approx_prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each batch's served predictions lie from the stored ones, which needs no true ratings."""
     stored, served = read_tables(spark, data_dir, BUFFER, SERVED_PREDICTIONS)

@@ -5,6 +5,7 @@ from ratingloop.queries.shared_sql import (
     BUFFER_ALERTS,
     MOVIE_GENRES,
     RATING,
+    SCREENED_FEED,
     TRAIN,
     buffer_drift,
     drift_tests,
@@ -98,3 +99,26 @@ _EVENT_SAMPLES = """
 CONTINUOUS_VALUE_DRIFT = f"""
 SELECT grp AS event_type, n_base, n_new, ks_statistic, ks_pvalue, ks_flag AS drift
 FROM {drift_tests(_EVENT_SAMPLES)}"""
+
+_FINISHED = """ratings_buffer ANTI JOIN (
+    SELECT batch_id FROM ingestion_metadata WHERE status IN ('failed', 'in_progress')) USING (batch_id)"""
+_TURN_OF_CYCLE = f"""
+    SELECT unnest([1, 2, 3, 4]) AS grp, false AS is_new, rating FROM {TRAIN}
+    UNION ALL SELECT 1, true, rating FROM ratings_buffer
+    UNION ALL SELECT unnest([2, 3, 4]), unnest([true, false, false]), rating FROM {_FINISHED}
+    UNION ALL SELECT 4, true, rating FROM {SCREENED_FEED} WHERE ok"""
+
+DRIFT_FROM_SUMMARIES = f"""
+SELECT step, change, coalesce(base_rows, 0) AS base_rows, coalesce(new_rows, 0) AS new_rows,
+       if(enough, ks_statistic, NULL) AS ks_statistic, if(enough, mean_change, NULL) AS mean_change,
+       if(enough, std_change, NULL) AS std_change, if(grp IS NULL, 'insufficient_data', {_status(1)}) AS status
+FROM (VALUES (1, 'start'), (2, 'drop'), (3, 'merge'), (4, 'load')) steps(step, change)
+LEFT JOIN {drift_tests(_TURN_OF_CYCLE)} ON grp = step"""
+
+_BY_MOVIE = f"""
+    SELECT item_id AS grp, false AS is_new, rating FROM {TRAIN}
+    UNION ALL SELECT item_id, true, rating FROM ratings_buffer"""
+
+STATISTIC_PER_MOVIE = f"""
+SELECT grp AS item_id, n_base, n_new, ks_statistic FROM {drift_tests(_BY_MOVIE)}
+WHERE grp IS NOT NULL AND n_base > 0 AND n_new > 0"""

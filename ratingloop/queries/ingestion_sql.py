@@ -115,3 +115,15 @@ SELECT batch_id, count(*) AS rows_removed,
        coalesce(batch_id IN (SELECT batch_id FROM ingestion_metadata), false) AS in_ledger,
        0::BIGINT AS buffer_rows_after, (SELECT count(*) FROM ratings) AS ratings_rows_after
 FROM ratings_buffer GROUP BY batch_id"""
+
+DATABASE_INGEST_BATCHES = f"""
+WITH loads AS (SELECT file_no, batch_id, count(*) FILTER (ok) AS n FROM {SCREENED_FEED} GROUP BY ALL)
+SELECT *, 'unchanged' AS action,
+       (SELECT count(*) FROM ratings_buffer stored WHERE stored.batch_id = ledger.batch_id) AS buffer_rows
+FROM ingestion_metadata ledger ANTI JOIN loads USING (batch_id)
+UNION ALL
+SELECT id, batch_id, {AS_OF}, n, 'completed', notes, 'updated', n FROM ingestion_metadata JOIN loads USING (batch_id)
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM ingestion_metadata) + row_number() OVER (ORDER BY file_no),
+       batch_id, {AS_OF}, n, 'completed', 'Weekly batch ' || file_no || ' ingested successfully', 'inserted', n
+FROM loads ANTI JOIN ingestion_metadata USING (batch_id)"""

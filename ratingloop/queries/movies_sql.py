@@ -71,3 +71,14 @@ newcomers AS (
     GROUP BY user_id)
 SELECT user_id, unnest(range(1, least(50, (SELECT count(DISTINCT item_id) FROM known) - rated) + 1))::INT AS rank
 FROM newcomers"""
+
+SIMILAR_MOVIES = f"""
+WITH likes AS (
+    SELECT user_id, item_id, count(*) OVER (PARTITION BY item_id) AS fans
+    FROM (SELECT user_id, item_id, rating FROM {TRAIN} UNION ALL SELECT user_id, item_id, rating FROM ratings_buffer)
+    WHERE rating BETWEEN 4 AND 5 AND user_id IS NOT NULL AND item_id IS NOT NULL GROUP BY user_id, item_id)
+SELECT a.item_id,
+       row_number() OVER (PARTITION BY a.item_id ORDER BY count(*) * count(*) / b.fans DESC, b.item_id)::INT AS rank,
+       b.item_id AS similar_item_id, count(*) AS shared_fans, count(*) / sqrt(a.fans * b.fans) AS similarity
+FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.item_id <> b.item_id
+GROUP BY a.item_id, a.fans, b.item_id, b.fans HAVING count(*) >= 2 QUALIFY rank <= 10"""

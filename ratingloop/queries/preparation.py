@@ -10,8 +10,7 @@ from ratingloop.functions.text import genre_set
 from ratingloop.operators import activity, cleaning, profiles, splitting
 from ratingloop.operators.delivery import MOVIES_CSV, RATINGS_CSV
 from ratingloop.plans import loading, preparation
-from ratingloop.queries.snapshot import AS_OF, read_tables, scratch_store
-from ratingloop.sources.database import URL_SETTING, Database
+from ratingloop.queries.snapshot import AS_OF, read_tables, scratch_store, spare_database
 from ratingloop.sources.parquet import read_table
 from ratingloop.tables import BUFFER, MOVIES, RATINGS, RAW_CSV_LINES, RAW_RATINGS
 
@@ -113,16 +112,13 @@ def build_store_from_csv(spark: SparkSession, data_dir: str, as_of: datetime = A
     return loading.build_store(scratch_store(spark, data_dir), lines, scratch_path(spark, "landing"), as_of).result
 
 
-def _database(spark: SparkSession) -> Database:
-    return Database.from_session(spark) if spark.conf.get(URL_SETTING, None) else Database.embedded(spark)
-
-
 def database_load_and_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train ratings after a trip through a spare table of the session's database, or of an embedded one."""
-    return loading.load_database(read_table(spark, data_dir, RATINGS), _database(spark), "ratings_dry_run").result
+    ratings = read_table(spark, data_dir, RATINGS)
+    return loading.load_database(ratings, spare_database(spark), "ratings_dry_run").result
 
 
 def database_load_movies_and_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies and the buffered ratings after a trip through two spare tables of such a database."""
     movies, buffer = read_tables(spark, data_dir, MOVIES, BUFFER)
-    return loading.load_movies_and_buffer(movies, buffer, _database(spark), "_dry_run").result
+    return loading.load_movies_and_buffer(movies, buffer, spare_database(spark), "_dry_run").result

@@ -150,3 +150,9 @@ offered AS (
 SELECT week, count(rating) AS records_ingested, {errors("prediction")}
 FROM weeks LEFT JOIN offered USING (batch_id) LEFT JOIN {LATEST_PREDICTIONS} USING (batch_id, user_id, item_id)
 GROUP BY week"""
+
+TRAINED_ENTITIES = f"""
+SELECT entity, entity_id, count(*) AS n_rows, sum(sum(rating)) OVER () / sum(count(*)) OVER () AS global_mean
+FROM (SELECT unnest(['user', 'movie']) AS entity, unnest([user_id, item_id]) AS entity_id, rating
+      FROM {TRAIN} WHERE {VALID})
+GROUP BY entity, entity_id"""

@@ -28,6 +28,9 @@ SELECT user_id, item_id, rating, ts, batch_id, ingested_at,
        coalesce(prediction, predicted_rating) AS predicted_rating, prediction IS NOT NULL AS updated
 FROM {_SCORED}"""
 
+DATABASE_WRITE_BACK_PREDICTIONS = f"""
+SELECT * REPLACE ({RATING} AS rating, {_STORED_PREDICTION} AS predicted_rating) FROM ({WRITE_BACK_PREDICTIONS})"""
+
 SCORE_BUFFER_BATCHES = f"""
 SELECT batch_id, count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items,
        count(prediction) AS n_predicted, n_rows - n_predicted AS n_missing, {errors("prediction")},

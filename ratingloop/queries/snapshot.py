@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingloop.config import TRAIN
 from ratingloop.execution import scratch_path
 from ratingloop.operators.cleaning import of_split
+from ratingloop.sources.database import URL_SETTING, Database
 from ratingloop.sources.parquet import read_table, table_path
 from ratingloop.sources.store import Store
 from ratingloop.tables import RATINGS, Table
@@ -34,3 +35,8 @@ def scratch_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
         for table in tables:
             change.adopt(table, table_path(data_dir, table))
     return store
+
+
+def spare_database(spark: SparkSession) -> Database:
+    """The session's database, or a throwaway embedded one if it names none."""
+    return Database.from_session(spark) if spark.conf.get(URL_SETTING, None) else Database.embedded(spark)

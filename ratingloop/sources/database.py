@@ -1,11 +1,15 @@
 """Relational databases, written and read in parallel over JDBC."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
+from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ratingloop.errors import JobError
 from ratingloop.execution import is_local_mode, scratch_path
@@ -16,8 +20,45 @@ from ratingloop.tables import DOUBLE, VECTOR, Table
 
 URL_SETTING = "spark.ratingloop.jdbc.url"
 
-_SLOT = "read_slot"
-_SHARING_COLUMNS = ("id", "ts", "timestamp", "item_id", "movieId")
+SLOT = "read_slot"
+
+# The columns by which connections share a foreign table out, those with the fewest repeats first.
+_SHARING_COLUMNS = ("id", "ts", "timestamp", "item_id", "movieId", "user_id", "userId")
+
+
+@dataclass(frozen=True)
+class Transaction:
+    """Statements that take effect together or not at all. They carry orders; the rows travel through tasks."""
+
+    connection: Any
+
+    def execute(self, sql: str, *texts: str) -> int:
+        """Run a statement with ``texts`` in the places of its ``?``, and tell how many rows it changed."""
+        with self._prepared(sql, texts) as statement:
+            return statement.executeLargeUpdate()
+
+    def number(self, sql: str, *texts: str) -> int | None:
+        """The first value of a query's first row, if it has one."""
+        with self._prepared(sql, texts) as statement:
+            rows = statement.executeQuery()
+            return rows.getObject(1) if rows.next() else None
+
+    def indexed_columns(self, table: str) -> set[str]:
+        """The columns with which an index of the table begins."""
+        about, leading = self.connection.getMetaData(), set()
+        stored_name = table.upper() if about.storesUpperCaseIdentifiers() else table
+        with closing(about.getIndexInfo(None, None, stored_name.rpartition(".")[2], False, True)) as parts:
+            while parts.next():
+                if parts.getInt("ORDINAL_POSITION") == 1:
+                    leading.add(parts.getString("COLUMN_NAME"))
+        return leading
+
+    @contextmanager
+    def _prepared(self, sql: str, texts: tuple[str, ...]) -> Iterator[Any]:
+        with closing(self.connection.prepareStatement(sql)) as statement:
+            for place, text in enumerate(texts, 1):
+                statement.setString(place, text)
+            yield statement
 
 
 @dataclass(frozen=True)
@@ -48,6 +89,20 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(f"jdbc:derby:{medium}:{home.path};create=true", connections=4)
 
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator[Transaction]:
+        """Commit the statements of the ``with`` block as if nothing else ran, or none of them if it raises."""
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setTransactionIsolation(spark._jvm.java.sql.Connection.TRANSACTION_SERIALIZABLE)
+            connection.setAutoCommit(False)
+            try:
+                yield Transaction(connection)
+                connection.commit()
+            finally:
+                connection.rollback()
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -70,26 +125,22 @@ class DatabaseTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table anew with its full schema, holding ``rows``."""
-        self._write(rows, "overwrite")
-        jvm = self.spark._jvm
-        properties = jvm.java.util.Properties()
-        properties.putAll(dict(self.database.properties))
-        connection = jvm.java.sql.DriverManager.getConnection(self.database.url, properties)
-        try:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            index = f"{self.name.rpartition('.')[2]}_by_slot"
-            connection.createStatement().execute(f"CREATE INDEX {index} ON {self.name} ({quote}{_SLOT}{quote})")
-        finally:
-            connection.close()
+        self._write(rows.repartition(self.database.connections), "overwrite")
+        self.create_index("slot", SLOT)
+
+    def create_index(self, purpose: str, *columns: str) -> None:
+        with self.database.transaction(self.spark) as transaction:
+            index = f"{self.name.rpartition('.')[2]}_by_{purpose}"
+            transaction.execute(f"CREATE INDEX {index} ON {self.name} ({quoted(*columns)})")
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+        self._write(rows.repartition(self.database.connections), "append")
 
     def read(self) -> DataFrame:
         """The rows in the declared schema. Filters on them run in the database."""
         n, properties = self.database.connections, dict(self.database.properties)
         reader = _reader(self.spark, self.database)
-        rows = reader.jdbc(self.database.url, self.name, _SLOT, 0, n, numPartitions=n, properties=properties)
+        rows = reader.jdbc(self.database.url, self.name, SLOT, 0, n, numPartitions=n, properties=properties)
         restored = {name: F.coalesce(name, F.col(f"odd_{name}").try_cast("double")) for name in self.exact_numbers}
         return conform(rows.withColumns(restored), self.table)
 
@@ -99,31 +150,61 @@ class DatabaseTable:
         counts = self.spark.read.jdbc(self.database.url, counted, properties=dict(self.database.properties))
         return dict(counts.collect())
 
+    def _short_texts(self) -> dict[str, Column]:
+        """The text columns that are stored beside the table's own."""
+        return {
+            f"odd_{name}": F.expr(f"if(abs({name}) >= double('inf'), string({name}), '')")
+            for name in self.exact_numbers
+        }
+
     def _write(self, rows: DataFrame, mode: str) -> None:
-        portable = {DOUBLE: finite, VECTOR: F.to_json}
+        """Each partition is one slot, and is written in one transaction."""
+        portable, beside = {DOUBLE: finite, VECTOR: F.to_json}, self._short_texts()
         columns = [portable.get(column.dataType, F.col)(column.name).alias(column.name) for column in self.table.schema]
-        odd = {f"odd_{name}": f"if(abs({name}) >= double('inf'), string({name}), '')" for name in self.exact_numbers}
-        columns += [F.expr(text).alias(name) for name, text in odd.items()]
-        slotted = rows.repartition(self.database.connections).select(*columns, F.spark_partition_id().alias(_SLOT))
+        columns += [text.alias(name) for name, text in beside.items()]
+        slotted = rows.select(*columns, F.spark_partition_id().alias(SLOT))
         writer = slotted.write.option("batchsize", self.database.rows_per_trip)
-        if short := [*self.labels, *odd]:
+        if short := [*self.labels, *beside]:
             writer = writer.option("createTableColumnTypes", ", ".join(f"{name} VARCHAR(255)" for name in short))
         writer.jdbc(self.database.url, self.name, mode, dict(self.database.properties))
 
 
+def quoted(*columns: str) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
+
+
 def read_foreign_table(spark: SparkSession, database: Database, table: Table) -> DataFrame:
     """A table that another application keeps in the database, in its declared schema.
 
-    Connections share the rows out by the remainder of a time or id, which no outlier can unbalance.
+    If a time or an id is indexed, each connection fetches one range of it and a further one its nulls.
+    Otherwise every connection has to scan it, and takes the rows with one remainder of such a column.
     """
     reader, properties = _reader(spark, database), dict(database.properties)
-    present = reader.jdbc(database.url, table.name, properties=properties).columns
-    shares = None
-    if key := next((f'"{name}"' for name in _SHARING_COLUMNS if name in present), None):
-        n = database.connections
-        shares = [f"ABS(MOD(COALESCE({key}, 0), {n})) = {remainder}" for remainder in range(n)]
+    present = reader.jdbc(database.url, table.name, properties=properties).schema
+    whole_numbers = {column.name for column in present if isinstance(column.dataType, IntegralType)}
+    keys, n, shares = [name for name in _SHARING_COLUMNS if name in whole_numbers], database.connections, None
+    with database.transaction(spark) as transaction:
+        indexed = transaction.indexed_columns(table.name)
+        if key := next((name for name in keys if name in indexed), None):
+            shares = _equal_ranges(transaction, table.name, quoted(key), n)
+        elif keys:
+            shares = [f"ABS(MOD(COALESCE({quoted(keys[0])}, 0), {n})) = {remainder}" for remainder in range(n)]
     return conform(reader.jdbc(database.url, table.name, predicates=shares, properties=properties), table)
 
 
+def _equal_ranges(transaction: Transaction, table: str, key: str, n: int) -> list[str]:
+    """Conditions that divide a table at quantiles of ``key``, which the database finds in one walk over its index."""
+    step, borders = transaction.number(f"SELECT COUNT({key}) FROM {table}") // n, []
+    while step and len(borders) < n - 1:
+        rest = f"{key} > {borders[-1]}" if borders else f"{key} IS NOT NULL"
+        query = f"SELECT {key} FROM {table} WHERE {rest} ORDER BY {key} OFFSET {step - 1} ROWS FETCH FIRST ROW ONLY"
+        if (border := transaction.number(query)) is None:
+            break
+        borders.append(border)
+    inner = [f"{key} > {lower} AND {key} <= {upper}" for lower, upper in pairwise(borders)]
+    ranges = [f"{key} <= {borders[0]}", *inner, f"{key} > {borders[-1]}"] if borders else [f"{key} IS NOT NULL"]
+    return [f"{key} IS NULL", *ranges]
+
+
 def _reader(spark: SparkSession, database: Database) -> DataFrameReader:
     return spark.read.options(preferTimestampNTZ=True, fetchsize=database.rows_per_trip)

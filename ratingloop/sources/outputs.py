@@ -2,7 +2,8 @@
 
 A job's output is the folder ``<target>/<name>``, which any reader can open as it is. A run writes a draft and,
 last of all, puts it in that place. So a run that stops changes nothing, and a job may read the output that it
-replaces. Drafts and replaced outputs lie in folders that Spark's readers skip::
+replaces. One that stops between moving the old output away and its draft in is finished when the next run begins.
+Drafts and replaced outputs lie in folders that Spark's readers skip::
 
     target/batches/...
     target/batches/_report.json
@@ -30,7 +31,9 @@ class Output:
         self._spark, run = spark, f"{name}-{uuid.uuid4().hex}"
         self.folder = files.join(target, name)
         self._draft, self._replaced = files.join(target, "_drafts", run), files.join(target, "_replaced", run)
-        if files.exists(spark, self.folder) and not files.exists(spark, files.join(self.folder, _REPORT)):
+        if not files.exists(spark, self.folder):
+            self._finish_stopped_run(target, name)
+        elif not files.exists(spark, files.join(self.folder, _REPORT)):
             raise JobError(f"{self.folder} exists and is not the output of an earlier run")
 
     def draft(self, *names: str) -> str:
@@ -47,3 +50,9 @@ class Output:
         path = self.folder + written.path.removeprefix(self._draft)
         rows = self._spark.read.schema(written.rows.schema).parquet(path).select(written.rows.columns)
         return replace(written, path=path, rows=rows)
+
+    def _finish_stopped_run(self, target: str, name: str) -> None:
+        """A run that has replaced something and still has its draft stopped in the middle of publishing."""
+        drafts, replaced = (files.list_names(self._spark, files.join(target, kind)) for kind in ("_drafts", "_replaced"))
+        if run := next((run for run in drafts if run in replaced and run.rpartition("-")[0] == name), None):
+            files.swap_in(self._spark, files.join(target, "_drafts", run), self.folder, self._replaced)

@@ -18,35 +18,36 @@ import copy
 import hashlib
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloop.errors import JobError, Overtaken
-from ratingloop.execution import local_frame
+from ratingloop.execution import local_frame, shuffle_partitions
+from ratingloop.operators.arranged import Arranged
 from ratingloop.sources import files
+from ratingloop.sources.buckets import Buckets
+from ratingloop.sources.marks import Marks
 from ratingloop.sources.parquet import Written, write_parquet
 from ratingloop.tables import Table
 
 _VERSIONS = "_versions"
-
-# Of the marks named "<kind>/<date>", this many of each kind are kept. Older runs are no longer known to be done.
-MARKS_PER_KIND = 400
+_MARKS = "_marks"
 
 
 @dataclass
 class _Folder:
-    """Files of a table: the slices they still contribute, if known, and those dropped since."""
+    """Files of a table: the slices they still contribute, if known, those dropped since, and their buckets, if any."""
 
     path: str
     partitioned: bool = False
     slices: list | None = None
     dropped: list = field(default_factory=list)
+    buckets: int = 0
 
 
 @dataclass
@@ -55,8 +56,8 @@ class Contents:
 
     spark: SparkSession
     root: str
-    _tables: dict[str, list[_Folder]] = field(default_factory=dict, repr=False)
-    marks: dict[str, Any] = field(default_factory=dict, repr=False)
+    _tables: dict[str, list[_Folder]] = field(repr=False)
+    marks: Marks = field(repr=False)
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
@@ -75,6 +76,15 @@ class Contents:
         relevant = [folder for folder in folders if folder.slices is None or set(folder.slices) & set(slices)]
         return self._read_folders(table, relevant).where(F.col(table.slice_column).isin(*slices))
 
+    def read_arranged(self, table: Table) -> Arranged:
+        """The rows, with those that lie in buckets apart from the others."""
+        folders = self._tables.get(table.name, [])
+        loose = self._read_folders(table, [folder for folder in folders if not folder.buckets])
+        if not (folder := next((folder for folder in folders if folder.buckets), None)):
+            return Arranged(Buckets(shuffle_partitions(self.spark)), loose.limit(0), loose)
+        rows = Buckets(folder.buckets).read(self.spark, self._locate(folder), table.schema)
+        return Arranged(Buckets(folder.buckets), self._without(table, rows, folder.dropped), loose)
+
     def revision(self, table: Table) -> str:
         """A name for the table's present contents, which changes whenever they do."""
         return hashlib.sha256(repr(self._tables.get(table.name, [])).encode()).hexdigest()
@@ -89,6 +99,10 @@ class Contents:
 
     def _scan(self, table: Table, paths: list[str], dropped: tuple) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(*paths).select(table.columns)
+        return self._without(table, rows, dropped)
+
+    @staticmethod
+    def _without(table: Table, rows: DataFrame, dropped: Collection) -> DataFrame:
         if not dropped:
             return rows
         label = F.col(table.slice_column)
@@ -126,6 +140,13 @@ class Change(Contents):
         self.clear(table)
         return self._write(table, rows, partition_by=partition_by, **measures)
 
+    def replace_arranged(self, table: Table, rows: Arranged, order: Sequence[str]) -> None:
+        """Let ``rows`` be the whole table, with each bucket in one file that is sorted by ``order``."""
+        folder = _Folder(f"{table.name}/{uuid.uuid4().hex}", buckets=rows.buckets.count)
+        rows.buckets.write(rows.bucketed, self._locate(folder), order)
+        self._tables[table.name] = [folder]
+        self._write(table, rows.loose.hint("rebalance"))
+
     def replace_slices(self, table: Table, rows: DataFrame, slices: Collection) -> Written:
         """Let ``rows`` take the place of the given slices, leaving all other rows where they are."""
         self.drop_slices(table, slices)
@@ -170,7 +191,7 @@ class Store(Contents):
     """The newest published contents under ``root``, as of opening or the last change."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, str(root))
+        super().__init__(spark, str(root), {}, Marks(spark, files.join(root, _MARKS), {}))
         self.version = 0
         self.refresh()
 
@@ -186,18 +207,16 @@ class Store(Contents):
                 name: [_Folder(**folder) for folder in folders]
                 for name, folders in published["tables"].items()
             }
-            self.marks, self.version = published["marks"], newest
+            self.marks, self.version = self.marks.listing(published["marks"]), newest
 
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Publish all edits of the ``with`` block at once, or none of them if it raises."""
-        change = Change(self.spark, self.root, copy.deepcopy(self._tables), copy.deepcopy(self.marks))
+        change = Change(self.spark, self.root, copy.deepcopy(self._tables), self.marks.listing(self.marks))
         yield change
         if (change._tables, change.marks) == (self._tables, self.marks):
             return
-        for kind in {name.partition("/")[0] for name in change.marks}:
-            for expired in [name for name in change.marks if name.startswith(f"{kind}/")][:-MARKS_PER_KIND]:
-                del change.marks[expired]
+        change.marks.archive_oldest(self.marks, self.version)
         tables = {name: [asdict(folder) for folder in folders] for name, folders in change._tables.items()}
         path = self._version_path(self.version + 1)
         try:

@@ -12,7 +12,7 @@ from ratingloop.execution import concurrently, materialize
 from ratingloop.functions.times import SECONDS_PER_DAY
 from ratingloop.operators import cleaning, scoring
 from ratingloop.operators.batches import batch_sizes
-from ratingloop.plans.ingestion import count_files, record_loads, stamp_rows
+from ratingloop.plans.ingestion import add_to_buffer, count_files, record_loads, stamp_rows
 from ratingloop.plans.outcome import Outcome, finish
 from ratingloop.plans.scorers import Scorer
 from ratingloop.sources.slices import Labels
@@ -58,7 +58,7 @@ def ingest_stream(feed: DataFrame, store: Store, settings: StreamSettings = Stre
         rows, rejects = stamp_rows(arrival, now)
         concurrently(
             store.spark,
-            lambda: change.append(BUFFER, rows, labels.listed),
+            lambda: add_to_buffer(change, rows, labels),
             lambda: change.append(QUARANTINE, rejects, labels.listed),
             update_ledger,
         )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingloop.errors import Overtaken
-from ratingloop.execution import SHUFFLE_PARTITIONS, condense, pin
+from ratingloop.execution import SHUFFLE_PARTITIONS, condense, pin, session_with
 from ratingloop.sources import files
 from ratingloop.sources.store import Change, Store
 from ratingloop.tables import Table
@@ -20,12 +20,7 @@ def state_session(spark: SparkSession, partitions: int = 4) -> SparkSession:
     Such state is one row per day, feature or rating value, already combined in the reading tasks, so a few
     ``partitions`` serve any volume. A stream takes that number from its session when it first starts.
     """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    session.conf.set(SHUFFLE_PARTITIONS, partitions)
-    return session
+    return session_with(spark, {SHUFFLE_PARTITIONS: partitions})
 
 
 def utc_now() -> datetime:

@@ -15,6 +15,7 @@ STRING = T.StringType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 VECTOR = T.ArrayType(DOUBLE)
+EXACT_SUM = T.DecimalType(38, 16)
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:
@@ -50,6 +51,7 @@ BATCH_FEED = Table("batch_feed", schema_of(file_no=INT, **_RATING, batch_id=STRI
 SERVED_PREDICTIONS = Table(
     "served_predictions",
     schema_of(prediction_id=LONG, batch_id=STRING, user_id=LONG, item_id=LONG, predicted_rating=DOUBLE),
+    slice_column="batch_id",
 )
 GENOME_SCORES = Table("genome_scores", schema_of(item_id=LONG, tag_id=LONG, relevance=DOUBLE))
 EVENTS = Table("events", schema_of(event_id=LONG, ts=TIME, event_type=STRING, value=DOUBLE))
@@ -64,6 +66,8 @@ BUFFER = Table(
     schema_of(**_RATING, batch_id=STRING, ingested_at=TIME, predicted_rating=DOUBLE),
     slice_column="batch_id",
 )
+# The same table where it also tells which of the service's answers each prediction is.
+ANSWERED_BUFFER = Table(BUFFER.name, T.StructType([*BUFFER.schema, *schema_of(prediction_id=LONG)]), "batch_id")
 QUARANTINE = Table(
     "quarantined_ratings",
     schema_of(**_RATING, batch_id=STRING, claimed_batch_id=STRING, ingested_at=TIME, reasons=STRING),
@@ -71,6 +75,15 @@ QUARANTINE = Table(
 )
 QUARANTINED_LINES = Table("quarantined_lines", T.StructType([*RAW_CSV_LINES.schema, *schema_of(reasons=STRING)]))
 
+# What the store knows about its data without reading it.
+BASELINE_SUMMARY = Table("baseline_summary", schema_of(rating=DOUBLE, n_rows=LONG))
+BATCH_SUMMARIES = Table("batch_summaries", schema_of(batch_id=STRING, rating=DOUBLE, n_rows=LONG), "batch_id")
+COLUMN_STATISTICS = Table(
+    "column_statistics",
+    schema_of(table_name=STRING, column_name=STRING, n_rows=LONG, n_missing=LONG, n_distinct=LONG, top_count=LONG),
+    slice_column="table_name",
+)
+
 # The store's audit trail.
 LEDGER = Table(
     "ingestion_metadata",
@@ -153,6 +166,18 @@ BATCH_ERRORS = Table(
     "batch_errors",
     schema_of(batch_id=STRING, n_rows=LONG, n_predicted=LONG, mae=DOUBLE, rmse=DOUBLE, status=STRING),
 )
+MATCHED_RATINGS = Table("matched_ratings", ANSWERED_BUFFER.schema, "batch_id")
+LATE_ANSWERS = Table("late_answers", SERVED_PREDICTIONS.schema)
+REQUEST_TALLIES = Table(
+    "request_tallies",
+    T.StructType([*SERVED_PREDICTIONS.schema, *schema_of(rating=DOUBLE, n_rows=LONG, n_answers=LONG)]),
+    slice_column="batch_id",
+)
+_COVERAGE = {"batch_id": STRING, "n_rows": LONG, "n_waiting": LONG, "n_predicted": LONG, "unmatched_answers": LONG}
+ERROR_SUMS = Table(
+    "error_sums", schema_of(**_COVERAGE, magnitude=INT, n_evaluated=LONG, absolute=EXACT_SUM, squared=EXACT_SUM)
+)
+LIVE_ERRORS = Table("live_errors", schema_of(**_COVERAGE, mae=DOUBLE, rmse=DOUBLE, status=STRING))
 UNIQUE_RATINGS = Table(
     "unique_ratings",
     schema_of(**_RATING, n_copies=LONG, first_file_no=INT, week_slot=LONG),
@@ -182,6 +207,10 @@ ALERT_STATUS = Table(
 CORE_TABLES = (RATINGS, BUFFER, MOVIES_WITH_FEATURES, LEDGER, MODEL_METRICS, ALERTS)
 STORE_TABLES = (
     *CORE_TABLES,
+    SERVED_PREDICTIONS,
+    BASELINE_SUMMARY,
+    BATCH_SUMMARIES,
+    COLUMN_STATISTICS,
     QUARANTINE,
     QUARANTINED_LINES,
     ALERT_ARCHIVE,
@@ -193,6 +222,11 @@ STORE_TABLES = (
     BUFFER_SIZES,
     SCORED_RATINGS,
     BATCH_ERRORS,
+    MATCHED_RATINGS,
+    LATE_ANSWERS,
+    REQUEST_TALLIES,
+    ERROR_SUMS,
+    LIVE_ERRORS,
     UNIQUE_RATINGS,
     UNIQUE_ARRIVALS,
     DRIFT_STATUS,

@@ -7,6 +7,7 @@ from ratingloop.errors import JobError
 from ratingloop.plans import ingestion, preparation, training
 from ratingloop.plans.preparation import extract_recent_sample
 from ratingloop.sources.landing import read_landing
+from ratingloop.sources.outputs import Output
 from ratingloop.sources.parquet import write_parquet
 from ratingloop.tables import BUFFER, MOVIES, RATINGS, RAW_CSV_LINES, RAW_RATINGS
 from tests.building import NOW, bag, fill, frame, read_output, stopping_at_publication
@@ -56,3 +57,12 @@ def test_a_folder_that_no_run_made_is_left_alone(spark, tmp_path):
 def test_nothing_is_written_over(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_parquet(spark.range(1), tmp_path)
+
+
+def test_a_run_that_stopped_between_its_two_renames_is_finished_by_the_next(spark, tmp_path):
+    for movie in (1, 2):
+        extract_recent_sample(frame(spark, RAW_RATINGS, [(1, movie, 3.0, 0)]), tmp_path)
+    [replaced] = (tmp_path / "_replaced").iterdir()
+    (tmp_path / "sample").rename(tmp_path / "_drafts" / replaced.name)
+    Output(spark, tmp_path, "sample")
+    assert bag(read_output(spark, tmp_path / "sample"), "item_id") == {(2,): 1}

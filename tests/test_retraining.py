@@ -9,6 +9,7 @@ from ratingloop.operators.decisions import assess_retraining
 from ratingloop.plans import replay, retraining, training
 from ratingloop.plans.scorers import ServedScorer
 from ratingloop.queries import retraining as queries
+from ratingloop.sources.marks import LISTED_PER_KIND
 from ratingloop.sources.store import Store
 from ratingloop.tables import (
     ALERTS,
@@ -58,6 +59,15 @@ def test_without_cause_only_the_decision_is_written(stocked, tmp_path):
     assert not (tmp_path / "sets").exists()
 
 
+def test_a_retry_logs_no_second_decision_however_many_runs_came_between(spark, stocked, tmp_path):
+    first = retraining.trigger_retraining(stocked, NOW, tmp_path / "sets")
+    with stocked.change() as change:
+        change.marks |= {f"decision/later-{number}": {} for number in range(LISTED_PER_KIND + 1)}
+    retried = retraining.trigger_retraining(Store(spark, stocked.root), NOW, tmp_path / "sets")
+    assert retried.report == first.report
+    assert Store(spark, stocked.root).read(DECISIONS).count() == 1
+
+
 def test_a_stop_between_training_and_logging_repeats_neither(stocked, tmp_path):
     with stopping_at_publication(2):
         retraining.trigger_retraining(stocked, NOW, tmp_path / "sets", ANY_BUFFER)

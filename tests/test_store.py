@@ -3,7 +3,8 @@ import shutil
 import pytest
 
 from ratingloop.errors import JobError
-from ratingloop.sources.store import MARKS_PER_KIND, Store
+from ratingloop.sources.marks import LISTED_PER_KIND
+from ratingloop.sources.store import Store
 from ratingloop.tables import BUFFER, LEDGER, MOVIES
 from tests.building import bag, fill, frame, stopping_at_publication
 
@@ -82,7 +83,24 @@ def test_a_store_can_be_copied_elsewhere(spark, store, tmp_path):
     assert all("/copy/" in path for path in Store(spark, tmp_path / "copy").read(BUFFER).inputFiles())
 
 
-def test_the_oldest_marks_of_a_kind_expire(store):
+def test_old_marks_leave_the_list_but_are_never_forgotten(spark, store):
+    def publish(marks: dict) -> None:
+        with store.change() as change:
+            change.marks |= marks
+
+    for turn in range(2):
+        publish({"current": turn, "other/0": 1, "run/first": {"turn": turn}})
+        publish({f"run/{turn}-{number}": 1 for number in range(LISTED_PER_KIND)})
+        marks = Store(spark, store.root).marks
+        assert list(marks)[:3] == ["current", "other/0", f"run/{turn}-0"]
+        assert marks["run/first"] == marks.get("run/first") == {"turn": turn}
+        assert "run/0-0" in marks and "run/never" not in marks
+
+
+def test_a_stopped_change_archives_no_mark_of_its_own(spark, store):
+    many = {f"run/{number}": 1 for number in range(LISTED_PER_KIND)}
+    with stopping_at_publication(), store.change() as change:
+        change.marks |= {"run/stopped": 1} | many
     with store.change() as change:
-        change.marks |= {"current": 1, "other/0": 1} | {f"run/{number}": 1 for number in range(MARKS_PER_KIND + 2)}
-    assert list(store.marks)[:3] == ["current", "other/0", "run/2"]
+        change.marks |= many
+    assert "run/stopped" not in store.marks
