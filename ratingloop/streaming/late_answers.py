@@ -49,7 +49,8 @@ def match_streams(
         slices = None if new.measures["unlabelled"] else labels.listed
         earlier = lookup(labels.read(change, REQUEST_TALLIES), new.rows.select(*REQUEST), REQUEST, "semi")
         before_and_after = earlier.selectExpr("*", "true AS stored", "explode(array(-1, 1)) AS sign")
-        answered = materialize(with_standing_answers(before_and_after.union(new.rows.selectExpr("*", "false", "1"))))
+        added = new.rows.selectExpr("*", "false AS stored", "1 AS sign")
+        answered = materialize(with_standing_answers(before_and_after.unionByName(added)))
 
         def update_errors() -> None:
             sums = change.replace(ERROR_SUMS, add_to_sums(change.read_or_empty(ERROR_SUMS), answered)).rows
