@@ -42,6 +42,7 @@ from ratingloop.plans.replay import replay_weeks
 from ratingloop.plans.reports import REPORTS
 from ratingloop.plans.scorers import ModelScorer, Scorer, ServedScorer, StoredScorer
 from ratingloop.queries.index import QUERIES
+from ratingloop.sources.buckets import ROWS_PER_BUCKET
 from ratingloop.sources.csv import read_delivery
 from ratingloop.sources.database import Database
 from ratingloop.sources.external import read_external
@@ -399,7 +400,7 @@ def compact(store: Store, table: Literal[*_STORE_TABLES]) -> Outcome:
     return maintenance.compact(store, _STORE_TABLES[table])
 
 
-def maintain(store: Store, rows_per_bucket: int = maintenance.ROWS_PER_BUCKET) -> Outcome:
+def maintain(store: Store, rows_per_bucket: int = ROWS_PER_BUCKET) -> Outcome:
     """Compact the big tables, arrange them by user and movie, and refresh their statistics."""
     return maintenance.maintain_store(store, rows_per_bucket)
 

@@ -20,6 +20,10 @@ MOVIES_PER_PIECE = 50_000
 # The ``kind`` of a term is its length if it comes from a title.
 _GENRE, _TRIGRAM = 0, 3
 _TERM = ["kind", "term"]
+_PIECE = [*_TERM, "piece"]
+
+# By these keys a search fetches from each table of an index. One that is stored in buckets by them is not shuffled.
+INDEX_KEYS = {"terms": _TERM, "postings": _PIECE, "titles": ["item_id"]}
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,7 @@ class CatalogueIndex:
     @classmethod
     def of(cls, movies: DataFrame, movies_per_piece: int = MOVIES_PER_PIECE) -> "CatalogueIndex":
         lowered = movies.selectExpr("item_id", "lower(title) AS title", "lower(genres) AS genres")
-        by_kind = F.array(genre_set(), *[_pieces("title", length) for length in range(1, _TRIGRAM + 1)])
+        by_kind = F.array(genre_set(), *[_substrings("title", length) for length in range(1, _TRIGRAM + 1)])
         signed = lowered.withColumn("signature", _signature("title"))
         kinds = signed.select("item_id", "signature", F.posexplode(by_kind).alias("kind", "terms"))
         listed = materialize(kinds.select("kind", F.explode("terms").alias("term"), "item_id", "signature"))
@@ -45,47 +49,64 @@ class CatalogueIndex:
         terms = materialize(counted.withColumn("pieces", F.ceil(F.col("n_movies") / movies_per_piece)))
         piece = F.pmod(F.xxhash64("item_id"), "pieces").alias("piece")
         postings = lookup(listed, terms, _TERM).select(*_TERM, piece, "item_id", "signature")
-        return cls(terms, postings.orderBy(*_TERM, "item_id"), lowered.drop("genres"))
+        return cls(terms, postings, lowered.drop("genres"))
 
     def search(self, phrases: DataFrame) -> DataFrame:
         """One row for each distinct ``phrase`` and each movie that has it ``in_title`` or ``in_genres``.
 
         A title must contain the phrase, also inside a word, and a genre must equal it. Null and empty phrases
-        find nothing.
+        find nothing. Only the lists and titles that some phrase needs are taken from the index, each of them once.
         """
         wanted = phrases.select("phrase").where("phrase != ''").distinct().withColumn("text", F.lower("phrase"))
-        wanted = materialize(wanted)
-        hits = self._listed_whole(wanted).union(self._by_trigrams(wanted.where(F.length("text") > _TRIGRAM)))
+        plans = materialize(self._plan(wanted))
+        lists = self._fetch("postings", _each_piece(plans.selectExpr("inline(steps)")))
+
+        rarest = plans.selectExpr("phrase", "text", "needed", "get(steps, 1).term AS second", "inline(array(steps[0]))")
+        found = materialize(_each_piece(rarest).join(lists, _PIECE).where("signature & needed = needed"))
+        certain = found.where("second IS NULL").selectExpr("phrase", "item_id", f"kind != {_GENRE} AS in_title")
+
+        candidates = found.where("second IS NOT NULL").withColumn("term", F.col("second"))
+        in_both = materialize(candidates.join(lists, [*_TERM, "item_id"], "semi").select("phrase", "text", "item_id"))
+        confirmed = in_both.join(self._fetch("titles", in_both), "item_id").where(F.contains("title", "text"))
+
+        hits = certain.union(confirmed.selectExpr("phrase", "item_id", "true"))
         places = [F.bool_or("in_title").alias("in_title"), F.bool_or(~F.col("in_title")).alias("in_genres")]
         return hits.groupBy("phrase", "item_id").agg(*places)
 
-    def _listed_whole(self, wanted: DataFrame) -> DataFrame:
-        as_terms = wanted.selectExpr("phrase", f"explode(array({_GENRE}, length(text))) AS kind", "text AS term")
-        known = as_terms.where(F.col("kind") <= _TRIGRAM).join(self.terms, _TERM)
-        return self._with_postings(known).selectExpr("phrase", "item_id", f"kind != {_GENRE} AS in_title")
-
-    def _by_trigrams(self, wanted: DataFrame) -> DataFrame:
-        trigrams = wanted.select("*", F.lit(_TRIGRAM).alias("kind"), F.explode(_pieces("text", _TRIGRAM)).alias("term"))
-        # A trigram that no title has is null here, comes first and ends the search for its phrase.
-        by_rarity = F.sort_array(F.collect_list(F.struct("n_movies", "term", "pieces"))).alias("rarest")
-        planned = lookup(trigrams, self.terms, _TERM).groupBy("phrase", "text", "kind").agg(by_rarity)
-        first, second = F.col("rarest")[0], F.coalesce(F.get("rarest", 1), F.col("rarest")[0])
-        steps = planned.drop("rarest").columns + [first[name].alias(name) for name in ("term", "pieces")]
-        plans = planned.select(*steps, second["term"].alias("second"), _signature("text").alias("needed"))
-
-        candidates = self._with_postings(plans).where("signature & needed = needed")
-        candidates = candidates.selectExpr("phrase", "text", "second AS term", "item_id")
-        of_trigrams = self.postings.where(F.col("kind") == _TRIGRAM).select("term", "item_id")
-        left_over = candidates.join(of_trigrams, ["term", "item_id"], "semi").join(self.titles, "item_id")
-        return left_over.where(F.contains("title", "text")).selectExpr("phrase", "item_id", "true AS in_title")
-
-    def _with_postings(self, requests: DataFrame) -> DataFrame:
-        """Written first, the requests get a shuffle of their own, in which Spark can split those for one term."""
-        for_each_piece = requests.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        return materialize(for_each_piece).join(self.postings, [*_TERM, "piece"])
-
-
-def _pieces(text: str, length: int) -> Column:
+    def _plan(self, wanted: DataFrame) -> DataFrame:
+        """For a phrase as a genre and as part of a title: the terms to look up, as ``steps`` with the rarest first.
+
+        There is no plan if some term of the phrase is in no movie.
+        """
+        of_title = F.when(F.length("text") > _TRIGRAM, _substrings("text", _TRIGRAM)).otherwise(F.array("text"))
+        either = f"stack(2, {_GENRE}, array(text), least(length(text), {_TRIGRAM}), of_title) AS (kind, terms)"
+        kinds = wanted.withColumn("of_title", of_title).selectExpr("phrase", either)
+        asked = materialize(kinds.select("phrase", "kind", F.explode("terms").alias("term")))
+        by_rarity = F.sort_array(F.collect_list(F.struct("n_movies", *_TERM, "pieces")))
+        counted = lookup(asked, self._fetch("terms", asked), _TERM).groupBy("phrase", "kind")
+        plans = counted.agg(F.slice(by_rarity, 1, 2).alias("steps")).withColumn("text", F.lower("phrase"))
+
+        is_long = (F.col("kind") == _TRIGRAM) & (F.length("text") > _TRIGRAM)
+        # A long phrase of one repeated trigram has that as both steps, so that its titles are compared too.
+        both = F.array(F.element_at("steps", 1), F.element_at("steps", -1))
+        return plans.where("steps[0].n_movies > 0").select(
+            "phrase",
+            "text",
+            F.when(is_long, both).otherwise(F.col("steps")).alias("steps"),
+            F.when(is_long, _signature("text")).otherwise(0).alias("needed"),
+        )
+
+    def _fetch(self, table: str, requests: DataFrame) -> DataFrame:
+        """The rows that any request asks for. Once written, they join in a shuffle that can split a hot key."""
+        keys = INDEX_KEYS[table]
+        return materialize(getattr(self, table).join(requests.select(*keys).distinct(), keys, "semi"))
+
+
+def _each_piece(terms: DataFrame) -> DataFrame:
+    return terms.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+
+
+def _substrings(text: str, length: int) -> Column:
     """The distinct substrings of that many characters."""
     starts = f"array_repeat(0, length({text}) - {length - 1})"
     return F.expr(f"array_distinct(transform({starts}, (_, start) -> substring({text}, start + 1, {length})))")
@@ -95,4 +116,4 @@ def _signature(text: str) -> Column:
     def set_bit(bits: Column, trigram: Column) -> Column:
         return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(trigram).bitwiseAND(63)))
 
-    return F.aggregate(_pieces(text, _TRIGRAM), F.lit(0).cast("long"), set_bit)
+    return F.aggregate(_substrings(text, _TRIGRAM), F.lit(0).cast("long"), set_bit)

@@ -1,20 +1,23 @@
 """Tables that serve the catalogue: its search index, and each movie's nearest neighbours."""
 
-from dataclasses import fields
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratingloop.execution import concurrently, condense
+from ratingloop.functions.numbers import total
 from ratingloop.models.neighbours import MIN_SHARED_FANS, nearest_movies
-from ratingloop.operators.phrases import MOVIES_PER_PIECE, CatalogueIndex
+from ratingloop.operators.phrases import INDEX_KEYS, MOVIES_PER_PIECE, CatalogueIndex
 from ratingloop.plans.outcome import Outcome, finish
 from ratingloop.sources import files
+from ratingloop.sources.buckets import Buckets, suitable_buckets
 from ratingloop.sources.outputs import Output
-from ratingloop.sources.parquet import Written, write_parquet
+from ratingloop.sources.parquet import write_parquet
 
-_INDEX_TABLES = [table.name for table in fields(CatalogueIndex)]
+_LAYOUT = "_layout.json"
 
 
 def build_search_index(movies: DataFrame, target: str, movies_per_piece: int = MOVIES_PER_PIECE) -> Outcome:
@@ -22,17 +25,30 @@ def build_search_index(movies: DataFrame, target: str, movies_per_piece: int = M
     spark = movies.sparkSession
     output = Output(spark, target, "search_index")
 
-    def save(index: CatalogueIndex) -> dict[str, Written]:
-        writes = [partial(write_parquet, getattr(index, name), output.draft(name)) for name in _INDEX_TABLES]
-        return dict(zip(_INDEX_TABLES, concurrently(spark, *writes)))
+    def save(index: CatalogueIndex) -> Outcome:
+        n_terms, n_postings = index.terms.agg(F.count("*"), total("n_movies")).first()
+        tables, n_buckets = vars(index), suitable_buckets(spark, n_postings)
 
-    saved = condense(spark, partial(CatalogueIndex.of, movies, movies_per_piece), save)
-    sizes = {name: written.count for name, written in saved.items()}
-    return finish("build_search_index", saved["terms"].rows, **sizes).published(output, saved["terms"])
+        def write(name: str) -> None:
+            Buckets(n_buckets, INDEX_KEYS[name]).write(tables[name], output.draft(name), INDEX_KEYS[name])
+
+        concurrently(spark, *[partial(write, name) for name in tables])
+        schemas = {name: rows.schema.toDDL() for name, rows in tables.items()}
+        files.write_json(spark, output.draft(_LAYOUT), {"buckets": n_buckets, "schemas": schemas})
+        return finish("build_search_index", index.terms, terms=n_terms, postings=n_postings, buckets=n_buckets)
+
+    outcome = condense(spark, partial(CatalogueIndex.of, movies, movies_per_piece), save).published(output)
+    return replace(outcome, result=load_search_index(spark, output.folder).terms)
 
 
 def load_search_index(spark: SparkSession, folder: str) -> CatalogueIndex:
-    return CatalogueIndex(*[spark.read.parquet(files.join(folder, name)) for name in _INDEX_TABLES])
+    layout = files.read_json(spark, files.join(folder, _LAYOUT))
+
+    def read(name: str) -> DataFrame:
+        schema = StructType.fromDDL(layout["schemas"][name])
+        return Buckets(layout["buckets"], INDEX_KEYS[name]).read(spark, files.join(folder, name), schema)
+
+    return CatalogueIndex(**{name: read(name) for name in INDEX_KEYS})
 
 
 def search_phrases(index_folder: str, phrases: DataFrame) -> DataFrame:

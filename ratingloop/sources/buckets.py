@@ -4,6 +4,7 @@ Spark learns of buckets only from its catalog. A folder is entered there as an e
 as it takes to write it or to plan a scan of it, so it stays an ordinary folder that needs no metastore.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,6 +19,14 @@ from ratingloop.tables import PAIR
 # The most buckets that Spark accepts by default.
 MAX_BUCKETS = 100_000
 
+# A bucket of this many ratings makes a file of roughly 128 MB.
+ROWS_PER_BUCKET = 8_000_000
+
+
+def suitable_buckets(spark: SparkSession, n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Enough buckets for that many rows, and for every core to have one."""
+    return min(max(math.ceil(n_rows / rows_per_bucket), spark.sparkContext.defaultParallelism), MAX_BUCKETS)
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -41,9 +50,9 @@ class Buckets:
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         location = files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-        layout = f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self.count} BUCKETS"
+        layout = f"USING parquet CLUSTERED BY ({', '.join(self.keys)}) INTO {self.count} BUCKETS"
         with _catalog_entry(spark) as name:
-            spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {layout} LOCATION '{location}'")
+            spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) {layout} LOCATION '{location}'")
             return spark.table(name)
 
 

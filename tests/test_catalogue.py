@@ -28,7 +28,8 @@ def test_phrases_of_every_length_find_what_substring_search_finds(spark, tmp_pat
 
     movies = [(n, text(25), chance.choice([None, "", "|", "Ab|ab||Folk Tale", " ab|b"])) for n in range(300)]
     movies += [(300, "", "a"), (301, "ab " * 2_000 + "end", None)]
-    phrases = [text(7) for _ in range(400)] + [None, "", "folk tale", "folk", "aaaa", "zzzz", "abzab", "ab " * 50 + "end"]
+    phrases = [text(7) for _ in range(400)]
+    phrases += [None, "", "folk tale", "folk", "aaaa", "zzzz", "abzab", "ab " * 50 + "end"]
     expected = Counter()
     for phrase in filter(None, set(phrases)):
         for item_id, title, genres in movies:
@@ -48,6 +49,9 @@ def test_a_phrase_costs_what_its_rarest_trigram_does(spark, tmp_path):
     with rows_moved(spark, tmp_path / "log", per=ACTION) as moved, session_settings(spark, AS_IF_HUGE):
         assert search_phrases(index, phrase_table(spark, titles)).count() == len(titles)
     assert moved.total() < 100 * len(titles)
+    with rows_moved(spark, tmp_path / "second_log", per=ACTION) as moved, session_settings(spark, AS_IF_HUGE):
+        assert search_phrases(index, phrase_table(spark, titles[-1:])).count() == 1
+    assert moved.total() < len(titles) / 10, "the index itself stays where it is"
 
 
 @pytest.mark.parametrize("k, min_shared_fans, movies_per_block", [(3, 2, 4), (50, 1, 2_048)])
@@ -63,7 +67,8 @@ def test_neighbours_with_ties_a_fan_of_everything_and_a_movie_that_all_like(
     expected = []
     for movie in sorted(movies):
         shared = {other: len(fans[movie] & fans[other]) for other in movies if other != movie}
-        order = sorted((-Fraction(n * n, len(fans[other])), other) for other, n in shared.items() if n >= min_shared_fans)
+        enough = [other for other in shared if shared[other] >= min_shared_fans]
+        order = sorted((-Fraction(shared[other] ** 2, len(fans[other])), other) for other in enough)
         for rank, (_, other) in enumerate(order[:k], 1):
             similarity = shared[other] / math.sqrt(len(fans[movie]) * len(fans[other]))
             expected.append((movie, rank, other, shared[other], similarity))
