@@ -45,7 +45,9 @@ class Arranged:
 
         The loose rows are combined first, and then sent to their buckets. The result lies in the buckets too.
         """
-        return combine(self.bucketed.unionByName(self.buckets.deal(combine(self.loose))))
+        # Spark keeps the buckets through a union only if the columns no longer bear their table's name.
+        unqualified = self.bucketed.toDF(*self.bucketed.columns)
+        return combine(unqualified.unionByName(self.buckets.deal(combine(self.loose))))
 
 
 def deduplicate(ratings: Arranged) -> DataFrame:
