@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from pathlib import Path
+from statistics import fmean
 
 import pytest
 
@@ -51,17 +52,17 @@ class Feeds:
         for batch, figures in stored.items():
             rows = [row[4:] for row in scored if row[0] == batch]
             errors = [abs(value - rating) for _, value, rating in rows if None not in (value, rating)]
-            assert figures == pytest.approx(
-                (
-                    len(rows),
-                    sum(answer_id is None for answer_id, _, _ in rows),
-                    sum(value is not None for _, value, _ in rows),
-                    sum(answer[1] == batch and answer[1:4] not in requested for answer in self.answers),
-                    math.fsum(errors) / len(errors) if errors else None,
-                    math.sqrt(math.fsum(error * error for error in errors) / len(errors)) if errors else None,
-                ),
-                rel=1e-13,
+            assert figures[:4] == (
+                len(rows),
+                sum(answer_id is None for answer_id, _, _ in rows),
+                sum(value is not None for _, value, _ in rows),
+                sum(answer[1] == batch and answer[1:4] not in requested for answer in self.answers),
             )
+            if errors:
+                mae, rmse = fmean(errors), math.sqrt(fmean(error * error for error in errors))
+                assert figures[4:] == pytest.approx((mae, rmse), rel=1e-13)
+            else:
+                assert figures[4:] == (None, None)
 
 
 def finite(value: float | None) -> float | None:
