@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job runs more distinct stages than Spark keeps compiled code for by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Rows that go to Python may carry whole texts, of which Spark would hold 64 MB per task, several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
