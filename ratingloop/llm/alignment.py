@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingloop.execution import condense, materialize
-from ratingloop.llm.arrays import chunks, map_texts, per_worker
+from ratingloop.llm.arrays import chunks, per_worker, small_batches
 from ratingloop.llm.perfect_hash import PerfectHash
 from ratingloop.llm.pieces import read_tokenizer, read_tokenizer_file
 from ratingloop.llm.token_links import Aligner, Links, Tokens
@@ -124,7 +124,8 @@ def count_pairs(docs: DataFrame, tokenizers: TokenizerPair, pairs_per_shard: int
             counted.append(shard.withColumn("shard", F.lit(number)))
         return reduce(DataFrame.union, counted)
 
-    return PairCounts(condense(docs.sparkSession, build))
+    with small_batches(docs.sparkSession):
+        return PairCounts(condense(docs.sparkSession, build))
 
 
 def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, counts: PairCounts | None = None) -> DataFrame:
@@ -139,7 +140,8 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, counts: PairCounts
 
     Strings of special tokens are plain text. A text that is null or empty, or that either tokenizer cannot spell
     byte for byte, has no tokens, empty ``groups`` and zeros. An empty table gives no rows. A text is aligned whole,
-    however long, and takes about a hundred times its size in memory while that lasts.
+    however long, and takes about a hundred times its size in memory while that lasts. For the least memory,
+    compute the result under ``arrays.small_batches``.
     """
     counts = counts or count_pairs(docs, tokenizers)
     aligner, shard = tokenizers.aligner(docs.sparkSession), counts.broadcast(0)
@@ -160,7 +162,7 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, counts: PairCounts
             yield pa.record_batch(columns | shard.value.score(links))
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_ALIGNED}"
-    aligned, held = map_texts(docs.select("doc_id", "text"), align, schema), shard
+    aligned, held = docs.select("doc_id", "text").mapInArrow(align, schema), shard
     for number in range(1, counts.shards.count()):
         aligned = materialize(aligned)
         held.unpersist()
@@ -178,7 +180,7 @@ def _add_scores(aligned: DataFrame, aligner: Callable[[], Aligner], shard: Broad
             raised = {name: chunk[name].to_numpy() + more for name, more in shard.value.score(links).items()}
             yield pa.record_batch({name: chunk[name] for name in chunk.column_names} | raised)
 
-    return map_texts(aligned, add, aligned.schema)
+    return aligned.mapInArrow(add, aligned.schema)
 
 
 def _tally_links(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
@@ -201,7 +203,7 @@ def _tally_links(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
         if held:
             yield from combine(held).to_batches()
 
-    return map_texts(docs.select("text"), tally, "pair bigint, n bigint")
+    return docs.select("text").mapInArrow(tally, "pair bigint, n bigint")
 
 
 def _shard_borders(distinct: DataFrame, pairs_per_shard: int) -> list[int]:

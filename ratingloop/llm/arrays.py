@@ -1,6 +1,7 @@
 """Handling the texts of one Arrow batch as flat NumPy arrays, inside a task."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import TypeVar
 
@@ -9,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from ratingloop.execution import session_with
 
 T = TypeVar("T")
 
@@ -38,16 +40,29 @@ def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Call
     return get
 
 
-def map_texts(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for rows that carry texts.
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Limit the Arrow batches of the jobs that run inside the block, unless the session has a limit of its own.
 
     Spark's default batches would hold up to 64 MB of text, several times over in the JVM and in each worker.
-    So a session that has no limit of its own is given a smaller one, which changes no result.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
-    return rows.mapInArrow(function, schema)
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING)
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``small_batches`` for jobs that run later: the same rows, in a copy of their session that has the limit."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is not None:
+        return rows
+    session = session_with(rows.sparkSession, {_BATCH_SETTING: _BATCH_BYTES})
+    # A union belongs to the session of its first part.
+    return session.createDataFrame([], rows.schema).limit(0).union(rows)
 
 
 def chunks(

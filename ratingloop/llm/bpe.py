@@ -18,7 +18,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from ratingloop.errors import JobError
-from ratingloop.llm.arrays import binary_array, chunks, flat_bytes, map_texts, per_worker
+from ratingloop.llm.arrays import binary_array, chunks, flat_bytes, per_worker
 from ratingloop.llm.pieces import ID, PieceEncoder, byte_alphabet, is_literal
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -32,6 +32,8 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     ``tokenizer`` is the JSON text of a tokenizer file. Special tokens in a text get their ids, and none
     are added. A null text is empty. Every row is kept, with its other columns unless they bear those names.
+    An empty table stays empty. Texts and words of any length are encoded whole, and of equal merges the leftmost
+    comes first. For the least memory, compute the result under ``arrays.small_batches``.
     """
     encoded = _convert(docs, tokenizer, [("text", _Encoder, _TOKEN_IDS)], dropped=["text"])
     return encoded.withColumn("n_tokens", F.expr(_N_TOKENS))
@@ -156,7 +158,7 @@ def _convert(
             yield pa.record_batch({name: columns[name] for name in result.names})
 
     # ``mapInArrow`` would take a dot in a name for a nested field.
-    return map_texts(rows.toDF(*map(str, range(len(names)))), convert, result)
+    return rows.toDF(*map(str, range(len(names)))).mapInArrow(convert, result)
 
 
 def _check_supported(spec: dict) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from ratingloop.execution import collect_at_most
-from ratingloop.llm.arrays import chunks, flat_bytes, list_array, map_texts, owners
+from ratingloop.llm.arrays import chunks, flat_bytes, list_array, owners, small_batches
 from ratingloop.llm.expressions import let
 from ratingloop.llm.staging import Staged, attach, attach_to_texts, stage
 from ratingloop.operators.ordering import top
@@ -93,7 +93,9 @@ def fit_text_model(docs: DataFrame, *, max_examples: int = 1_000, seed: int = 0)
             yield pa.record_batch(list(np.unique(cells, return_counts=True)), ["cell", "n"])
 
     examples = attach_to_texts(labelled, chosen, ["draw", "lang"], "semi").select(_number(languages, "lang"), "text")
-    totals = map_texts(examples, count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    with small_batches(docs.sparkSession):
+        tallies = examples.mapInArrow(count, "cell bigint, n bigint")
+        totals = tallies.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full((len(languages), 1 << _FEATURE_BITS), _TRIGRAM_SMOOTHING)
     counts.ravel()[totals["cell"].to_numpy()] += totals["n"].to_numpy()
     counts[:, 0] = _TRIGRAM_SMOOTHING
@@ -120,7 +122,9 @@ def identify_languages(evidence: DataFrame, model: TextModel, keys: Sequence[str
     confidence. Ties go to the first language by name. Repeated rows each count, and other columns are ignored.
     """
     languages = model.languages
-    scored = stage(_score_texts(evidence.select(F.struct(*keys).alias("key"), "declared", "host", "text"), model)).rows
+    with small_batches(evidence.sparkSession):
+        given = evidence.select(F.struct(*keys).alias("key"), "declared", "host", "text")
+        scored = stage(_score_texts(given, model)).rows
     votes = scored.withColumn("own", _normalised(F.transform("fit", lambda fit: F.exp(fit))))
     by_declared = dict(votes.groupBy(_number(languages, "declared")).agg(_summed("own", languages)).collect())
     agreement = np.array([by_declared.get(number, np.zeros(len(languages))) for number in range(len(languages))])
@@ -177,7 +181,7 @@ def _score_texts(rows: DataFrame, model: TextModel) -> DataFrame:
             known = pa.array(np.arange(len(chunk)), mask=~sums.any(axis=1))
             yield chunk.drop_columns(["text"]).append_column("fit", listed.take(known))
 
-    return map_texts(rows, score, rows.drop("text").schema.add("fit", ArrayType(DoubleType())))
+    return rows.mapInArrow(score, rows.drop("text").schema.add("fit", ArrayType(DoubleType())))
 
 
 def _neighbours(votes: DataFrame, languages: list[str]) -> Staged:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.execution import condense
-from ratingloop.llm.arrays import GOLDEN, Words, chunks, list_array, map_texts, owners, scramble, sorted_sets
+from ratingloop.llm.arrays import GOLDEN, Words, chunks, list_array, owners, scramble, small_batches, sorted_sets
 from ratingloop.llm.components import as_links, connected_components, union_find, with_component
 from ratingloop.llm.overlap import Buckets, collapse_copies, confirmed_links, links_between_components
 from ratingloop.llm.staging import attach, attach_to_texts, stage
@@ -43,9 +43,11 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     Words are the runs between ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle
     is one shingle. A text without words, or a null one, has none and is linked with nothing. Rows with the
     same ``doc_id`` are one document, linked through any of their texts. A row with a null ``doc_id`` takes no
-    part and is kept. Other columns are ignored.
+    part and is kept. Other columns are ignored, and an empty table gives no rows. A text of any length is
+    shingled whole, and takes some dozen times its size in memory while that lasts.
     """
-    return condense(docs.sparkSession, lambda: _verdicts(docs, likeness))
+    with small_batches(docs.sparkSession):
+        return condense(docs.sparkSession, lambda: _verdicts(docs, likeness))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -133,7 +135,7 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    return map_texts(texts, sketch, "id bigint, n_shingles bigint, digest binary, bands array<bigint>")
+    return texts.mapInArrow(sketch, "id bigint, n_shingles bigint, digest binary, bands array<bigint>")
 
 
 def _full_sets(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -144,4 +146,4 @@ def _full_sets(texts: DataFrame, likeness: Likeness) -> DataFrame:
             members, offsets = shingle_sets(chunk["text"], likeness.shingle_words)
             yield pa.record_batch({"id": chunk["id"], "members": list_array(members.view(np.int64), offsets)})
 
-    return map_texts(texts, shingle, "id bigint, members array<bigint>")
+    return texts.mapInArrow(shingle, "id bigint, members array<bigint>")

@@ -80,7 +80,8 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """For each row: ``doc_id``, its statistics, ``base_failed``, ``kept`` and the first ``rule`` that rejects it.
 
     ``base_failed`` marks texts of fewer than 20 words, null and empty ones among them, and texts with over
-    30% of their words in repeated windows. Rows are judged one by one, and other columns are ignored.
+    30% of their words in repeated windows. Rows are judged one by one, repeated ones alike, and other columns are
+    ignored. Texts of any length are measured whole, and an empty table gives no rows.
     """
     measured = docs.select("doc_id", _measured_once("statistics"))
     verdict = _verdict(F.col("statistics"), rules)

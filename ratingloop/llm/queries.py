@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratingloop.execution import collect_at_most, local_frame, scratch_path
+from ratingloop.execution import collect_at_most, local_frame, materialize, scratch_path
 from ratingloop.llm import bpe
 from ratingloop.llm.alignment import TokenizerPair, align_tokens
+from ratingloop.llm.arrays import small_batches
 from ratingloop.llm.expressions import or_empty, word_count
 from ratingloop.llm.language import fit_text_model, identify_languages, page_evidence
 from ratingloop.llm.minhash import Likeness, near_duplicates
@@ -118,7 +119,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     tokenizer = read_tokenizer(WORD_TOKENIZER, tokenizer_dir)
     decoded = bpe.round_trip(read_corpus(spark, data_dir).select("doc_id", "text"), tokenizer)
     digests = [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")]
-    return decoded.select("doc_id", "n_tokens", *digests)
+    with small_batches(spark):
+        return materialize(decoded.select("doc_id", "n_tokens", *digests))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -132,8 +134,9 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     """How each document's byte-level and SentencePiece tokens line up, with a digest of its groups (if it has any)."""
     tokenizers = TokenizerPair.from_files(BYTE_TOKENIZER, PIECE_TOKENIZER, tokenizer_dir)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    aligned = align_tokens(read_corpus(spark, data_dir), tokenizers)
-    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
+    with small_batches(spark):
+        aligned = align_tokens(read_corpus(spark, data_dir), tokenizers)
+        return materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest))
 
 
 def token_counts(

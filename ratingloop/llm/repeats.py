@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.execution import condense
-from ratingloop.llm.arrays import Words, chunks, list_array, map_texts, sorted_sets
+from ratingloop.llm.arrays import Words, chunks, list_array, small_batches, sorted_sets
 from ratingloop.llm.expressions import let, unpack
 from ratingloop.llm.staging import Staged, attach, attach_to_texts, stage
 
@@ -49,10 +49,12 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | str =
     Units are equal if their words are, ignoring case, Unicode form and white space. The occurrence with the
     lowest whole-number ``rank`` stays, null ranking last, and within a document the first line. Repeated rows
     count as one document and are cut alike. Null and empty texts stay as they are, and a text may become empty.
-    Every row and every other column is kept, except that ``removed`` is replaced.
+    Every row and every other column is kept, except that ``removed`` is replaced. An empty table stays empty. A text
+    of up to Spark's limit of 2 GB is searched whole, and takes some dozen times its size in memory while that lasts.
     """
     keys = [F.coalesce(rank, F.lit(_LAST_RANK)).cast("long").alias("rank"), F.hash("text").alias("version")]
-    cuts = condense(docs.sparkSession, lambda: _find_cuts(docs.select(*keys, "text"), units), stage)
+    with small_batches(docs.sparkSession):
+        cuts = condense(docs.sparkSession, lambda: _find_cuts(docs.select(*keys, "text"), units), stage)
     marked = attach_to_texts(docs.select(*keys, F.struct("*").alias("doc")), cuts, _KEYS)
     original = F.col("doc.text").cast("binary")
     removed = F.when(F.isnull("cuts"), F.array()).otherwise(let(original, _with_emptied_lines))
@@ -178,7 +180,7 @@ def _outlines(texts: DataFrame, units: Units) -> DataFrame:
             yield chunk.select(_KEYS).append_column("lines", listed).append_column("anchors", list_array(*anchors))
 
     schema = f"rank bigint, version int, lines array<struct<{_UNIT}, n_words int>>, anchors array<bigint>"
-    return map_texts(texts, outline, schema)
+    return texts.mapInArrow(outline, schema)
 
 
 def _runs(suspects: DataFrame, units: Units) -> DataFrame:
@@ -195,4 +197,4 @@ def _runs(suspects: DataFrame, units: Units) -> DataFrame:
             keys = {name: chunk[name].take(layout.owner[firsts]) for name in _KEYS}
             yield pa.record_batch(keys | layout.units(layout.run_digests(length)[firsts], firsts, firsts + length - 1))
 
-    return map_texts(suspects, find, f"rank bigint, version int, {_UNIT}")
+    return suspects.mapInArrow(find, f"rank bigint, version int, {_UNIT}")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingloop.execution import condense, local_frame, materialize
-from ratingloop.llm.arrays import chunks, map_texts, per_worker
+from ratingloop.llm.arrays import chunks, per_worker, small_batches
 from ratingloop.llm.expressions import or_empty
 from ratingloop.llm.pieces import BYTES_PER_CALL, collapses_white_space, library_encoder, read_tokenizer_file
 from ratingloop.llm.staging import attach_to_texts, stage
@@ -99,13 +99,14 @@ def count_tokens(docs: DataFrame, cache: CountCache) -> DataFrame:
         copies = listed.groupBy("digest").agg(F.count("*").alias("copies"))
         stored = copies.join(cache.read(), "digest", "left").groupBy("digest", "copies")
         census = materialize(stored.agg(F.max("n_tokens").alias("n_tokens")))
-        counts = census.where("n_tokens IS NOT NULL").selectExpr("digest", "n_tokens", "true AS cached")
+        hits = census.where("n_tokens IS NOT NULL").selectExpr("digest", "n_tokens", "true AS cached")
         if (missing := _missing_texts(docs.select(digest, content.alias("text")), census)) is None:
-            return counts
-        return counts.union(cache.append(_encode(missing, cache.tokenizer)).withColumn("cached", F.lit(False)))
+            return hits
+        return hits.union(cache.append(_encode(missing, cache.tokenizer)).withColumn("cached", F.lit(False)))
 
-    counted = lookup(listed, condense(docs.sparkSession, count_distinct_texts), ["digest"])
-    return counted.select("doc_id", "n_bytes", "n_tokens", "cached")
+    with small_batches(docs.sparkSession):
+        counts = condense(docs.sparkSession, count_distinct_texts)
+    return lookup(listed, counts, ["digest"]).select("doc_id", "n_bytes", "n_tokens", "cached")
 
 
 def _missing_texts(texts: DataFrame, census: DataFrame) -> DataFrame | None:
@@ -135,7 +136,7 @@ def _encode(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         for chunk in chunks(batches, size=BYTES_PER_CALL):
             yield pa.record_batch({"digest": chunk["digest"], "n_tokens": counter()(chunk["text"])})
 
-    return map_texts(texts, count, _COUNTS)
+    return texts.mapInArrow(count, _COUNTS)
 
 
 def _library_counter(contents: bytes) -> Callable[[pa.Array], np.ndarray]:

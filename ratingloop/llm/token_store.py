@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratingloop.llm.arrays import binary_array, chunks, list_array, map_texts, offsets_of, per_worker
+from ratingloop.llm.arrays import binary_array, chunks, list_array, offsets_of, per_worker, small_batches
 from ratingloop.llm.pieces import BYTES_PER_CALL, ID, library_encoder
 from ratingloop.llm.wavelet import WaveletMatrix
 from ratingloop.operators.ordering import sort_evenly
@@ -56,6 +56,7 @@ class TokenStore:
 
         A shard closes soon after ``shard_tokens``, and never inside a document. A null text is empty, null
         ids come first, and rows with the same id are all stored, in a fixed order. Other columns are ignored.
+        An empty table gives an empty store. A text of any length is stored whole, and lengthens its shard.
         """
         encoder = per_worker(docs.sparkSession, library_encoder, tokenizer)
 
@@ -73,9 +74,10 @@ class TokenStore:
                 yield waiting
 
         ordered = sort_evenly(docs.select("doc_id", "text"), ["doc_id", F.xxhash64("text")])
-        shards = map_texts(ordered, lambda batches: _shard_rows(to_shards(batches)), _SHARDS)
+        shards = ordered.mapInArrow(lambda batches: _shard_rows(to_shards(batches)), _SHARDS)
         options = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
-        shards.write.options(**options).parquet(files.join(path, "shards"))
+        with small_batches(docs.sparkSession):
+            shards.write.options(**options).parquet(files.join(path, "shards"))
 
         store = cls(docs.sparkSession, path)
         sizes = store._read("shards", _SHARDS).groupBy("part").agg(F.sum("n_tokens").alias("size"))

@@ -1,6 +1,8 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ratingloop.llm.arrays import in_small_batches, small_batches
 from ratingloop.llm.staging import attach, attach_to_texts, stage
 from tests.building import ACTION, bag, rows_moved
 from tests.llm.texts import documents, table
@@ -23,3 +25,18 @@ def test_texts_that_a_large_table_does_not_list_are_not_shuffled(spark, never_br
     with rows_moved(spark, tmp_path / "log", ACTION) as moved:
         assert len(joined.collect()) == 20_000
     assert 2 * listed.count <= moved.total() < 2.5 * listed.count
+
+
+def test_texts_reach_python_in_small_batches_and_the_session_keeps_its_settings(spark):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    settings, texts = session.conf.getAll, session.range(0, 100, 1, 1).selectExpr("repeat('x', 100000) || id AS text")
+
+    def most_rows_per_batch(rows) -> int:
+        sizes = rows.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n bigint")
+        return max(sizes.collect()).n
+
+    with small_batches(session):
+        assert most_rows_per_batch(texts) < 35
+    assert most_rows_per_batch(in_small_batches(texts)) < 35
+    assert (most_rows_per_batch(texts), session.conf.getAll) == (100, settings)
