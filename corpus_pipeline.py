@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of tables. All but the last return rows
-with the columns of ``docs``, whatever further columns that has. An empty table stays empty throughout.
+with the columns of ``docs``, whatever further columns that has. An empty table stays empty throughout, and
+texts of any length are handled whole.
 """
 
 import argparse
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratingloop.execution import condense
 from ratingloop.llm import bpe
+from ratingloop.llm.arrays import in_small_batches, small_batches
 from ratingloop.llm.expressions import WORD, unpack, word_count
 from ratingloop.llm.minhash import drop_near_duplicates
 from ratingloop.llm.pieces import read_tokenizer
@@ -22,19 +24,28 @@ from ratingloop.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, very short or repetitive, and those that the rules learned from ``labels`` reject."""
+    """Drop texts that are very short or repetitive, and those that the rules learned from ``labels`` reject.
+
+    Null and empty texts count as very short. Only the text decides, so repeated rows stay or go together, and nulls
+    in other columns make no difference.
+    """
     return keep_good(docs, fit_quality_rules(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group whose five-word shingles are at least 0.8 alike."""
+    """Keep one row, with the smallest id, of each group whose five-word shingles are at least 0.8 alike.
+
+    Texts that are null or have no word are like no other, and stay. So do all rows with a null id. Of several rows
+    with one id, repeated or not, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long or common lines and passages seen before.
 
-    A cut text gets a new ``n_chars``, or goes if no word is left.
+    A cut text gets a new ``n_chars``, or goes if no word is left. The lowest id keeps its copy, and null ids come last.
+    Texts that are null or have no word stay as they are. Repeated rows count as one document and are cut alike.
     """
     without_text = F.struct("*").withField("text", F.lit(""))
     cleaned = remove_repeats(docs.select("doc_id", "text", without_text.alias("given")))
@@ -44,13 +55,20 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document never, once or twice, so that the sources' words meet their weights."""
+    """Take each document never, once or twice, so that the sources' words meet their weights.
+
+    Null is a source like any other. Rows with the same id and source, repeated or not, are taken together. Texts
+    that are null or have no word are never taken.
+    """
     return plan_source_mix(docs, word_count("text")).apply(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number, and a digest of what they decode to."""
-    decoded = bpe.round_trip(docs, read_tokenizer(WORD_TOKENIZER))
+    """Replace each text by its ``token_ids``, their number, and a digest of what they decode to.
+
+    Every row gives one, repeated or not, with its other columns. Null and empty texts have no tokens.
+    """
+    decoded = bpe.round_trip(in_small_batches(docs), read_tokenizer(WORD_TOKENIZER))
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
@@ -66,8 +84,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
     docs = read_corpus(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = condense(spark, partial(apply_stage, spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, apply_stage in STAGES:
+            docs = condense(spark, partial(apply_stage, spark, docs, sf_dir))
     return docs
 
 
