@@ -70,15 +70,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and its class of documents whose spot signatures are at least 0.8 alike."""
+    """A digest of each document's spot signatures, and its class of documents in which these are at least 0.8 alike."""
     return matching_classes(read_corpus(spark, data_dir))
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's ``shard`` of 40 with near-equal bytes, and its ``slot``: its place there, from 0.
 
-    Equal texts share a shard unless they would overfill it. ``grown_shard`` is null, because the shard in a
-    larger layout follows from the sizes at the time of rebalancing and not from the key.
+    Equal texts share a shard unless that would leave the shards uneven. ``grown_shard`` is null, because the shard
+    in a larger layout follows from the sizes at the time of rebalancing and not from the key.
     """
     text = or_empty("text").cast("binary")
     size = F.octet_length(text).cast("long") + RECORD_HEADER_BYTES

@@ -2,12 +2,17 @@
 
 Records hash into thousands of slots, and a small versioned map gives each slot a shard. Rebalancing, also to
 another number of shards, edits the map, so only the records of the slots that it moves change their place.
+
+Records of one group share a slot. Where large groups leave the shards uneven, the map *spreads* them over all
+slots, the largest first and only as many as it takes.
 """
 
 import heapq
+import math
 import re
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +21,12 @@ from ratingloop.errors import JobError
 from ratingloop.llm.expressions import long_array
 from ratingloop.sources import files
 
+# The fullest and the emptiest shard may differ by this share of the mean.
+TOLERANCE = 0.02
+
+# Each attempt to even the shards out spreads this many times as many groups as the one before.
+_GROWTH_PER_ATTEMPT = 1.3
+
 _VERSION_FILE = re.compile(r"v\d{6}\.json")
 
 
@@ -23,13 +34,18 @@ _VERSION_FILE = re.compile(r"v\d{6}\.json")
 class Records:
     """How to read a table: records with the same ``group`` stay together, and ``key`` tells them apart.
 
-    Null is a key and a group like any other, and a null ``size`` is 0. Repeated rows share their slot.
+    Null is a key and a group like any other, and a null ``size`` is 0. Repeated rows share their slot. No record
+    is ever cut, so one that exceeds a shard's fair share leaves the shards as even as they can be.
     """
 
     key: Column
     group: Column
     size: Column
 
+    @property
+    def hashes(self) -> Column:
+        return F.struct(F.xxhash64(self.group).alias("group"), F.xxhash64(self.key).alias("key"))
+
 
 @dataclass(frozen=True)
 class SlotMap:
@@ -42,24 +58,40 @@ class SlotMap:
 
     def assign(self, rows: DataFrame, records: Records) -> DataFrame:
         """``rows`` with ``virtual_slot`` and ``shard``, which replace columns of these names."""
-        slot = _slot(records, len(self.shards), self.spread)
-        return rows.withColumns({"virtual_slot": slot, "shard": long_array(self.shards)[slot].cast("int")})
+        chosen = f"if({_is_in('virtual_slot.group', self.spread)}, virtual_slot.key, virtual_slot.group)"
+        return (
+            rows.withColumn("virtual_slot", records.hashes)
+            .withColumn("virtual_slot", F.expr(f"int(pmod({chosen}, {len(self.shards)}))"))
+            .withColumn("shard", long_array(self.shards)[F.col("virtual_slot")].cast("int"))
+        )
 
     def rebalance(
-        self, rows: DataFrame, records: Records, n_shards: int | None = None, tolerance: float = 0.02
+        self, rows: DataFrame, records: Records, n_shards: int | None = None, tolerance: float = TOLERANCE
     ) -> "SlotMap":
         """The next version, for today's ``rows`` and perhaps another number of shards.
 
         Slots of shards that are gone find a new one. Then slots move from the fullest to the emptiest shard
-        until the two differ by at most ``tolerance`` of the mean, or no move brings them closer.
+        until the two differ by at most ``tolerance`` of the mean. If moves cannot achieve that, more groups are
+        spread; if nothing can, just enough of them to come within the tolerance of the best that is possible.
+        A group stays spread for as long as it stays large.
         """
-        n_shards = n_shards or self.n_shards
-        sizes = _slot_sizes(rows, records, len(self.shards), self.spread)
-        shards = _even_out(_place_homeless(self.shards, sizes, n_shards), sizes, n_shards, tolerance)
-        return replace(self, version=self.version + 1, n_shards=n_shards, shards=shards)
+        n_shards = self.n_shards if n_shards is None else n_shards
+        if not 1 <= n_shards <= len(self.shards) or tolerance <= 0:
+            raise JobError("there must be at least one shard, no more shards than slots, and some tolerance")
+        census = _Census(rows, records, len(self.shards), math.ceil(2 * n_shards / tolerance))
+        allowed_gap, attempts = tolerance * census.total / n_shards, []
+        for spread, sizes in census.ever_more_spread(self.spread):
+            shards = _even_out(_place_homeless(self.shards, sizes, n_shards), sizes, n_shards, allowed_gap)
+            loads = [sum(sizes[slot] for slot in slots) for slots in _members(shards, n_shards)]
+            gap, slot_map = max(loads) - min(loads), SlotMap(self.version + 1, n_shards, shards, sorted(spread))
+            if gap <= allowed_gap:
+                return slot_map
+            attempts.append((gap, slot_map))
+        smallest_gap = min(gap for gap, _ in attempts)
+        return next(slot_map for gap, slot_map in attempts if gap <= smallest_gap + allowed_gap)
 
     def moves_since(self, earlier: "SlotMap") -> dict[int, tuple[int, int]]:
-        """The old and the new shard of each slot that has moved."""
+        """The old and the new shard of each slot that has moved. Groups that enter or leave ``spread`` move too."""
         return {slot: (old, new) for slot, (old, new) in enumerate(zip(earlier.shards, self.shards)) if old != new}
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -76,21 +108,15 @@ class SlotMap:
         return cls(**files.read_json(spark, files.join(folder, names[-1])))
 
 
-def plan_shards(rows: DataFrame, records: Records, n_shards: int, n_slots: int = 8192) -> SlotMap:
+def plan_shards(
+    rows: DataFrame, records: Records, n_shards: int, n_slots: int = 8192, tolerance: float = TOLERANCE
+) -> SlotMap:
     """The first map: slots go, largest first, to the shard that has the fewest bytes so far.
 
-    A group larger than a shard's fair share is spread by key. Fewer than ``n_shards`` groups can be, which
-    bounds the list in the map. For an empty table the slots are dealt out in turn.
+    Ties go to the shard with fewer slots and then to the lower one, so an empty table's slots are dealt out in
+    turn. The rest is as in ``SlotMap.rebalance``.
     """
-    if not 1 <= n_shards <= n_slots:
-        raise JobError("there must be at least one shard, and no more shards than slots")
-    groups = rows.select(F.xxhash64(records.group).alias("group"), records.size.alias("size"))
-    with_total = groups.rollup("group").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("size"))
-    largest = dict(with_total.orderBy(F.desc("size"), "group").take(n_shards + 1))
-    total = largest.pop(None, 0)
-    spread = sorted(group for group, size in largest.items() if size * n_shards > total)
-    sizes = _slot_sizes(rows, records, n_slots, spread)
-    return SlotMap(1, n_shards, _place_homeless([n_shards] * n_slots, sizes, n_shards), spread)
+    return SlotMap(0, n_shards, [n_shards] * n_slots, []).rebalance(rows, records, tolerance=tolerance)
 
 
 def write_shards(rows: DataFrame, records: Records, slot_map: SlotMap, path: str) -> None:
@@ -98,14 +124,48 @@ def write_shards(rows: DataFrame, records: Records, slot_map: SlotMap, path: str
     slot_map.assign(rows, records).hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
 
 
-def _slot(records: Records, n_slots: int, spread: Sequence[int]) -> Column:
-    group = F.xxhash64(records.group)
-    return F.pmod(F.when(group.isin(list(spread)), F.xxhash64(records.key)).otherwise(group), n_slots).cast("int")
+class _Census:
+    """The bytes of each slot, and of each group that has several keys and over one part in ``parts`` of all bytes.
 
+    A smaller group cannot upset the balance. There are fewer than ``parts`` larger ones, which bounds both what is
+    fetched here and the list in a map.
+    """
 
-def _slot_sizes(rows: DataFrame, records: Records, n_slots: int, spread: Sequence[int]) -> list[int]:
-    found = dict(rows.groupBy(_slot(records, n_slots, spread)).agg(F.sum(records.size)).collect())
-    return [found.get(slot) or 0 for slot in range(n_slots)]
+    def __init__(self, rows: DataFrame, records: Records, n_slots: int, parts: int):
+        size = F.coalesce(records.size.cast("long"), F.lit(0)).alias("size")
+        self._rows = rows.select(records.hashes.alias("hashes"), size).select("hashes.*", "size")
+        found = dict(self._rows.groupBy(F.pmod("group", n_slots)).sum("size").collect())
+        self._with_whole_groups = [found.get(slot, 0) for slot in range(n_slots)]
+        self.total = sum(found.values())
+        groups = self._rows.groupBy("group").agg(F.expr("if(min(key) != max(key), sum(size), 0) AS size"))
+        self._large = dict(groups.where(F.col("size") > self.total / parts).collect())
+
+    def ever_more_spread(self, already: Iterable[int]) -> Iterator[tuple[list[int], list[int]]]:
+        """Growing lists of groups, from those spread ``already`` to all large ones, each with the slots' sizes."""
+        kept, sizes = self._large.keys() & already, list(self._with_whole_groups)
+        order = sorted(self._large, key=lambda group: (group not in kept, -self._large[group], group))
+        ends = [len(kept)]
+        while ends[-1] < len(order):
+            ends.append(min(math.floor(ends[-1] * _GROWTH_PER_ATTEMPT) + 1, len(order)))
+        additions, by_key = [order[first:end] for first, end in pairwise([0, *ends])], {}
+        for attempt, (added, end) in enumerate(zip(additions, ends)):
+            if added and not by_key:
+                by_key = self._sizes_by_key(additions)
+            for group in added:
+                sizes[group % len(sizes)] -= self._large[group]
+            sizes = [size + by_key.get((attempt, slot), 0) for slot, size in enumerate(sizes)]
+            yield order[:end], list(sizes)
+
+    def _sizes_by_key(self, additions: Sequence[Sequence[int]]) -> dict[tuple[int, int], int]:
+        """What the groups that each attempt adds would put into each slot. One scan serves all attempts."""
+        cases = " ".join(f"WHEN {_is_in('group', added)} THEN {attempt}" for attempt, added in enumerate(additions))
+        slot = f"pmod(key, {len(self._with_whole_groups)}) AS slot"
+        placed = self._rows.selectExpr(f"CASE {cases} END AS attempt", slot, "size").dropna()
+        return {(row.attempt, row.slot): row[-1] for row in placed.groupBy("attempt", "slot").sum("size").collect()}
+
+
+def _is_in(column: str, hashes: Sequence[int]) -> str:
+    return f"{column} IN ({', '.join(f'{value:d}L' for value in hashes)})" if hashes else "false"
 
 
 def _members(shards: Sequence[int], n_shards: int) -> list[list[int]]:
@@ -127,10 +187,9 @@ def _place_homeless(shards: Sequence[int], sizes: Sequence[int], n_shards: int)
     return shards
 
 
-def _even_out(shards: list[int], sizes: Sequence[int], n_shards: int, tolerance: float) -> list[int]:
+def _even_out(shards: list[int], sizes: Sequence[int], n_shards: int, allowed_gap: float) -> list[int]:
     members = _members(shards, n_shards)
     loads = {shard: sum(sizes[slot] for slot in slots) for shard, slots in enumerate(members)}
-    allowed_gap = tolerance * sum(sizes) / n_shards
     while True:
         fullest, emptiest = max(loads, key=loads.get), min(loads, key=loads.get)
         gap = loads[fullest] - loads[emptiest]

@@ -3,7 +3,9 @@
 import random
 import re
 from collections.abc import Iterable
+from struct import pack
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,6 +47,14 @@ def split_words(text: str | None) -> list[str]:
     return re.findall(r"[^ \t-\r]+", text or "")
 
 
+def spark_hash(*values: int | str | bytes) -> int:
+    """Spark's ``xxhash64`` of 64-bit integers, texts and bytes."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(pack("<q", value) if isinstance(value, int) else value, state)
+    return state - (state >> 63 << 64)
+
+
 def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """Tuples in the schema's order; columns left off at the end are null."""
     fields = StructType.fromDDL(schema)
