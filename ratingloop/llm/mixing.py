@@ -96,7 +96,7 @@ def plan_mix(
 
     records = [{"pool": names[pool], "stretches": list(_lay_out(pool, pools[pool], flows[pool]))} for pool in pools]
     in_tokens = stage(local_frame(docs.sparkSession, records, StructType.fromDDL(_STRETCHES)))
-    return MixPlan(dict(sizes), targets, flows, sources, draw, _in_draws(units, in_tokens))
+    return MixPlan(dict(sizes), targets, flows, sources, F.when(size > 0, draw), _in_draws(units, in_tokens))
 
 
 def _lay_out(pool: Pattern, size: int, flow: Mapping[Source, int]) -> Iterator[dict]:
