@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingloop.llm.arrays import binary_array, chunks, list_array, offsets_of, per_worker, small_batches
+from ratingloop.llm.expressions import long_array
 from ratingloop.llm.pieces import BYTES_PER_CALL, ID, library_encoder
 from ratingloop.llm.wavelet import WaveletMatrix
 from ratingloop.operators.ordering import sort_evenly
@@ -99,14 +100,20 @@ class TokenStore:
         return _each_shard(self._shards(), unpack, "doc_id bigint, start bigint, n_tokens bigint, token_ids binary")
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """The ``token_id`` at each of ``positions`` that the store has, with its document and offset there."""
+        """The ``token_id`` at each of ``positions`` that the store has, with its document and offset there.
+
+        Only the shards that hold one of them are read.
+        """
         wanted = np.unique(np.array(positions, np.int64))
+        start, end = F.col("start"), F.col("start") + F.col("n_tokens")
+        holding = self._shards().where(F.exists(long_array(wanted), lambda at: (at >= start) & (at < end)))
+        needed = self._shards([shard.file for shard in holding.select("file").collect()])
 
         def access(shard: _Shard) -> dict:
             own = wanted[(wanted >= shard.start) & (wanted < shard.start + shard.matrix.length)] - shard.start
             return shard.place(own) | {"token_id": shard.matrix.access(own)}
 
-        return _each_shard(self._shards(), access, "position bigint, doc_id bigint, offset bigint, token_id bigint")
+        return _each_shard(needed, access, "position bigint, doc_id bigint, offset bigint, token_id bigint")
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """How often each of ``token_ids`` occurs. An empty store gives no rows."""
@@ -124,9 +131,12 @@ class TokenStore:
         columns = "position bigint, doc_id bigint, offset bigint"
         return _each_shard(self._shards(), lambda shard: shard.place(shard.matrix.occurrences(token_id)), columns)
 
-    def _shards(self) -> DataFrame:
+    def _shards(self, only_files: list[str] | None = None) -> DataFrame:
         """There is one part per shuffle partition of the write, few enough to broadcast."""
-        placed = self._read("shards", _SHARDS).join(F.broadcast(self._read("parts", _PARTS)), "part")
+        shards = self._read("shards", _SHARDS).withColumn("file", F.col("_metadata.file_name"))
+        if only_files is not None:
+            shards = shards.where(F.col("file").isin(only_files))
+        placed = shards.join(F.broadcast(self._read("parts", _PARTS)), "part")
         return placed.withColumn("start", F.col("part_start") + F.col("offset"))
 
     def _read(self, table: str, schema: str) -> DataFrame:

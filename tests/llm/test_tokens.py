@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 import zlib
 from itertools import accumulate
 
@@ -17,6 +18,7 @@ from ratingloop.llm import bpe, pieces, queries
 from ratingloop.llm.pieces import ID, read_tokenizer
 from ratingloop.llm.token_store import TokenStore
 from ratingloop.llm.wavelet import WaveletMatrix
+from tests.building import plan_of
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 FRAGMENTS = [*" \n\t'sAé9.!<|>ßΣ×\u0301\u00a0\u0085\u2003", "  ", "'ll", "the", "<|endoftext|>"]
@@ -105,6 +107,9 @@ def test_a_store_of_odd_rows_can_be_read_and_searched(spark, tmp_path, never_bro
     tokens = [(number, offset, token) for number, ids in encoded for offset, token in enumerate(ids)]
     positions, the = [0, 3, 4, 30_000, len(tokens) - 1], library.token_to_id("Ġthe")
     assert sorted(store.tokens_at([-1, *positions, len(tokens)]).collect()) == [(at, *tokens[at]) for at in positions]
+    first_token = store.tokens_at([0])
+    assert first_token.collect() == [(0, *tokens[0])] and store.tokens_at([]).isEmpty()
+    assert re.search(r"DataFilters: \[[^]]*file_name", plan_of(first_token)), "other shards are not even opened"
     found = [(at, number, offset) for at, (number, offset, token) in enumerate(tokens) if token == the]
     assert sorted(store.occurrences(the).collect()) == found
     assert dict(store.counts([the, 70_000, 2**40]).collect()) == {the: len(found), 70_000: len(rows), 2**40: 0}
