@@ -9,16 +9,17 @@ The posterior of a language is the product of
 A long text decides by itself, and the other evidence settles short or empty ones.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from ratingloop.execution import collect_at_most
+from ratingloop.execution import collect_at_most, local_frame
 from ratingloop.llm.arrays import chunks, flat_bytes, list_array, owners, small_batches
 from ratingloop.llm.expressions import let
 from ratingloop.llm.staging import Staged, attach, attach_to_texts, stage
@@ -120,6 +121,7 @@ def identify_languages(evidence: DataFrame, model: TextModel, keys: Sequence[str
 
     Whatever is null, empty or unknown to the model is no evidence, and a row without any is ``und`` with a null
     confidence. Ties go to the first language by name. Repeated rows each count, and other columns are ignored.
+    Texts of any length are scored whole, and an empty table gives no rows.
     """
     languages = model.languages
     with small_batches(evidence.sparkSession):
@@ -131,18 +133,19 @@ def identify_languages(evidence: DataFrame, model: TextModel, keys: Sequence[str
     corpus = sum(map(np.array, by_declared.values()), np.ones(len(languages)))
 
     placed = attach(votes, _neighbours(votes, languages), ["host"])
+    # With ``MAX_LANGUAGES`` rows of as many numbers, this table takes 2 MB at most.
+    placed = placed.join(F.broadcast(_declarations(votes.sparkSession, languages, agreement)), "declared", "left")
     host_votes = F.transform("host_votes", lambda total, number: total - F.coalesce(F.get("own", number), F.lit(0)))
     levels = [_country_votes(languages), F.col("suffix_votes"), F.col("domain_votes"), host_votes]
-    prior = F.lit(corpus / corpus.sum())
+    prior = _constant((corpus / corpus.sum()).tolist(), "array<double>")
     for level in levels:
         prior = _smoothed(level, prior)
-    declared = F.get(F.lit(_declaration_likelihoods(agreement).tolist()), _number(languages, "declared").cast("int"))
 
     def weigh(share: Column, number: Column) -> Column:
-        of_text, of_markup = F.exp(F.get("fit", number)), F.get(declared, number)
+        of_text, of_markup = F.exp(F.get("fit", number)), F.get("of_markup", number)
         return (share + _STRAY_SHARE / len(languages)) * F.nvl(of_text, F.lit(1)) * F.nvl(of_markup, F.lit(1))
 
-    informed = F.isnotnull("fit") | declared.isNotNull() | (F.greatest(*map(F.array_max, levels)) > 0)
+    informed = F.isnotnull("fit") | F.isnotnull("of_markup") | (F.greatest(*map(F.array_max, levels)) > 0)
     fused = placed.withColumn("posterior", F.when(informed, _normalised(F.transform(prior, weigh))))
     return fused.select(
         "key.*",
@@ -198,15 +201,17 @@ def _neighbours(votes: DataFrame, languages: list[str]) -> Staged:
     return stage(placed.select("host", "suffix", "host_votes", *others))
 
 
-def _declaration_likelihoods(agreement: np.ndarray) -> np.ndarray:
-    """The probability of each declaration (row) given each language (column)."""
+def _declarations(spark: SparkSession, languages: list[str], agreement: np.ndarray) -> DataFrame:
+    """Each language as ``declared``, with the likelihood ``of_markup`` that says so under every true language."""
     counts = agreement + _RIGHT_DECLARATIONS * np.eye(len(agreement)) + 1 / len(agreement)
-    return counts / counts.sum(axis=0)
+    records = [{"declared": name, "of_markup": row} for name, row in zip(languages, counts / counts.sum(axis=0))]
+    return local_frame(spark, records, StructType.fromDDL("declared string, of_markup array<double>"))
 
 
 def _country_votes(languages: list[str]) -> Column:
-    at_home = [F.col("suffix").isin(_SUFFIXES_OF.get(language, [])) for language in languages]
-    return F.array(*(F.when(home, _PARENT_WEIGHT).otherwise(0.0) for home in at_home))
+    homes = {suffix: language for language, suffixes in _SUFFIXES_OF.items() for suffix in suffixes}
+    home = F.try_element_at(_constant(homes, "map<string, string>"), "suffix")
+    return F.transform(_names(languages), lambda language: F.when(language == home, _PARENT_WEIGHT).otherwise(0.0))
 
 
 def _smoothed(votes: Column, parent: Column) -> Column:
@@ -226,13 +231,22 @@ def _normalised(weights: Column) -> Column:
 
 
 def _summed(votes: str, languages: list[str]) -> Column:
-    return F.array(*(F.coalesce(F.sum(F.get(votes, number)), F.lit(0.0)) for number in range(len(languages))))
+    return F.expr(f"array({', '.join(f'nvl(sum(get({votes}, {number})), 0D)' for number in range(len(languages)))})")
 
 
 def _number(languages: list[str], name: str) -> Column:
-    return (F.array_position(F.lit(languages), F.col(name)) - 1).alias("number")
+    return (F.array_position(_names(languages), F.col(name)) - 1).alias("number")
 
 
 def _likeliest(scores: str, languages: list[str]) -> Column:
     best = F.array_position(scores, F.array_max(scores)).cast("int")
-    return F.coalesce(F.get(F.lit(languages), best - 1), F.lit(UNDETERMINED))
+    return F.coalesce(F.get(_names(languages), best - 1), F.lit(UNDETERMINED))
+
+
+def _names(languages: list[str]) -> Column:
+    return _constant(languages, "array<string>")
+
+
+def _constant(value: list | dict, kind: str) -> Column:
+    """One node of the plan, however many elements the value has."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

@@ -1,5 +1,9 @@
 """The pages, addresses and hosts here are made up for the tests."""
 
+import math
+import random
+
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -52,6 +56,63 @@ def test_other_evidence_settles_weak_texts_and_yields_to_clear_ones(spark, corpu
     assert [row for row in found if row.name != row.language or (row.confidence is None) != (row.name == "und")] == []
 
 
+def shares(weights: list[float] | np.ndarray) -> np.ndarray:
+    return np.array(weights) / sum(weights)
+
+
+def text_shares_by_hand(text: str | None, model: TextModel) -> np.ndarray | None:
+    folded = [byte if byte > 127 else chr(byte).isalpha() * ord(chr(byte).lower()) for byte in (text or "").encode()]
+    trigrams = [a << 16 | b << 8 | c for a, b, c in zip([0, *folded], folded, [*folded[1:], 0]) if b]
+    features = [trigram * 2_654_435_761 % 2**32 >> 16 for trigram in trigrams]
+    sums = [math.fsum(weights[features]) for weights in model.weights]
+    return shares([math.exp((total - max(sums)) / 3) for total in sums]) if any(sums) else None
+
+
+def posteriors_by_hand(pages: list[tuple], model: TextModel) -> list[np.ndarray]:
+    """For pages of (text, declared, host), looking at every other page each time."""
+    n, own = len(model.languages), [text_shares_by_hand(text, model) for text, _, _ in pages]
+    labels = [(host or "").split(".")[::-1] for _, _, host in pages]
+
+    def votes(chosen) -> np.ndarray:
+        return sum((own[at] for at in range(len(pages)) if own[at] is not None and chosen(at)), np.zeros(n))
+
+    def kinship(left: int, right: int) -> str | None:
+        levels = {"host": None, "domain": 2, "suffix": 1}
+        return next((name for name, end in levels.items() if labels[left][:end] == labels[right][:end]), None)
+
+    declaring = np.array([votes(lambda at: pages[at][1] == name) for name in model.languages]) + 9 * np.eye(n) + 1 / n
+    posteriors = []
+    for page, (_, declared, host) in enumerate(pages):
+        prior = shares(1 + votes(lambda at: True))
+        if host:
+            prior = shares(4 * prior + [4 * (language == labels[page][0]) for language in model.languages])
+            for level in ("suffix", "domain", "host"):
+                prior = shares(4 * prior + votes(lambda at: at != page and kinship(at, page) == level))
+        of_markup = dict(zip(model.languages, declaring / declaring.sum(axis=0))).get(declared, 1)
+        posteriors.append(shares((prior + 0.02 / n) * of_markup * (1 if own[page] is None else own[page])))
+    return posteriors
+
+
+def test_posteriors_equal_those_worked_out_page_by_page(spark, corpus, model):
+    chance, hosts = random.Random(2), ["a.one.de", "b.one.de", "one.de", "two.de", "one.fr", "x.y.example", None]
+    texts = [None, "42", *(doc["text"][: chance.randint(1, 9)] for doc in corpus[:40])]
+    pages = [(chance.choice(texts), chance.choice([*model.languages, "xx"]), chance.choice(hosts)) for _ in range(120)]
+    pages = [page for page in pages if page[2] or page[1] != "xx"]
+    evidence = table(spark, EVIDENCE, [(f"{number:03}", *page) for number, page in enumerate(pages)])
+    found, expected = sorted(identify_languages(evidence, model, ["name"]).collect()), posteriors_by_hand(pages, model)
+    assert [row.language for row in found] == [model.languages[posterior.argmax()] for posterior in expected]
+    assert [row.confidence for row in found] == pytest.approx([posterior.max() for posterior in expected], rel=1e-9)
+    assert sum(row.text_language not in (row.language, "und") for row in found) > 3
+
+
+def test_of_many_equally_likely_languages_the_first_by_name_wins_and_the_plan_stays_small(spark):
+    alike = TextModel([f"l{number:03}" for number in range(176)], np.full((176, 2**16), -1, np.float32))
+    rows = [("tie", "word", None, "one.example"), ("tie", "word", None, "one.example"), ("told", None, "l170", None)]
+    found = identify_languages(table(spark, EVIDENCE, rows), alike, ["name"])
+    assert bag(found, "name", "language", "text_language") == {("tie", "l000", "l000"): 2, ("told", "l170", "und"): 1}
+    assert len(found._jdf.queryExecution().analyzed().toString()) < 176**2
+
+
 @pytest.mark.parametrize(
     "html, url, expected",
     [
