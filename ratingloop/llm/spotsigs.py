@@ -72,8 +72,13 @@ def spot_signatures(text: Column | str, spots: Spots = Spots()) -> Column:
 
 
 def fingerprint(signatures: Column | str) -> Column:
-    """A short name for a set of signatures, in hexadecimal: equal exactly when the sets are."""
-    return F.md5(F.to_json(signatures))
+    """A set of signatures as one text that can be stored and compared: hexadecimal numbers between spaces."""
+    return F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), " ")
+
+
+def likeness(left: Column | str, right: Column | str) -> Column:
+    """The Jaccard similarity of two stored fingerprints, from 0 to 1."""
+    return jaccard(F.split(left, " "), F.split(right, " "))
 
 
 def compare_texts(rows: DataFrame, others: Mapping[str, Column | str], spots: Spots = Spots()) -> DataFrame:
@@ -81,6 +86,7 @@ def compare_texts(rows: DataFrame, others: Mapping[str, Column | str], spots: Sp
     text's ``<name>_fingerprint`` and its likeness ``near_<name>``, from 0 to 1.
 
     Null texts are empty, and equal texts have the likeness 1. Other columns stay unless they bear these names.
+    Rows are compared one by one, repeated ones alike, and texts of any length whole. An empty table stays empty.
     """
     signed = rows.select(
         F.struct("*").alias("row"),
@@ -94,22 +100,33 @@ def compare_texts(rows: DataFrame, others: Mapping[str, Column | str], spots: Sp
 
 
 def matching_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:
-    """For each row: its ``fingerprint``, ``n_signatures`` and ``class_id``, the smallest ``doc_id`` that it reaches
-    over pairs whose signatures have a Jaccard similarity of at least ``threshold``.
+    """For each row: a short ``digest`` of its signatures, ``n_signatures`` and ``class_id``, the smallest ``doc_id``
+    that it reaches over pairs whose signatures have a Jaccard similarity of at least ``threshold``.
 
     Sets are partitioned by length and pruned by their rarest signatures, which loses no pair. Null and empty
     texts match each other. Rows with the same ``doc_id`` are one document, and those with a null one have no
-    class. Other columns are ignored.
+    class. Other columns are ignored, texts of any length count whole, and an empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     return condense(docs.sparkSession, lambda: _classes(texts, threshold, spots))
 
 
+def fingerprint_documents(
+    docs: DataFrame, others: Mapping[str, Column | str], classes: DataFrame | None = None, spots: Spots = Spots()
+) -> DataFrame:
+    """``compare_texts``, and each row's ``class_id`` among the ``matching_classes`` of ``docs`` or the given ones."""
+    classes = matching_classes(docs, spots=spots) if classes is None else classes
+    followers = stage(classes.where("class_id != doc_id").select("doc_id", "class_id").distinct())
+    placed = attach_to_texts(docs, followers, ["doc_id"]).withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    return compare_texts(placed, others, spots)
+
+
 def _classes(texts: DataFrame, threshold: float, spots: Spots) -> DataFrame:
     """Only the heads of all sets are kept. Full sets are built again for the documents that may have a match."""
     members = spot_signatures("text", spots).alias("members")
     sized = texts.select("id", members).withColumn("size", F.size("members").cast("long"))
-    heads = stage(sized.select("id", "size", fingerprint("members").alias("digest"), head(threshold).alias("head")))
+    digest = F.md5(F.to_json("members")).alias("digest")
+    heads = stage(sized.select("id", "size", digest, head(threshold).alias("head")))
     originals, copy_links = collapse_copies(heads.rows.where("id is not null"), heads)
     hopeful = stage(attach(originals.select("id"), possible_matches(heads.rows, threshold, heads), ["id"], "semi"))
     sets = stage(attach_to_texts(texts, hopeful, ["id"], "semi").select("id", members).distinct())
@@ -119,4 +136,4 @@ def _classes(texts: DataFrame, threshold: float, spots: Spots) -> DataFrame:
     others = links_between_components(stage(with_component(sets.rows, around_leaders), sets).rows, threshold, sets)
     classes = connected_components(others.union(as_links(around_leaders)).union(copy_links), like=heads)
     placed = with_component(heads.rows.drop("head"), classes)
-    return placed.selectExpr("id as doc_id", "digest as fingerprint", "size as n_signatures", "component as class_id")
+    return placed.selectExpr("id as doc_id", "digest", "size as n_signatures", "component as class_id")

@@ -2,11 +2,12 @@ import re
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from ratingloop.llm import queries
 from ratingloop.llm.expressions import COMMON_WORDS
 from ratingloop.llm.overlap import head, jaccard, possible_matches
-from ratingloop.llm.spotsigs import Spots, matching_classes, spot_signatures
+from ratingloop.llm.spotsigs import Spots, fingerprint_documents, likeness, matching_classes, spot_signatures
 from ratingloop.llm.staging import stage
 from tests.building import bag, plan_of
 from tests.llm.texts import ODD_TEXTS, components_by_brute_force, documents, edited_copies, prose, table
@@ -27,7 +28,7 @@ def test_classes_equal_comparing_all_pairs(spark, corpus, never_broadcast):
     classes = matching_classes(documents(spark, [*enumerate(texts), (3, texts[3]), (None, "no id")]), 0.7)
     expected = {(n, len(sets[n]), label): 1 + (n == 3) for n, label in components_by_brute_force(sets, 70).items()}
     assert bag(classes, "doc_id", "n_signatures", "class_id") == expected | {(None, 1, None): 1}
-    assert len(bag(classes.where("doc_id IS NOT NULL"), "fingerprint")) == len(set(map(frozenset, sets.values())))
+    assert len(bag(classes.where("doc_id IS NOT NULL"), "digest")) == len(set(map(frozenset, sets.values())))
 
 
 def test_the_corpus_falls_into_the_classes_of_comparing_all_pairs(spark, corpus_dir, corpus):
@@ -35,6 +36,27 @@ def test_the_corpus_falls_into_the_classes_of_comparing_all_pairs(spark, corpus_
     assert {row.doc_id: row.class_id for row in queries.fingerprint_classes(spark, corpus_dir).collect()} == expected
 
 
+def test_every_likeness_equals_brute_force_and_follows_from_the_stored_fingerprints(spark, corpus):
+    texts = [*ODD_TEXTS, *edited_copies(prose(90, 1).split(), 20, 9), prose(50_000, 2), prose(40_000, 2)]
+    texts += [doc["text"] for doc in corpus[:100]]
+    halved = [text and text[: len(text) // 2] + (before or "") for text, before in zip(texts, [None, *texts])]
+    rows = [(number, text, other) for number, (text, other) in enumerate(zip(texts, halved))]
+    docs = documents(spark, [*rows, rows[3], (None, "no id", "no id")])
+    docs = docs.withColumns({name: F.lit("extra") for name in ("row", "own", "of_other", "class_id", "fingerprint")})
+    compared = fingerprint_documents(docs, {"other": "lang"})
+    assert compared.columns[: len(docs.columns) - 2] == docs.columns[:-2]
+    assert not re.search("Python|Arrow", plan_of(compared))
+
+    classes = components_by_brute_force(dict(enumerate(map(spots_by_brute_force, texts))), 80)
+    found = compared.withColumn("recomputed", likeness("fingerprint", "other_fingerprint")).collect()
+    assert len(found) == len(rows) + 2
+    for row in found:
+        own, other = spots_by_brute_force(row.text), spots_by_brute_force(row.lang)
+        assert row.near_other == row.recomputed == len(own & other) / len(own | other)
+        assert (row.fingerprint == row.other_fingerprint) == (own == other)
+        assert (row.n_signatures, row.class_id, row.own) == (len(own), classes.get(row.doc_id), "extra")
+
+
 def test_heads_rule_out_strangers_but_no_pair_that_differs_in_its_lowest_members(spark):
     longer = {size: [*range(1_000 * size, 1_001 * size)] for size in range(1, 120)}
     shorter = {-size: members[size // 5 :] for size, members in longer.items()}
@@ -45,7 +67,7 @@ def test_heads_rule_out_strangers_but_no_pair_that_differs_in_its_lowest_members
 
 
 @pytest.mark.parametrize(
-    "spots, other, likeness",
+    "spots, other, expected",
     [
         (Spots(), "Home | News | THE quick, brown fox - and the lazy dog barks! Login", 1.0),
         (Spots(), "the quick brown fox and the lazy cat barks", 1 / 3),
@@ -53,12 +75,13 @@ def test_heads_rule_out_strangers_but_no_pair_that_differs_in_its_lowest_members
         (Spots(), None, 0.0),
     ],
 )
-def test_likeness_follows_the_chains_after_common_words(spark, spots, other, likeness):
+def test_likeness_follows_the_chains_after_common_words(spark, spots, other, expected):
     pair = table(spark, "a string, b string", [("the quick brown fox and the lazy dog barks", other)]).repartition(1)
     measured = pair.select(jaccard(spot_signatures("a", spots), spot_signatures("b", spots)))
     assert not re.search("Python|Arrow", plan_of(measured))
-    assert measured.first()[0] == pytest.approx(likeness)
+    assert measured.first()[0] == pytest.approx(expected)
 
 
 def test_an_empty_table_has_no_classes(spark):
-    assert matching_classes(documents(spark, [])).isEmpty()
+    classes = matching_classes(documents(spark, []))
+    assert classes.isEmpty() and fingerprint_documents(documents(spark, []), {}, classes).isEmpty()
