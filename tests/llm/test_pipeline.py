@@ -1,13 +1,15 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ratingloop.execution import materialize
 from ratingloop.llm.pieces import ID, read_tokenizer
 from ratingloop.llm.queries import WORD_TOKENIZER
-from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, prose, table
+from tests.building import bag
+from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, prose, split_words, table
 
 
 def write_labels(spark, folder, rows: list[tuple]) -> None:
@@ -52,6 +54,45 @@ def test_short_boilerplate_stays_only_in_its_first_document(spark, tmp_path):
     assert {row.doc_id: (row.text, row.n_chars) for row in cut} == {n: (text, len(text)) for n, text in left.items()}
 
 
+def odd_documents(spark) -> DataFrame:
+    """The ``ODD_TEXTS`` under their places as ids, then a repeated row, and twice a long text without an id."""
+    rows = [*enumerate(ODD_TEXTS), *[(20, prose(40, 1))] * 2, *[(None, prose(30_000, 2))] * 2]
+    return documents(spark, rows)
+
+
+def test_the_quality_stage_drops_odd_texts_and_keeps_repeated_and_unnamed_rows(spark, tmp_path):
+    write_labels(spark, tmp_path, [(None, 0), (20, None)])
+    docs = odd_documents(spark)
+    kept = corpus_pipeline.filter_quality(spark, docs, str(tmp_path))
+    assert bag(kept) == bag(docs.where("doc_id IS NULL OR doc_id = 20"))
+
+
+def test_the_near_duplicate_stage_keeps_all_odd_rows_but_the_repeated_one(spark, tmp_path):
+    docs = odd_documents(spark)
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, str(tmp_path))
+    assert bag(kept) == bag(docs) - bag(docs.where("doc_id = 20").limit(1))
+
+
+def test_the_substring_stage_leaves_odd_and_repeated_rows_as_they_are(spark, tmp_path):
+    docs = odd_documents(spark)
+    assert bag(corpus_pipeline.remove_repeated_text(spark, docs, str(tmp_path))) == bag(docs)
+
+
+def test_the_mixing_stage_takes_rows_with_words_and_their_repeats_together(spark, tmp_path):
+    docs = odd_documents(spark)
+    given, mixed = bag(docs), bag(corpus_pipeline.mix_sources(spark, docs, str(tmp_path)))
+    assert set(mixed) == {row for row in given if split_words(row[1])}
+    assert {mixed[row] / given[row] for row in mixed} <= {1, 2}
+
+
+def test_the_encoding_stage_gives_every_odd_row_the_librarys_tokens(spark, tmp_path):
+    docs, library = odd_documents(spark), Tokenizer.from_str(read_tokenizer(WORD_TOKENIZER))
+    encoded = corpus_pipeline.tokenize(spark, docs, str(tmp_path))
+    ids = [(row.doc_id, library.encode(row.text or "", add_special_tokens=False).ids) for row in docs.collect()]
+    assert bag(encoded, "doc_id", "token_ids") == Counter((n, np.array(its, ID).tobytes()) for n, its in ids)
+    assert set(docs.columns) - set(encoded.columns) == {"text"}
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     write_labels(spark, tmp_path, [])
     table(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
