@@ -2,34 +2,56 @@
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The conditions and the versions of the Creative Commons licences, with their names in a title.
+_CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_KINDS = ["BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA"]
+_CC_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+
+def _creative_commons_titles(kind: str, version: str) -> list[str]:
+    conditions = "-".join(_CC_CONDITIONS[condition] for condition in kind.split("-"))
+    spelt = conditions if version == "4.0" else conditions.replace("NoDerivatives", "NoDerivs")
+    return [f"Creative Commons {spelt} {version} {_CC_VERSIONS[version]} License", f"CC {kind} {version}"]
+
+
 # The full and the short names of each licence.
 _TITLES = {
-    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL 3.0 license"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "AGPL 3.0 license", "GNU AGPL v3"],
+    "Apache-1.1": ["Apache Software License, Version 1.1"],
     "Apache-2.0": ["Apache License, Version 2.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
-    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0"],
-    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"],
-    "CC-BY-NC-SA-4.0": [
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-        "CC BY-NC-SA 4.0",
-    ],
-    "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"],
-    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"],
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
-    "GPL-2.0": ["GNU General Public License, version 2", "GPL 2.0 license"],
-    "GPL-3.0": ["GNU General Public License, version 3", "GPL 3.0 license"],
+    "BSD-4-Clause": ["BSD 4-Clause License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    **{f"CC-{kind}-{number}": _creative_commons_titles(kind, number) for kind in _CC_KINDS for number in _CC_VERSIONS},
+    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication", "CC0 1.0"],
+    "CDDL-1.0": ["Common Development and Distribution License (CDDL) Version 1.0"],
+    "EPL-1.0": ["Eclipse Public License - v 1.0"],
+    "EPL-2.0": ["Eclipse Public License - v 2.0"],
+    "EUPL-1.2": ["European Union Public Licence v. 1.2", "EUPL 1.2"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"],
+    "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["GNU General Public License, version 1", "GPL 1.0 license", "GNU GPL v1"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GPL 2.0 license", "GNU GPL v2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GPL 3.0 license", "GNU GPL v3"],
     "ISC": ["ISC License"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL 2.1 license"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL 3.0 license"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2", "LGPL 2.0 license", "GNU LGPL v2"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPL 2.1 license", "GNU LGPL v2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPL 3.0 license", "GNU LGPL v3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License Version 1.1"],
     "MPL-2.0": ["Mozilla Public License Version 2.0"],
     "Unlicense": ["Unlicense"],
+    "Zlib": ["zlib License"],
 }
 
 # The usual ways to name a licence in one sentence.
 _NOTICES = ["{}", "Licensed under the {}", "This work is licensed under the {}", "Released under the terms of the {}"]
 
+# The SPDX identifier of a GNU licence may say whether later versions apply too.
+_GNU_ENDINGS = ["", "-only", "-or-later"]
+
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
     "Public License as published by the Free Software Foundation, either version {} of the License, or (at "
@@ -50,6 +72,10 @@ _BSD_THIRD_CLAUSE = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission."
 )
+_BSD_ADVERTISING_CLAUSE = (
+    "All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by the organization."
+)
 
 # The standard file headers of the licences, and the openings of their texts.
 _WORDINGS = {
@@ -64,12 +90,17 @@ _WORDINGS = {
     ],
     "BSD-2-Clause": [_BSD_TERMS.format("")],
     "BSD-3-Clause": [_BSD_TERMS.format(_BSD_THIRD_CLAUSE)],
+    "BSD-4-Clause": [_BSD_TERMS.format(f"{_BSD_ADVERTISING_CLAUSE} {_BSD_THIRD_CLAUSE}")],
+    "GFDL-1.2": ["GNU Free Documentation License Version 1.2, November 2002"],
+    "GFDL-1.3": ["GNU Free Documentation License Version 1.3, 3 November 2008"],
+    "GPL-1.0": [_GNU_HEADER.format("General", 1), "GNU General Public License Version 1, February 1989"],
     "GPL-2.0": [_GNU_HEADER.format("General", 2), "GNU General Public License Version 2, June 1991"],
     "GPL-3.0": [_GNU_HEADER.format("General", 3), "GNU General Public License Version 3, 29 June 2007"],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ],
+    "LGPL-2.0": [_GNU_HEADER.format("Library General", 2), "GNU Library General Public License Version 2, June 1991"],
     "LGPL-2.1": [
         _GNU_HEADER.format("Lesser General", 2.1),
         "GNU Lesser General Public License Version 2.1, February 1999",
@@ -88,9 +119,48 @@ _WORDINGS = {
 
 TEMPLATES: dict[str, list[str]] = {
     name: [
-        f"SPDX-License-Identifier: {name}",
+        *(f"SPDX-License-Identifier: {name}{ending}" for ending in (_GNU_ENDINGS if "GNU" in titles[0] else [""])),
         *(notice.format(title) for title in titles for notice in _NOTICES),
         *_WORDINGS.get(name, []),
     ]
     for name, titles in _TITLES.items()
 } | {RIGHTS_RESERVED: ["All rights reserved."]}
+
+# Phrases that limit who may use a work, as patterns over lower-case words between single spaces.
+RESTRICTIONS = {
+    "not commercial": r"by nc|non ?commercial|(no|not for) commercial",
+    "no derivatives": r"(by|nc) nd|no ?deriv\w+",
+    "limited purpose": r"(academic|educational|personal|research) (use|purposes) only|commons clause",
+    "denied": r"(not|never|no longer) (available|distributed|licen[cs]ed|released) under",
+}
+
+# All phrases that tell alike licences apart, however little they weigh in a cosine.
+DECIDING_PHRASES = RESTRICTIONS | {
+    "share alike": r"(by|nc) sa|share ?alike",
+    "advertising clause": r"advertising materials",
+    "endorsement clause": r"endorse or promote",
+    "Affero": r"agpl|affero",
+    "Apache": r"apache",
+    "Artistic": r"artistic",
+    "Boost": r"bsl|boost software",
+    "BSD": r"bsd",
+    "CC BY": r"cc by|creative commons attribution",
+    "CC0": r"cc 0",
+    "CDDL": r"cddl|common development and distribution",
+    "Eclipse": r"epl|eclipse public",
+    "EUPL": r"eupl|european union public",
+    "GFDL": r"g?fdl|free documentation licen[cs]e",
+    "GPL": r"[al]?gpl|general public licen[cs]e",
+    "ISC": r"isc",
+    "Lesser": r"lgpl|(lesser|library) (gnu )?(general|gpl)",
+    "MIT": r"mit (licen[cs]e|and|or)|(and|identifier|licen[cs]e|or|under) mit",
+    "Mozilla": r"mpl|mozilla",
+    "Unlicense": r"unlicense",
+    "zlib": r"zlib",
+}
+
+# The words after which a number is the version of a licence.
+BEFORE_VERSIONS = (
+    r"version|v|v \.|licen[cs]e|[al]?gpl|g?fdl|apache|artistic|bsd|bsl|cc 0|cddl|epl|eupl|mpl"
+    r"|cc by|nc|nd|sa|attribution|(?:non)?commercial|(?:no)?deriv\w+(?: works)?|(?:share)?alike"
+)

@@ -1,8 +1,11 @@
 """Finding the licence of every file: from its own text, or else from the nearest licence file above it.
 
 Passages are compared with templates by the cosine of sparse TF-IDF vectors, through a join on their terms.
-A term weighs the square root of its count, times its rarity among the licences. Everything here is built
-from DataFrame functions.
+A term weighs the square root of its count, times its rarity among the licences.
+
+Licences that differ in one word or digit are alike by any cosine, and yet allow very different things. So a match
+counts only if the *marks* around it agree with the template's: the versions, the SPDX tag, and deciding phrases
+such as "NonCommercial". Everything here is built from DataFrame functions.
 """
 
 import json
@@ -11,48 +14,68 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingloop.execution import materialize
+from ratingloop.functions.columns import computed_once
 from ratingloop.llm.expressions import words_of
-from ratingloop.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from ratingloop.llm.license_templates import BEFORE_VERSIONS, DECIDING_PHRASES, RESTRICTIONS, RIGHTS_RESERVED, TEMPLATES
 from ratingloop.llm.staging import Staged, attach, stage
 
-# The licence of a licence file that resembles no template.
+# The licence of a declaration, or of a licence file, that agrees with no template.
 UNRECOGNISED = "NOASSERTION"
 
+Templates = Mapping[str, Sequence[str]]
+
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^./]*(\.\d+)?|\.lesser)?(\.(txt|md|rst))?$"
-_SPEAKS_OF_LICENSING = "licen[cs]|copyright|rights|permission|redistribut|public domain|creative commons|cc[ -]by|cc0"
+_SPEAKS_OF_LICENSING = [
+    *"licens licenc copyright rights permission redistribut warrant advertising commercial gpl eupl cc0 cc-by".split(),
+    *("cc by", "creative commons", "public domain", "released under", "use only", "purposes only"),
+]
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
-_SENTENCE_BREAK = r"\n|\. "
+# The words before "licensed under" name the work and say nothing of its licence, so they are cut off too.
+_SENTENCE_BREAK = r"\n|(?<!\bv)\. | (?=(?:licen[cs]ed|released) under )"
 
-# Words, and version numbers without a final ".0".
-_TERM = r"\p{L}+|[1-9][0-9]*(?:\.[1-9][0-9]*)?"
+# Words, and numbers without a final ".0". A name that runs into its version, as in "GPLv2", ends before it.
+_TERM = r"[al]?gpl(?=v[0-9])|\p{L}+|(?<![0-9]\.)[0-9]+(?:\.[1-9][0-9]*)?"
 _FILLER_WORDS = ["a", "and", "by", "in", "is", "of", "or", "the", "this", "to"]
 
+_VERSION = rf"(?: (?:{BEFORE_VERSIONS}) | (?=\d clause ))(\d\d?(?:\.\d+)?)(?= )"
+_TAG = r"spdx-license-identifier:[ \t(]*([\w.+() -]*\w)"
+_TAG_DETAILS = r"-only|-or-later|\+| with [\w.-]+"
+_DECLARATIONS = [
+    r"spdx license identifier|licen[cs]ed under|licen[cs]e (version|v|v \.) [\d.]+",
+    r"(available|distributed|provided|published|released) under( [^ ]+){0,10} licen[cs]e",
+    *RESTRICTIONS.values(),
+]
+
+_NO_MATCH = f"struct(double(null) as score, 0L as n_terms, '{UNRECOGNISED}' as license)"
+
 
 def scan_licenses(
-    files: DataFrame,
-    keys: Sequence[str] = (),
-    templates: Mapping[str, Sequence[str]] = TEMPLATES,
-    threshold: float = 0.7,
+    files: DataFrame, keys: Sequence[str] = (), templates: Templates = TEMPLATES, threshold: float = 0.7
 ) -> DataFrame:
     """For each row of ``path`` and ``text``: its ``keys``, ``path``, ``license``, that match's cosine ``score``,
     the ``license_path`` where it was found, and whether it is ``inherited``.
 
-    The whole text, each paragraph and each sentence are tried if they speak of licensing at all, so a header is
-    found wherever it stands. The best match of at least ``threshold`` wins, then the one with more terms, then
-    the last by name; "all rights reserved" wins only if it is alone. A file without a match inherits from the
-    nearest directory that has a licence file, even an unrecognised one, and otherwise has nulls.
+    The paragraphs that speak of licensing are tried together, then one by one, each also sentence by sentence. So
+    a header is found wherever it stands in a text of any length. The first that declares a licence decides, since
+    later ones may only mention others. It takes its best match of at least ``threshold`` whose marks agree, then
+    the one with more terms, then the last by name; without any it is ``NOASSERTION``. "All rights reserved" counts
+    only if nothing else is declared.
+
+    A file that declares nothing inherits from the nearest directory that has a licence file, and otherwise has
+    nulls. Of several licence files there, an unrecognised one counts first, then the best match, then the last path.
 
-    A null or empty text matches nothing, and a null path lies in no directory. Repeated rows are each
-    reported, and other columns are ignored.
+    A null or empty text declares nothing, and a null path lies in no directory. Repeated rows are each
+    reported, other columns are ignored, and an empty table gives no rows.
     """
-    passages = _passages(F.lower("text")).alias("passages")
+    sections = _sections(F.col("text")).alias("sections")
     number = F.monotonically_increasing_id().alias("file")
-    scanned = materialize(files.select(F.struct(*keys, "path").alias("key"), "path", number, passages))
-    matched = attach(scanned.drop("passages"), _best_matches(scanned, templates, threshold), ["file"])
+    lowered = files.select(F.struct(*keys, "path").alias("key"), "path", computed_once(F.lower("text")).alias("text"))
+    scanned = materialize(lowered.select("key", "path", number, sections))
+    matched = attach(scanned.drop("sections"), _declared(scanned, templates, threshold), ["file"])
     placed = matched.withColumn("directory", _directory("path"))
     found = attach(placed, _inherited(placed), ["directory"])
     own = F.when(F.isnotnull("match"), F.struct("match", F.col("path").alias("license_path")))
@@ -66,63 +89,127 @@ def scan_licenses(
     )
 
 
+def template_scores(passages: DataFrame, templates: Templates = TEMPLATES, threshold: float = 0.0) -> DataFrame:
+    """For each distinct ``passage`` and its lower-case ``text``, the ``score`` against every ``template`` with which
+    it shares some terms (``n_terms``), if that is at least ``threshold``. Templates are numbered from 0.
+
+    Terms that no template has are only counted, as they add nothing but length. If they alone keep a passage below
+    the threshold, it is compared with nothing.
+    """
+    index = _TemplateIndex(templates)
+    terms = F.filter(words_of("text", _TERM), lambda term: ~term.isin(_FILLER_WORDS))
+    listed = passages.select("passage", F.explode(terms).alias("term"))
+    known = F.when(F.col("term").isin(list(index.entries)), F.col("term"))
+    counts = listed.groupBy("passage", known.alias("term")).count()
+    # The index is as large as the templates that the caller holds in memory.
+    weighed = counts.join(F.broadcast(index.frame(passages.sparkSession)), "term", "left")
+    weighed = weighed.withColumn("value", F.sqrt("count") * F.coalesce("rarity", F.lit(index.unknown_rarity)))
+    length, known_length = (
+        F.sqrt(F.sum(value * value).over(Window.partitionBy("passage")))
+        for value in (F.col("value"), F.when(F.isnotnull("term"), F.col("value")))
+    )
+    unit = weighed.withColumns({"value": F.col("value") / length, "most": F.round(known_length / length, 9)})
+    products = unit.where(F.col("most") >= threshold).select("passage", "value", F.inline("postings"))
+    score = F.expr("round(sum(value * weight), 9) as score")
+    scores = products.groupBy("passage", "template").agg(score, F.count("*").alias("n_terms"))
+    return scores.where(F.col("score") >= threshold)
+
+
 class _TemplateIndex:
     """The templates as unit vectors, listed by term."""
 
-    def __init__(self, templates: Mapping[str, Sequence[str]]):
+    def __init__(self, templates: Templates):
         counted = [(name, Counter(self._terms(text))) for name, texts in templates.items() for text in texts]
         spread = Counter(term for _, term in {(name, term) for name, counts in counted for term in counts})
         rarity = {term: math.log(1 + len(templates) / n_licenses) for term, n_licenses in spread.items()}
         self.unknown_rarity = math.log(1 + len(templates))
         self.entries = {term: {"term": term, "rarity": rarity[term], "postings": []} for term in sorted(rarity)}
-        for number, (name, counts) in enumerate(counted):
+        for number, (_, counts) in enumerate(counted):
             weights = {term: math.sqrt(count) * rarity[term] for term, count in counts.items()}
             length = math.hypot(*weights.values())
             for term, weight in weights.items():
-                self.entries[term]["postings"].append({"template": number, "license": name, "weight": weight / length})
+                self.entries[term]["postings"].append({"template": number, "weight": weight / length})
 
     def frame(self, spark: SparkSession) -> DataFrame:
-        postings = "array<struct<template: int, license: string, weight: double>>"
-        schema = f"array<struct<term: string, rarity: double, postings: {postings}>>"
-        entries = F.from_json(F.lit(json.dumps(list(self.entries.values()))), schema)
-        return spark.range(1, numPartitions=1).select(F.inline(entries))
+        postings = "array<struct<template: int, weight: double>>"
+        return _as_table(spark, list(self.entries.values()), f"term: string, rarity: double, postings: {postings}")
 
     @staticmethod
     def _terms(text: str) -> list[str]:
         return [term for term in regex.findall(_TERM, text.lower()) if term not in _FILLER_WORDS]
 
 
-def _passages(text: Column) -> Column:
-    parts = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
-    relevant = F.array_distinct(F.filter(parts, lambda part: part.rlike(_SPEAKS_OF_LICENSING)))
-    return F.when(text.rlike(_SPEAKS_OF_LICENSING), relevant)
+def _as_table(spark: SparkSession, records: list[dict], fields: str) -> DataFrame:
+    listed = F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
-def _best_matches(scanned: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> Staged:
-    """Each ``file`` with its best ``match``. A passage that many files share is scored once."""
-    occurrences = scanned.select("file", F.explode("passages").alias("text")).withColumn("passage", F.xxhash64("text"))
-    cosines = _cosines(occurrences.select("passage", "text").distinct(), _TemplateIndex(templates))
-    match = F.struct((F.col("license") != RIGHTS_RESERVED).alias("grants"), "score", "n_terms", "license")
-    matches = stage(cosines.where(F.col("score") >= threshold).groupBy("passage").agg(F.max(match).alias("match")))
-    found = attach(occurrences.drop("text"), matches, ["passage"], "inner")
-    return stage(found.groupBy("file").agg(F.max("match").alias("match")))
+def _speaks_of_licensing(text: Column) -> Column:
+    return F.greatest(*map(text.contains, _SPEAKS_OF_LICENSING))
 
 
-def _cosines(passages: DataFrame, index: _TemplateIndex) -> DataFrame:
-    """Each passage's ``score`` against every template with which it shares a term.
+def _sections(text: Column) -> Column:
+    """The paragraphs that speak of licensing: first all of them as one section, and then each alone."""
+    paragraphs = F.array_distinct(F.filter(F.split(text, _PARAGRAPH_BREAK), _speaks_of_licensing))
+    sections = F.array_distinct(F.array_prepend(paragraphs, F.array_join(paragraphs, "\n\n")))
+    return F.when(_speaks_of_licensing(text), sections)
 
-    Terms that no template has are only counted, as they add nothing but length.
+
+def _with_marks(rows: DataFrame) -> DataFrame:
+    """Add the ``marks`` of each lower-case ``text``, and whether it ``declares`` some licence or limit outright."""
+    plain = F.concat(F.lit(" "), F.array_join(words_of("text", rf"{_TERM}|\.(?!\S)"), " "), F.lit(" "))
+    phrases = [F.when(F.col("plain").rlike(f" (?:{phrase}) "), name) for name, phrase in DECIDING_PHRASES.items()]
+    versions = F.regexp_extract_all("plain", F.lit(_VERSION))
+    tags = F.transform(F.regexp_extract_all("text", F.lit(_TAG)), lambda tag: F.regexp_replace(tag, _TAG_DETAILS, ""))
+    marks = F.array_distinct(F.concat(F.array_compact(F.array(*phrases)), versions, tags))
+    declares = F.col("plain").rlike(f" (?:{'|'.join(_DECLARATIONS)}) ")
+    return rows.withColumn("plain", computed_once(plain)).withColumns({"marks": marks, "declares": declares})
+
+
+def _template_marks(spark: SparkSession, templates: Templates) -> DataFrame:
+    """Each ``template`` with its ``license``, its own marks as ``needed``, and all that licence's as ``allowed``."""
+    wordings = [{"license": name, "text": text.lower()} for name, texts in templates.items() for text in texts]
+    numbered = [wording | {"template": number} for number, wording in enumerate(wordings)]
+    marked = _with_marks(_as_table(spark, numbered, "template: int, license: string, text: string"))
+    allowed = F.array_distinct(F.flatten(F.collect_list("marks").over(Window.partitionBy("license"))))
+    return marked.select("template", "license", F.col("marks").alias("needed"), allowed.alias("allowed"))
+
+
+def _declared(scanned: DataFrame, templates: Templates, threshold: float) -> Staged:
+    """Each ``file`` that declares anything, with its ``match``. A section that many files share is judged once."""
+    occurrences = scanned.select("file", F.posexplode("sections").alias("place", "text"))
+    occurrences = occurrences.withColumn("section", F.xxhash64("text"))
+    verdicts = _judge(occurrences.select("section", "text").distinct(), templates, threshold)
+    order = F.struct(F.col("match.license") == RIGHTS_RESERVED, "place")
+    judged = attach(occurrences.drop("text"), stage(verdicts), ["section"], "inner")
+    return stage(judged.groupBy("file").agg(F.min_by("match", order).alias("match")))
+
+
+def _judge(sections: DataFrame, templates: Templates, threshold: float) -> DataFrame:
+    """Each ``section`` that declares anything, with its ``match``.
+
+    Several paragraphs together declare only what they resemble as a whole; the rest is left to each of them.
     """
-    terms = F.filter(words_of("text", _TERM), lambda term: ~term.isin(_FILLER_WORDS))
-    listed = passages.select("passage", F.explode(terms).alias("term"))
-    known = F.when(F.col("term").isin(list(index.entries)), F.col("term"))
-    counts = listed.groupBy("passage", known.alias("term")).count()
-    # The index is as large as the templates that the caller holds in memory.
-    weighed = counts.join(F.broadcast(index.frame(passages.sparkSession)), "term", "left")
-    weighed = weighed.withColumn("value", F.sqrt("count") * F.coalesce("rarity", F.lit(index.unknown_rarity)))
-    unit = weighed.withColumn("value", F.expr("value / sqrt(sum(value * value) over (partition by passage))"))
-    products = unit.select("passage", "value", F.inline("postings")).groupBy("passage", "template", "license")
-    return products.agg(F.expr("round(sum(value * weight), 9) as score"), F.count("*").alias("n_terms"))
+    is_paragraph = ~F.col("text").contains("\n\n")
+    sentences = F.when(is_paragraph, F.filter(F.split("text", _SENTENCE_BREAK), _speaks_of_licensing))
+    passages = F.array_distinct(F.array_append(F.coalesce(sentences, F.array()), F.col("text"))).alias("passages")
+    outright = (is_paragraph & F.col("declares")).alias("declares")
+    marked = materialize(_with_marks(sections).select("section", "marks", outright, passages))
+    tried = marked.select("section", "marks", F.explode("passages").alias("text"))
+    tried = tried.withColumn("passage", F.xxhash64("text"))
+
+    scores = stage(template_scores(tried.select("passage", "text").distinct(), templates, threshold))
+    alike = attach(tried.drop("text"), scores, ["passage"], "inner")
+    alike = alike.join(F.broadcast(_template_marks(sections.sparkSession, templates)), "template")
+    agrees = F.expr("size(array_except(needed, marks)) + size(array_except(marks, allowed)) = 0")
+    grants, match = F.col("license") != RIGHTS_RESERVED, F.struct("score", "n_terms", "license")
+    verdict = F.coalesce(
+        F.max(F.when(grants & agrees, match)),
+        F.when(F.bool_or(grants | F.col("declares")), F.expr(_NO_MATCH)),
+        F.max(match),
+    )
+    evidence = alike.unionByName(marked.where("declares").select("section", "declares"), allowMissingColumns=True)
+    return evidence.groupBy("section").agg(verdict.alias("match"))
 
 
 def _directory(path: str) -> Column:
@@ -132,10 +219,11 @@ def _directory(path: str) -> Column:
 
 def _inherited(placed: DataFrame) -> Staged:
     """Each ``directory`` with the match and path of the ``nearest`` licence file in or above it."""
-    unrecognised = F.expr(f"struct(false as grants, double(null) as score, 0L as n_terms, '{UNRECOGNISED}' as license)")
-    declaration = F.struct(F.coalesce("match", unrecognised).alias("match"), F.col("path").alias("license_path"))
+    match = F.coalesce("match", F.expr(_NO_MATCH))
+    declaration = F.struct(match.alias("match"), F.col("path").alias("license_path"))
+    order = F.struct(match["license"] == UNRECOGNISED, match["license"] != RIGHTS_RESERVED, declaration)
     license_files = placed.where(F.col("path").rlike(_LICENSE_FILE)).groupBy(F.col("directory").alias("ancestor"))
-    declared = stage(license_files.agg(F.max(declaration).alias("declaration")))
+    declared = stage(license_files.agg(F.max_by(declaration, order).alias("declaration")))
     depths = F.explode(F.sequence(F.lit(1), F.regexp_count("directory", F.lit("/")))).alias("depth")
     lineages = placed.select("directory").distinct().select("directory", depths)
     ancestors = lineages.withColumn("ancestor", F.expr("concat(substring_index(directory, '/', depth), '/')"))

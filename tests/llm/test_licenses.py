@@ -1,13 +1,15 @@
 """The files, projects and copyright holders here are made up for the tests."""
 
 import math
+import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from ratingloop.llm import queries
 from ratingloop.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
-from ratingloop.llm.licenses import UNRECOGNISED, scan_licenses
+from ratingloop.llm.licenses import UNRECOGNISED, scan_licenses, template_scores
 from tests.building import bag
 from tests.llm.texts import ODD_TEXTS, prose, table, with_clashing
 
@@ -20,6 +22,92 @@ NOTICES = {
     "All rights reserved": RIGHTS_RESERVED,
 }
 
+# Wordings that are not among the templates, with what each must be reported as.
+OTHER_WORDINGS = {
+    "These photos are licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+    "License: cc-by-sa 3.0": "CC-BY-SA-3.0",
+    "Creative Commons Attribution 4.0 International License, for non-commercial use": UNRECOGNISED,
+    "Licensed under a Creative Commons Attribution-\n * NonCommercial 4.0 International License": "CC-BY-NC-4.0",
+    "This work is licensed under CC BY-NC 1.0.": UNRECOGNISED,
+    "CC BY-NC": UNRECOGNISED,
+    "The 4-clause BSD license": "BSD-4-Clause",
+    "BSD 1-Clause License": UNRECOGNISED,
+    "/* SPDX-License-Identifier: EPL-2.0 */": "EPL-2.0",
+    "<!-- SPDX-License-Identifier: LGPL-2.1+ -->": "LGPL-2.1",
+    "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+    "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+    "SPDX-License-Identifier: BSD-3-Clause-Clear": UNRECOGNISED,
+    "SPDX-License-Identifier: MIT AND LicenseRef-Ours": UNRECOGNISED,
+    "SPDX-License-Identifier: PolyForm-Strict-1.0.0": UNRECOGNISED,
+    "Released under the GPLv2.": "GPL-2.0",
+    "Released under the terms of the GNU Lesser\nGeneral Public License, version 3": "LGPL-3.0",
+    "GNU General Public License, version 4": UNRECOGNISED,
+    "Mozilla Public License Version 1.0": UNRECOGNISED,
+    "This file is not licensed under the MIT License.": UNRECOGNISED,
+    "MIT License\nFor research purposes only.": UNRECOGNISED,
+    "All rights reserved.\n\nLicensed under the terms that we agreed on.": UNRECOGNISED,
+    f"Our Own Licence, version 7\n\nThis licence {prose(60, 1)}\n\nGNU General Public License, version 2": UNRECOGNISED,
+}
+
+# Debian and its relatives keep the full texts of these licences.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+FULL_TEXTS = {name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()}
+FULL_TEXTS |= {name: f"{name}.0" for name in "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-3".split()}
+FULL_TEXTS |= {"BSD": "BSD-3-Clause", "Artistic": UNRECOGNISED}
+
+
+def test_a_file_that_declares_a_licence_gets_that_or_none_but_never_its_folders(spark):
+    rows = [("p/LICENSE", "ISC License"), *((f"p/{number}", text) for number, text in enumerate(OTHER_WORDINGS))]
+    found = scan_licenses(table(spark, FILES, rows), ["text"]).where("path != 'p/LICENSE' AND NOT inherited")
+    assert {row.text: row.license for row in found.collect()} == OTHER_WORDINGS
+
+
+@pytest.mark.skipif(not all((SYSTEM_TEXTS / name).exists() for name in FULL_TEXTS), reason="needs the licence texts")
+@pytest.mark.parametrize("unknown", [[], ["GPL-1.0", "LGPL-2.0", "LGPL-3.0", "MPL-1.1", "BSD-3-Clause", "GFDL-1.3"]])
+def test_a_full_text_is_not_taken_for_its_relatives_even_if_it_has_no_template(spark, unknown):
+    files = table(spark, FILES, [(f"{name}/COPYING", (SYSTEM_TEXTS / name).read_text()) for name in FULL_TEXTS])
+    found = scan_licenses(files, templates={name: texts for name, texts in TEMPLATES.items() if name not in unknown})
+    expected = {f"{file}/COPYING": UNRECOGNISED if name in unknown else name for file, name in FULL_TEXTS.items()}
+    assert {row.path: row.license for row in found.collect()} == expected
+
+
+def test_all_scores_equal_those_of_comparing_every_passage_with_every_template(spark):
+    def terms(text: str) -> Counter:
+        apart = re.sub(r"(?<=\d)(\.0)+", "", text.lower().replace("gplv", "gpl v"))
+        fillers = "a and by in is of or the this to".split()
+        return Counter(term for term in re.findall(r"[a-z]+|\d+(?:\.\d+)?", apart) if term not in fillers)
+
+    n_licenses = Counter(term for texts in TEMPLATES.values() for term in terms(" ".join(texts)))
+
+    def vector(text: str) -> dict[str, float]:
+        weights = {t: n**0.5 * math.log(1 + len(TEMPLATES) / n_licenses.get(t, 1)) for t, n in terms(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    templates = [vector(text) for texts in TEMPLATES.values() for text in texts]
+    cosines = {
+        (passage, template): sum(own[term] * other[term] for term in own.keys() & other)
+        for passage, own in enumerate(map(vector, OTHER_WORDINGS))
+        for template, other in enumerate(templates)
+    }
+    passages = table(spark, "passage int, text string", enumerate(map(str.lower, OTHER_WORDINGS)))
+    for threshold in (1e-6, 0.7):
+        found = {row[:2]: row.score for row in template_scores(passages, threshold=threshold).collect()}
+        assert found == pytest.approx({pair: score for pair, score in cosines.items() if score >= threshold}, abs=1e-8)
+
+
+def test_ties_go_to_the_match_with_more_terms_then_to_the_last_name_and_path(spark):
+    templates = {"A": ["alpha license"], "B": ["alpha license"], "Long": ["beta gamma license"], "Z": ["delta license"]}
+    cases = [
+        ("names", "Alpha license", "B", "names"),
+        ("terms", "Delta license\nBeta gamma license", "Long", "terms"),
+        ("paragraphs", f"Delta license\n{prose(30, 1)}\n\nBeta gamma license", "Z", "paragraphs"),
+        ("p/LICENSE-1", "Delta license", "Z", "p/LICENSE-1"),
+        ("p/LICENSE-2", "Delta license", "Z", "p/LICENSE-2"),
+        ("p/file", None, "Z", "p/LICENSE-2"),
+    ]
+    found = scan_licenses(table(spark, FILES, cases), ["text"], templates)
+    assert bag(found, "path", "text", "license", "license_path") == Counter(cases)
+
 
 def test_exactly_the_documents_with_a_notice_get_its_licence(spark, corpus_dir, corpus):
     files = queries.read_corpus(spark, corpus_dir).selectExpr("doc_id", "text", "string(doc_id) AS path")
