@@ -1,8 +1,11 @@
 """Movies that are liked by the same users: the exact nearest neighbours by the cosine of their sets of fans.
 
-The movies are dealt out to blocks, the popular ones evenly. A *tile* is a pair of blocks, whose table of shared
-fans fits in a task's memory. A user sends one row to each tile in both of whose blocks they like something. The
-task counts as these rows stream past, and reports only each movie's best few, so no pair of movies is shuffled.
+The movies are dealt out to blocks, the popular ones evenly. A *tile* is a pair of blocks, and there are just enough
+of them for each one's shared fans to fit in a task's memory. A user sends one row to each tile in both of whose
+blocks they like something. The task counts as these rows stream past, and reports only each movie's best few.
+
+Two movies that share ``n`` fans still share one without the ``n - 1`` users who like the most. So those users, such
+as a guest account that likes half the catalogue, pair no movies. Each movie carries a bit for each of them instead.
 """
 
 import math
@@ -26,81 +29,106 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_SHARED_FANS = 2
 
-# A tile's counts then take 32 MB.
-MOVIES_PER_BLOCK = 2_048
+# A tile's counts then take some 64 MB at most, and what it knows of its movies 48 MB.
+PAIRS_PER_TILE = 4_000_000
+_MOVIES_PER_BLOCK = 1_000_000
 
 _PAIRS_AT_ONCE = 1 << 21
+_FLAG_BITS = 63
 _SIDES = ("left", "right")
+_TILE = ("left_block", "right_block")
+_ABOUT_A_MOVIE = ("item_id", "fans", "flags")
 _CANDIDATES = "item_id bigint, similar_item_id bigint, shared_fans bigint, similarity double, closeness double"
 
 
 def nearest_movies(
-    ratings: DataFrame, k: int = 10, min_shared_fans: int = MIN_SHARED_FANS, movies_per_block: int = MOVIES_PER_BLOCK
+    ratings: DataFrame, k: int = 10, min_shared_fans: int = MIN_SHARED_FANS, pairs_per_tile: int = PAIRS_PER_TILE
 ) -> DataFrame:
     """For each movie, the ``k`` most similar of those with which it shares enough fans, by ``rank`` from 1.
 
     A fan has liked the movie at least once. ``similarity`` is ``shared_fans`` over the geometric mean of both
     movies' fans, and of equally similar movies the lower id comes first.
     """
-    min_shared_fans = max(min_shared_fans, 1)
-    likes = materialize(ratings.where(F.col("rating").between(LIKED_RATING, MAX_RATING)).select(*PAIR).dropna().distinct())
-    counted = likes.groupBy("item_id").agg(F.count("*").alias("fans")).where(F.col("fans") >= min_shared_fans)
-    ranked = materialize(with_position(counted, [F.desc("fans"), "item_id"]))
-    n_movies, n_tasks = ranked.count(), shuffle_partitions(ratings.sparkSession)
-    n_blocks = max(math.ceil(n_movies / movies_per_block), math.isqrt(2 * n_tasks))
-    side = n_movies // n_blocks + 1
-    movies = ranked.selectExpr("*", f"position % {n_blocks} AS block", f"int(position DIV {n_blocks}) AS place")
-
-    placed = lookup(likes, movies, ["item_id"], "inner")
-    lists = materialize(placed.groupBy("user_id", "block").agg(F.collect_list("place").alias("places")))
-    left, right = (lists.selectExpr("user_id", f"block AS {name}_block", f"places AS {name}") for name in _SIDES)
-    visits = left.join(right, "user_id").where("left_block < right_block OR (left_block = right_block AND size(left) > 1)")
-    members = movies.groupBy("block").agg(F.collect_list(F.struct("item_id", "place", "fans")).alias("movies"))
-    for_each_tile = members.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS other").selectExpr(
-        "least(block, other) AS left_block", "greatest(block, other) AS right_block", "block", "movies"
-    )
-
-    def rank_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared, blocks = np.zeros((side, side), np.int64), {}
+    least = max(min_shared_fans, 1)
+    liked = ratings.where(F.col("rating").between(LIKED_RATING, MAX_RATING))
+    likes = materialize(liked.select(*PAIR).dropna().distinct())
+    users = materialize(likes.groupBy("user_id").count())
+    busiest = [user.user_id for user in users.orderBy(F.desc("count"), "user_id").take(min(least - 1, _FLAG_BITS))]
+    pairs_movies = ~F.col("user_id").isin(busiest)
+
+    flag = F.coalesce(*[F.when(F.col("user_id") == user, 1 << bit) for bit, user in enumerate(busiest)], F.lit(0))
+    counted = likes.groupBy("item_id").agg(F.count("*").alias("fans"), F.bit_or(flag.cast("long")).alias("flags"))
+    ranked = materialize(with_position(counted.where(F.col("fans") >= least), [F.desc("fans"), "item_id"]))
+    n_movies, n_pairs = ranked.count(), users.where(pairs_movies).agg(F.sum(F.pow("count", 2))).first()[0] or 0
+    n_tasks = shuffle_partitions(ratings.sparkSession)
+    n_blocks = math.ceil(max(math.sqrt(max(n_pairs / pairs_per_tile, 2 * n_tasks)), n_movies / _MOVIES_PER_BLOCK))
+    movies = ranked.selectExpr("*", f"position % {n_blocks} AS block", f"position DIV {n_blocks} AS place")
+
+    by_block = lookup(likes.where(pairs_movies), movies, ["item_id"], "inner").groupBy("user_id", "block")
+    lists = materialize(by_block.agg(F.collect_list(F.struct("place", *_ABOUT_A_MOVIE)).alias("movies")))
+    left, right = (lists.selectExpr("user_id", f"block AS {side}_block", f"movies AS {side}") for side in _SIDES)
+    visits = left.join(right, "user_id").where("left_block + if(size(left) > 1, 0, 1) <= right_block")
+
+    def rank_tile(blocks: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = _Tile(n_movies // n_blocks + 1)
         for batch in batches:
-            _count_pairs(shared, *(batch[name].drop_null() for name in _SIDES))
-            listed = zip(batch["block"].drop_null().to_pylist(), batch["movies"].drop_null())
-            blocks |= {block: its_movies.values.sort(by="item_id") for block, its_movies in listed}
-        rows, columns = blocks[min(blocks)], blocks[max(blocks)]
-        if len(blocks) == 1:
-            np.fill_diagonal(shared, 0)
-        else:
-            yield _best_of_rows(shared.T, columns, rows, k, min_shared_fans)
-        yield _best_of_rows(shared, rows, columns, k, min_shared_fans)
-
-    tiles = visits.drop("user_id").unionByName(for_each_tile, allowMissingColumns=True)
-    tile = ["left_block", "right_block"]
-    candidates = tiles.repartition(n_tasks, *tile).groupBy(*tile).applyInArrow(rank_tile, _CANDIDATES)
-    best = top(candidates, [F.desc("closeness"), "similar_item_id"], k, ["item_id"])
+            tile.add(batch["left"], batch["right"])
+        left_movies, right_movies, shared = tile.pairs(least)
+        yield _best_of_each(left_movies, right_movies, shared, k)
+        if blocks[0] != blocks[1]:
+            yield _best_of_each(right_movies, left_movies, shared, k)
+
+    tiles = visits.drop("user_id").repartition(n_tasks, *_TILE).groupBy(*_TILE)
+    best = top(tiles.applyInArrow(rank_tile, _CANDIDATES), [F.desc("closeness"), "similar_item_id"], k, ["item_id"])
     return best.select("item_id", "rank", "similar_item_id", "shared_fans", "similarity")
 
 
-def _count_pairs(shared: np.ndarray, left: pa.ListArray, right: pa.ListArray) -> None:
-    """Add one fan to every cell whose row is in a user's left list and whose column is in the right one."""
-    rows, columns, users = left.flatten().to_numpy(), right.flatten().to_numpy(), left.value_parent_indices().to_numpy()
-    lengths = right.value_lengths().to_numpy().astype(np.int64)
-    sizes, firsts = lengths[users], (np.cumsum(lengths) - lengths)[users]
-    borders = np.flatnonzero(np.diff(np.cumsum(sizes) // _PAIRS_AT_ONCE)) + 1
-    for row, size, first in zip(*(np.split(values, borders) for values in (rows, sizes, firsts))):
-        partners = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-        np.add.at(shared.ravel(), np.repeat(row * len(shared), size) + columns[partners], 1)
-
-
-def _best_of_rows(shared: np.ndarray, own: pa.StructArray, others: pa.StructArray, k: int, least: int) -> pa.RecordBatch:
+class _Tile:
+    """A sparse table of shared fans by the places of two movies, and what is known about the movie in each place."""
+
+    def __init__(self, width: int):
+        self._width = width
+        self._movies = np.zeros((len(_SIDES), len(_ABOUT_A_MOVIE), width), np.int64)
+        self._cells = self._counts = np.zeros(0, np.int64)
+        self._uncounted: list[np.ndarray] = []
+
+    def add(self, left: pa.ListArray, right: pa.ListArray) -> None:
+        """Add one fan to every cell whose row is in a user's left list and whose column is in the right one."""
+        rows, columns = (self._note(side, lists.flatten()) for side, lists in enumerate((left, right)))
+        users, lengths = left.value_parent_indices().to_numpy(), right.value_lengths().to_numpy().astype(np.int64)
+        sizes, firsts = lengths[users], (np.cumsum(lengths) - lengths)[users]
+        borders = np.flatnonzero(np.diff(np.cumsum(sizes) // _PAIRS_AT_ONCE)) + 1
+        for row, size, first in zip(*(np.split(values, borders) for values in (rows, sizes, firsts))):
+            partners = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            self._uncounted.append(np.repeat(row * self._width, size) + columns[partners])
+            if sum(map(len, self._uncounted)) > _PAIRS_AT_ONCE:
+                self._count()
+
+    def pairs(self, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The left movie, the right one and their shared fans, flagged ones included, where those are enough."""
+        self._count()
+        left, right = (movies[:, places] for movies, places in zip(self._movies, np.divmod(self._cells, self._width)))
+        shared = self._counts + np.bitwise_count(left[-1] & right[-1])
+        enough = (shared >= least) & (left[0] != right[0])
+        return left[:, enough], right[:, enough], shared[enough]
+
+    def _note(self, side: int, movies: pa.StructArray) -> np.ndarray:
+        places, *about = (column.to_numpy() for column in movies.flatten())
+        self._movies[side][:, places] = about
+        return places
+
+    def _count(self) -> None:
+        fans = np.concatenate([self._counts, np.ones(sum(map(len, self._uncounted)), np.int64)])
+        self._cells, cell = np.unique(np.concatenate([self._cells, *self._uncounted]), return_inverse=True)
+        self._counts, self._uncounted = np.bincount(cell, fans).astype(np.int64), []
+
+
+def _best_of_each(own: np.ndarray, others: np.ndarray, shared: np.ndarray, k: int) -> pa.RecordBatch:
     """Neighbours are ranked by ``closeness``: one division of whole numbers, which is equal for equal similarities."""
-    (ids, places, fans), (other_ids, other_places, other_fans) = (
-        [column.to_numpy() for column in block.flatten()] for block in (own, others)
-    )
-    counts = shared[np.ix_(places, other_places)]
-    row, column = np.nonzero(counts >= least)
-    closeness = counts[row, column].astype(float) ** 2 / other_fans[column]
-    best = np.lexsort((-closeness, row))[np.arange(len(row)) - np.searchsorted(row, row) < k]
-    row, column, both = row[best], column[best], counts[row[best], column[best]]
-    similarity = both / np.sqrt(fans[row].astype(float) * other_fans[column])
-    found = {"item_id": ids[row], "similar_item_id": other_ids[column], "shared_fans": both}
+    (ids, fans, _), (other_ids, other_fans, _) = own, others
+    closeness = shared.astype(float) ** 2 / other_fans
+    order = np.lexsort((other_ids, -closeness, ids))
+    best = order[np.arange(len(order)) - np.searchsorted(ids[order], ids[order]) < k]
+    similarity = shared[best] / np.sqrt(fans[best].astype(float) * other_fans[best])
+    found = {"item_id": ids[best], "similar_item_id": other_ids[best], "shared_fans": shared[best]}
     return pa.record_batch(found | {"similarity": similarity, "closeness": closeness[best]})

@@ -54,9 +54,9 @@ def test_a_phrase_costs_what_its_rarest_trigram_does(spark, tmp_path):
     assert moved.total() < len(titles) / 10, "the index itself stays where it is"
 
 
-@pytest.mark.parametrize("k, min_shared_fans, movies_per_block", [(3, 2, 4), (50, 1, 2_048)])
+@pytest.mark.parametrize("k, min_shared_fans, pairs_per_tile", [(3, 2, 10), (50, 1, 10**6), (5, 3, 10)])
 def test_neighbours_with_ties_a_fan_of_everything_and_a_movie_that_all_like(
-    spark, monkeypatch, as_if_huge, k, min_shared_fans, movies_per_block
+    spark, monkeypatch, as_if_huge, k, min_shared_fans, pairs_per_tile
 ):
     monkeypatch.setattr(neighbours, "_PAIRS_AT_ONCE", 10)
     chance, movies = random.Random(7), [-5, 2**62, *range(25)]
@@ -72,5 +72,13 @@ def test_neighbours_with_ties_a_fan_of_everything_and_a_movie_that_all_like(
         for rank, (_, other) in enumerate(order[:k], 1):
             similarity = shared[other] / math.sqrt(len(fans[movie]) * len(fans[other]))
             expected.append((movie, rank, other, shared[other], similarity))
-    found = nearest_movies(frame(spark, RAW_RATINGS, rows), k, min_shared_fans, movies_per_block)
+    found = nearest_movies(frame(spark, RAW_RATINGS, rows), k, min_shared_fans, pairs_per_tile)
     assert sorted(found.collect()) == expected
+
+
+def test_a_fan_of_the_whole_catalogue_counts_without_pairing_all_its_movies(spark):
+    """Pairing the guest's movies would take ten billion steps."""
+    movies = spark.range(100_000).selectExpr("id AS item_id", "5D AS rating")
+    ratings = movies.selectExpr("*", "explode(array(-1, item_id DIV 2)) AS user_id")
+    found = nearest_movies(ratings).selectExpr("item_id ^ similar_item_id", "rank", "shared_fans", "similarity")
+    assert bag(found) == {(1, 1, 2, 1.0): 100_000}
