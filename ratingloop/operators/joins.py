@@ -6,16 +6,21 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingloop.execution import local_frame, shuffle_partitions
+from ratingloop.execution import local_frame, materialize, shuffle_partitions
 from ratingloop.tables import INT, LONG, schema_of
 
 # Hot keys are spotted in a sample. It affects how evenly a join runs, never its result.
 _SAMPLE_FRACTION = 0.01
 _SALTS_PER_TASK = 4
 
+# A Bloom filter has at most this many rows of 64 bits, some 64 MB as a broadcast table. Beyond the most keys per
+# word, it would let too many rows pass to be of use.
+_FILTER_WORDS = 1 << 20
+_MOST_KEYS_PER_WORD = 48
+
 # The hot keys of the tables joined last, by the hash of their plan, so that a job samples each table once.
 _REMEMBERED_TABLES = 32
 _hot_keys: deque[tuple[tuple, list[dict]]] = deque(maxlen=_REMEMBERED_TABLES)
@@ -106,6 +111,35 @@ def salted_lookup(
     return salting.scatter(facts).join(spread, salting.keys, how).drop("_salt")
 
 
+def sift(facts: DataFrame, table: DataFrame, n_rows: int, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle of ``facts``: those whose keys may be among the ``n_rows`` of ``table``, and the others.
+
+    What is broadcast is a Bloom filter of bounded size, in which a key sets two bits of one word. Words without any
+    are left out.
+    """
+    if n_rows > _FILTER_WORDS * _MOST_KEYS_PER_WORD:
+        return facts, facts.limit(0)
+
+    def place(rows: DataFrame) -> tuple[Column, Column]:
+        digest = F.xxhash64(*(rows[key].try_cast(table.schema[key].dataType) for key in keys))
+        picks = (F.shiftright(digest, skipped).bitwiseAND(63).cast("int") for skipped in (52, 58))
+        first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), pick) for pick in picks)
+        return F.pmod(digest, _FILTER_WORDS), first.bitwiseOR(second)
+
+    word, bits = place(table)
+    bloom = materialize(table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    word, bits = place(facts)
+    passes = (word == bloom["word"]) & (bits.bitwiseAND(bloom["bits"]) == bits)
+    return facts.join(F.broadcast(bloom), passes, "semi"), facts.join(F.broadcast(bloom), passes, "anti")
+
+
+def fetch(facts: DataFrame, table: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+    """The few of many ``facts`` whose keys are among the ``n_rows`` of ``table``. Hardly any other is shuffled."""
+    wanted = table.select(*keys)
+    likely = facts if fits_in_memory(wanted, n_rows) else sift(facts, wanted, n_rows, keys)[0]
+    return lookup(likely, wanted, keys, "semi", table_rows=n_rows).select(facts.columns)
+
+
 def lookup_both(
     facts: DataFrame, users: DataFrame, items: DataFrame, how: str = "left", *, keys_like: DataFrame | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from ratingloop.config import ErrorBudget
 from ratingloop.execution import concurrently, materialize, scratch_path
 from ratingloop.functions.numbers import finite
 from ratingloop.operators.error_sums import add_to_sums, batch_errors, merge_tallies, with_standing_answers
-from ratingloop.operators.joins import lookup
+from ratingloop.operators.joins import fetch, lookup
 from ratingloop.operators.scoring import REQUEST, latest_answers
 from ratingloop.plans.outcome import Outcome, finish
 from ratingloop.sources.parquet import write_parquet
@@ -46,8 +46,7 @@ def match_streams(
         tallies = merge_tallies(arrival.withColumn("rating", finite("rating"))).select(REQUEST_TALLIES.columns)
         new = write_parquet(tallies, scratch_path(store.spark, "tallies"), unlabelled=F.bool_or(F.isnull("batch_id")))
         labels = Labels.of(new.rows)
-        slices = None if new.measures["unlabelled"] else labels.listed
-        earlier = lookup(labels.read(change, REQUEST_TALLIES), new.rows.select(*REQUEST), REQUEST, "semi")
+        earlier = fetch(labels.read(change, REQUEST_TALLIES), new.rows, new.count, REQUEST)
         before_and_after = earlier.selectExpr("*", "true AS stored", "explode(array(-1, 1)) AS sign")
         added = new.rows.selectExpr("*", "false AS stored", "1 AS sign")
         answered = materialize(with_standing_answers(before_and_after.unionByName(added)))
@@ -59,6 +58,7 @@ def match_streams(
         def store_ratings() -> None:
             standing = latest_answers(answered.where("NOT stored AND n_rows > 0 AND prediction_id IS NOT NULL"))
             rows = lookup(arrival.where("n_rows > 0").select(*_RECEIVED), standing, REQUEST, table_rows=new.count)
+            slices = None if new.measures["unlabelled"] else labels.listed
             change.append(MATCHED_RATINGS, rows.select(MATCHED_RATINGS.columns), slices)
 
         concurrently(
@@ -66,7 +66,7 @@ def match_streams(
             update_errors,
             store_ratings,
             lambda: change.append(LATE_ANSWERS, _corrections(answered)),
-            lambda: change.append(REQUEST_TALLIES, new.rows, slices),
+            lambda: change.append(REQUEST_TALLIES, new.rows.dropna(subset=REQUEST), labels.listed),
         )
 
     rated = ratings.selectExpr(*_RECEIVED, "1L AS n_rows", "0L AS n_answers")

@@ -109,7 +109,7 @@ def test_odd_rows_in_any_order_with_a_stop_and_a_fold_between(feeds, as_if_huge)
     feeds.assert_current()
 
 
-def test_a_late_answer_moves_few_rows_however_many_it_corrects(spark, feeds, tmp_path):
+def test_a_late_answer_moves_few_rows_however_many_it_corrects(spark, feeds, tmp_path, either_size):
     ratings = [(n, 1, 3.0, 0, "w") for n in range(2, 5_000)] + [(1, 1, 4.0, n, "w") for n in range(5_000)]
     feeds.deliver(ratings, [(n, "w", n, 1, 3.5) for n in range(1, 5_000)]).catch_up()
     with rows_moved(spark, tmp_path / "log", per=ARRIVAL) as moved:
