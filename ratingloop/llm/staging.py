@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from ratingloop.execution import scratch_path
+from ratingloop.operators.joins import sift
 from ratingloop.sources.parquet import write_parquet
 
 # To spare a corpus from being shuffled, a table of up to this measured size is broadcast to it.
@@ -17,11 +18,6 @@ BROADCAST_BYTES = 64 << 20
 # Up to this size, one task and one file are faster than one for each shuffle partition.
 ONE_TASK_BYTES = 32 << 20
 
-# A Bloom filter has at most this many rows of 64 bits, which stay within ``BROADCAST_BYTES``. Beyond the
-# most keys per word, it would let too many rows pass to be of use.
-_FILTER_WORDS = 1 << 20
-_FEWEST_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 48
-
 _ROW_OVERHEAD = 48
 
 
@@ -74,30 +70,11 @@ def attach_to_texts(docs: DataFrame, table: Staged, keys: Sequence[str], how: st
     """
     if table.size <= BROADCAST_BYTES:
         return attach(docs, replace(table, rows=F.broadcast(table.rows)), keys, how)
-    if table.count > _FILTER_WORDS * _MOST_KEYS_PER_WORD:
-        return attach(docs, table, keys, how)
-    perhaps_listed, unlisted = _sift(docs, table, keys)
+    perhaps_listed, unlisted = sift(docs, table.rows, table.count, keys)
     nothing = Staged(table.rows.limit(0), 0, 0)
     return attach(perhaps_listed, table, keys, how).union(attach(unlisted, nothing, keys, how))
 
 
-def _sift(docs: DataFrame, table: Staged, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose keys may be in ``table``, and the others. A key sets two bits in one word of the filter."""
-    n_words = min(table.count // _FEWEST_KEYS_PER_WORD + 1, _FILTER_WORDS)
-
-    def place(rows: DataFrame) -> tuple[Column, Column]:
-        digest = F.xxhash64(*(rows[key].try_cast(table.rows.schema[key].dataType) for key in keys))
-        picks = (F.shiftright(digest, skipped).bitwiseAND(63).cast("int") for skipped in (52, 58))
-        first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), pick) for pick in picks)
-        return F.pmod(digest, n_words), first.bitwiseOR(second)
-
-    word, bits = place(table.rows)
-    bloom = stage(table.rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))).rows
-    word, bits = place(docs)
-    passes = (word == bloom["word"]) & (bits.bitwiseAND(bloom["bits"]) == bits)
-    return docs.join(F.broadcast(bloom), passes, "semi"), docs.join(F.broadcast(bloom), passes, "anti")
-
-
 def _field_bytes(field: StructField) -> Column:
     """The size of a number, a string, or an array of numbers or of structs of numbers."""
     if isinstance(field.dataType, ArrayType):
