@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingloop.execution import scratch_path
 from ratingloop.plans.scorers import ServedScorer
 from ratingloop.queries.snapshot import AS_OF, read_train, scratch_store
-from ratingloop.sources.parquet import read_table, stream_parquet, table_path
-from ratingloop.streaming import ingestion, monitoring
+from ratingloop.sources.parquet import read_table, stream_parquet, table_path, write_parquet
+from ratingloop.streaming import ingestion, late_answers, monitoring
 from ratingloop.streaming.sink import StreamSettings, state_session
 from ratingloop.tables import (
     ALERT_STATUS,
@@ -17,6 +18,7 @@ from ratingloop.tables import (
     DAILY_RATINGS,
     DRIFT_STATUS,
     LEDGER,
+    LIVE_ERRORS,
     QUARANTINE,
     SERVED_PREDICTIONS,
     UNIQUE_RATINGS,
@@ -30,6 +32,14 @@ def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, table), table)
 
 
+def _in_arrivals(spark: SparkSession, data_dir: str, table: Table, arrivals: int) -> DataFrame:
+    """A stream whose arrivals each bring every so-manyth row of a table, in as many files as a scan has tasks."""
+    rows = read_table(spark, data_dir, table)
+    files_per_arrival = max(rows.rdd.getNumPartitions(), 1)
+    dealt = write_parquet(rows.repartition(arrivals * files_per_arrival), scratch_path(spark, table.name))
+    return stream_parquet(spark, dealt.path, table, files_per_arrival)
+
+
 def stream_ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ledger, buffer and quarantine hold of each batch after the feed has streamed in."""
     store = scratch_store(spark, data_dir)
@@ -58,6 +68,18 @@ def stream_score_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_or_empty(BATCH_ERRORS)
 
 
+def stream_score_late_answers(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
+    """Each batch's coverage and error after the buffer and the service's answers have both streamed in.
+
+    Each comes in several ``arrivals``, so an answer may come before, with or after its ratings and its revisions.
+    """
+    store = scratch_store(spark, data_dir)
+    ratings, answers = (_in_arrivals(spark, data_dir, table, arrivals) for table in (BUFFER, SERVED_PREDICTIONS))
+    late_answers.match_streams(ratings, answers, store).awaitTermination()
+    late_answers.fold_late_answers(store)
+    return store.read_or_empty(LIVE_ERRORS)
+
+
 def stream_unique_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's valid ratings without repeats, as kept up while they stream in."""
     store = scratch_store(spark, data_dir)

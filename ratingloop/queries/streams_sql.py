@@ -44,3 +44,16 @@ FROM ({LATEST_DRIFT_PER_FEATURE}) JOIN (
     SELECT feature_name, count(*) AS n_checks, count(*) FILTER (alert_triggered) AS n_triggered,
            max({finite("drift_score")}) AS max_score
     FROM drift_alerts GROUP BY feature_name) USING (feature_name)"""
+
+STREAM_SCORE_LATE_ANSWERS = f"""
+WITH latest AS (
+    SELECT *, count(*) OVER request AS n_answers FROM served_predictions
+    WINDOW request AS (PARTITION BY batch_id, user_id, item_id)
+    QUALIFY prediction_id = max(prediction_id) OVER request),
+measured AS (
+    SELECT batch_id, count(rated) AS n_rows, count(rated) FILTER (prediction_id IS NULL) AS n_waiting,
+           count({finite("predicted_rating")}) FILTER (rated) AS n_predicted,
+           coalesce(sum(n_answers) FILTER (rated IS NULL), 0)::BIGINT AS unmatched_answers, {errors("predicted_rating")}
+    FROM (SELECT batch_id, user_id, item_id, rating, true AS rated FROM ratings_buffer)
+    FULL JOIN latest USING (batch_id, user_id, item_id) GROUP BY batch_id)
+SELECT *, {PERFORMANCE} AS status FROM measured"""
