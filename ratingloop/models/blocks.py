@@ -35,4 +35,4 @@ class Blocks:
 
 def _distinct_addresses(spark: SparkSession, count: int) -> Column:
     tried = spark.range(0, _TRIES_PER_BUCKET * count, 1, 1).selectExpr(f"pmod(hash(int(id)), {count})", "id")
-    return F.expr(f"array({', '.join(map(str, dict(tried.collect()).values()))})[block]")
+    return F.expr(f"get(array({', '.join(map(str, dict(tried.collect()).values()))}), block)")
