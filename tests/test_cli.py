@@ -4,9 +4,13 @@ import pytest
 
 from ratingloop.cli import main
 from ratingloop.plans.reports import REPORTS
+from ratingloop.sources.database import URL_SETTING, Database
 from ratingloop.sources.store import Store
-from ratingloop.tables import BUFFER, MOVIES_WITH_FEATURES, RAW_RATINGS
-from tests.building import NOW, write_file
+from ratingloop.tables import BUFFER, MOVIES_WITH_FEATURES, RATINGS, RAW_RATINGS, SERVED_PREDICTIONS
+from tests.building import NOW, fill, session_settings, write_file
+
+BUFFERED = [(user, movie, 4.0 + movie % 2, user, "batch_w1") for user in range(3) for movie in range(2)]
+ANSWERS = [(user, "batch_w1", user, 0, 3.5) for user in range(3)]
 
 
 @pytest.fixture
@@ -113,3 +117,35 @@ def test_missing_options_and_inputs_are_failures(run):
     failed = run("initial-load --store @store --ratings @ratings --movies @movies --as-of 2024-01-31", status=1)
     assert "PATH_NOT_FOUND" in failed["errors"]
     assert "no table ratings" in run("monitor-drift --store @store --as-of 2024-01-31", status=1)["errors"]
+
+
+def test_keeping_the_buffer_in_a_database(spark, run, store, tmp_path):
+    fill(store, {BUFFER: BUFFERED})
+    write_file(tmp_path / "answers" / "first.parquet", SERVED_PREDICTIONS, ANSWERS)
+    write_file(tmp_path / "landing" / "batch_w2.parquet", RAW_RATINGS, [(7, 7, 3.0, 7), (7, 7, 9.0, 7)])
+    assert URL_SETTING in run("database-set-up --store @store", status=1)["errors"]
+    with session_settings(spark, {URL_SETTING: Database.embedded(spark).url}):
+        run("database-set-up --store @store")
+        [loaded] = run("database-ingest --landing @landing --as-of 2024-01-31")["files"]
+        assert (loaded["batch_id"], loaded["accepted"]) == ("batch_w2", 1)
+        assert run("database-write-back --answers @answers")["rows_updated"] == {"batch_w1": 3}
+
+
+def test_upkeep_and_then_scoring_searching_and_matching(run, store, tmp_path):
+    movies, train = [(0, "The Quiet Year", "Drama"), (1, "Yearning", None)], [(9, 0, 5.0, 0, "train", NOW)]
+    fill(store, {RATINGS: train, BUFFER: BUFFERED, SERVED_PREDICTIONS: ANSWERS, MOVIES_WITH_FEATURES: movies})
+    assert run("summarise --store @store")["counted"] == ["ratings", "ratings_buffer"]
+    assert run("maintain --store @store")["rows"]["ratings_buffer"] == len(BUFFERED)
+    assert run("score --store @store --answers stored")["rows_updated"] == 3
+    assert run("summarise --store @store")["counted"] == []
+    assert run("similar-movies --store @store --target @out")["rows"] == 2
+
+    (tmp_path / "phrases.txt").write_text("YEAR\ndrama\nnothing")
+    run("build-search-index --store @store --target @out")
+    hits = run("search --index @out/search_index --phrases @phrases.txt")["first_rows"]
+    assert sorted((hit["phrase"], hit["item_id"]) for hit in hits) == [("YEAR", 0), ("YEAR", 1), ("drama", 0)]
+
+    write_file(tmp_path / "ratings" / "first.parquet", BUFFER, BUFFERED)
+    write_file(tmp_path / "answers" / "first.parquet", SERVED_PREDICTIONS, ANSWERS)
+    [errors] = run("match-streams --store @store --ratings @ratings --answers @answers")["first_rows"]
+    assert (errors["n_waiting"], errors["mae"]) == (3, 0.5)
