@@ -16,9 +16,10 @@ def column_statistics(rows: DataFrame) -> DataFrame:
     the rows of the most frequent one, which shows how skewed a join on the column would be.
     """
     names = rows.columns
-    known = rows.withColumns({column.name: nan_to_null(column.name) for column in rows.schema if column.dataType == DOUBLE})
+    known = rows.withColumns({name: nan_to_null(name) for name in names if rows.schema[name].dataType == DOUBLE})
     place = F.array_position(F.array(*[F.grouping(name).cast("int") for name in names]), 0)
-    tallies = known.groupingSets([[name] for name in names], *names).agg(place.alias("_place"), F.count("*").alias("_n"))
+    by_each_column = known.groupingSets([[name] for name in names], *names)
+    tallies = by_each_column.agg(place.alias("_place"), F.count("*").alias("_n"))
     statistics = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -79,7 +79,9 @@ def read_records(
     """
     # Spark would fit the splits to the executors that it has at each scan, but both scans need the same ones.
     splitting = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
-    session = session_with(spark, splitting | ({"spark.sql.files.maxPartitionBytes": split_bytes} if split_bytes else {}))
+    if split_bytes:
+        splitting["spark.sql.files.maxPartitionBytes"] = split_bytes
+    session = session_with(spark, splitting)
     lines = session.read.text(str(path), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file", metadata={}),
         F.col("_metadata.file_block_start").alias("start", metadata={}),

@@ -53,6 +53,7 @@ class Output:
 
     def _finish_stopped_run(self, target: str, name: str) -> None:
         """A run that has replaced something and still has its draft stopped in the middle of publishing."""
-        drafts, replaced = (files.list_names(self._spark, files.join(target, kind)) for kind in ("_drafts", "_replaced"))
+        drafts = files.list_names(self._spark, files.join(target, "_drafts"))
+        replaced = files.list_names(self._spark, files.join(target, "_replaced"))
         if run := next((run for run in drafts if run in replaced and run.rpartition("-")[0] == name), None):
             files.swap_in(self._spark, files.join(target, "_drafts", run), self.folder, self._replaced)

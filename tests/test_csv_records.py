@@ -72,7 +72,8 @@ def test_malformed_records_are_set_aside_and_spoil_no_others(spark, tmp_path):
         (5, 7, 5, None, None),
     ]
     faults = {2: (4, "syntax"), 4: (6, "syntax"), 6: (8, "type"), 7: (9, "field_count"), 8: (10, "field_count")}
-    expected = [(number, line, lines[number], reason) for number, (line, reason) in (faults | {9: (12, "syntax")}).items()]
+    faults[9] = (12, "syntax")
+    expected = [(number, line, lines[number], reason) for number, (line, reason) in faults.items()]
     assert sorted(spark.read.parquet(f"{outcome.folder}/quarantine.parquet").drop("file").collect()) == expected
 
 
