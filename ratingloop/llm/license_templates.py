@@ -128,15 +128,15 @@ TEMPLATES: dict[str, list[str]] = {
 
 # Phrases that limit who may use a work, as patterns over lower-case words between single spaces.
 RESTRICTIONS = {
-    "not commercial": r"by nc|non ?commercial|(no|not for) commercial",
-    "no derivatives": r"(by|nc) nd|no ?deriv\w+",
+    "not commercial": r"(cc|commons|licenses) by nc|non ?commercial|(no|not for) commercial",
+    "no derivatives": r"(cc|commons|licenses) by( nc)? nd|no ?deriv\w+",
     "limited purpose": r"(academic|educational|personal|research) (use|purposes) only|commons clause",
     "denied": r"(not|never|no longer) (available|distributed|licen[cs]ed|released) under",
 }
 
 # All phrases that tell alike licences apart, however little they weigh in a cosine.
 DECIDING_PHRASES = RESTRICTIONS | {
-    "share alike": r"(by|nc) sa|share ?alike",
+    "share alike": r"(cc|commons|licenses) by( nc)? sa|share ?alike",
     "advertising clause": r"advertising materials",
     "endorsement clause": r"endorse or promote",
     "Affero": r"agpl|affero",

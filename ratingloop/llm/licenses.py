@@ -34,8 +34,10 @@ _SPEAKS_OF_LICENSING = [
     *("cc by", "creative commons", "public domain", "released under", "use only", "purposes only"),
 ]
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+_FULL_STOP = r"\.(?<!\bv\.)\s"
+
 # The words before "licensed under" name the work and say nothing of its licence, so they are cut off too.
-_SENTENCE_BREAK = r"\n|(?<!\bv)\. | (?=(?:licen[cs]ed|released) under )"
+_PASSAGE_BREAK = rf"\n|{_FULL_STOP}| (?=(?:licen[cs]ed|released) under )"
 
 # Words, and numbers without a final ".0". A name that runs into its version, as in "GPLv2", ends before it.
 _TERM = r"[al]?gpl(?=v[0-9])|\p{L}+|(?<![0-9]\.)[0-9]+(?:\.[1-9][0-9]*)?"
@@ -156,8 +158,12 @@ def _sections(text: Column) -> Column:
 
 
 def _with_marks(rows: DataFrame) -> DataFrame:
-    """Add the ``marks`` of each lower-case ``text``, and whether it ``declares`` some licence or limit outright."""
-    plain = F.concat(F.lit(" "), F.array_join(words_of("text", rf"{_TERM}|\.(?!\S)"), " "), F.lit(" "))
+    """Add the ``marks`` of each lower-case ``text``, and whether it ``declares`` some licence or limit outright.
+
+    Only sentences that speak of licensing count, but those whole, over however many lines.
+    """
+    relevant = F.array_join(F.filter(F.split("text", _FULL_STOP), _speaks_of_licensing), ". ")
+    plain = F.concat(F.lit(" "), F.array_join(words_of(relevant, rf"{_TERM}|\.(?!\S)"), " "), F.lit(" "))
     phrases = [F.when(F.col("plain").rlike(f" (?:{phrase}) "), name) for name, phrase in DECIDING_PHRASES.items()]
     versions = F.regexp_extract_all("plain", F.lit(_VERSION))
     tags = F.transform(F.regexp_extract_all("text", F.lit(_TAG)), lambda tag: F.regexp_replace(tag, _TAG_DETAILS, ""))
@@ -191,7 +197,7 @@ def _judge(sections: DataFrame, templates: Templates, threshold: float) -> DataF
     Several paragraphs together declare only what they resemble as a whole; the rest is left to each of them.
     """
     is_paragraph = ~F.col("text").contains("\n\n")
-    sentences = F.when(is_paragraph, F.filter(F.split("text", _SENTENCE_BREAK), _speaks_of_licensing))
+    sentences = F.when(is_paragraph, F.filter(F.split("text", _PASSAGE_BREAK), _speaks_of_licensing))
     passages = F.array_distinct(F.array_append(F.coalesce(sentences, F.array()), F.col("text"))).alias("passages")
     outright = (is_paragraph & F.col("declares")).alias("declares")
     marked = materialize(_with_marks(sections).select("section", "marks", outright, passages))

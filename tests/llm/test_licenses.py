@@ -30,6 +30,7 @@ OTHER_WORDINGS = {
     "Licensed under a Creative Commons Attribution-\n * NonCommercial 4.0 International License": "CC-BY-NC-4.0",
     "This work is licensed under CC BY-NC 1.0.": UNRECOGNISED,
     "CC BY-NC": UNRECOGNISED,
+    "Version 2 runs on BSD and needs no derivatives.\nLicensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "The 4-clause BSD license": "BSD-4-Clause",
     "BSD 1-Clause License": UNRECOGNISED,
     "/* SPDX-License-Identifier: EPL-2.0 */": "EPL-2.0",
