@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.errors import JobError
+from ratingloop.execution import shuffle_partitions
 from ratingloop.llm.components import with_component
 from ratingloop.llm.staging import Staged, attach, stage
 
@@ -22,9 +23,17 @@ _PARTITION_RATIO = 1.06
 # Each of a set's shared members flips one bit in this many 64-bit words.
 _BITMAP_WORDS = 8
 
+# What two sets are first compared by. These are plain columns, which a join reads far faster than fields of a struct.
+_OUTLINE = ["id", "size", "rest", "n_shared", *(f"bits{n}" for n in range(_BITMAP_WORDS))]
+
 # A set's head has the members that a match could lack, and one more for every this many that the set has.
 _HEAD_STEP = 10
 
+# A list has the cells of one member and length partition. One with more cells than this is shared by several tasks.
+_CELLS_PER_TILE = 1_000
+_LIST = ["member", "partition"]
+_TILE = [*_LIST, "row", "column"]
+
 
 def jaccard(left: Column | str, right: Column | str) -> Column:
     """The similarity of two sets, from 0 to 1. Two empty sets are equal."""
@@ -114,52 +123,74 @@ def links_between_components(sets: DataFrame, threshold: float, like: Staged) ->
     index = prefixes.where(_suffices(rest, size, size, least)).select(
         "member",
         _length_partition(size).alias("partition"),
-        F.col("component").alias("their_component"),
-        F.struct("id", "size", "rest", "outline").alias("theirs"),
+        *(F.col(name).alias(f"their_{name}") for name in ("component", *_OUTLINE)),
     )
     shortest = _least_overlap(least)
     longest = F.least(size, F.expr(f"rest * {least.numerator + least.denominator} div {least.numerator} - size"))
     partitions = F.explode(F.sequence(_length_partition(shortest), _length_partition(longest))).alias("partition")
     probes = prefixes.where(shortest <= longest).select("*", partitions, longest.alias("longest"))
 
-    cell = ["member", "partition", "their_component"]
-    alone = F.when(F.count("*") == 1, F.first("theirs")).alias("alone")
-    cells = stage(index.groupBy(*cell).agg(F.min("theirs.size").alias("smallest"), alone), like)
-    reached = attach(probes, cells, cell[:2], "inner").where("component != their_component and smallest <= longest")
-    met = reached.where(F.isnull("alone") | _may_match("alone", least)).join(index, cell)
-    pairs = stage(met.where(_may_match("theirs", least)).selectExpr("id as left", "theirs.id as right").distinct())
+    cell = [*_LIST, "their_component"]
+    alone = [F.expr(f"if(count(*) = 1, min(their_{name}), null) as lone_{name}") for name in _OUTLINE]
+    cells = stage(index.groupBy(*cell).agg(F.min("their_size").alias("smallest"), *alone), like)
+    reached = _with_cells(probes, cells).where("component != their_component and smallest <= longest")
+    met = reached.where(F.isnull("lone_id") | _may_match("lone", least)).join(index, cell)
+    pairs = stage(met.where(_may_match("their", least)).selectExpr("id as left", "their_id as right").distinct())
     paired = stage(pairs.rows.select(F.explode(F.array("left", "right")).alias("id")).distinct(), pairs)
     needed = stage(attach(sets.select("id", "members"), paired, ["id"], "semi"), like)
     return confirmed_links(pairs.rows, needed, threshold)
 
 
+def _with_cells(probes: DataFrame, cells: Staged) -> DataFrame:
+    """Each probe with every cell of its list.
+
+    In a large family of sets that are all just too different to be linked, every probe meets a cell of every other
+    set. That is far more work than the rows' bytes tell Spark, so such a list is dealt out as a square of tiles.
+    """
+    n_tasks = shuffle_partitions(probes.sparkSession)
+    side = F.least(F.ceil(F.count("*") / _CELLS_PER_TILE), F.lit(math.isqrt(n_tasks) + 1)).alias("side")
+    crowded = stage(cells.rows.groupBy(*_LIST).agg(side).where("side > 1"), cells)
+    if not crowded.count:
+        return attach(probes, cells, _LIST, "inner")
+
+    def in_tiles(rows: DataFrame, key: str, own: str, others: str) -> DataFrame:
+        places = [f"pmod(hash({key}), side) as {own}", f"explode(sequence(0, side - 1)) as {others}"]
+        dealt = attach(rows, crowded, _LIST, "inner").selectExpr(*rows.columns, *places)
+        return dealt.repartition(n_tasks, *_TILE)
+
+    tiled_cells = in_tiles(cells.rows, "their_component", "column", "row").hint("merge")
+    tiled = in_tiles(probes, "id", "row", "column").join(tiled_cells, _TILE).drop("row", "column")
+    return attach(probes, stage(attach(cells.rows, crowded, _LIST, "anti"), cells), _LIST, "inner").unionByName(tiled)
+
+
 def _may_match(other: str, least: Fraction) -> Column:
     """Whether the indexed set ``other`` is the smaller of the two, and neither positions nor bitmaps rule it out."""
-    differing = " + ".join(f"bit_count(outline.bits{n} ^ {other}.outline.bits{n})" for n in range(_BITMAP_WORDS))
-    by_bitmaps = f"(outline.n_shared + {other}.outline.n_shared - ({differing})) div 2"
-    most_in_common = F.expr(f"least(rest, {other}.rest, {by_bitmaps})")
-    smaller = F.expr(f"{other}.size < size or {other}.size = size and {other}.id < id")
-    return smaller & _suffices(most_in_common, F.col("size"), F.col(f"{other}.size"), least)
+    differing = " + ".join(f"bit_count(bits{n} ^ {other}_bits{n})" for n in range(_BITMAP_WORDS))
+    by_bitmaps = f"(n_shared + {other}_n_shared - ({differing})) div 2"
+    most_in_common = F.expr(f"least(rest, {other}_rest, {by_bitmaps})")
+    smaller = F.expr(f"{other}_size < size or {other}_size = size and {other}_id < id")
+    return smaller & _suffices(most_in_common, F.col("size"), F.col(f"{other}_size"), least)
 
 
 def _prefixes(sets: DataFrame, least: Fraction, like: Staged) -> DataFrame:
     """The shared members with which a match can begin. ``rest`` counts the set's members from each on, and
-    ``outline`` has the number and the bitmap of all its shared members."""
+    ``n_shared`` all its shared members, which the ``bits`` stand for."""
     named, key = sets.withColumn("version", F.hash("members")), ["id", "version"]
     entries = named.select(*key, F.explode("members").alias("member"))
     shared = stage(entries.groupBy("member").agg(F.count("*").alias("frequency")).where("frequency > 1"), like)
     word, bit = f"pmod(shiftright(member, 6), {_BITMAP_WORDS})", "shiftleft(1L, int(member & 63))"
-    bitmap = ", ".join(f"bit_xor(if({word} = {n}, {bit}, 0L)) as bits{n}" for n in range(_BITMAP_WORDS))
+    bitmap = [F.expr(f"bit_xor(if({word} = {n}, {bit}, 0L)) as bits{n}") for n in range(_BITMAP_WORDS)]
     per_set = attach(entries, shared, ["member"], "inner").groupBy(key)
     listed = per_set.agg(
         F.expr("sort_array(collect_list(struct(frequency, member))).member as rarest_first"),
-        F.expr(f"struct(count(*) as n_shared, {bitmap}) as outline"),
+        F.count("*").alias("n_shared"),
+        *bitmap,
     )
     sized = listed.join(named.selectExpr(*key, "component", "bigint(size(members)) as size"), key)
-    length = F.greatest(F.col("outline.n_shared") - _least_overlap(least) + 1, F.lit(0)).cast("int")
+    length = F.greatest(F.col("n_shared") - _least_overlap(least) + 1, F.lit(0)).cast("int")
     prefixes = sized.select("*", F.posexplode(F.slice("rarest_first", 1, length)).alias("place", "member"))
-    rest = "outline.n_shared - place as rest"
-    return stage(prefixes.selectExpr("id", "component", "size", "outline", "member", rest), like).rows
+    with_rest = prefixes.withColumn("rest", F.expr("n_shared - place"))
+    return stage(with_rest.select("member", "component", *_OUTLINE), like).rows
 
 
 def _least_overlap(least: Fraction) -> Column:
