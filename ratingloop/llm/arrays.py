@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingloop.execution import session_with
+from ratingloop.execution import materialize
 
 T = TypeVar("T")
 
@@ -57,12 +57,14 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
-    """``small_batches`` for jobs that run later: the same rows, in a copy of their session that has the limit."""
+    """``rows``, computed now under ``small_batches`` unless their session has a limit that will apply later.
+
+    A copy of the session could keep them lazy, but executors run separate Python workers for every session.
+    """
     if rows.sparkSession.conf.get(_BATCH_SETTING, None) is not None:
         return rows
-    session = session_with(rows.sparkSession, {_BATCH_SETTING: _BATCH_BYTES})
-    # A union belongs to the session of its first part.
-    return session.createDataFrame([], rows.schema).limit(0).union(rows)
+    with small_batches(rows.sparkSession):
+        return materialize(rows)
 
 
 def chunks(

@@ -1,5 +1,6 @@
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.llm.arrays import in_small_batches, small_batches
@@ -32,11 +33,13 @@ def test_texts_reach_python_in_small_batches_and_the_session_keeps_its_settings(
     session.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     settings, texts = session.conf.getAll, session.range(0, 100, 1, 1).selectExpr("repeat('x', 100000) || id AS text")
 
-    def most_rows_per_batch(rows) -> int:
-        sizes = rows.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n bigint")
-        return max(sizes.collect()).n
+    def batch_sizes() -> DataFrame:
+        return texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n bigint")
 
     with small_batches(session):
-        assert most_rows_per_batch(texts) < 35
-    assert most_rows_per_batch(in_small_batches(texts)) < 35
-    assert (most_rows_per_batch(texts), session.conf.getAll) == (100, settings)
+        assert max(batch_sizes().collect()).n < 35
+        assert in_small_batches(texts) is texts
+    computed = in_small_batches(batch_sizes())
+    assert max(computed.collect()).n < 35
+    assert computed.sparkSession is session
+    assert (max(batch_sizes().collect()).n, session.conf.getAll) == (100, settings)
