@@ -68,8 +68,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row gives one, repeated or not, with its other columns. Null and empty texts have no tokens.
     """
-    decoded = bpe.round_trip(in_small_batches(docs), read_tokenizer(WORD_TOKENIZER))
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    decoded = bpe.round_trip(docs, read_tokenizer(WORD_TOKENIZER))
+    return in_small_batches(decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text"))
 
 
 STAGES = [
