@@ -156,6 +156,8 @@ def _convert(
             for source, converter, target in work:
                 columns[target] = converter()(columns[source])
             yield pa.record_batch({name: columns[name] for name in result.names})
+            # Arrow would keep the outgrown copies of the remembered pieces for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     # ``mapInArrow`` would take a dot in a name for a nested field.
     return rows.toDF(*map(str, range(len(names)))).mapInArrow(convert, result)
