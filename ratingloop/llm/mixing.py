@@ -37,11 +37,13 @@ class MixPlan:
     flows: dict[Pattern, dict[Source, int]]
     _sources: Column
     _draw: Column
+    _has_size: Column
     _stretches: Staged
 
     def with_draws(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``draws``: a (source, epoch) for each time that the mix takes the document."""
-        keyed = docs.select(F.struct("*").alias("doc"), self._sources.alias("sources"), self._draw.alias("draw"))
+        draw = F.when(self._has_size, self._draw).alias("draw")
+        keyed = docs.select(F.struct("*").alias("doc"), self._sources.alias("sources"), draw)
         placed = attach_to_texts(keyed.withColumn("pool", F.to_json("sources")), self._stretches, ["pool"])
         holding = F.filter("stretches", lambda stretch: F.col("draw").between(stretch.lowest, stretch.highest))
         draws = F.transform(
@@ -49,10 +51,13 @@ class MixPlan:
         )
         return unpack(placed, "doc", draws=F.coalesce(draws, F.array()))
 
-    def apply(self, docs: DataFrame) -> DataFrame:
-        """The mix: each row of ``docs``, unchanged, as often as it is drawn."""
-        pool = F.to_json(self._sources).alias("pool")
-        keyed = docs.select(F.struct("*").alias("doc"), pool, self._draw.alias("draw"))
+    def apply(self, docs: DataFrame, has_size: Column | None = None) -> DataFrame:
+        """The mix: each row of ``docs``, unchanged, as often as it is drawn.
+
+        ``has_size`` spares measuring the rows again, where it is cheaper to tell that a size is above 0.
+        """
+        draw = F.when(self._has_size if has_size is None else has_size, self._draw).alias("draw")
+        keyed = docs.select(F.struct("*").alias("doc"), F.to_json(self._sources).alias("pool"), draw)
         placed = attach_to_texts(keyed, self._stretches, ["pool"], "inner").select("doc", "draw", F.inline("stretches"))
         return placed.where("draw between lowest and highest").select("doc.*")
 
@@ -96,7 +101,7 @@ def plan_mix(
 
     records = [{"pool": names[pool], "stretches": list(_lay_out(pool, pools[pool], flows[pool]))} for pool in pools]
     in_tokens = stage(local_frame(docs.sparkSession, records, StructType.fromDDL(_STRETCHES)))
-    return MixPlan(dict(sizes), targets, flows, sources, F.when(size > 0, draw), _in_draws(units, in_tokens))
+    return MixPlan(dict(sizes), targets, flows, sources, draw, size > 0, _in_draws(units, in_tokens))
 
 
 def _lay_out(pool: Pattern, size: int, flow: Mapping[Source, int]) -> Iterator[dict]:
