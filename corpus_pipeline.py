@@ -60,7 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null is a source like any other. Rows with the same id and source, repeated or not, are taken together. Texts
     that are null or have no word are never taken.
     """
-    return plan_source_mix(docs, word_count("text")).apply(docs)
+    return plan_source_mix(docs, word_count("text")).apply(docs, has_size=F.col("text").rlike(WORD))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
