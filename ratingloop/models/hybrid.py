@@ -4,6 +4,7 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +15,12 @@ from ratingloop.functions.columns import computed_once
 from ratingloop.functions.ratings import clip_to_scale
 from ratingloop.functions.text import genre_set
 from ratingloop.functions.vectors import array_sql, dot
-from ratingloop.models.biases import Biases
+from ratingloop.models.alternation import Block
+from ratingloop.models.biases import Biases, damped_ratios
 from ratingloop.models.collaborative import RatingModel, Trainer
 from ratingloop.models.content import tag_relevance
 from ratingloop.operators.components import principal_components
-from ratingloop.operators.joins import lookup, lookup_both
+from ratingloop.operators.joins import lookup_both
 from ratingloop.sources import files
 from ratingloop.sources.parquet import write_parquet
 
@@ -124,11 +126,17 @@ def _general_appeal(biases: Biases, traits: DataFrame) -> list[float]:
 
 
 def _user_likings(biases: Biases, traits: DataFrame) -> DataFrame:
-    pairs = biases.training.pairs
-    known = lookup(lookup_both(pairs, biases.users, biases.items, "inner"), traits, ["item_id"], keys_like=pairs)
-    residual = F.col("total") - F.col("n") * (F.expr("user_bias + item_bias") + biases.training.mean)
-    return (
-        known.withColumn("residual", residual)
-        .groupBy("user_id", F.col("user_bias").alias("bias"))
-        .agg(_regression("residual", "n").alias("liking"))
-    )
+    """Each user's ``_regression`` of what the biases leave, worked out in the blocks where their ratings lie."""
+    training, mean, finish = biases.training, biases.training.mean, partial(damped_ratios, _LIKING_DAMPING)
+
+    def task(block: Block, described: np.ndarray, **both_biases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        left = block.n * block.residuals(mean, **both_biases)
+        above = [block.sums(left * trait[block.partner]) for trait in described.T]
+        below = [block.sums(block.n * trait[block.partner] ** 2) for trait in described.T]
+        sums = np.column_stack(above + below)
+        return finish(sums), sums[block.split]
+
+    known = {"own_bias": biases.solved["user"], "partner_bias": biases.solved["item"]}
+    likings = training.solve("user", task, finish, described=training.given("item", traits, "traits", TRAITS), **known)
+    users = biases.users.selectExpr("user_id", "user_bias AS bias")
+    return users.join(likings.table().selectExpr("id AS user_id", "values AS liking"), "user_id")
