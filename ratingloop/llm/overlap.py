@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratingloop.errors import JobError
 from ratingloop.execution import shuffle_partitions
-from ratingloop.llm.components import with_component
+from ratingloop.llm.components import connected_components, with_component
 from ratingloop.llm.staging import Staged, attach, stage
 
 # The longest set of a length partition is at most this many times as long as the shortest.
@@ -34,6 +34,9 @@ _CELLS_PER_TILE = 1_000
 _LIST = ["member", "partition"]
 _TILE = [*_LIST, "row", "column"]
 
+# A list of more sets than this has a hub, with which its visitors are compared before they meet each other.
+_SETS_WITHOUT_HUB = 32
+
 
 def jaccard(left: Column | str, right: Column | str) -> Column:
     """The similarity of two sets, from 0 to 1. Two empty sets are equal."""
@@ -106,7 +109,7 @@ def confirmed_links(pairs: DataFrame, sets: Staged, threshold: float) -> DataFra
 
 
 def links_between_components(sets: DataFrame, threshold: float, like: Staged) -> DataFrame:
-    """Every link between ``sets`` that lie in different ``component``s.
+    """Links that connect all those ``component``s of ``sets`` between which there is any link.
 
     With all members ordered rarest first, the first member that two similar sets share leaves enough after
     it in both. So only the beginning of each set is indexed, by member and length partition, and a set probes
@@ -115,20 +118,12 @@ def links_between_components(sets: DataFrame, threshold: float, like: Staged) ->
     since each such bit stands for a member that only one of them has.
 
     A probe first meets each component's cell as a whole, so a large component is never joined with itself. A
-    cell of one set is judged right there, so a crowd of unlinked sets is not paired off on the way.
+    cell of one set is judged right there, so a crowd of unlinked sets is not paired off on the way. Before
+    that, components are merged around hubs, so that a crowd of linked sets is not paired off either.
     """
     least = _exact(threshold)
-    size, rest = F.col("size"), F.col("rest")
-    prefixes = _prefixes(sets, least, like)
-    index = prefixes.where(_suffices(rest, size, size, least)).select(
-        "member",
-        _length_partition(size).alias("partition"),
-        *(F.col(name).alias(f"their_{name}") for name in ("component", *_OUTLINE)),
-    )
-    shortest = _least_overlap(least)
-    longest = F.least(size, F.expr(f"rest * {least.numerator + least.denominator} div {least.numerator} - size"))
-    partitions = F.explode(F.sequence(_length_partition(shortest), _length_partition(longest))).alias("partition")
-    probes = prefixes.where(shortest <= longest).select("*", partitions, longest.alias("longest"))
+    to_hubs, prefixes = _merge_around_hubs(sets, _prefixes(sets, least, like), threshold, like)
+    index, probes = _index(prefixes, least), _probes(prefixes, least)
 
     cell = [*_LIST, "their_component"]
     alone = [F.expr(f"if(count(*) = 1, min(their_{name}), null) as lone_{name}") for name in _OUTLINE]
@@ -136,6 +131,55 @@ def links_between_components(sets: DataFrame, threshold: float, like: Staged) ->
     reached = _with_cells(probes, cells).where("component != their_component and smallest <= longest")
     met = reached.where(F.isnull("lone_id") | _may_match("lone", least)).join(index, cell)
     pairs = stage(met.where(_may_match("their", least)).selectExpr("id as left", "their_id as right").distinct())
+    return _confirm(pairs, sets, threshold, like).union(to_hubs)
+
+
+def _merge_around_hubs(
+    sets: DataFrame, prefixes: DataFrame, threshold: float, like: Staged
+) -> tuple[DataFrame, DataFrame]:
+    """The links of sets to the hubs of the long lists that they probe, and ``prefixes`` with the merged components.
+
+    A list's hub is the set that has the largest share of its members still to come, and so matches most easily.
+    """
+    least = _exact(threshold)
+    outline = [f"their_{name}" for name in (*_OUTLINE, "component")]
+    best = F.max(F.struct(F.expr("their_rest / their_size as share"), *outline)).alias("hub")
+    index = _index(prefixes, least)
+    long_lists = stage(index.groupBy(*_LIST).count().where(F.col("count") > _SETS_WITHOUT_HUB), like)
+    no_links = prefixes.selectExpr("id as left", "id as right").limit(0)
+    if not long_lists.count:
+        return no_links, prefixes
+    hubs = stage(attach(index, long_lists, _LIST, "semi").groupBy(*_LIST).agg(best).select(*_LIST, "hub.*"), long_lists)
+    met = attach(_probes(prefixes, least), hubs, _LIST, "inner").where("component != their_component")
+    ends = ["id as left", "their_id as right", "component", "their_component"]
+    pairs = stage(met.where(_may_suffice("their", least)).selectExpr(*ends).distinct(), like)
+    if not pairs.count:
+        return no_links, prefixes
+    links = stage(_confirm(pairs, sets, threshold, like), pairs)
+    bridges = attach(pairs.rows, links, ["left", "right"], "semi")
+    merged = connected_components(bridges.selectExpr("component as left", "their_component as right"), like=pairs)
+    renamed = attach(prefixes, merged.renamed(component="merged").renamed(id="component"), ["component"])
+    relabelled = renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    return links.rows, stage(relabelled, like).rows
+
+
+def _index(prefixes: DataFrame, least: Fraction) -> DataFrame:
+    size = F.col("size")
+    return prefixes.where(_suffices(F.col("rest"), size, size, least)).select(
+        "member",
+        _length_partition(size).alias("partition"),
+        *(F.col(name).alias(f"their_{name}") for name in ("component", *_OUTLINE)),
+    )
+
+
+def _probes(prefixes: DataFrame, least: Fraction) -> DataFrame:
+    shortest = _least_overlap(least)
+    longest = F.least("size", F.expr(f"rest * {least.numerator + least.denominator} div {least.numerator} - size"))
+    partitions = F.explode(F.sequence(_length_partition(shortest), _length_partition(longest))).alias("partition")
+    return prefixes.where(shortest <= longest).select("*", partitions, longest.alias("longest"))
+
+
+def _confirm(pairs: Staged, sets: DataFrame, threshold: float, like: Staged) -> DataFrame:
     paired = stage(pairs.rows.select(F.explode(F.array("left", "right")).alias("id")).distinct(), pairs)
     needed = stage(attach(sets.select("id", "members"), paired, ["id"], "semi"), like)
     return confirmed_links(pairs.rows, needed, threshold)
@@ -164,12 +208,16 @@ def _with_cells(probes: DataFrame, cells: Staged) -> DataFrame:
 
 
 def _may_match(other: str, least: Fraction) -> Column:
-    """Whether the indexed set ``other`` is the smaller of the two, and neither positions nor bitmaps rule it out."""
+    """Whether the indexed set ``other`` is the smaller of the two, and ``_may_suffice``."""
+    return F.expr(f"{other}_size < size or {other}_size = size and {other}_id < id") & _may_suffice(other, least)
+
+
+def _may_suffice(other: str, least: Fraction) -> Column:
+    """Whether neither positions nor bitmaps rule out a match with the indexed set ``other``."""
     differing = " + ".join(f"bit_count(bits{n} ^ {other}_bits{n})" for n in range(_BITMAP_WORDS))
     by_bitmaps = f"(n_shared + {other}_n_shared - ({differing})) div 2"
     most_in_common = F.expr(f"least(rest, {other}_rest, {by_bitmaps})")
-    smaller = F.expr(f"{other}_size < size or {other}_size = size and {other}_id < id")
-    return smaller & _suffices(most_in_common, F.col("size"), F.col(f"{other}_size"), least)
+    return _suffices(most_in_common, F.col("size"), F.col(f"{other}_size"), least)
 
 
 def _prefixes(sets: DataFrame, least: Fraction, like: Staged) -> DataFrame:

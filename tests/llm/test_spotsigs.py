@@ -4,7 +4,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from ratingloop.llm import queries
+from ratingloop.llm import overlap, queries
 from ratingloop.llm.expressions import COMMON_WORDS
 from ratingloop.llm.overlap import head, jaccard, possible_matches
 from ratingloop.llm.spotsigs import Spots, fingerprint_documents, likeness, matching_classes, spot_signatures
@@ -82,6 +82,17 @@ def test_likeness_follows_the_chains_after_common_words(spark, spots, other, exp
     assert measured.first()[0] == pytest.approx(expected)
 
 
+def test_a_crowd_of_linked_sets_is_connected_without_listing_its_pairs(spark, never_broadcast):
+    rows = [(n, [*range(30), 1_000 + n], n) for n in range(200)] + [(200, [*range(20), *range(50, 60)], 200)]
+    sets = stage(table(spark, "id bigint, members array<bigint>, component bigint", rows))
+    links = overlap.links_between_components(sets.rows, 0.8, sets).collect()
+    reached = {0}
+    for link in links * 3:
+        reached |= set(link) if reached & set(link) else set()
+    assert reached == set(range(200))
+    assert len(links) < 2 * len(rows)
+
+
 def test_an_empty_table_has_no_classes(spark):
     classes = matching_classes(documents(spark, []))
     assert classes.isEmpty() and fingerprint_documents(documents(spark, []), {}, classes).isEmpty()
