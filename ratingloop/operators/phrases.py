@@ -1,8 +1,9 @@
 """Searching the catalogue for any number of phrases at once, through lists of the movies that have each term.
 
 A *term* is a genre, or a piece of one to three characters of a title. A genre or a phrase of that length is
-answered by its list alone. For a longer phrase the lists of its two rarest trigrams are intersected, the rarer
-first, and only the titles that are left are read. Everything is compared in lower case.
+answered by its list alone. For a longer phrase, the list of its rarest trigram names the titles to read. Each of
+them is read once however many phrases ask for it, and its own stretches are looked up among the phrases, so no
+phrase is ever paired with a title that lacks it. Everything is compared in lower case.
 """
 
 from dataclasses import dataclass
@@ -10,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingloop.execution import materialize
+from ratingloop.execution import materialize, scratch_path
 from ratingloop.functions.text import genre_set
 from ratingloop.operators.joins import lookup
+from ratingloop.sources.parquet import write_parquet
 
 # Longer lists are cut into pieces, so that a term which most movies have is joined by many tasks.
 MOVIES_PER_PIECE = 50_000
@@ -28,11 +30,7 @@ INDEX_KEYS = {"terms": _TERM, "postings": _PIECE, "titles": ["item_id"]}
 
 @dataclass(frozen=True)
 class CatalogueIndex:
-    """``terms`` counts each term's movies, ``postings`` lists them, and ``titles`` serves the final comparison.
-
-    Each posting has a 64-bit ``signature`` of all trigrams of its title, which rules out most false candidates
-    in the very first join.
-    """
+    """``terms`` counts each term's movies, ``postings`` lists them, and ``titles`` serves the final comparison."""
 
     terms: DataFrame
     postings: DataFrame
@@ -42,13 +40,12 @@ class CatalogueIndex:
     def of(cls, movies: DataFrame, movies_per_piece: int = MOVIES_PER_PIECE) -> "CatalogueIndex":
         lowered = movies.selectExpr("item_id", "lower(title) AS title", "lower(genres) AS genres")
         by_kind = F.array(genre_set(), *[_substrings("title", length) for length in range(1, _TRIGRAM + 1)])
-        signed = lowered.withColumn("signature", _signature("title"))
-        kinds = signed.select("item_id", "signature", F.posexplode(by_kind).alias("kind", "terms"))
-        listed = materialize(kinds.select("kind", F.explode("terms").alias("term"), "item_id", "signature"))
+        kinds = lowered.select("item_id", F.posexplode(by_kind).alias("kind", "terms"))
+        listed = materialize(kinds.select("kind", F.explode("terms").alias("term"), "item_id"))
         counted = listed.groupBy(*_TERM).agg(F.count("*").alias("n_movies"))
         terms = materialize(counted.withColumn("pieces", F.ceil(F.col("n_movies") / movies_per_piece)))
         piece = F.pmod(F.xxhash64("item_id"), "pieces").alias("piece")
-        postings = lookup(listed, terms, _TERM).select(*_TERM, piece, "item_id", "signature")
+        postings = lookup(listed, terms, _TERM).select(*_TERM, piece, "item_id")
         return cls(terms, postings, lowered.drop("genres"))
 
     def search(self, phrases: DataFrame) -> DataFrame:
@@ -59,22 +56,19 @@ class CatalogueIndex:
         """
         wanted = phrases.select("phrase").where("phrase != ''").distinct().withColumn("text", F.lower("phrase"))
         plans = materialize(self._plan(wanted))
-        lists = self._fetch("postings", _each_piece(plans.selectExpr("inline(steps)")))
+        lists = self._fetch("postings", _each_piece(plans))
 
-        rarest = plans.selectExpr("phrase", "text", "needed", "get(steps, 1).term AS second", "inline(array(steps[0]))")
-        found = materialize(_each_piece(rarest).join(lists, _PIECE).where("signature & needed = needed"))
-        certain = found.where("second IS NULL").selectExpr("phrase", "item_id", f"kind != {_GENRE} AS in_title")
+        listed = _each_piece(plans.where("NOT is_long")).join(lists, _PIECE)
+        certain = listed.selectExpr("phrase", "item_id", f"kind != {_GENRE} AS in_title")
 
-        candidates = found.where("second IS NOT NULL").withColumn("term", F.col("second"))
-        in_both = materialize(candidates.join(lists, [*_TERM, "item_id"], "semi").select("phrase", "text", "item_id"))
-        confirmed = in_both.join(self._fetch("titles", in_both), "item_id").where(F.contains("title", "text"))
-
-        hits = certain.union(confirmed.selectExpr("phrase", "item_id", "true"))
+        long = plans.where("is_long")
+        titles = self._fetch("titles", lists.join(_each_piece(long).select(*_PIECE).distinct(), _PIECE, "semi"))
+        hits = certain.union(_occurrences(long.select("phrase", "text"), titles).withColumn("in_title", F.lit(True)))
         places = [F.bool_or("in_title").alias("in_title"), F.bool_or(~F.col("in_title")).alias("in_genres")]
         return hits.groupBy("phrase", "item_id").agg(*places)
 
     def _plan(self, wanted: DataFrame) -> DataFrame:
-        """For a phrase as a genre and as part of a title: the terms to look up, as ``steps`` with the rarest first.
+        """For a phrase as a genre and as part of a title: its rarest term, and ``is_long`` if that is not all of it.
 
         There is no plan if some term of the phrase is in no movie.
         """
@@ -82,19 +76,10 @@ class CatalogueIndex:
         either = f"stack(2, {_GENRE}, array(text), least(length(text), {_TRIGRAM}), of_title) AS (kind, terms)"
         kinds = wanted.withColumn("of_title", of_title).selectExpr("phrase", either)
         asked = materialize(kinds.select("phrase", "kind", F.explode("terms").alias("term")))
-        by_rarity = F.sort_array(F.collect_list(F.struct("n_movies", *_TERM, "pieces")))
         counted = lookup(asked, self._fetch("terms", asked), _TERM).groupBy("phrase", "kind")
-        plans = counted.agg(F.slice(by_rarity, 1, 2).alias("steps")).withColumn("text", F.lower("phrase"))
-
-        is_long = (F.col("kind") == _TRIGRAM) & (F.length("text") > _TRIGRAM)
-        # A long phrase of one repeated trigram has that as both steps, so that its titles are compared too.
-        both = F.array(F.element_at("steps", 1), F.element_at("steps", -1))
-        return plans.where("steps[0].n_movies > 0").select(
-            "phrase",
-            "text",
-            F.when(is_long, both).otherwise(F.col("steps")).alias("steps"),
-            F.when(is_long, _signature("text")).otherwise(0).alias("needed"),
-        )
+        rarest = counted.agg(F.array_min(F.collect_list(F.struct("n_movies", "term", "pieces"))).alias("rarest"))
+        plans = rarest.selectExpr("phrase", "lower(phrase) AS text", "kind", "rarest.*").where("n_movies > 0")
+        return plans.withColumn("is_long", F.col("text") != F.col("term"))
 
     def _fetch(self, table: str, requests: DataFrame) -> DataFrame:
         """The rows that any request asks for. Once written, they join in a shuffle that can split a hot key."""
@@ -112,8 +97,26 @@ def _substrings(text: str, length: int) -> Column:
     return F.expr(f"array_distinct(transform({starts}, (_, start) -> substring({text}, start + 1, {length})))")
 
 
-def _signature(text: str) -> Column:
-    def set_bit(bits: Column, trigram: Column) -> Column:
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(trigram).bitwiseAND(63)))
+def _occurrences(phrases: DataFrame, titles: DataFrame) -> DataFrame:
+    """``phrase`` and ``item_id`` for each place at which a title has a phrase's ``text``.
 
-    return F.aggregate(_substrings(text, _TRIGRAM), F.lit(0).cast("long"), set_bit)
+    A text's *opening* is its beginning up to the highest power of two that fits. So a title has to offer only
+    stretches of those few spans, and only where one is an opening, the stretches as long as the texts that open so.
+    """
+    spanned = phrases.selectExpr("text", "shiftleft(1, length(bin(length(text))) - 1) AS span")
+    by_opening = spanned.groupBy(F.expr("left(text, span) AS opening"))
+    openings = write_parquet(
+        by_opening.agg(F.collect_set(F.length("text")).alias("lengths")),
+        scratch_path(phrases.sparkSession, "openings"),
+        spans=F.bit_or(F.length("opening")),
+    )
+    spans = [F.lit(1 << power) for power in range(31) if (openings.measures["spans"] or 0) >> power & 1]
+    stretches = (
+        titles.select("item_id", "title", F.explode(F.array(*spans).cast("array<int>")).alias("span"))
+        .where("span <= length(title)")
+        .selectExpr("*", "explode(sequence(1, length(title) - span + 1)) AS start")
+        .selectExpr("item_id", "substr(title, start, span) AS opening", "substr(title, start + span, span) AS rest")
+    )
+    opened = lookup(stretches, openings.rows, ["opening"], "inner").selectExpr("*", "explode(lengths) AS n")
+    whole = opened.where("n <= length(opening || rest)").selectExpr("item_id", "left(opening || rest, n) AS text")
+    return materialize(whole).join(phrases, "text").select("phrase", "item_id")

@@ -54,6 +54,15 @@ def test_a_phrase_costs_what_its_rarest_trigram_does(spark, tmp_path):
     assert moved.total() < len(titles) / 10, "the index itself stays where it is"
 
 
+def test_phrases_are_not_paired_with_titles_that_only_share_their_trigrams(spark, tmp_path):
+    titles = [f"0001011100{number:09b}" for number in range(512)]
+    index = build_search_index(frame(spark, MOVIES, enumerate(titles)), tmp_path).folder
+    with rows_moved(spark, tmp_path / "log", per=ACTION) as moved, session_settings(spark, AS_IF_HUGE):
+        hits = bag(search_phrases(index, phrase_table(spark, titles)), "item_id", "phrase")
+    assert hits == Counter(enumerate(titles))
+    assert moved.total() < 100 * len(titles)
+
+
 @pytest.mark.parametrize("k, min_shared_fans, pairs_per_tile", [(3, 2, 10), (50, 1, 10**6), (5, 3, 10)])
 def test_neighbours_with_ties_a_fan_of_everything_and_a_movie_that_all_like(
     spark, monkeypatch, as_if_huge, k, min_shared_fans, pairs_per_tile
