@@ -1,8 +1,8 @@
 """Movies that are liked by the same users: the exact nearest neighbours by the cosine of their sets of fans.
 
 The movies are dealt out to blocks, the popular ones evenly. A *tile* is a pair of blocks, and there are just enough
-of them for each one's shared fans to fit in a task's memory. A user sends one row to each tile in both of whose
-blocks they like something. The task counts as these rows stream past, and reports only each movie's best few.
+of them for each one's likes to fit in a task's memory. A block's likes travel to its tiles packed, at a few bytes
+each. The task counts shared fans for a strip of movies at a time, and reports only each movie's best few.
 
 Two movies that share ``n`` fans still share one without the ``n - 1`` users who like the most. So those users, such
 as a guest account that likes half the catalogue, pair no movies. Each movie carries a bit for each of them instead.
@@ -11,6 +11,7 @@ as a guest account that likes half the catalogue, pair no movies. Each movie car
 import math
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.config import LIKED_RATING, MAX_RATING
-from ratingloop.execution import materialize, shuffle_partitions
+from ratingloop.execution import materialize
+from ratingloop.models.blocks import Blocks
+from ratingloop.models.packing import gathered, groups, pack, unpack
 from ratingloop.operators.joins import lookup
 from ratingloop.operators.ordering import top, with_position
 from ratingloop.tables import PAIR
@@ -29,15 +32,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_SHARED_FANS = 2
 
-# A tile's counts then take some 64 MB at most, and what it knows of its movies 48 MB.
+# A tile counts about this many pairs at a time. Its likes take some 256 MB at most, and its movies 48 MB.
 PAIRS_PER_TILE = 4_000_000
+_LIKES_PER_BLOCK = 8_000_000
 _MOVIES_PER_BLOCK = 1_000_000
 
 _PAIRS_AT_ONCE = 1 << 21
 _FLAG_BITS = 63
-_SIDES = ("left", "right")
-_TILE = ("left_block", "right_block")
 _ABOUT_A_MOVIE = ("item_id", "fans", "flags")
+_PACKS = "block int, left int, right int, origin int, kind string, data binary"
 _CANDIDATES = "item_id bigint, similar_item_id bigint, shared_fans bigint, similarity double, closeness double"
 
 
@@ -59,76 +62,90 @@ def nearest_movies(
     flag = F.coalesce(*[F.when(F.col("user_id") == user, 1 << bit) for bit, user in enumerate(busiest)], F.lit(0))
     counted = likes.groupBy("item_id").agg(F.count("*").alias("fans"), F.bit_or(flag.cast("long")).alias("flags"))
     ranked = materialize(with_position(counted.where(F.col("fans") >= least), [F.desc("fans"), "item_id"]))
-    n_movies, n_pairs = ranked.count(), users.where(pairs_movies).agg(F.sum(F.pow("count", 2))).first()[0] or 0
-    n_tasks = shuffle_partitions(ratings.sparkSession)
-    n_blocks = math.ceil(max(math.sqrt(max(n_pairs / pairs_per_tile, 2 * n_tasks)), n_movies / _MOVIES_PER_BLOCK))
+    spark, (n_movies, n_likes) = ratings.sparkSession, ranked.agg(F.count("*"), F.sum("fans")).first()
+    for_memory = max((n_likes or 0) / _LIKES_PER_BLOCK, n_movies / _MOVIES_PER_BLOCK)
+    n_blocks = math.ceil(max(math.sqrt(2 * spark.sparkContext.defaultParallelism), for_memory))
     movies = ranked.selectExpr("*", f"position % {n_blocks} AS block", f"position DIV {n_blocks} AS place")
+    placed = lookup(likes.where(pairs_movies), movies.select("item_id", "block", "place"), ["item_id"], "inner")
 
-    by_block = lookup(likes.where(pairs_movies), movies, ["item_id"], "inner").groupBy("user_id", "block")
-    lists = materialize(by_block.agg(F.collect_list(F.struct("place", *_ABOUT_A_MOVIE)).alias("movies")))
-    left, right = (lists.selectExpr("user_id", f"block AS {side}_block", f"movies AS {side}") for side in _SIDES)
-    visits = left.join(right, "user_id").where("left_block + if(size(left) > 1, 0, 1) <= right_block")
-
-    def rank_tile(blocks: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = _Tile(n_movies // n_blocks + 1)
-        for batch in batches:
-            tile.add(batch["left"], batch["right"])
-        left_movies, right_movies, shared = tile.pairs(least)
-        yield _best_of_each(left_movies, right_movies, shared, k)
-        if blocks[0] != blocks[1]:
-            yield _best_of_each(right_movies, left_movies, shared, k)
-
-    tiles = visits.drop("user_id").repartition(n_tasks, *_TILE).groupBy(*_TILE)
+    def packed(kind: str, rows: DataFrame, *columns: str) -> DataFrame:
+        numbers = rows.select(*[F.col(name).cast("long") for name in ("block", *columns)])
+        return numbers.mapInArrow(partial(_copy_to_tiles, kind, n_blocks), _PACKS)
+
+    def rank_tile(packs: pa.Table) -> pa.Table:
+        return _rank_tile(packs, n_movies // n_blocks + 1, least, k, pairs_per_tile)
+
+    sent = packed("likes", placed, "user_id", "place").union(packed("movies", movies, "place", *_ABOUT_A_MOVIE))
+    tiles = Blocks(spark, n_blocks * (n_blocks + 1) // 2).send(sent)
     best = top(tiles.applyInArrow(rank_tile, _CANDIDATES), [F.desc("closeness"), "similar_item_id"], k, ["item_id"])
     return best.select("item_id", "rank", "similar_item_id", "shared_fans", "similarity")
 
 
-class _Tile:
-    """A sparse table of shared fans by the places of two movies, and what is known about the movie in each place."""
-
-    def __init__(self, width: int):
-        self._width = width
-        self._movies = np.zeros((len(_SIDES), len(_ABOUT_A_MOVIE), width), np.int64)
-        self._cells = self._counts = np.zeros(0, np.int64)
-        self._uncounted: list[np.ndarray] = []
-
-    def add(self, left: pa.ListArray, right: pa.ListArray) -> None:
-        """Add one fan to every cell whose row is in a user's left list and whose column is in the right one."""
-        rows, columns = (self._note(side, lists.flatten()) for side, lists in enumerate((left, right)))
-        users, lengths = left.value_parent_indices().to_numpy(), right.value_lengths().to_numpy().astype(np.int64)
-        sizes, firsts = lengths[users], (np.cumsum(lengths) - lengths)[users]
-        borders = np.flatnonzero(np.diff(np.cumsum(sizes) // _PAIRS_AT_ONCE)) + 1
-        for row, size, first in zip(*(np.split(values, borders) for values in (rows, sizes, firsts))):
-            partners = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-            self._uncounted.append(np.repeat(row * self._width, size) + columns[partners])
-            if sum(map(len, self._uncounted)) > _PAIRS_AT_ONCE:
-                self._count()
-
-    def pairs(self, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The left movie, the right one and their shared fans, flagged ones included, where those are enough."""
-        self._count()
-        left, right = (movies[:, places] for movies, places in zip(self._movies, np.divmod(self._cells, self._width)))
-        shared = self._counts + np.bitwise_count(left[-1] & right[-1])
-        enough = (shared >= least) & (left[0] != right[0])
-        return left[:, enough], right[:, enough], shared[enough]
-
-    def _note(self, side: int, movies: pa.StructArray) -> np.ndarray:
-        places, *about = (column.to_numpy() for column in movies.flatten())
-        self._movies[side][:, places] = about
-        return places
-
-    def _count(self) -> None:
-        fans = np.concatenate([self._counts, np.ones(sum(map(len, self._uncounted)), np.int64)])
-        self._cells, cell = np.unique(np.concatenate([self._cells, *self._uncounted]), return_inverse=True)
-        self._counts, self._uncounted = np.bincount(cell, fans).astype(np.int64), []
-
-
-def _best_of_each(own: np.ndarray, others: np.ndarray, shared: np.ndarray, k: int) -> pa.RecordBatch:
-    """Neighbours are ranked by ``closeness``: one division of whole numbers, which is equal for equal similarities."""
-    (ids, fans, _), (other_ids, other_fans, _) = own, others
-    closeness = shared.astype(float) ** 2 / other_fans
-    order = np.lexsort((other_ids, -closeness, ids))
-    best = order[np.arange(len(order)) - np.searchsorted(ids[order], ids[order]) < k]
-    similarity = shared[best] / np.sqrt(fans[best].astype(float) * other_fans[best])
-    found = {"item_id": ids[best], "similar_item_id": other_ids[best], "shared_fans": shared[best]}
-    return pa.record_batch(found | {"similarity": similarity, "closeness": closeness[best]})
+def _copy_to_tiles(kind: str, n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the columns after ``block`` for every tile of that block."""
+    for table in gathered(batches):
+        rows = np.column_stack([column.to_numpy() for column in table.columns])
+        rows = rows[np.argsort(rows[:, 1])]
+        for origin, some in groups(rows[:, 0]):
+            left, right = np.minimum(origin, np.arange(n_blocks)), np.maximum(origin, np.arange(n_blocks))
+            names = {"block": right * (right + 1) // 2 + left, "left": left, "right": right, "origin": origin}
+            content = {"kind": [kind] * n_blocks, "data": [pack(rows[some, 1:])] * n_blocks}
+            yield pa.record_batch({name: np.full(n_blocks, value, np.int32) for name, value in names.items()} | content)
+
+
+def _rank_tile(packs: pa.Table, width: int, least: int, k: int, pairs_per_strip: int) -> pa.Table:
+    """Each movie's best neighbours in a tile. A *link* is a column of own place, other place and shared fans."""
+
+    def received(side: str, kind: str, n_columns: int) -> np.ndarray:
+        chosen = (packs["origin"].to_numpy() == packs[side].to_numpy()) & (packs["kind"].to_numpy() == kind)
+        parts = [unpack(packs["data"][row].as_buffer()) for row in np.flatnonzero(chosen).tolist()]
+        return np.concatenate([np.zeros((0, n_columns), np.int64), *parts]).T
+
+    left, right = np.zeros((2, len(_ABOUT_A_MOVIE), width), np.int64)
+    for side, movies in (("left", left), ("right", right)):
+        places, *about = received(side, "movies", 1 + len(_ABOUT_A_MOVIE))
+        movies[:, places] = about
+    forth, back, n_kept = [np.zeros((3, 0), np.int64)], np.zeros((3, 0), np.int64), 0
+    for links in _shared_fans(received("left", "likes", 2), received("right", "likes", 2), width, pairs_per_strip):
+        links[2] += np.bitwise_count(left[-1][links[0]] & right[-1][links[1]])
+        links = links[:, links[2] >= least]
+        links = links[:, left[0][links[0]] != right[0][links[1]]]
+        forth.append(_best_of_each(links, right, k))
+        if packs["left"][0] != packs["right"][0]:
+            back = np.hstack([back, links[[1, 0, 2]]])
+            if back.shape[1] > n_kept + _PAIRS_AT_ONCE:
+                back = _best_of_each(back, left, k)
+                n_kept = back.shape[1]
+    both_ways = [_as_rows(np.hstack(forth), left, right), _as_rows(_best_of_each(back, left, k), right, left)]
+    return pa.concat_tables(both_ways)
+
+
+def _shared_fans(left: np.ndarray, right: np.ndarray, width: int, pairs_per_strip: int) -> Iterator[np.ndarray]:
+    """The links between two blocks' likes, each a column of user and place, for some whole left movies at a time."""
+    (users, rows), (fans, columns) = (likes[:, np.argsort(likes[0])] for likes in (left, right))
+    del left, right
+    firsts = fans.searchsorted(users)
+    sizes, by_movie = fans.searchsorted(users, "right") - firsts, np.argsort(rows)
+    rows, sizes, firsts = rows[by_movie], sizes[by_movie], firsts[by_movie]
+    borders = np.unique(rows.searchsorted(rows[np.flatnonzero(np.diff(np.cumsum(sizes) // pairs_per_strip)) + 1]))
+    for row, size, first in zip(*(np.split(values, borders) for values in (rows, sizes, firsts))):
+        partners = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+        cells, counts = np.unique(np.repeat(row * width, size) + columns[partners], return_counts=True)
+        yield np.array([*np.divmod(cells, width), counts])
+
+
+def _closeness(links: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """What neighbours are ranked by: one division of whole numbers, which is equal for equal similarities."""
+    return links[2].astype(float) ** 2 / others[1][links[1]]
+
+
+def _best_of_each(links: np.ndarray, others: np.ndarray, k: int) -> np.ndarray:
+    ordered = links[:, np.lexsort((others[0][links[1]], -_closeness(links, others), links[0]))]
+    return ordered[:, np.arange(ordered.shape[1]) - np.searchsorted(ordered[0], ordered[0]) < k]
+
+
+def _as_rows(links: np.ndarray, own: np.ndarray, others: np.ndarray) -> pa.Table:
+    (ids, fans, _), (other_ids, other_fans, _), shared = own[:, links[0]], others[:, links[1]], links[2]
+    found = {"item_id": ids, "similar_item_id": other_ids, "shared_fans": shared}
+    similarity = shared / np.sqrt(fans.astype(float) * other_fans)
+    return pa.table(found | {"similarity": similarity, "closeness": _closeness(links, others)})
