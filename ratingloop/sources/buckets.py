@@ -19,8 +19,8 @@ from ratingloop.tables import PAIR
 # The most buckets that Spark accepts by default.
 MAX_BUCKETS = 100_000
 
-# A bucket of this many ratings makes a file of roughly 128 MB.
-ROWS_PER_BUCKET = 8_000_000
+# One task sorts, groups or joins a whole bucket, at up to some 300 bytes of memory for each row.
+ROWS_PER_BUCKET = 500_000
 
 
 def suitable_buckets(spark: SparkSession, n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:

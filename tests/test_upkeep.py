@@ -9,7 +9,7 @@ from ratingloop.operators import arranged, cleaning, scoring
 from ratingloop.plans.maintenance import drop_batches, maintain_store
 from ratingloop.plans.scorers import StoredScorer
 from ratingloop.plans.scoring import write_back_predictions
-from ratingloop.sources.buckets import Buckets
+from ratingloop.sources.buckets import Buckets, suitable_buckets
 from ratingloop.sources.store import Store
 from ratingloop.tables import BUFFER, COLUMN_STATISTICS, MOVIES_WITH_FEATURES, SERVED_PREDICTIONS
 from tests.building import ACTION, NAN, NOW, bag, fill, frame, plan_of, rows_moved, stopping_at_publication
@@ -83,3 +83,7 @@ def test_a_stop_or_a_damaged_copy_changes_nothing(spark, store, monkeypatch):
     with pytest.raises(JobError, match="ratings_buffer does not have the rows"):
         maintain_store(store)
     assert Store(spark, store.root).version == version
+
+
+def test_a_large_table_gets_buckets_that_a_task_can_sort_and_join_in_memory(spark):
+    assert 50_000_000 / suitable_buckets(spark, 50_000_000) <= 500_000
