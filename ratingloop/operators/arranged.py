@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.execution import materialize
@@ -13,6 +13,8 @@ from ratingloop.operators.scoring import REQUEST, latest_answers
 from ratingloop.sources.buckets import Buckets
 from ratingloop.tables import PAIR, RATING_COLUMNS, RATING_KEY
 
+_BINS_PER_BUCKET = 16
+
 
 @dataclass(frozen=True)
 class Arranged:
@@ -29,11 +31,15 @@ class Arranged:
     def divide(cls, rows: DataFrame, n_rows: int, buckets: Buckets) -> "Arranged":
         """Decide how to store ``rows``. A pair that would fill over half a bucket stays loose.
 
-        There can be only two such pairs per bucket, which bounds the list that is fetched.
+        There can be only two such pairs per bucket, which bounds the lists that are fetched. Rows are first
+        counted in bins of many pairs, and pair by pair only in the bins that are full enough to hold a busy one.
         """
-        pair = F.xxhash64(*PAIR)
-        busy = rows.groupBy(pair).count().where(F.col("count") > max(n_rows / buckets.count / 2, 1))
-        is_busy = pair.isin([digest for digest, _ in busy.collect()])
+        pair, most = F.xxhash64(*PAIR), max(n_rows / buckets.count / 2, 1)
+
+        def too_frequent(among: DataFrame, key: Column) -> Column:
+            return key.isin([value for value, _ in among.groupBy(key).count().where(F.col("count") > most).collect()])
+
+        is_busy = too_frequent(rows.where(too_frequent(rows, F.pmod(pair, _BINS_PER_BUCKET * buckets.count))), pair)
         return cls(buckets, rows.where(~is_busy), rows.where(is_busy))
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> "Arranged":

@@ -87,3 +87,11 @@ def test_a_stop_or_a_damaged_copy_changes_nothing(spark, store, monkeypatch):
 
 def test_a_large_table_gets_buckets_that_a_task_can_sort_and_join_in_memory(spark):
     assert 50_000_000 / suitable_buckets(spark, 50_000_000) <= 500_000
+
+
+def test_busy_pairs_are_found_without_counting_every_pair(spark, tmp_path):
+    rows = frame(spark, BUFFER, [(n, n + 1) for n in range(6_000)] + BUSY_PAIR)
+    with rows_moved(spark, tmp_path / "log", per=ACTION) as moved:
+        divided = arranged.Arranged.divide(rows, 9_000, Buckets(4))
+    assert bag(divided.loose, "user_id", "item_id") == {(5, 5): len(BUSY_PAIR)}
+    assert moved.total() < 3_000
