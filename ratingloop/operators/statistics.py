@@ -6,20 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingloop.functions.numbers import nan_to_null
+from ratingloop.sources.buckets import suitable_buckets
 from ratingloop.tables import DOUBLE
 
 
-def column_statistics(rows: DataFrame) -> DataFrame:
+def column_statistics(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """One row per ``column_name``, also of an empty table, from a single scan.
 
     ``n_missing`` counts nulls and NaNs. Among the other rows, ``n_distinct`` counts the values and ``top_count``
     the rows of the most frequent one, which shows how skewed a join on the column would be.
+
+    A task holds every distinct value that it meets. So rows and values are both dealt out to as many tasks as
+    ``n_rows`` calls for, however densely the files are packed. The rows are counted if it is not given.
     """
     names = rows.columns
     known = rows.withColumns({name: nan_to_null(name) for name in names if rows.schema[name].dataType == DOUBLE})
-    place = F.array_position(F.array(*[F.grouping(name).cast("int") for name in names]), 0)
-    by_each_column = known.groupingSets([[name] for name in names], *names)
-    tallies = by_each_column.agg(place.alias("_place"), F.count("*").alias("_n"))
+    n_tasks = suitable_buckets(rows.sparkSession, rows.count() if n_rows is None else n_rows)
+    spread = known.withColumn("_lot", F.pmod(F.hash(*names, F.spark_partition_id()), n_tasks))
+    alone = [
+        F.struct(F.lit(place).alias("_place"), *[F.when(F.lit(name == own), F.col(name)).alias(name) for name in names])
+        for place, own in enumerate(names, 1)
+    ]
+    # Values are first counted within each lot of rows, so that a frequent one does not crowd a task.
+    values = spread.repartitionByRange(n_tasks, "_lot").select("_lot", F.inline(F.array(*alone)))
+    counted = values.groupBy("_lot", "_place", *names).count().drop("_lot").repartition(n_tasks, "_place", *names)
+    tallies = counted.groupBy("_place", *names).agg(F.sum("count").alias("_n"))
     statistics = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -6,6 +6,7 @@ import pytest
 
 from ratingloop.errors import JobError
 from ratingloop.operators import arranged, cleaning, scoring
+from ratingloop.operators.statistics import column_statistics
 from ratingloop.plans.maintenance import drop_batches, maintain_store
 from ratingloop.plans.scorers import StoredScorer
 from ratingloop.plans.scoring import write_back_predictions
@@ -95,3 +96,9 @@ def test_busy_pairs_are_found_without_counting_every_pair(spark, tmp_path):
         divided = arranged.Arranged.divide(rows, 9_000, Buckets(4))
     assert bag(divided.loose, "user_id", "item_id") == {(5, 5): len(BUSY_PAIR)}
     assert moved.total() < 3_000
+
+
+def test_the_statistics_of_one_dense_file_are_counted_by_several_tasks(spark):
+    statistics = column_statistics(spark.range(0, 1_000, 1, 1).selectExpr("id % 10 AS digit"), n_rows=18_500_000)
+    assert f"{suitable_buckets(spark, 18_500_000)}), REPARTITION_BY_NUM" in plan_of(statistics)
+    assert bag(statistics) == {("digit", 1_000, 0, 10, 100): 1}
