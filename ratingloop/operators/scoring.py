@@ -15,6 +15,7 @@ from ratingloop.functions.text import fixed_point
 from ratingloop.functions.times import event_day
 from ratingloop.operators.joins import lookup_both, salted_lookup
 from ratingloop.operators.ordering import Running, top, with_position, with_running
+from ratingloop.sources.buckets import suitable_buckets
 from ratingloop.tables import PAIR
 
 DEGRADED = "degraded"
@@ -186,10 +187,22 @@ def precision_at_k(pairs: DataFrame, k: int = 10, by: Sequence[str] = ()) -> Dat
 
 
 def served_precision(answers: DataFrame, buffer: DataFrame, k: int = 10) -> DataFrame:
-    """``precision_at_k`` of the service's latest answers in each batch."""
+    """``precision_at_k`` of the service's latest answers in each batch.
+
+    Few rows share a request, so a task that groups them holds nearly all its rows in memory. They are therefore
+    dealt out by their number and not by their bytes: first apart by where they were read, which divides a busy
+    request, and then by request alone.
+    """
     liked = buffer.where(finite("rating") >= LIKED_RATING).select(*REQUEST).dropna()
+    rows = answers.unionByName(liked.withColumn("liked", F.lit(True)), allowMissingColumns=True)
+    n_tasks = suitable_buckets(rows.sparkSession, rows.count())
+    latest = F.max_by("predicted_rating", "prediction_id").alias("predicted_rating")
     pairs = (
-        answers.unionByName(liked.withColumn("liked", F.lit(True)), allowMissingColumns=True)
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartition(n_tasks, *REQUEST, "_origin")
+        .groupBy(*REQUEST, "_origin")
+        .agg(latest, F.max("prediction_id").alias("prediction_id"), F.bool_or("liked").alias("liked"))
+        .repartition(n_tasks, *REQUEST)
         .groupBy(*REQUEST)
         .agg(
             finite(F.max_by("predicted_rating", "prediction_id")).alias("prediction"),

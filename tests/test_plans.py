@@ -49,3 +49,8 @@ def test_lists_are_cut_short_before_the_shuffle_and_each_table_is_scanned_once(p
     text = plan(scoring.precision_at_10)
     assert re.search("WindowGroupLimit .* 10, Partial", text)
     assert text.count("FileScan") == 2
+
+
+def test_requests_are_dealt_out_to_bounded_tasks_before_they_are_grouped(plan):
+    _, dealing, while_reading = plan(scoring.precision_at_10).rpartition("REPARTITION_BY_NUM")
+    assert dealing and "Aggregate" not in while_reading
