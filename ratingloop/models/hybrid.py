@@ -15,7 +15,7 @@ from ratingloop.functions.columns import computed_once
 from ratingloop.functions.ratings import clip_to_scale
 from ratingloop.functions.text import genre_set
 from ratingloop.functions.vectors import array_sql, dot
-from ratingloop.models.alternation import Block
+from ratingloop.models.alternation import Page
 from ratingloop.models.biases import Biases, damped_ratios
 from ratingloop.models.collaborative import RatingModel, Trainer
 from ratingloop.models.content import tag_relevance
@@ -129,12 +129,12 @@ def _user_likings(biases: Biases, traits: DataFrame) -> DataFrame:
     """Each user's ``_regression`` of what the biases leave, worked out in the blocks where their ratings lie."""
     training, mean, finish = biases.training, biases.training.mean, partial(damped_ratios, _LIKING_DAMPING)
 
-    def task(block: Block, described: np.ndarray, **both_biases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        left = block.n * block.residuals(mean, **both_biases)
-        above = [block.sums(left * trait[block.partner]) for trait in described.T]
-        below = [block.sums(block.n * trait[block.partner] ** 2) for trait in described.T]
+    def task(page: Page, described: np.ndarray, **both_biases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        left = page.n * page.residuals(mean, **both_biases)
+        above = [page.sums(left * trait[page.partner]) for trait in described.T]
+        below = [page.sums(page.n * trait[page.partner] ** 2) for trait in described.T]
         sums = np.column_stack(above + below)
-        return finish(sums), sums[block.split]
+        return finish(sums), sums[page.split]
 
     known = {"own_bias": biases.solved["user"], "partner_bias": biases.solved["item"]}
     likings = training.solve("user", task, finish, described=training.given("item", traits, "traits", TRAITS), **known)
