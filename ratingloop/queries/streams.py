@@ -1,12 +1,14 @@
 """What each streaming job has stored once it has caught up with a table of the snapshot."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingloop.execution import scratch_path
 from ratingloop.plans.scorers import ServedScorer
 from ratingloop.queries.snapshot import AS_OF, read_train, scratch_store
-from ratingloop.sources.parquet import read_table, stream_parquet, table_path, write_parquet
+from ratingloop.sources.parquet import read_parquet, read_table, stream_parquet, table_path
 from ratingloop.streaming import ingestion, late_answers, monitoring
 from ratingloop.streaming.sink import StreamSettings, state_session
 from ratingloop.tables import (
@@ -34,10 +36,11 @@ def _stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def _in_arrivals(spark: SparkSession, data_dir: str, table: Table, arrivals: int) -> DataFrame:
     """A stream whose arrivals each bring every so-manyth row of a table, in as many files as a scan has tasks."""
-    rows = read_table(spark, data_dir, table)
-    files_per_arrival = max(rows.rdd.getNumPartitions(), 1)
-    dealt = write_parquet(rows.repartition(arrivals * files_per_arrival), scratch_path(spark, table.name))
-    return stream_parquet(spark, dealt.path, table, files_per_arrival)
+    rows, path = read_table(spark, data_dir, table), scratch_path(spark, table.name)
+    for turn in range(arrivals):
+        rows.where(F.monotonically_increasing_id() % arrivals == turn).write.parquet(path, mode="append")
+    n_files = len(read_parquet(spark, path, table).inputFiles())
+    return stream_parquet(spark, path, table, math.ceil(n_files / arrivals))
 
 
 def stream_ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ they contributed to their batches' errors, and adds what they contribute now. It
 only, and what it shuffles and writes follows from its own size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,9 @@ from ratingloop.tables import ERROR_SUMS, LATE_ANSWERS, LIVE_ERRORS, MATCHED_RAT
 
 _RECEIVED = (*RATING_COLUMNS, "batch_id", "ingested_at")
 
+# Picking out the touched requests moves more than it saves, unless the state is this many times an arrival's size.
+_WORTH_FETCHING = 3
+
 
 def match_streams(
     ratings: DataFrame,
@@ -46,10 +49,8 @@ def match_streams(
         tallies = merge_tallies(arrival.withColumn("rating", finite("rating"))).select(REQUEST_TALLIES.columns)
         new = write_parquet(tallies, scratch_path(store.spark, "tallies"), unlabelled=F.bool_or(F.isnull("batch_id")))
         labels = Labels.of(new.rows)
-        earlier = fetch(labels.read(change, REQUEST_TALLIES), new.rows, new.count, REQUEST)
-        before_and_after = earlier.selectExpr("*", "true AS stored", "explode(array(-1, 1)) AS sign")
-        added = new.rows.selectExpr("*", "false AS stored", "1 AS sign")
-        answered = materialize(with_standing_answers(before_and_after.unionByName(added)))
+        both = _before_and_after(labels.read(change, REQUEST_TALLIES), new.rows, new.count)
+        answered = materialize(with_standing_answers(both))
 
         def update_errors() -> None:
             sums = change.replace(ERROR_SUMS, add_to_sums(change.read_or_empty(ERROR_SUMS), answered)).rows
@@ -96,6 +97,15 @@ def fold_late_answers(store: Store) -> Outcome:
     return finish("fold_late_answers", store.read(MATCHED_RATINGS), batches=labels.listed)
 
 
+def _before_and_after(state: DataFrame, new: DataFrame, n_new: int) -> DataFrame:
+    """The ``new`` tallies with the ``sign`` 1, and the ``stored`` ones of their requests once with either sign."""
+    if state.count() > _WORTH_FETCHING * n_new:
+        state = fetch(state, new, n_new, REQUEST)
+    both = state.withColumn("stored", F.lit(True)).unionByName(new.withColumn("stored", F.lit(False)))
+    touched = both.withColumn("idle", F.min("stored").over(Window.partitionBy(*REQUEST))).where("NOT idle").drop("idle")
+    return touched.selectExpr("*", "explode(if(stored, array(-1, 1), array(1))) AS sign")
+
+
 def _corrections(answered: DataFrame) -> DataFrame:
     """The new answers of those requests whose stored ratings had another one, or none."""
     previous = F.expr("max(prediction_id) FILTER (WHERE sign < 0) AS previous_id")

@@ -116,3 +116,11 @@ def test_a_late_answer_moves_few_rows_however_many_it_corrects(spark, feeds, tmp
         feeds.deliver(answers=[(10**6, "w", 1, 1, 1.0)]).catch_up()
     assert 0 < moved[1] < 50
     feeds.assert_current()
+
+
+def test_answers_to_all_stored_ratings_move_each_tally_only_a_few_times(spark, feeds, tmp_path, as_if_huge):
+    feeds.deliver([(n, 1, 3.0, 0, "w") for n in range(1_000)]).catch_up()
+    with rows_moved(spark, tmp_path / "log", per=ARRIVAL) as moved:
+        feeds.deliver(answers=[(n, "w", n, 1, 3.5) for n in range(1_000)]).catch_up()
+    assert moved[1] < 12 * 1_000
+    feeds.assert_current()
