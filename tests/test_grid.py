@@ -8,8 +8,8 @@ from ratingloop.execution import local_frame
 from ratingloop.models import descent, grid
 from ratingloop.models.biases import TrainingPairs
 from ratingloop.models.collaborative import RatingModel
-from ratingloop.tables import DOUBLE, LONG, RAW_RATINGS, VECTOR, schema_of
-from tests.building import ACTION, frame, rows_moved, session_settings
+from ratingloop.tables import BUFFER, DOUBLE, LONG, RAW_RATINGS, VECTOR, schema_of
+from tests.building import ACTION, NOW, bag, frame, rows_moved, session_settings
 
 
 def test_rows_are_shuffled_once_for_a_prediction_even_with_a_busy_pair(spark, as_if_huge, monkeypatch, tmp_path):
@@ -33,6 +33,32 @@ def test_rows_are_shuffled_once_for_a_prediction_even_with_a_busy_pair(spark, as
     assert moved.total() < 1.5 * len(known)
 
 
+def test_rows_travel_packed_and_come_back_whole(spark, tmp_path):
+    records = [(n % 7, 2**40 + n % 5, n / 8, n, f"w{n % 3}" if n % 4 else None, NOW) for n in range(3_000)]
+    extras = "array(ts, NULL) AS list", "struct(ts, batch_id) AS pair", "timestamp(ts) AS seen", "int(ts) AS small"
+    rows = frame(spark, BUFFER, [*records, (None, 2**40), (0, None)]).selectExpr("*", *extras)
+    users = spark.range(7).selectExpr("id AS user_id", "0 AS segment", "array(double(id), 1D) AS vector")
+    items = spark.range(5).selectExpr(f"id + {2**40} AS item_id", "0 AS segment", "array(10D, double(id)) AS vector")
+    with rows_moved(spark, tmp_path / "log", per=ACTION) as moved:
+        found = grid.Grid(rows, users, items, 2).products(users, items, "product")
+        texts = bag(found.selectExpr("to_json(struct(*))"))
+    direct = rows.selectExpr("*", f"10D * user_id + (item_id - {2**40}) AS product")
+    assert texts == bag(direct.selectExpr("to_json(struct(*))"))
+    assert moved.total() < len(records) / 10
+
+
+def test_sums_and_products_cover_a_tile_that_is_unpacked_in_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(grid, "_MIN_ROWS_PER_TILE", 900_000)
+    rows = spark.range(900_000).selectExpr("id % 3 AS user_id", "id % 2 AS item_id", "2D AS rating")
+    users = spark.range(3).selectExpr("id AS user_id", "0 AS segment", "array(double(id), 10D) AS vector")
+    items = spark.range(2).selectExpr("id AS item_id", "0 AS segment", "array(1D, double(id)) AS vector")
+    tiles = grid.Grid(rows, users, items, 2)
+    sums = tiles.weighted_sums(items, "rating").selectExpr("user_id", "vector[0] AS x", "vector[1] AS y")
+    assert bag(sums.groupBy("user_id").sum("x", "y")) == {(user, 600_000, 300_000): 1 for user in range(3)}
+    products = tiles.products(users, items, "product").groupBy("product").count()
+    assert bag(products) == {(product, 150_000): 1 for product in (0, 1, 2, 10, 11, 12)}
+
+
 def test_descent_keeps_only_its_latest_parameters_on_disk(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(descent, "_STAGES_BETWEEN_CUTS", 2)
     training = TrainingPairs.of(frame(spark, RAW_RATINGS, [(n % 7, n % 5, 1.0 + n % 4, 0) for n in range(35)]))
