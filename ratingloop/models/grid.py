@@ -65,6 +65,14 @@ class Grid:
         schema = StructType([*self._rows.schema.toNullable(), StructField(column, DOUBLE)])
         return self._visit(self._rows, partial(_products, column=column), schema, user=users, item=items)
 
+    def offset_products(self, rows: DataFrame, users: DataFrame, items: DataFrame, column: str) -> DataFrame:
+        """``rows`` with the first numbers of their two vectors plus the product of the rest; absent ones are zeros.
+
+        They are the grid's rows, but may have gained columns. There is only the segment 0.
+        """
+        schema = StructType([*rows.schema.toNullable(), StructField(column, DOUBLE)])
+        return self._visit(rows, partial(_offset_products, column=column), schema, user=users, item=items)
+
     def weighted_sums(self, items: DataFrame, weight: str) -> DataFrame:
         """Rows of ``user_id``, ``segment`` and ``vector`` that add up to each user's weighted sum of movie vectors."""
         schema = "user_id bigint, segment bigint, vector array<double>"
@@ -183,6 +191,15 @@ def _products(tile: _Tile, column: str) -> Iterator[pa.RecordBatch]:
         yield from rows.append_column(column, pa.array(products, mask=~known.all(axis=0))).to_batches()
 
 
+def _offset_products(tile: _Tile, column: str) -> Iterator[pa.RecordBatch]:
+    for rows in tile.rows():
+        (user, left), (item, right) = (_Band(side, rows, tile).find(0) for side in ("user", "item"))
+        sums = _dot(user, left[:, 1:], item, right[:, 1:])
+        for places, matrix in ((user, left), (item, right)):
+            sums[places >= 0] += matrix[places[places >= 0], 0]
+        yield from rows.append_column(column, pa.array(sums)).to_batches()
+
+
 def _weighted_sums(tile: _Tile, weight: str) -> Iterator[pa.RecordBatch]:
     ids = reduce(np.union1d, (rows["user_id"].unique().to_numpy() for rows in tile.rows()), np.empty(0, np.int64))
     for segment, (_, matrix) in tile.vectors["item"].items():

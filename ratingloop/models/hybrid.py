@@ -19,8 +19,9 @@ from ratingloop.models.alternation import Page
 from ratingloop.models.biases import Biases, damped_ratios
 from ratingloop.models.collaborative import RatingModel, Trainer
 from ratingloop.models.content import tag_relevance
+from ratingloop.models.grid import Grid
 from ratingloop.operators.components import principal_components
-from ratingloop.operators.joins import lookup_both
+from ratingloop.operators.joins import fits_in_memory, lookup_both
 from ratingloop.sources import files
 from ratingloop.sources.parquet import write_parquet
 
@@ -55,18 +56,30 @@ class HybridModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``cold_start`` and three predictions, of which only ``cf_rating`` can be null."""
         mean = (MIN_RATING + MAX_RATING) / 2 if self.collaborative.mean is None else self.collaborative.mean
-        appeal = dot(array_sql(self.appeal), "traits", TRAITS)
-        terms = [F.coalesce(term, F.lit(0.0)) for term in (F.col("bias"), appeal, dot("liking", "traits", TRAITS))]
-        described = lookup_both(self.collaborative.predict(rows, "cf_rating"), self.users, self.items, keys_like=rows)
-        both = described.withColumn("_raw", computed_once(sum(terms, F.lit(mean)))).select(
+        both = self._with_content(self.collaborative.predict(rows, "cf_rating"), keys_like=rows).select(
             *rows.columns,
             F.isnull("cf_rating").alias("cold_start"),
             "cf_rating",
-            clip_to_scale(F.col("_raw")).alias("content_rating"),
+            clip_to_scale(F.col("_content") + mean).alias("content_rating"),
         )
         blend = f"content_rating + {self.weight!r}D * coalesce(cf_rating - content_rating, 0D)"
         return both.selectExpr("*", f"{blend} AS hybrid_rating")
 
+    def _with_content(self, rows: DataFrame, keys_like: DataFrame) -> DataFrame:
+        """Add ``_content``, by which the content side departs from the mean. ``keys_like`` has the same pairs."""
+        appeal, zero = dot(array_sql(self.appeal), "traits", TRAITS), F.lit(0.0)
+        if not (rows.isStreaming or fits_in_memory(self.items)):
+            grid = Grid(keys_like, self.users, self.items, TRAITS + 1)
+            if grid.beats_joins:
+                liking = F.nvl2(dot("liking", "liking", TRAITS), "liking", F.array_repeat(zero, TRAITS))
+                users = self.users.withColumn("vector", F.array_prepend(liking, F.coalesce("bias", zero)))
+                items = self.items.withColumn("vector", F.array_prepend("traits", appeal))
+                sides = (side.withColumn("segment", F.lit(0)) for side in (users, items))
+                return grid.offset_products(rows, *sides, "_content")
+        terms = [F.coalesce(term, zero) for term in (F.col("bias"), appeal, dot("liking", "traits", TRAITS))]
+        described = lookup_both(rows, self.users, self.items, keys_like=keys_like)
+        return described.withColumn("_content", computed_once(sum(terms, zero)))
+
 
 def train_hybrid(
     train: DataFrame,
