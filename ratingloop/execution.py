@@ -73,9 +73,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return files.join(folder, label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once into a scratch table, whose true size the optimizer then knows."""
-    return write_parquet(rows, scratch_path(rows.sparkSession, "rows")).rows
+    return write_parquet(rows, scratch_path(rows.sparkSession, "rows"), compact=compact).rows
 
 
 def condense(spark: SparkSession, build: Callable[[], Any], keep: Callable[[Any], T] = materialize) -> T:

@@ -29,7 +29,7 @@ class _Scoring:
     def __init__(self, store: Store, scorer: Scorer, batch_id: str | None):
         rows = store.read(BUFFER) if batch_id is None else select_batch(store.read(BUFFER), batch_id)
         self._covered = scorer.covered(rows) if batch_id is None else Labels([batch_id])
-        self._scored = materialize(scoring.keep_predictions(scorer.score_buffer(store, self._covered)))
+        self._scored = materialize(scoring.keep_predictions(scorer.score_buffer(store, self._covered)), compact=True)
         self.rows = self._scored.unionByName(self._covered.outside(rows), allowMissingColumns=True)
 
     def save(self, change: Change) -> None:
