@@ -12,7 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WIDEST_SPELLED_DOT = 12
-_WIDEST_SPELLED_SUM = 64
+
+# The general sum keeps an object for each group, and sorts all rows with their vectors if there are many groups.
+_WIDEST_SPELLED_SUM = 128
 
 
 def array_sql(values: Iterable[float]) -> str:

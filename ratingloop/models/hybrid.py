@@ -113,7 +113,8 @@ def movie_traits(movies: DataFrame, genome_scores: DataFrame) -> DataFrame:
     genres = movies.select("item_id", F.explode(genre_set()).alias("feature"), F.lit(1.0).alias("value"))
     # No genre has a "|" in its name.
     tags = tag_relevance(genome_scores)[0].selectExpr("item_id", "'|' || place", "relevance")
-    cells = materialize(genres.union(tags).withColumn("copies", F.lit(1)))
+    # With a movie's cells in one file, a sum over them shuffles one vector, and not one for every task.
+    cells = materialize(genres.union(tags).hint("rebalance", "item_id").withColumn("copies", F.lit(1)))
     ids = materialize(movies.select("item_id").union(cells.select("item_id")).distinct())
     projection = principal_components(ids, cells, "item_id", "traits", TRAITS)
     traits = ["0D"] * TRAITS

@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from ratingloop.config import ModelSettings
+from ratingloop.functions.vectors import weighted_sum
 from ratingloop.models.collaborative import RatingModel
 from ratingloop.models.hybrid import TRAITS, HybridModel
 from ratingloop.tables import RAW_RATINGS
-from tests.building import ACTION, frame, rows_moved
+from tests.building import ACTION, frame, plan_of, rows_moved
 
 
 def test_content_ratings_cover_unknown_ids_without_shuffling_rows(spark, as_if_huge, tmp_path):
@@ -39,3 +40,11 @@ def test_content_ratings_cover_unknown_ids_without_shuffling_rows(spark, as_if_h
     for name, matrix in (("content_rating", content), ("hybrid_rating", blend)):
         assert [row[name] for row in found] == pytest.approx([*matrix.ravel(), matrix[39, 0], matrix[0, 39]])
     assert moved.total() < len(pairs) / 2
+
+
+@pytest.mark.parametrize("width", [70, 128])
+def test_vectors_over_all_genres_and_tags_are_summed_without_an_object_per_group(spark, width):
+    rows = spark.range(600).selectExpr("id % 200 AS key", f"transform(sequence(1, {width}), n -> 1D * n) AS vector")
+    sums = rows.groupBy("key").agg(weighted_sum("vector", "key", width))
+    assert "ObjectHashAggregate" not in plan_of(sums)
+    assert dict(sums.collect()) == {key: [3 * key * n for n in range(1, width + 1)] for key in range(200)}
